@@ -1,0 +1,13 @@
+"""Expressions that shape how a plan is evaluated, not what it returns."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def once(expensive: Column) -> Column:
+    """The same value, computed once per row however often later steps filter on it.
+
+    The optimizer pushes a filter below a projection by copying the projected expression into
+    it, which would parse a text once per mention. It does not push through a generator.
+    """
+    return F.explode(F.array(expensive))
