@@ -19,11 +19,10 @@ def money(amount: Column, decimals: int = 2) -> Column:
     return or_missing(F.concat(F.lit("$"), digits))
 
 
-def fixed(value: Column, decimals: int, signed: bool = False) -> Column:
-    """A number with exactly so many decimals; ``signed`` also writes the plus."""
+def fixed(value: Column, decimals: int) -> Column:
+    """A number with exactly so many decimals."""
     number = nan_to_null(value)
-    pattern = f"%{'+' if signed else ''}.{decimals}f"
-    text = F.format_string(pattern, F.round(number, decimals))
+    text = F.format_string(f"%.{decimals}f", number)
     return F.when(number.isNotNull(), text).otherwise(MISSING)
 
 
@@ -46,7 +45,7 @@ def risk_sentence(feature: Column, contribution: Column) -> Column:
 
 def risk_bullet(feature: Column, contribution: Column) -> Column:
     """A list item like '  - amount: -0.0310 (decreases fraud risk)'."""
-    value = fixed(contribution, 4, signed=True)
+    value = F.concat(F.when(contribution < 0, "-").otherwise("+"), fixed(F.abs(contribution), 4))
     return F.format_string("  - %s: %s (%s fraud risk)", feature, value, _direction(contribution))
 
 

@@ -1,4 +1,6 @@
-"""Expressions that shape how a plan is evaluated, not what it returns."""
+"""Expressions that give rows. A ``select`` can hold one of them."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,3 +13,9 @@ def once(expensive: Column) -> Column:
     it, which would parse a text once per mention. It does not push through a generator.
     """
     return F.explode(F.array(expensive))
+
+
+def rows_of(*rows: Mapping[str, object]) -> Column:
+    """Turn each input row into the given rows: columns or constants under the same names."""
+    structs = [F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows]
+    return F.inline(F.array(*structs))

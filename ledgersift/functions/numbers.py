@@ -1,5 +1,7 @@
 """Numbers from dirty input, and arithmetic that never raises."""
 
+from math import inf
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,11 +14,14 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def finite(value: Column) -> Column:
+    """Null for NaN and the infinities."""
+    return F.when(F.abs(value) < inf, value)
+
+
 def parse_number(text: Column) -> Column:
     """The finite number that a text spells, else null."""
-    number = F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double")
-    # An overflow such as "1e999" casts to infinity, and infinity times zero is NaN.
-    return nan_to_null(number + number * 0.0)
+    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
 
 
 def whole_number(value: Column) -> Column:
@@ -29,6 +34,16 @@ def binary_label(value: Column) -> Column:
     return F.when(value == 1, 1).when(value == 0, 0)
 
 
+def half_up(value: Column, decimals: int) -> Column:
+    """The same as ``round``, whose slow decimal arithmetic is kept for values close to a half."""
+    scale = 10.0**decimals
+    scaled = value * scale
+    nearest = F.rint(scaled)
+    clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns -0.0 into 0.0, as decimal arithmetic does.
+    return F.when(clear, nearest / scale + 0.0).otherwise(F.round(value, decimals))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient, or 0 where the denominator is 0."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

@@ -1,28 +1,48 @@
 """Strict reading of JSON objects whose fields may hold anything.
 
 Fields are parsed as variants and typed afterwards. One field of the wrong kind then leaves the
-others intact, and the number 12.5 can be told from the text "12.5".
+others intact, and the number 12.5 can be told from the text "12.5". As that takes three times as
+long as parsing straight into the declared types, ``flat_object`` offers a short cut for the
+texts in which nothing is odd.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType
 
-from ledgersift.schema import TEXT, schema_of
+from ledgersift.schema import TEXT, VARIANT, schema_of
 
-_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_MISFIT = "_misfit"
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
+
+
+def flat_object(text: Column, kinds: Mapping[str, DataType]) -> Column:
+    """A struct of top-level fields in their declared types. Rely on it only where it ``fits``."""
+    # Spark ignores what follows an object. Nothing can, if the first closing brace ends the text.
+    before_brace = F.octet_length(F.substring_index(text, "}", 1))
+    fields = F.from_json(text, schema_of(**kinds, **{_MISFIT: TEXT}), _OPTIONS)
+    return F.when(before_brace == F.octet_length(text) - 1, fields)
+
+
+def fits(flat: Column) -> Column:
+    """Whether ``flat_object`` met a well-formed object whose fields had their declared types."""
+    return flat.isNotNull() & flat[_MISFIT].isNull()
 
 
 def json_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct of the named top-level fields, or null unless the text is one JSON object."""
-    return _only_value(text, schema_of(**dict.fromkeys(names, VariantType())))
+    return _only_value(text, schema_of(**dict.fromkeys(names, VARIANT)))
 
 
 def json_entries(text: Column) -> Column:
     """All top-level (key, value) pairs as written, or null unless the text is one JSON object."""
-    return F.map_entries(_only_value(text, MapType(TEXT, VariantType())))
+    return F.map_entries(_only_value(text, MapType(TEXT, VARIANT)))
 
 
 def as_text(value: Column) -> Column:
@@ -44,7 +64,7 @@ def only_number(value: Column) -> Column:
 
 
 def _only_value(text: Column, kind: DataType) -> Column:
-    # Spark stops reading after the first JSON value. As the only element of a list, the text has
-    # to be well-formed to its end; a second element shows as a second place in the result.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(kind), _OPTIONS)
-    return F.get(values, F.when(F.size(values) == 1, 0))
+    # Spark stops reading after the first JSON value. As the first of exactly two elements of a
+    # list, the text has to be one value and well-formed to its end.
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), _OPTIONS)
+    return F.get(values, F.when(F.size(values) == 2, 0))

@@ -7,7 +7,7 @@ and its score is the share of trees whose leaf votes 1.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from functools import cached_property
+from functools import partial
 from math import inf
 from typing import Any, NamedTuple
 
@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgersift.functions.numbers import half_up
 from ledgersift.functions.risk import TUNED_THRESHOLD
 from ledgersift.models.leaves import FraudLeaves
 from ledgersift.schema import FEATURES, NUMBERS, require_columns
+from ledgersift.session import concurrently
 from ledgersift.sources import storage
 
 INPUTS_TABLE = "model_features.parquet"
@@ -59,28 +61,17 @@ class ModelInput(NamedTuple):
             matches = F.col("txn_type") == F.lit(self.category)
             return F.when(matches, F.round(F.lit(self.importance), 4)).otherwise(0.0)
         value = (F.col(self.source_column) - self.center) / self.spread
-        return F.round(self.importance * F.abs(value), 4)
+        return half_up(self.importance * F.abs(value), 4)
 
 
 class Forest:
     """A stored forest, read from its folder once and then used on any number of rows."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder
-        self.inputs = read_inputs(spark, folder)
-        self.leaves = _fraud_leaves(self.inputs, _read_nodes(spark, folder))
-
-    @cached_property
-    def threshold(self) -> float:
-        """The threshold in the model's configuration, or the usual tuned one without any."""
-        path = f"{self._folder}/{CONFIG_FILE}"
-        if not storage.exists(self._spark, path):
-            return TUNED_THRESHOLD
-        return storage.read_json(self._spark, path)["threshold"]
-
-    def importances(self) -> DataFrame:
-        """Each input's name and importance."""
-        return _inputs_table(self._spark, self._folder).select("feature", "importance")
+        self.inputs, nodes = concurrently(
+            spark, [partial(read_inputs, spark, folder), partial(_read_nodes, spark, folder)]
+        )
+        self.leaves = _fraud_leaves(self.inputs, nodes)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``ml_score`` to a table or stream; it is null where one of the numbers is."""
@@ -105,14 +96,19 @@ class Forest:
             columns = [pc.struct_field(entries, name) for name in names]
             scores = leaves.scores(pa.StructArray.from_arrays(columns, names))
             ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-            return pa.ListArray.from_arrays(np.append(0, ends), scores)
+            return pa.ListArray.from_arrays(np.append(0, ends), scores, mask=lists.is_null())
 
         return forest_scores.asNondeterministic()(transactions)
 
 
+def inputs_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of inputs of the model in a folder."""
+    return spark.read.schema(INPUTS_SCHEMA).parquet(f"{folder}/{INPUTS_TABLE}")
+
+
 def read_inputs(spark: SparkSession, folder: str) -> list[ModelInput]:
     """The inputs of the model in a folder, in their order."""
-    rows = _bounded_rows(_inputs_table(spark, folder), MAX_INPUTS, "inputs")
+    rows = _bounded_rows(inputs_table(spark, folder), MAX_INPUTS, "inputs")
     return sorted((ModelInput(*row) for row in rows), key=lambda each: each.feature_no)
 
 
@@ -132,6 +128,29 @@ def top_features(inputs: Sequence[ModelInput], count: int = TOP_FEATURES) -> Col
     return F.slice(F.sort_array(F.array(*weighed), asc=False), 1, count)
 
 
+def top_feature_rows(transactions: DataFrame, inputs: Sequence[ModelInput]) -> DataFrame:
+    """``top_features`` of the transactions that have all five numbers, as ranked rows."""
+    ranked = F.posexplode(top_features(inputs)).alias("_place", "_top")
+    return (
+        transactions.dropna(subset=NUMBERS)
+        .select("*", ranked)
+        .select(
+            *transactions.columns,
+            (F.col("_place") + 1).alias("feature_rank"),
+            "_top.feature",
+            "_top.contribution",
+        )
+    )
+
+
+def read_threshold(spark: SparkSession, folder: str) -> float:
+    """The threshold in a model's configuration, or the usual tuned one if it has none."""
+    path = f"{folder}/{CONFIG_FILE}"
+    if not storage.exists(spark, path):
+        return TUNED_THRESHOLD
+    return storage.read_json(spark, path)["threshold"]
+
+
 def write_config(spark: SparkSession, folder: str, threshold: float) -> None:
     """Say beside a model which features it takes and from which score it flags."""
     config = {
@@ -143,10 +162,6 @@ def write_config(spark: SparkSession, folder: str, threshold: float) -> None:
     storage.write_json(spark, f"{folder}/{CONFIG_FILE}", config)
 
 
-def _inputs_table(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(INPUTS_SCHEMA).parquet(f"{folder}/{INPUTS_TABLE}")
-
-
 def _read_nodes(spark: SparkSession, folder: str) -> dict[tuple[int, int], tuple]:
     trees = spark.read.schema(TREES_SCHEMA).parquet(f"{folder}/{TREES_TABLE}")
     nodes = trees.select("tree_id", F.posexplode("nodes")).select("tree_id", "pos", "col.*")

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgersift.models.forest import Forest
 from ledgersift.models.leaves import PATTERNS
+from ledgersift.operators.ordering import ranked_top_rows
 from ledgersift.schema import FEATURES
 
+BACKGROUND_SIZE = 200
 SHAPLEY_COLUMNS = ("feature", "contribution", "base_value", "model_score", "feature_rank")
 
 
@@ -27,6 +29,16 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=FEATURES)
 
 
+def background_sample(alerts: DataFrame, size: int = BACKGROUND_SIZE) -> DataFrame:
+    """A repeatable sample of complete alerts: those whose id has the smallest MD5 digest.
+
+    ``sample_no`` counts in that order, so a smaller sample is the start of a larger one.
+    """
+    digest = F.md5(F.col("alert_id").cast("string")).alias("digest")
+    candidates = complete_rows(alerts).select("alert_id", *FEATURES, digest)
+    return ranked_top_rows(candidates, [F.col("digest")], size, "sample_no").drop("digest")
+
+
 def with_shapley_values(rows: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
     """Explain the complete rows; none if the background has no complete row.
 

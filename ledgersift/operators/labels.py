@@ -17,10 +17,15 @@ def require_labelled_columns(labelled: DataFrame) -> DataFrame:
     return labelled
 
 
-def require_both_classes(class_sizes: Mapping[int, int]) -> None:
+def class_sizes(rows: DataFrame, label: str = "is_fraud") -> dict[int, int]:
+    """How many rows have the labels 0 and 1; a class without rows is left out."""
+    return dict(rows.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
+
+
+def require_both_classes(sizes: Mapping[int, int]) -> None:
     """Fail unless there are frauds and legitimate rows."""
     for label, kind in ((1, "fraud"), (0, "legitimate")):
-        if not class_sizes.get(label):
+        if not sizes.get(label):
             raise ValueError(f"the labelled data has no {kind} rows (is_fraud = {label})")
 
 

@@ -4,11 +4,11 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgersift.functions import payloads
-from ledgersift.functions.numbers import whole_number
-from ledgersift.functions.planning import once
+from ledgersift.functions.generators import once
+from ledgersift.functions.numbers import finite, whole_number
 from ledgersift.functions.times import (
     MICROS_PER_SECOND,
     is_epoch_text,
@@ -16,9 +16,18 @@ from ledgersift.functions.times import (
     seconds_between,
     window_start,
 )
-from ledgersift.schema import FEATURES, INT, NUMBERS, SHOP_PAYMENT, TEXT, TRANSACTION, wire_name
-
-IDENTITY = ("transaction_id", "txn_time")
+from ledgersift.schema import (
+    DOUBLE,
+    FEATURES,
+    IDENTITY,
+    INT,
+    NUMBERS,
+    SHOP_PAYMENT,
+    TEXT,
+    TRANSACTION,
+    VARIANT,
+    wire_name,
+)
 
 
 def decode(
@@ -32,16 +41,7 @@ def decode(
     A number column takes a finite JSON number, and is otherwise null. A text column takes any
     value as text, unless it is named in ``text_only``. ``keep`` names columns of the message.
     """
-
-    def typed(column: StructField) -> Column:
-        value = F.col("_fields")[wire_name(column.name)]
-        if column.dataType == TEXT:
-            return payloads.only_text(value) if column.name in text_only else payloads.as_text(value)
-        number = payloads.only_number(value)
-        return whole_number(number) if column.dataType == INT else number
-
-    objects = _with_fields(messages, columns.names).where(F.col("_fields").isNotNull())
-    return objects.select(*keep, *(typed(column).alias(column.name) for column in columns))
+    return _parsed(messages, columns, keep, text_only).where("_is_object").drop("_is_object")
 
 
 def transactions(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,21 +62,18 @@ def shop_payments(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def unscorable(messages: DataFrame) -> DataFrame:
     """The messages that the model can't score, each with the reason and its payload."""
-    fields = F.col("_fields")
-    absent = [
-        F.when(payloads.only_number(fields[name]).isNull(), name) for name in map(wire_name, NUMBERS)
-    ]
-    checked = _with_fields(messages, NUMBERS).withColumn("_absent", F.concat_ws(",", *absent))
+    parsed = _parsed(messages, _only(*NUMBERS), ["message_id", "broker_time", "payload"])
+    absent = [F.when(F.col(name).isNull(), wire_name(name)) for name in NUMBERS]
     reason = (
-        F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
-        .when(fields.isNull(), "not_json_object")
-        .otherwise("missing_numbers")
+        F.when(F.col("_is_object"), "missing_numbers")
+        .when(F.col("payload") != "", "not_json_object")
+        .otherwise("empty")
     )
-    return checked.where(F.col("_absent") != "").select(
+    return parsed.where(sum(map(F.col, NUMBERS)).isNull()).select(
         "message_id",
         "broker_time",
         reason.alias("reason"),
-        F.when(fields.isNotNull(), F.split("_absent", ",")).alias("missing_fields"),
+        F.when(F.col("_is_object"), F.array_compact(F.array(*absent))).alias("missing_fields"),
         "payload",
     )
 
@@ -145,6 +142,34 @@ def _only(*names: str) -> StructType:
     return StructType([TRANSACTION[name] for name in names])
 
 
-def _with_fields(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    fields = payloads.json_fields(F.col("payload"), map(wire_name, columns))
-    return messages.withColumn("_fields", once(fields))
+def _parsed(
+    messages: DataFrame, columns: StructType, keep: Sequence[str], text_only: Collection[str] = ()
+) -> DataFrame:
+    """Every message's typed fields and ``_is_object``. Only odd payloads are parsed twice."""
+    payload, flat, odd = F.col("payload"), F.col("_flat"), F.col("_odd")
+    fits = payloads.fits(flat)
+
+    def declared(column: StructField) -> DataType:
+        if column.dataType != TEXT:
+            return DOUBLE
+        # Read as text, a time that was sent as a number would come out as 1.7416E9.
+        return VARIANT if column.name in (*text_only, "txn_time") else TEXT
+
+    def typed(column: StructField) -> Column:
+        name = wire_name(column.name)
+        if column.dataType == TEXT:
+            text = payloads.only_text if column.name in text_only else payloads.as_text
+            return F.when(fits, text(flat[name])).otherwise(text(odd[name]))
+        number = F.when(fits, finite(flat[name])).otherwise(payloads.only_number(odd[name]))
+        return whole_number(number) if column.dataType == INT else number
+
+    kinds = {wire_name(column.name): declared(column) for column in columns}
+    return (
+        messages.withColumn("_flat", once(payloads.flat_object(payload, kinds)))
+        .withColumn("_odd", once(F.when(~fits, payloads.json_fields(payload, kinds))))
+        .select(
+            *keep,
+            *(typed(column).alias(column.name) for column in columns),
+            (fits | odd.isNotNull()).alias("_is_object"),
+        )
+    )

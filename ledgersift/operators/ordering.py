@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgersift.session import parallelism
 
 RANGES_PER_TASK = 4
-MAX_RANGES = 50_000
+MAX_RANGES = 20_000
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
@@ -47,15 +47,6 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column]) -
     return _one_per_key(rows, key, F.max_by, order, None)
 
 
-def quantiles(value: Column, parts: int) -> Column:
-    """Aggregate: the least value, the greatest, and values that cut the rest into equal parts.
-
-    Each is a value that occurs, and misses its rank by at most a twentieth of a part.
-    """
-    shares = F.expr(f"array({', '.join(f'{part / parts!r}D' for part in range(parts + 1))})")
-    return F.percentile_approx(value, shares, 20 * parts)
-
-
 def with_range_no(rows: DataFrame, value: Column, cuts: Sequence[float]) -> DataFrame:
     """Add ``range_no``: how many of the ascending, distinct cuts are at most the value."""
     if not cuts:
@@ -68,7 +59,9 @@ def with_range_no(rows: DataFrame, value: Column, cuts: Sequence[float]) -> Data
 def range_cuts(rows: DataFrame, position: Column) -> list[float]:
     """Cuts that divide rows into ranges of about equal size, a few for each task."""
     parts = min(RANGES_PER_TASK * parallelism(rows.sparkSession), MAX_RANGES)
-    return sorted(set(rows.agg(quantiles(position.cast("double"), parts)).first()[0] or []))
+    shares = [part / parts for part in range(1, parts)]
+    positions = rows.select(position.cast("double").alias("position"))
+    return sorted(set(positions.approxQuantile("position", shares, 0.25 / parts)))
 
 
 def running_totals(
@@ -102,11 +95,17 @@ def running_totals(
         results[f"running_{name}"] = F.col(f"running_{name}") + F.sum(name).over(so_far)
         results[f"next_{name}"] = F.coalesce(F.lead(name).over(within), F.col(f"next_{name}"))
 
-    # One row per range, so at most MAX_RANGES + 2 rows are broadcast.
+    # One row per range, so at most MAX_RANGES rows are broadcast.
     surroundings = per_range.withColumns(context).select("range_no", *context)
     return ranged.join(F.broadcast(surroundings), "range_no").withColumns(results).drop("range_no")
 
 
+def with_places(rows: DataFrame, position: Column, name: str) -> DataFrame:
+    """Add a column that counts from 0, without gaps, along a unique numeric position."""
+    counted = running_totals(rows.withColumn("one", F.lit(1)), position, ["one"])
+    return counted.select(*rows.columns, (F.col("running_one") - 1).alias(name))
+
+
 def _one_per_key(
     rows: DataFrame,
     key: Sequence[str],

@@ -13,10 +13,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.operators.labels import labelled_rows, require_both_classes
+from ledgersift.operators.labels import class_sizes, labelled_rows, require_both_classes
 from ledgersift.operators.ordering import running_totals
 from ledgersift.operators.skew import number_copies
 from ledgersift.session import parallelism
+from ledgersift.sources.storage import materialise
 
 SEED = 42
 SAMPLE_SIZE = 200_000
@@ -42,7 +43,11 @@ class RandomOrder:
     """
 
     def __init__(
-        self, rows: DataFrame, identity: Sequence[str], seed: int, stratum: Column | None = None
+        self,
+        rows: DataFrame,
+        identity: Sequence[Column | str],
+        seed: int,
+        stratum: Column | None = None,
     ):
         self._rows = rows
         self._hash = _seeded_hash(seed, "order", *identity)
@@ -82,21 +87,21 @@ class RandomOrder:
 
 
 def sample_rows(
-    rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED, identity: str = "row_id"
+    rows: DataFrame,
+    size: int = SAMPLE_SIZE,
+    seed: int = SEED,
+    max_share: float = 1.0,
+    identity: str = "row_id",
 ) -> DataFrame:
-    """Exactly ``size`` rows, drawn uniformly without replacement. Fails if there are fewer."""
+    """Draw exactly ``size`` rows without replacement, or ``max_share`` of them if that is fewer."""
     order = RandomOrder(rows, [identity], seed)
-    available = sum(order.sizes.values())
-    if size > available:
-        raise ValueError(f"cannot draw {size} rows from {available}")
-    return rows.where(order.first({0: size}))
+    allowed = floor(max_share * sum(order.sizes.values()))
+    return rows.where(order.first({0: min(size, allowed)}))
 
 
-def cap_rows(
-    rows: DataFrame, size: int = SAMPLE_CAP, seed: int = SEED, identity: str = "row_id"
-) -> DataFrame:
+def cap_rows(rows: DataFrame, size: int = SAMPLE_CAP, seed: int = SEED) -> DataFrame:
     """All rows, or a uniform sample of ``size`` if there are more."""
-    return rows.where(RandomOrder(rows, [identity], seed).first({0: size}))
+    return sample_rows(rows, size, seed)
 
 
 def stratified_split(
@@ -136,11 +141,12 @@ def undersampled_split(
 
 def exact_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for exactly that share of rows, which need no identity."""
-    distinct = number_copies(rows)
-    order = RandomOrder(distinct.withColumn("_row", _row_text(distinct)), ["_row"], seed)
+    distinct = materialise(number_copies(rows), "distinct-rows")
+    # The hash skips nulls, so ('a', null) and (null, 'a') need their null flags to differ.
+    nulls = [F.col(name).isNull() for name in rows.columns]
+    order = RandomOrder(distinct, [*distinct.columns, *nulls], seed)
     tested = order.first(_shares(order.sizes, test_share))
-    marked = distinct.withColumn("_row", _row_text(distinct)).withColumn("split", _side(tested))
-    return marked.drop("_row", "copy_no")
+    return distinct.withColumn("split", _side(tested)).drop("copy_no")
 
 
 def random_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -160,7 +166,7 @@ def draw_class_mix(
     Gives the drawn rows with ``draw_no``, from 0; by default as many as there are labelled rows.
     """
     rows = labelled_rows(labelled)
-    sizes = dict(rows.groupBy("is_fraud").count().collect())
+    sizes = class_sizes(rows)
     require_both_classes(sizes)
 
     def by_class(fraud: Column | int, legit: Column | int) -> Column:
@@ -210,12 +216,7 @@ def _side(tested: Column) -> Column:
     return F.when(tested, "test").otherwise("train")
 
 
-def _row_text(rows: DataFrame) -> Column:
-    # The hash skips nulls, so ('a', null) and (null, 'a') would be one identity; their JSON isn't.
-    return F.to_json(F.struct(*rows.columns))
-
-
-def _seeded_hash(seed: int, purpose: str, *identity: str) -> Column:
+def _seeded_hash(seed: int, purpose: str, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *identity)
 
 

@@ -1,23 +1,35 @@
 """Progress reports of the jobs, sent to the ``ledgersift`` logger at level INFO."""
 
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ledgersift.session import concurrently
+
 log = logging.getLogger("ledgersift")
 
-LOGGED_ROWS = 50
+SHOWN_ROWS = 50
+
+
+def report(summaries: Mapping[str, DataFrame]) -> None:
+    """Compute summaries side by side and log each under its title."""
+    spark = next(iter(summaries.values())).sparkSession
+    tables = concurrently(spark, [partial(as_table, summary) for summary in summaries.values()])
+    for title, table in zip(summaries, tables):
+        log.info("%s\n%s", title, table)
 
 
-def report(title: str, summary: DataFrame) -> None:
-    """Log a small summary as a table; of a long one, only the first lines."""
-    rows = summary.take(LOGGED_ROWS + 1)
-    cells = [summary.columns, *([_text(value) for value in row] for row in rows[:LOGGED_ROWS])]
+def as_table(summary: DataFrame, shown: int = SHOWN_ROWS) -> str:
+    """A summary as aligned text; of a long one, only the first lines."""
+    rows = summary.take(shown + 1)
+    cells = [summary.columns, *([_text(value) for value in row] for row in rows[:shown])]
     widths = [max(map(len, column)) for column in zip(*cells)]
     lines = ["  ".join(cell.rjust(width) for cell, width in zip(row, widths)) for row in cells]
-    if len(rows) > LOGGED_ROWS:
+    if len(rows) > shown:
         lines.append("...")
-    log.info("%s\n%s", title, "\n".join(lines))
+    return "\n".join(lines)
 
 
 def _text(value: object) -> str:

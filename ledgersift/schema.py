@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql.types import (
+    ArrayType,
     DataType,
     DoubleType,
     IntegerType,
@@ -11,19 +12,22 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
-TEXT, DOUBLE, INT, LONG, TIME = (
-    StringType(),
-    DoubleType(),
-    IntegerType(),
-    LongType(),
-    TimestampType(),
-)
+TEXT = StringType()
+DOUBLE = DoubleType()
+INT = IntegerType()
+LONG = LongType()
+TIME = TimestampType()
+VARIANT = VariantType()
 
 NUMBERS = ("amount", "oldbalanceorg", "newbalanceorig", "oldbalancedest", "newbalancedest")
 FEATURES = ("txn_type", *NUMBERS)
 
+# Senders reuse their ids, so it takes id and time to tell one transaction from another.
+IDENTITY = ("transaction_id", "txn_time")
+
 # How columns are spelt in JSON messages and CSV headers, where that differs from the tables.
 WIRE_NAMES = {
     "txn_type": "type",
@@ -72,6 +76,17 @@ TRANSACTION = schema_of(transaction_id=TEXT, txn_time=TEXT, **_FEATURES, is_frau
 
 LABELLED = schema_of(row_id=LONG, **_FEATURES, is_fraud=INT)
 
+HOLDOUT_SCORE = schema_of(holdout_id=LONG, **_FEATURES, ml_score=DOUBLE, is_fraud=INT)
+
+SCORING_REQUEST = schema_of(
+    request_id=LONG,
+    received_at=TIME,
+    endpoint=TEXT,
+    entries=ArrayType(schema_of(transaction_id=TEXT, **_FEATURES)),
+)
+
+TEXT_FILE = schema_of(file_name=TEXT, file_text=TEXT)
+
 SHOP_PAYMENT = schema_of(
     transaction_id=TEXT,
     user_id=TEXT,
@@ -83,6 +98,10 @@ SHOP_PAYMENT = schema_of(
     is_fraud=INT,
 )
 
+ARCHIVED_PAYMENT = StructType([*SHOP_PAYMENT, *schema_of(file_name=TEXT)])
+
+SHOP_ALERT = StructType([*SHOP_PAYMENT, *schema_of(rule_score=INT, file_name=TEXT)])
+
 # An alert as it leaves the scoring stream: time and label are still as the sender wrote them.
 ALERT = schema_of(
     transaction_id=TEXT, txn_time=TEXT, **_FEATURES, **_DECISION, is_fraud_true=DOUBLE
@@ -99,6 +118,8 @@ STORED_ALERT = schema_of(
     is_fraud_true=INT,
 )
 
+SCORE_LOG = schema_of(message_id=LONG, is_fraud_true=INT, ml_score=DOUBLE, is_fraud_ml=INT)
+
 PERFORMANCE = schema_of(
     performance_id=LONG,
     recorded_at=TIME,
@@ -115,6 +136,7 @@ PERFORMANCE = schema_of(
     accuracy=DOUBLE,
 )
 
+# A cached report. ``update_id`` names the update that wrote it, and settles ties with later ones.
 EXPLANATION = schema_of(
     transaction_id=TEXT,
     explanation_id=LONG,
@@ -124,6 +146,10 @@ EXPLANATION = schema_of(
     update_id=LONG,
 )
 
+EXPLANATION_UPDATE = schema_of(
+    update_id=LONG, transaction_id=TEXT, explanation=TEXT, shap_values=TEXT, generated_at=TIME
+)
+
 MINUTE_ROLLUP = schema_of(minute_start=TIME, total_alerts=LONG, true_fraud=LONG, ml_flagged=LONG)
 
 SEVERITY_KPIS = schema_of(

@@ -1,11 +1,16 @@
-"""The Spark session of the command line, and what the jobs need to know about any session."""
+"""The Spark session of the command line, and helpers for running work in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+Result = TypeVar("Result")
+
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,5 +31,21 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should have at least to keep the cluster busy."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
+def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
+    """Run independent Spark actions side by side; wait for all, and raise the first error."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [finished.result() for finished in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,50 +1,55 @@
 """Sets of results that belong together, such as the panels of one dashboard refresh."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.session import concurrently
 from ledgersift.sources import storage
 
 
-def write_outputs(outputs: Mapping[str, DataFrame], folder: str) -> None:
-    """Write each result to the subfolder of its name, all at the same time.
+@dataclass(frozen=True)
+class Edition:
+    """One published set of results: a folder with a subfolder per result."""
 
-    Names that end in ``.csv`` are written as CSV with a header, all others as Parquet.
-    """
+    spark: SparkSession
+    path: str
 
-    def write(name: str) -> None:
-        writer = outputs[name].write
+    def read(self, name: str) -> DataFrame:
+        """One of the results."""
+        path = f"{self.path}/{name}"
         if name.endswith(".csv"):
-            writer.csv(f"{folder}/{name}", header=True)
-        else:
-            writer.parquet(f"{folder}/{name}")
-
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        # Each thread needs its own copy of the caller's job group and scheduler pool.
-        writes = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(write), name)
-            for name, rows in outputs.items()
-        ]
-    for finished in writes:
-        finished.result()
-
-
-def publish_outputs(spark: SparkSession, outputs: Mapping[str, DataFrame], folder: str) -> str:
-    """Write the results as a folder's next edition, all or none, and return its path."""
+            return self.spark.read.csv(path, header=True)
+        return self.spark.read.parquet(path)
+
+
+def publish(outputs: Mapping[str, DataFrame], folder: str) -> Edition:
+    """Write results side by side as a folder's next edition, all of them or none.
+
+    Names that end in ``.csv`` are written as CSV with a header, all others as Parquet.
+    """
+    spark = next(iter(outputs.values())).sparkSession
     last = storage.last_version(spark, folder)
-    edition = f"{folder}/{storage.version_name(0 if last is None else last + 1)}"
-    with storage.Staging(spark, edition) as staging:
-        write_outputs(outputs, staging.path)
+    path = f"{folder}/{storage.version_name(0 if last is None else last + 1)}"
+    with storage.Staging(spark, path) as staging:
+        writes = [partial(_write, rows, f"{staging.path}/{name}") for name, rows in outputs.items()]
+        concurrently(spark, writes)
         staging.publish()
-    return edition
+    return Edition(spark, path)
 
 
-def latest_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One Parquet result of the newest edition in a folder."""
+def latest_edition(spark: SparkSession, folder: str) -> Edition:
+    """The newest edition in a folder."""
     last = storage.last_version(spark, folder)
     if last is None:
         raise FileNotFoundError(f"nothing has been published in {folder}")
-    return spark.read.parquet(f"{folder}/{storage.version_name(last)}/{name}")
+    return Edition(spark, f"{folder}/{storage.version_name(last)}")
+
+
+def _write(rows: DataFrame, path: str) -> None:
+    if path.endswith(".csv"):
+        rows.write.csv(path, header=True)
+    else:
+        rows.write.parquet(path)

@@ -73,12 +73,15 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet to a path that must not exist yet, and return them as stored."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive the loss of any executor."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return save(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 class Staging:

@@ -18,6 +18,7 @@ from ledgersift import schema
 from ledgersift.operators.ordering import last_per_key
 from ledgersift.session import parallelism
 from ledgersift.sources import storage
+from ledgersift.sources.frames import small_frame
 
 _STATE_FILE = "_state.json"
 _ADDED, _COMPACTED = "added", "compacted"
@@ -72,10 +73,11 @@ class StreamBatch(NamedTuple):
 
 
 class Written(NamedTuple):
-    """The rows of one write as they were stored, and their number."""
+    """The rows of one write as they were stored. Ids from ``first_new_id`` on are new."""
 
     rows: DataFrame
     row_count: int
+    first_new_id: int
 
 
 @dataclass(frozen=True)
@@ -137,6 +139,11 @@ class Table:
         unchanged = self._scan(settled).join(self._scan(recent).select(key), key, "left_anti")
         return changes.unionByName(unchanged)
 
+    def read_appended(self) -> DataFrame:
+        """The rows of a table without a key, except those that it started with."""
+        folders = [*self._state.settled, *self._state.recent]
+        return self._scan([folder for folder in folders if folder != self._state.adopted])
+
     def read_stream(self, **options: str) -> DataFrame:
         """Every row that was or will be written, once, as a stream."""
         reader = self.spark.readStream.schema(self.layout.schema).options(**options)
@@ -159,12 +166,12 @@ class Table:
             staged = self._scan([f"{staging.path}/{_ADDED}"])
             row_count, last_id = staged.agg(F.count("*"), F.max(layout.id_column or F.lit(0))).first()
             if row_count == 0:
-                return Written(self._scan([]), 0)
+                return Written(self._scan([]), 0, first_id)
             batches = {**state.last_batches, **dict([batch] if batch else [])}
             next_id = max(first_id, last_id + 1)
             recent = [*state.recent, folder]
             self._advance(staging, recent=recent, next_id=next_id, last_batches=batches)
-        return Written(self._scan([folder]), row_count)
+        return Written(self._scan([folder]), row_count, first_id)
 
     def compact(self) -> None:
         """Fold the recent writes into sorted files; with a key, into one row per key."""
@@ -190,7 +197,7 @@ class Table:
         # The table's own folders are listed by their relative names, so that it can be moved.
         paths = [f"{self.path}/{name}" if name[0].isdigit() else name for name in folders]
         if not paths:
-            return empty_frame(self.spark, self.layout.schema)
+            return small_frame(self.spark, [], self.layout.schema)
         return self.spark.read.schema(self.layout.schema).parquet(*paths)
 
     def _next_id(self) -> int:
@@ -243,12 +250,6 @@ def stream_dataset(
     return Table(spark, path).read_stream(**options)
 
 
-def empty_frame(spark: SparkSession, columns: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in columns]
-    return spark.range(0).limit(0).selectExpr(*nulls)
-
-
 def _unused_id(first_id: int, tasks: int) -> Column:
     """Tasks take turns in the id sequence, so ids are distinct without a shuffle or a count."""
     place = F.monotonically_increasing_id() % _PLACES_PER_TASK
