@@ -51,7 +51,7 @@ def alert_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
 
 def inventory(files: DataFrame) -> DataFrame:
     """Each file's size and status, and how many of its lines can and cannot be loaded."""
-    size, width = F.octet_length("file_text"), F.size("header")
+    size, width = F.octet_length("file_text").cast("long"), F.size("header")
     body = F.filter(_split_lines(), lambda line, line_no: (line_no > 0) & (line != ""))
     opened = files.select(
         "file_name", size.alias("size_bytes"), _header().alias("header"), body.alias("body")
