@@ -1,0 +1,349 @@
+"""Fraud scoring and alert analytics on Spark.
+
+A source or sink of messages is a Parquet folder or kafka://host:port/topic. Streams look for new
+input every --interval; with '--interval once' they take what is there and stop.
+"""
+
+import inspect
+
+from pyspark.sql import SparkSession
+
+from ledgersift import schema
+from ledgersift.functions.risk import STREAM_THRESHOLD
+from ledgersift.jobs import (
+    answering,
+    dashboards,
+    evaluation,
+    explaining,
+    ingestion,
+    monitoring,
+    publishing,
+    training,
+)
+from ledgersift.models.analysts import HostedAnalyst, TemplateAnalyst, chat_completions
+from ledgersift.models.forest import Forest, read_threshold
+from ledgersift.models.forest_training import ForestShape
+from ledgersift.operators import alert_lists, alert_summaries, decisions
+from ledgersift.operators.sampling import REPLAY_FRAUD_SHARE, SEED
+from ledgersift.plans.catalog import all_queries
+from ledgersift.reporting import as_table
+from ledgersift.sources import tables
+from ledgersift.sources.csv_files import read_text_files
+from ledgersift.sources.tables import Table, read_dataset, stream_dataset
+from ledgersift.sources.topics import open_topic
+from ledgersift.streaming import archives, live_tables, scoring
+from ledgersift.streaming.runs import DEFAULT_INTERVAL, Run
+
+ONCE = "once"
+
+
+def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
+    """Run a ready-made query on a folder of tables; show its first rows, or write all."""
+    known = all_queries()
+    if name not in known:
+        raise SystemExit(f"unknown query {name!r}; 'ledgersift list-queries' names them all")
+    result = known[name](spark, data_dir)
+    if output:
+        result.write.parquet(output)
+    else:
+        print(as_table(result))
+
+
+def list_queries(spark: SparkSession) -> None:
+    """Name and describe the ready-made queries."""
+    for name, function in all_queries().items():
+        print(f"{name}: {inspect.getdoc(function)}")
+
+
+def ingest_labelled(spark: SparkSession, csv: str, table: str, *, multiline: bool = False) -> None:
+    """Validate labelled CSV files and store them as a typed table."""
+    ingestion.ingest_labelled(spark, csv, table, multiline)
+
+
+def train_forest(
+    spark: SparkSession,
+    labelled: str,
+    model: str,
+    *,
+    seed: int = SEED,
+    trees: int = ForestShape.trees,
+    max_depth: int = ForestShape.max_depth,
+) -> None:
+    """Train the fraud forest, tune its threshold and save it in a new folder."""
+    training.train_forest(spark.read.parquet(labelled), model, seed, ForestShape(trees, max_depth))
+
+
+def evaluate(
+    spark: SparkSession, labelled: str, model: str, output: str, *, threshold: float | None = None
+) -> None:
+    """Evaluate a model, by default at its own threshold, and publish summary and chart data."""
+    edition = evaluation.evaluate_model(spark.read.parquet(labelled), model, output, threshold)
+    print(as_table(edition.read("summary")))
+
+
+def score(spark: SparkSession, transactions: str, model: str, output: str) -> None:
+    """Add a model's score, class and risk level to every transaction of a table."""
+    rows = read_dataset(spark, transactions)
+    decisions.classify(rows, Forest(spark, model)).write.parquet(output)
+
+
+def score_requests(
+    spark: SparkSession, requests: str, model: str, output: str, *, threshold: float | None = None
+) -> None:
+    """Answer score and batch requests in OUTPUT/answers; list rejections in OUTPUT/rejected."""
+    answers = answering.score_requests(
+        spark.read.parquet(requests),
+        Forest(spark, model),
+        f"{output}/rejected",
+        read_threshold(spark, model) if threshold is None else threshold,
+    )
+    answers.write.parquet(f"{output}/answers")
+
+
+def explain_requests(
+    spark: SparkSession, requests: str, alerts: str, model: str, output: str
+) -> None:
+    """Answer explain requests with Shapley values, against a sample of past alerts."""
+    answers = answering.explain_requests(
+        spark.read.parquet(requests),
+        read_dataset(spark, alerts),
+        Forest(spark, model),
+        f"{output}/rejected",
+        read_threshold(spark, model),
+    )
+    answers.write.parquet(f"{output}/answers")
+
+
+def explain_alerts(spark: SparkSession, alerts: str, model: str, output: str) -> None:
+    """Store every alert's Shapley values."""
+    explaining.explain_all_alerts(read_dataset(spark, alerts), Forest(spark, model), output)
+
+
+def write_reports(
+    spark: SparkSession,
+    alerts: str,
+    cache: str,
+    *,
+    url: str | None = None,
+    language_model: str | None = None,
+) -> None:
+    """Cache a report for each flagged id that lacks one, from a hosted model or a template."""
+    if bool(url) != bool(language_model):
+        raise SystemExit("--url and --language-model must be given together")
+    analyst = HostedAnalyst(chat_completions(url, language_model)) if url else TemplateAnalyst()
+    table = Table.ensure(spark, cache, tables.EXPLANATIONS)
+    explaining.generate_reports(read_dataset(spark, alerts), table, analyst)
+
+
+def merge_reports(spark: SparkSession, updates: str, cache: str) -> None:
+    """Merge analyst reports into the cache, keeping the newest of each id."""
+    table = Table.ensure(spark, cache, tables.EXPLANATIONS)
+    explaining.merge_updates(spark.read.parquet(updates), table)
+
+
+def publish(spark: SparkSession, labelled: str, sink: str, *, omit_label: bool = False) -> None:
+    """Send every labelled transaction as a JSON message."""
+    publishing.publish_labelled(spark.read.parquet(labelled), open_topic(sink), not omit_label)
+
+
+def replay(
+    spark: SparkSession,
+    labelled: str,
+    sink: str,
+    *,
+    fraud_share: float = REPLAY_FRAUD_SHARE,
+    draws: int | None = None,
+    seed: int = SEED,
+) -> None:
+    """Send randomly drawn labelled transactions with a raised share of fraud."""
+    rows = spark.read.parquet(labelled)
+    publishing.replay_class_mix(rows, open_topic(sink), fraud_share, draws, seed)
+
+
+def init_store(spark: SparkSession, store: str) -> None:
+    """Create the tables 'alerts', 'performance' and 'explanations' in a folder, if absent."""
+    tables.init_store(spark, store)
+
+
+def migrate(spark: SparkSession, folder: str, store: str) -> None:
+    """Load a folder of CSV alert files into the table STORE/alerts, no alert twice."""
+    ingestion.migrate_alert_files(read_text_files(spark, folder), store)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Fold a table's recent writes into sorted files, and list the folders it no longer reads."""
+    opened = Table(spark, table)
+    opened.compact()
+    print("\n".join(opened.superseded_folders()))
+
+
+def performance(spark: SparkSession, alerts: str, *, table: str | None = None) -> None:
+    """Print the model's live figures; with --table, also record them per hour and day."""
+    rows = read_dataset(spark, alerts)
+    print(monitoring.describe_performance(rows))
+    if table:
+        monitoring.record_performance(rows, Table.ensure(spark, table, tables.PERFORMANCE))
+
+
+def search(
+    spark: SparkSession,
+    alerts: str,
+    *,
+    id_pattern: str = "",
+    min_score: float = 0.0,
+    types: str = "",
+    limit: int = alert_lists.SEARCH_ROWS,
+) -> None:
+    """Show the newest matching alerts and the money in all; --types is separated by commas."""
+    rows = read_dataset(spark, alerts)
+    wanted = alert_lists.Search(id_pattern, min_score, types.split(",") if types else ())
+    print(as_table(alert_lists.search_results(rows, wanted, limit), limit))
+    print(as_table(alert_summaries.amount_stats(wanted.matches(rows))))
+
+
+def refresh_overview(spark: SparkSession, alerts: str, output: str, *, csv: bool = False) -> None:
+    """Publish the panels of the analysts' overview, from the alert table or a CSV folder."""
+    if csv:
+        edition = dashboards.refresh_file_overview(read_text_files(spark, alerts), output)
+    else:
+        edition = dashboards.refresh_alert_overview(read_dataset(spark, alerts), output)
+    print(as_table(edition.read("headline")))
+
+
+def refresh_merchant_monitor(spark: SparkSession, alerts: str, output: str) -> None:
+    """Publish the panels of the monitor of shop-payment alerts."""
+    edition = dashboards.refresh_merchant_monitor(spark.read.parquet(alerts), output)
+    print(as_table(edition.read("headline")))
+
+
+def stream_to_csv(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    folder: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+    threshold: float = STREAM_THRESHOLD,
+) -> None:
+    """Score the message stream and append its alerts to a CSV folder."""
+    messages, policy = open_topic(source).stream(spark), decisions.Policy(threshold)
+    run = _run(checkpoint, interval)
+    scoring.alerts_to_csv(messages, Forest(spark, model), folder, run, policy).awaitTermination()
+
+
+def stream_to_table(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    table: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+    threshold: float = STREAM_THRESHOLD,
+) -> None:
+    """Score the message stream and add its alerts to the alert table, creating that if absent."""
+    messages, policy = open_topic(source).stream(spark), decisions.Policy(threshold)
+    alerts, run = Table.ensure(spark, table, tables.ALERTS), _run(checkpoint, interval)
+    scoring.alerts_to_table(messages, Forest(spark, model), alerts, run, policy).awaitTermination()
+
+
+def stream_payments(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+) -> None:
+    """Archive the shop payments of the message stream."""
+    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    archives.archive_shop_payments(messages, folder, run).awaitTermination()
+
+
+def stream_quarantine(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+) -> None:
+    """Keep the messages that cannot be scored, with the reason."""
+    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    archives.quarantine_messages(messages, folder, run).awaitTermination()
+
+
+def stream_dedup(
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+    horizon: str | None = None,
+) -> None:
+    """Keep one message per transaction; --horizon, such as '7 days', bounds the memory of them."""
+    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    archives.drop_resent_messages(messages, folder, run, horizon).awaitTermination()
+
+
+def stream_minutes(
+    spark: SparkSession,
+    alerts: str,
+    table: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+) -> None:
+    """Keep a table of per-minute counts current as alerts arrive."""
+    arriving = stream_dataset(spark, alerts, schema.STORED_ALERT)
+    minutes = Table.ensure(spark, table, tables.MINUTE_ROLLUP)
+    live_tables.roll_up_minutes(arriving, minutes, _run(checkpoint, interval)).awaitTermination()
+
+
+def stream_severities(
+    spark: SparkSession,
+    alerts: str,
+    table: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+) -> None:
+    """Keep a table of headline figures per severity current as alerts arrive."""
+    arriving = stream_dataset(spark, alerts, schema.STORED_ALERT)
+    figures = Table.ensure(spark, table, tables.SEVERITY_KPIS)
+    live_tables.track_severities(arriving, figures, _run(checkpoint, interval)).awaitTermination()
+
+
+def stream_performance(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    table: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+) -> None:
+    """Keep a model's hourly figures current over all labelled messages."""
+    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    figures = Table.ensure(spark, table, tables.PERFORMANCE)
+    live_tables.track_performance(messages, Forest(spark, model), figures, run).awaitTermination()
+
+
+def stream_reports(
+    spark: SparkSession,
+    updates: str,
+    cache: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+) -> None:
+    """Merge analyst reports into the cache as they arrive."""
+    arriving = stream_dataset(spark, updates, schema.EXPLANATION_UPDATE)
+    table = Table.ensure(spark, cache, tables.EXPLANATIONS)
+    live_tables.merge_explanations(arriving, table, _run(checkpoint, interval)).awaitTermination()
+
+
+def _run(checkpoint: str, interval: str) -> Run:
+    return Run(checkpoint, None if interval == ONCE else interval)

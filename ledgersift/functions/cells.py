@@ -8,12 +8,11 @@ _QUOTED = r'(?s)^"(.*?)"?\z'
 
 
 def split_cells(line: Column) -> Column:
-    """The cells of one line. A cell in double quotes may hold commas and doubled quotes."""
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CELL), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The texts in one line's cells. A cell in double quotes may hold commas and doubled quotes."""
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CELL), 1)
+    return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
 
 
-def cell_text(cell: Column) -> Column:
-    """What a cell says, without its quotes; null if that is nothing."""
+def _unquoted(cell: Column) -> Column:
     inside = F.replace(F.regexp_extract(cell, _QUOTED, 1), F.lit('""'), F.lit('"'))
-    return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
+    return F.when(cell.startswith('"'), inside).otherwise(cell)

@@ -3,11 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numbers import nan_to_null
+from ledgersift.functions.numbers import half_up, nan_to_null
 
 MISSING = "N/A"
 
 
+def text_of(*parts: Column | str) -> Column:
+    """Text columns and literal texts in a row; null if any column is."""
+    return F.concat(*map(F.lit, parts))
+
+
 def or_missing(text: Column) -> Column:
     """A text, or 'N/A' for null."""
     return F.coalesce(text, F.lit(MISSING))
@@ -15,20 +20,21 @@ def or_missing(text: Column) -> Column:
 
 def money(amount: Column, decimals: int = 2) -> Column:
     """An amount like '$1,234.50' or '$-80.00'."""
-    digits = F.format_number(F.round(nan_to_null(amount), decimals), decimals)
-    return or_missing(F.concat(F.lit("$"), digits))
+    digits = F.format_number(half_up(nan_to_null(amount), decimals), decimals)
+    return or_missing(text_of("$", digits))
 
 
 def fixed(value: Column, decimals: int) -> Column:
-    """A number with exactly so many decimals."""
-    number = nan_to_null(value)
-    text = F.format_string(f"%.{decimals}f", number)
-    return F.when(number.isNotNull(), text).otherwise(MISSING)
+    """A number with exactly so many decimals, up to six."""
+    # A decimal is several times faster to print, but cannot hold the very largest doubles.
+    text = value.try_cast(f"decimal(38, {decimals})").cast("string")
+    huge = F.format_string(f"%.{decimals}f", value)
+    return F.when(nan_to_null(value).isNotNull(), F.coalesce(text, huge)).otherwise(MISSING)
 
 
 def percent(share: Column, decimals: int = 1) -> Column:
     """A share like '69.8%'."""
-    text = F.concat(fixed(share * 100, decimals), F.lit("%"))
+    text = text_of(fixed(share * 100, decimals), "%")
     return F.when(nan_to_null(share).isNotNull(), text).otherwise(MISSING)
 
 
@@ -40,13 +46,13 @@ def caption(flag: Column, one: str = "Yes", zero: str = "No") -> Column:
 def risk_sentence(feature: Column, contribution: Column) -> Column:
     """A sentence like 'amount decreases fraud risk by 0.0310'."""
     size = fixed(F.abs(contribution), 4)
-    return F.format_string("%s %s fraud risk by %s", feature, _direction(contribution), size)
+    return text_of(feature, " ", _direction(contribution), " fraud risk by ", size)
 
 
 def risk_bullet(feature: Column, contribution: Column) -> Column:
     """A list item like '  - amount: -0.0310 (decreases fraud risk)'."""
-    value = F.concat(F.when(contribution < 0, "-").otherwise("+"), fixed(F.abs(contribution), 4))
-    return F.format_string("  - %s: %s (%s fraud risk)", feature, value, _direction(contribution))
+    sign, size = F.when(contribution < 0, "-").otherwise("+"), fixed(F.abs(contribution), 4)
+    return text_of("  - ", feature, ": ", sign, size, " (", _direction(contribution), " fraud risk)")
 
 
 def _direction(contribution: Column) -> Column:

@@ -1,18 +1,18 @@
-"""Expressions that give rows. A ``select`` can hold one of them."""
+"""Uses of generators: the expressions that give rows, of which a ``select`` can hold one."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def once(expensive: Column) -> Column:
-    """The same value, computed once per row however often later steps filter on it.
+def computed_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame:
+    """Add a column that is computed once per row however often later steps filter on it.
 
     The optimizer pushes a filter below a projection by copying the projected expression into
     it, which would parse a text once per mention. It does not push through a generator.
     """
-    return F.explode(F.array(expensive))
+    return rows.withColumn(name, expensive).withColumn(name, F.explode(F.array(name)))
 
 
 def rows_of(*rows: Mapping[str, object]) -> Column:

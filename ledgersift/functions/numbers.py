@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's cast alone would also take Java's spellings, such as "1d" and "0x1p3".
-_DECIMAL_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+_DECIMAL_TEXT = r"^[ \t0-9.eE+-]++\z"
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -20,8 +20,8 @@ def finite(value: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite number that a text spells, else null."""
-    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
+    """The number that a text spells in decimal digits, else null. '1e999' is infinite."""
+    return F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double")
 
 
 def whole_number(value: Column) -> Column:

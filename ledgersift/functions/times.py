@@ -28,7 +28,7 @@ def parse_time(text: Column) -> Column:
     ISO text without an offset is UTC. Digits beyond the microsecond are cut.
     """
     seconds = F.substring_index(text, ".", 1)
-    fraction = F.rpad(F.split_part(text, F.lit("."), F.lit(2)), 6, "0")
+    fraction = F.rpad(F.substr(text, F.octet_length(seconds) + 2), 6, "0")
     epoch = F.timestamp_micros(F.concat(seconds, fraction).try_cast("long"))
     return (
         F.when(is_epoch_text(text), epoch)

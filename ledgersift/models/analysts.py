@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.display import fixed, money, or_missing
+from ledgersift.functions.display import fixed, money, or_missing, text_of
 from ledgersift.functions.risk import stated_severity
 from ledgersift.operators.prompts import SECTIONS
 
@@ -73,18 +73,14 @@ class TemplateAnalyst:
 
     def write_reports(self, alerts: DataFrame) -> DataFrame:
         """Set ``explanation`` to the filled template."""
-        assessment = F.format_string(
-            "%s severity: %s of %s with a model score of %s.",
-            stated_severity(),
-            or_missing(F.col("txn_type")),
-            money(F.col("amount")),
-            fixed(F.col("ml_score"), 3),
-        )
+        payment = text_of(or_missing(F.col("txn_type")), " of ", money(F.col("amount")))
+        score = fixed(F.col("ml_score"), 3)
+        assessment = text_of(payment, ", scored ", score, ", severity ", stated_severity(), ".")
         action = F.when(
             stated_severity() == "critical", "Hold the payment and call the account holder."
         ).otherwise("Review the account's recent activity today.")
         sections = zip(SECTIONS, (assessment, _indicators(), _pattern(), action))
-        lines = [F.concat(F.lit(f"{name}: "), text) for name, text in sections]
+        lines = [text_of(f"{name}: ", text) for name, text in sections]
         return alerts.withColumn("explanation", F.concat_ws("\n", *lines))
 
 
@@ -123,7 +119,7 @@ def _indicators() -> Column:
         F.when(_empties_sender(), "it empties the sender's account"),
         F.when(_never_arrives(), "the receiver's balance does not change"),
     ]
-    return F.concat(F.concat_ws("; ", F.lit("The model flags it"), *signs), F.lit("."))
+    return text_of(F.concat_ws("; ", F.lit("The model flags it"), *signs), ".")
 
 
 def _pattern() -> Column:

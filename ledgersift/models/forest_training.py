@@ -88,6 +88,7 @@ def fit_forest(
         maxDepth=shape.max_depth,
         maxBins=shape.split_points,
         featureSubsetStrategy="onethird",
+        cacheNodeIds=True,
         seed=seed,
     )
     return FittedForest(rows.sparkSession, encoding, estimator.fit(encoding.with_features(rows)))

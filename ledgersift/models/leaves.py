@@ -28,32 +28,46 @@ PATTERNS = 1 << FEATURE_COUNT
 _LEAVES_PER_BLOCK = 4096
 _ROWS_PER_CHUNK = 256
 
+_BITS_OF_A_BYTE = np.uint8(128) >> np.arange(8, dtype=np.uint8)[:, None]
+
 
 class _Block:
+    """Some leaves, with a bit set for each category and each interval between their bounds."""
+
     def __init__(self, types: np.ndarray, lower: np.ndarray, upper: np.ndarray):
-        self.size = len(types)
-        self.cuts = [np.union1d(low, np.append(high, np.inf)) for low, high in zip(lower.T, upper.T)]
-        accepted = [types.T] + [
-            (low < cuts[:, None]) & (cuts[:, None] <= high)
-            for cuts, low, high in zip(self.cuts, lower.T, upper.T)
-        ]
-        padded = (np.pad(table, ((0, 0), (0, -self.size % 64))) for table in accepted)
-        self.bits = [np.ascontiguousarray(np.packbits(t, axis=1)).view(np.uint64) for t in padded]
-
-    def bit_sets(self, codes: np.ndarray, inputs: np.ndarray) -> Iterator[tuple[slice, list]]:
-        places = [codes, *map(np.searchsorted, self.cuts, inputs)]
+        self._size = len(types)
+        bounds = list(zip(lower.T, upper.T))
+        self._cuts = [np.union1d(low, np.append(high, np.inf)) for low, high in bounds]
+        self._bit_sets = [_packed(types.T)]
+        for cuts, (low, high) in zip(self._cuts, bounds):
+            first, end = (cuts.searchsorted(side, "right").astype(np.int16) for side in (low, high))
+            interval = np.arange(len(cuts), dtype=np.int16)[:, None]
+            self._bit_sets.append(_packed((first <= interval) & (interval < end)))
+
+    def votes(self, codes: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+        """Per row, how many of the leaves it reaches."""
+        places, votes = self._places(codes, inputs), np.zeros(len(codes))
         for start in range(0, len(codes), _ROWS_PER_CHUNK):
             chunk = slice(start, start + _ROWS_PER_CHUNK)
-            yield chunk, [bits.take(place[chunk], axis=0) for bits, place in zip(self.bits, places)]
-
-    def cells(self, codes: np.ndarray, inputs: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-        """Per chunk, ``leaf * PATTERNS + pattern`` for every row and leaf."""
-        for chunk, bit_sets in self.bit_sets(codes, inputs):
-            patterns = np.uint8(0)
-            for bits in reversed(bit_sets):
-                accepted = np.unpackbits(bits.view(np.uint8), axis=1, count=self.size)
-                patterns = patterns + patterns + accepted
-            yield chunk, np.arange(self.size) * PATTERNS + patterns
+            shared, *others = (sets.take(place[chunk], axis=0) for sets, place in places)
+            for bits in others:
+                shared &= bits
+            votes[chunk] = np.bitwise_count(shared).sum(axis=1, dtype=np.uint16)
+        return votes
+
+    def patterns(self, codes: np.ndarray, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For each leaf in turn, the pattern of every row."""
+        places = self._places(codes, inputs)
+        for leaf in range(0, self._size, 8):
+            eight = np.uint8(0)
+            for sets, place in reversed(places):
+                accepted = sets.view(np.uint8)[:, leaf // 8].take(place) & _BITS_OF_A_BYTE != 0
+                eight = eight + eight + accepted.view(np.uint8)
+            yield from eight[: self._size - leaf]
+
+    def _places(self, codes: np.ndarray, inputs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per feature, its bit sets and the place of each row's among them."""
+        return list(zip(self._bit_sets, [codes, *map(np.searchsorted, self._cuts, inputs)]))
 
 
 class FraudLeaves:
@@ -80,41 +94,32 @@ class FraudLeaves:
         self._centers, self._spreads = np.array(centers)[:, None], np.array(spreads)[:, None]
         starts = range(0, self.leaf_count, _LEAVES_PER_BLOCK)
         parts = [slice(start, start + _LEAVES_PER_BLOCK) for start in starts]
-        self._blocks = [(part, _Block(types[part], lower[part], upper[part])) for part in parts]
+        self._blocks = [_Block(types[part], lower[part], upper[part]) for part in parts]
 
     def scores(self, features: pa.StructArray) -> pa.Array:
         """The share of trees that vote for fraud; null where a number is missing."""
         codes, inputs, incomplete = self._encode(features)
-        votes = np.zeros(len(codes))
-        for _, block in self._blocks:
-            for chunk, (shared, *others) in block.bit_sets(codes, inputs):
-                for bits in others:
-                    shared &= bits
-                votes[chunk] += np.bitwise_count(shared).sum(axis=1, dtype=np.uint16)
+        votes = sum((block.votes(codes, inputs) for block in self._blocks), np.zeros(len(codes)))
         return pa.array(votes / self.tree_count, mask=incomplete)
 
     def pattern_counts(self, features: pa.StructArray) -> np.ndarray:
         """Per leaf and pattern, how many of the (complete) rows show it."""
-        codes, inputs, _ = self._encode(features)
-        counts = np.zeros((self.leaf_count, PATTERNS), dtype=np.int64)
-        for part, block in self._blocks:
-            for _, cells in block.cells(codes, inputs):
-                found = np.bincount(cells.ravel(), minlength=block.size * PATTERNS)
-                counts[part] += found.reshape(-1, PATTERNS)
-        return counts
+        counts = [np.bincount(shown, minlength=PATTERNS) for shown in self._patterns(features)]
+        return np.array(counts, dtype=np.int64).reshape(-1, PATTERNS)
 
     def shapley_values(self, features: pa.StructArray, background: np.ndarray) -> np.ndarray:
         """Per (complete) row and feature, its Shapley value given a background's pattern shares."""
-        codes, inputs, _ = self._encode(features)
-        values = np.zeros((len(codes), FEATURE_COUNT))
-        pair_values = _pair_values().reshape(PATTERNS, -1)
-        for part, block in self._blocks:
-            per_cell = (background[part] @ pair_values).reshape(-1, FEATURE_COUNT)
-            ones = np.ones(block.size)
-            for chunk, cells in block.cells(codes, inputs):
-                values[chunk] += [ones @ per_cell.take(row, axis=0) for row in cells]
+        values = np.zeros((len(features), FEATURE_COUNT))
+        per_leaf = np.tensordot(background, _pair_values(), axes=1)
+        for per_pattern, shown in zip(per_leaf, self._patterns(features)):
+            values += per_pattern.take(shown, axis=0)
         return values / self.tree_count
 
+    def _patterns(self, features: pa.StructArray) -> Iterator[np.ndarray]:
+        codes, inputs, _ = self._encode(features)
+        for block in self._blocks:
+            yield from block.patterns(codes, inputs)
+
     def _encode(self, features: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         types, *numbers = features.flatten()
         known = pc.index_in(types, value_set=pa.array(self._categories, types.type))
@@ -124,6 +129,11 @@ class FraudLeaves:
         return codes, inputs, np.isnan(values).any(axis=0)
 
 
+def _packed(accepted: np.ndarray) -> np.ndarray:
+    packed = np.packbits(accepted, axis=1)
+    return np.ascontiguousarray(np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))).view(np.uint64)
+
+
 def _pair_values() -> np.ndarray:
     """Shapley values of one leaf, by the patterns of a background row and of the explained row.
 

@@ -1,7 +1,9 @@
 """Logistic regression, the baseline that the forest has to beat."""
 
 from dataclasses import dataclass
+from math import ceil
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -12,24 +14,33 @@ from ledgersift.models.encoding import Encoding
 from ledgersift.operators.labels import class_sizes
 
 MAX_ITERATIONS = 200
+ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """A fitted regression with its encoding and the value of the sum that it minimises."""
+    """A fitted regression.
+
+    Attributes:
+        axes: The directions in which the regression sees the standardised numbers.
+        objective: The value of the sum that was minimised.
+    """
 
     encoding: Encoding
+    axes: np.ndarray
     regression: LogisticRegressionModel
     objective: float
 
     def terms(self) -> dict[str, float]:
-        """The intercept and each input's coefficient."""
-        coefficients = zip(self.encoding.names(), self.regression.coefficients.toArray().tolist())
-        return {"intercept": self.regression.intercept, **dict(coefficients)}
+        """The intercept, and the coefficient of each category and each standardised number."""
+        categories, turned = np.split(self.regression.coefficients.toArray(), [-len(self.axes)])
+        coefficients = np.append(categories, turned @ self.axes).tolist()
+        names = self.encoding.names()
+        return {"intercept": self.regression.intercept, **dict(zip(names, coefficients))}
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Act as a fitted ``pyspark.ml`` pipeline, for instance inside a ``PipelineScorer``."""
-        return self.regression.transform(self.encoding.with_features(rows))
+        return self.regression.transform(self.encoding.with_features(rows, self.axes))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``predicted`` class."""
@@ -64,8 +75,25 @@ def fit_logistic(
         standardization=False,
         maxIter=max_iterations,
     )
-    regression = estimator.fit(encoding.with_features(rows).withColumn("weight", weight))
-    return Logistic(encoding, regression, count * regression.summary.objectiveHistory[-1])
+    axes = _principal_axes(rows, encoding)
+    # Every iteration is a Spark job, which tasks of only a few rows would just slow down.
+    examples = encoding.with_features(rows.coalesce(ceil(count / ROWS_PER_TASK)), axes)
+    regression = estimator.fit(examples.withColumn("weight", weight))
+    return Logistic(encoding, axes, regression, count * regression.summary.objectiveHistory[-1])
+
+
+def _principal_axes(rows: DataFrame, encoding: Encoding) -> np.ndarray:
+    """Directions in which the standardised numbers are uncorrelated.
+
+    Balances before and after a payment are nearly equal, which slows the optimiser down. Turning
+    the numbers changes neither the loss nor the penalty, and about halves the passes.
+    """
+    numbers = encoding.standardised()
+    if len(numbers) == 1:
+        return np.eye(1)
+    covariances = [F.covar_pop(one, other) for one in numbers for other in numbers]
+    matrix = np.reshape(rows.withColumns(numbers).agg(*covariances).first(), (len(numbers), -1))
+    return np.linalg.eigh(matrix).eigenvectors.T
 
 
 def _balancing_weight(label: Column, sizes: dict[int, int]) -> Column:

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from ledgersift.functions.cells import cell_text, split_cells
-from ledgersift.functions.generators import once
-from ledgersift.functions.numbers import parse_number, whole_number
+from ledgersift.functions.cells import split_cells
+from ledgersift.functions.generators import computed_once
+from ledgersift.functions.numbers import finite, parse_number, whole_number
 from ledgersift.functions.times import epoch_seconds, parse_time
 from ledgersift.operators.ordering import first_per_key
 from ledgersift.schema import ALERT, IDENTITY, INT, TEXT, wire_name
@@ -23,6 +23,8 @@ LARGE_FILE_BYTES = 1 << 20
 PLACE = ("file_name", "line_no")
 
 _LINE_BREAK = r"\r?\n"
+_TEXTS = [column.name for column in ALERT if column.dataType == TEXT]
+_NUMBERS = [column.name for column in ALERT if column.dataType != TEXT]
 
 
 def alert_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
@@ -36,17 +38,13 @@ def alert_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> D
     large = _lines(files.where(size > max(large_file_bytes, MIN_FILE_BYTES - 1)))
     # Small files are parsed where they are read; the lines of large ones are dealt to all tasks.
     lines = small.union(large.repartition(parallelism(files.sparkSession), *PLACE))
-    whole = lines.withColumn("cells", once(split_cells(F.col("line")))).where(
-        F.size("cells") == F.col("width")
+    split = computed_once(lines, "cells", split_cells(F.col("line")))
+    texts = F.transform("text_places", lambda place: F.get("cells", place))
+    numbers = F.transform("number_places", lambda place: parse_number(F.get("cells", place)))
+    picked = split.where(F.size("cells") == F.col("width")).select(
+        *PLACE, texts.alias("texts"), numbers.alias("numbers")
     )
-    cells = [
-        F.get("cells", F.col("places")[number]).alias(name)
-        for number, name in enumerate(ALERT.names)
-    ]
-    texts = whole.select(*PLACE, *cells).withColumns(
-        {name: cell_text(F.col(name)) for name in ALERT.names}
-    )
-    return texts.withColumns({column.name: _typed(column) for column in ALERT})
+    return picked.select(*PLACE, *(_typed(column).alias(column.name) for column in ALERT))
 
 
 def inventory(files: DataFrame) -> DataFrame:
@@ -101,13 +99,22 @@ def not_yet_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """The lines after each header, with its ``width`` and the alert columns' ``places`` in it."""
-    headed = files.withColumn("header", once(_header())).where(_names_alerts())
-    wanted = F.lit([wire_name(name).lower() for name in ALERT.names])
-    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    """The lines after each header, with its ``width`` and the places of the alert columns in it."""
+
+    def places(columns: list[str]) -> Column:
+        names = F.lit([wire_name(column).lower() for column in columns])
+        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+
+    layout = {
+        "width": F.size("header"),
+        "text_places": places(_TEXTS),
+        "number_places": places(_NUMBERS),
+    }
     return (
-        headed.withColumns({"width": F.size("header"), "places": places})
-        .select("file_name", "width", "places", F.posexplode(_split_lines()).alias("line_no", "line"))
+        computed_once(files, "header", _header())
+        .where(_names_alerts())
+        .withColumns(layout)
+        .select("file_name", *layout, F.posexplode(_split_lines()).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.col("line") != ""))
     )
 
@@ -117,17 +124,17 @@ def _split_lines() -> Column:
 
 
 def _header() -> Column:
-    first_line = F.split("file_text", _LINE_BREAK, 2)[0]
-    cells = split_cells(F.lower(first_line))
-    return F.transform(cells, lambda cell: F.substring_index(cell_text(cell), "/", -1))
+    cells = split_cells(F.lower(F.split("file_text", _LINE_BREAK, 2)[0]))
+    return F.transform(cells, lambda cell: F.substring_index(cell, "/", -1))
 
 
 def _names_alerts() -> Column:
-    return F.array_position("header", "transaction_id") > 0
+    return F.array_contains("header", "transaction_id")
 
 
 def _typed(column: StructField) -> Column:
-    text = F.col(column.name)
     if column.dataType == TEXT:
-        return text
-    return whole_number(parse_number(text)) if column.dataType == INT else parse_number(text)
+        text = F.col("texts")[_TEXTS.index(column.name)]
+        return F.when(text != "", text)
+    number = F.col("numbers")[_NUMBERS.index(column.name)]
+    return whole_number(number) if column.dataType == INT else finite(number)

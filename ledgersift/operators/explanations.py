@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions import payloads
 from ledgersift.functions.display import risk_bullet, risk_sentence
-from ledgersift.functions.generators import once
+from ledgersift.functions.generators import computed_once
 from ledgersift.operators.alert_lists import flagged_by_model, newest_per_id
 from ledgersift.operators.ordering import last_per_key
 from ledgersift.operators.skew import lookup
@@ -89,11 +89,8 @@ def with_top_contributions(cache: DataFrame, count: int = TOP_CONTRIBUTIONS) ->
     )
     parsed = F.transform(payloads.json_entries(F.col("shap_values")), numbered)
     largest = F.slice(F.sort_array(F.transform(usable, weighed)), 1, count)
-    return (
-        cache.withColumn("_entries", once(parsed))
-        .withColumn("contributions", once(largest))
-        .drop("_entries")
-    )
+    listed = cache.withColumn("_entries", parsed)
+    return computed_once(listed, "contributions", largest).drop("_entries")
 
 
 def contribution_sentences(cache: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.functions.generators import once, rows_of
+from ledgersift.functions.generators import computed_once, rows_of
 from ledgersift.functions.times import add_minutes, parse_time, seconds_between, window_start
 from ledgersift.operators.ordering import RANGES_PER_TASK, ranked_top_rows, top_rows
 from ledgersift.session import parallelism
@@ -33,7 +33,7 @@ def with_rule_label(payments: DataFrame, name: str = "is_fraud") -> DataFrame:
 
 def with_event_time(alerts: DataFrame) -> DataFrame:
     """The alerts whose time text can be read, with that instant as ``event_time``."""
-    timed = alerts.withColumn("event_time", once(parse_time(F.col("txn_time"))))
+    timed = computed_once(alerts, "event_time", parse_time(F.col("txn_time")))
     return timed.where(F.col("event_time").isNotNull())
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgersift.functions import payloads
-from ledgersift.functions.generators import once
+from ledgersift.functions.generators import computed_once
 from ledgersift.functions.numbers import finite, whole_number
 from ledgersift.functions.times import (
     MICROS_PER_SECOND,
@@ -164,12 +164,11 @@ def _parsed(
         return whole_number(number) if column.dataType == INT else number
 
     kinds = {wire_name(column.name): declared(column) for column in columns}
-    return (
-        messages.withColumn("_flat", once(payloads.flat_object(payload, kinds)))
-        .withColumn("_odd", once(F.when(~fits, payloads.json_fields(payload, kinds))))
-        .select(
-            *keep,
-            *(typed(column).alias(column.name) for column in columns),
-            (fits | odd.isNotNull()).alias("_is_object"),
-        )
+    both = messages.withColumn("_flat", payloads.flat_object(payload, kinds)).withColumn(
+        "_odd", F.when(~fits, payloads.json_fields(payload, kinds))
+    )
+    fields = F.struct(
+        *(typed(column).alias(column.name) for column in columns),
+        (fits | odd.isNotNull()).alias("_is_object"),
     )
+    return computed_once(both, "_fields", fields).select(*keep, "_fields.*")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.display import fixed, money, or_missing, risk_bullet
+from ledgersift.functions.display import fixed, money, or_missing, risk_bullet, text_of
 from ledgersift.functions.risk import stated_severity
 from ledgersift.operators.alert_lists import flagged_by_model
 from ledgersift.operators.explanations import with_top_contributions
@@ -47,16 +47,14 @@ def with_contribution_lines(cache: DataFrame) -> DataFrame:
 
 def with_prompt(alerts: DataFrame) -> DataFrame:
     """Add ``details`` and the ``prompt`` around them to alerts with ``contribution_lines``."""
-    rules = F.concat(
-        F.lit("Rules that fired (1 = yes): high_amount_flag="),
-        or_missing(F.col("high_amount_flag").cast("string")),
-        F.lit(", zero_balance_mismatch="),
-        or_missing(F.col("zero_balance_mismatch").cast("string")),
+    high_amount, zero_balance = (
+        or_missing(F.col(flag).cast("string"))
+        for flag in ("high_amount_flag", "zero_balance_mismatch")
     )
     paragraphs = [
-        F.concat(F.lit(f"{_OPENING}\n"), "details"),
-        rules,
-        F.concat(F.lit(f"{_CONTRIBUTIONS}\n"), "contribution_lines"),
+        text_of(_OPENING, "\n", F.col("details")),
+        text_of("Rules: high_amount_flag=", high_amount, ", zero_balance_mismatch=", zero_balance),
+        text_of(_CONTRIBUTIONS, "\n", F.col("contribution_lines")),
         F.lit(_TASK),
     ]
     detailed = alerts.withColumn("details", _details())
@@ -78,5 +76,5 @@ def _details() -> Column:
         "ML Fraud Score": fixed(F.col("ml_score"), 3),
         "Severity": stated_severity(),
     }
-    lines = [F.concat(F.lit(f"- {label}: "), value) for label, value in facts.items()]
+    lines = [text_of(f"- {label}: ", value) for label, value in facts.items()]
     return F.concat_ws("\n", *lines)

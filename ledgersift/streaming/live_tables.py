@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgersift.functions.generators import once
+from ledgersift.functions.generators import computed_once
 from ledgersift.functions.times import parse_time
 from ledgersift.models.scoring import Model
 from ledgersift.operators import alert_summaries
@@ -44,7 +44,7 @@ def track_performance(
 ) -> StreamingQuery:
     """Keep the model's figures per window, over all labelled messages and not only the alerts."""
     decisions = model_decisions(messages, model, policy)
-    timed = decisions.withColumn("event_time", once(parse_time(F.col("txn_time"))))
+    timed = computed_once(decisions, "event_time", parse_time(F.col("txn_time")))
     windows = performance_per_window(timed, F.col("event_time"), minutes)
     return run.with_small_state(1).to_table(windows, table)
 
