@@ -67,4 +67,4 @@ def _only_value(text: Column, kind: DataType) -> Column:
     # Spark stops reading after the first JSON value. As the first of exactly two elements of a
     # list, the text has to be one value and well-formed to its end.
     values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), _OPTIONS)
-    return F.get(values, F.when(F.size(values) == 2, 0))
+    return F.get(F.filter(F.array(values), lambda found: F.size(found) == 2), 0)[0]

@@ -75,14 +75,14 @@ def fit_logistic(
         standardization=False,
         maxIter=max_iterations,
     )
-    axes = _principal_axes(rows, encoding)
+    axes = _principal_axes(rows, encoding, count)
     # Every iteration is a Spark job, which tasks of only a few rows would just slow down.
     examples = encoding.with_features(rows.coalesce(ceil(count / ROWS_PER_TASK)), axes)
     regression = estimator.fit(examples.withColumn("weight", weight))
     return Logistic(encoding, axes, regression, count * regression.summary.objectiveHistory[-1])
 
 
-def _principal_axes(rows: DataFrame, encoding: Encoding) -> np.ndarray:
+def _principal_axes(rows: DataFrame, encoding: Encoding, count: int) -> np.ndarray:
     """Directions in which the standardised numbers are uncorrelated.
 
     Balances before and after a payment are nearly equal, which slows the optimiser down. Turning
@@ -93,7 +93,9 @@ def _principal_axes(rows: DataFrame, encoding: Encoding) -> np.ndarray:
         return np.eye(1)
     covariances = [F.covar_pop(one, other) for one in numbers for other in numbers]
     matrix = np.reshape(rows.withColumns(numbers).agg(*covariances).first(), (len(numbers), -1))
-    return np.linalg.eigh(matrix).eigenvectors.T
+    variances, directions = np.linalg.eigh(matrix)
+    # Spark divides an input's penalty by its variance, so a direction without any would stall it.
+    return directions.T if count * variances.min() >= 1 else np.eye(len(numbers))
 
 
 def _balancing_weight(label: Column, sizes: dict[int, int]) -> Column:

@@ -9,6 +9,9 @@ from ledgersift.session import parallelism
 ROWS_PER_SLICE = 50_000
 MAX_HOT_KEYS = 10_000
 
+# Slices reach their tasks by hash, which deals them out evenly only if each task gets many.
+SLICES_PER_TASK = 16
+
 
 def lookup(
     rows: DataFrame,
@@ -23,14 +26,14 @@ def lookup(
     to each slice. Rows with a null key match nothing and are dealt out likewise. Only the list
     of hot keys is broadcast; a key too rare to make that list is joined in one piece.
     """
-    tasks = parallelism(rows.sparkSession)
+    most_slices = SLICES_PER_TASK * parallelism(rows.sparkSession)
     frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_slice)
-    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(tasks))
+    slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most_slices))
     hot_keys = top_rows(frequent, [F.desc("count"), F.asc(key)], MAX_HOT_KEYS)
     hot_keys = F.broadcast(hot_keys.select(key, slices.alias("_slices")))
 
     key_slices = F.coalesce("_slices", F.lit(1))
-    row_slices = F.when(F.col(key).isNull(), tasks).otherwise(key_slices)
+    row_slices = F.when(F.col(key).isNull(), most_slices).otherwise(key_slices)
     dealt = rows.join(hot_keys, key, "left").select(
         *rows.columns, F.pmod(F.xxhash64(row_identity), row_slices).alias("_slice")
     )
