@@ -6,7 +6,7 @@ input every --interval; with '--interval once' they take what is there and stop.
 
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift import schema
 from ledgersift.functions.risk import STREAM_THRESHOLD
@@ -23,7 +23,7 @@ from ledgersift.jobs import (
 from ledgersift.models.analysts import HostedAnalyst, TemplateAnalyst, chat_completions
 from ledgersift.models.forest import Forest, read_threshold
 from ledgersift.models.forest_training import ForestShape
-from ledgersift.operators import alert_lists, alert_summaries, decisions
+from ledgersift.operators import alert_files, alert_lists, alert_summaries, decisions, merchants
 from ledgersift.operators.sampling import REPLAY_FRAUD_SHARE, SEED
 from ledgersift.plans.catalog import all_queries
 from ledgersift.reporting import as_table
@@ -198,7 +198,13 @@ def search(
     rows = read_dataset(spark, alerts)
     wanted = alert_lists.Search(id_pattern, min_score, types.split(",") if types else ())
     print(as_table(alert_lists.search_results(rows, wanted, limit), limit))
-    print(as_table(alert_summaries.amount_stats(wanted.matches(rows))))
+    _show_figures(alert_summaries.amount_stats(wanted.matches(rows)))
+
+
+def show_alert(spark: SparkSession, alerts: str, transaction_id: str) -> None:
+    """Show the newest alert of one transaction id."""
+    details = alert_lists.detail_by_id(read_dataset(spark, alerts))
+    print(as_table(details.where(details.transaction_id == transaction_id)))
 
 
 def refresh_overview(spark: SparkSession, alerts: str, output: str, *, csv: bool = False) -> None:
@@ -207,13 +213,17 @@ def refresh_overview(spark: SparkSession, alerts: str, output: str, *, csv: bool
         edition = dashboards.refresh_file_overview(read_text_files(spark, alerts), output)
     else:
         edition = dashboards.refresh_alert_overview(read_dataset(spark, alerts), output)
-    print(as_table(edition.read("headline")))
+    _show_figures(edition.read("headline"))
 
 
-def refresh_merchant_monitor(spark: SparkSession, alerts: str, output: str) -> None:
-    """Publish the panels of the monitor of shop-payment alerts."""
-    edition = dashboards.refresh_merchant_monitor(spark.read.parquet(alerts), output)
-    print(as_table(edition.read("headline")))
+def refresh_merchant_monitor(
+    spark: SparkSession, alerts: str, output: str, *, csv: bool = False, last_files: int = 0
+) -> None:
+    """Publish the monitor of shop-payment alerts, from a table or a CSV folder or its tail."""
+    rows = read_text_files(spark, alerts) if csv else spark.read.parquet(alerts)
+    rows = merchants.last_files(rows, last_files) if last_files else rows
+    rows = alert_files.shop_alert_lines(rows) if csv else rows
+    _show_figures(dashboards.refresh_merchant_monitor(rows, output).read("headline"))
 
 
 def stream_to_csv(
@@ -345,5 +355,9 @@ def stream_reports(
     live_tables.merge_explanations(arriving, table, _run(checkpoint, interval)).awaitTermination()
 
 
+def _show_figures(figures: DataFrame) -> None:
+    print(as_table(alert_summaries.for_display(figures)))
+
+
 def _run(checkpoint: str, interval: str) -> Run:
     return Run(checkpoint, None if interval == ONCE else interval)

@@ -51,8 +51,8 @@ def risk_sentence(feature: Column, contribution: Column) -> Column:
 
 def risk_bullet(feature: Column, contribution: Column) -> Column:
     """A list item like '  - amount: -0.0310 (decreases fraud risk)'."""
-    sign, size = F.when(contribution < 0, "-").otherwise("+"), fixed(F.abs(contribution), 4)
-    return text_of("  - ", feature, ": ", sign, size, " (", _direction(contribution), " fraud risk)")
+    value = text_of(F.when(contribution < 0, "-").otherwise("+"), fixed(F.abs(contribution), 4))
+    return text_of("  - ", feature, ": ", value, " (", _direction(contribution), " fraud risk)")
 
 
 def _direction(contribution: Column) -> Column:

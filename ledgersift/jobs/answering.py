@@ -6,8 +6,7 @@ from ledgersift.functions.risk import TUNED_THRESHOLD
 from ledgersift.models.forest import Forest
 from ledgersift.models.shapley import background_sample
 from ledgersift.operators import requests
-from ledgersift.reporting import report
-from ledgersift.sources import storage
+from ledgersift.reporting import report_listing
 
 EXPLAIN_BACKGROUND = 100
 
@@ -36,5 +35,4 @@ def explain_requests(
 
 
 def _set_aside_rejected(received: DataFrame, path: str) -> None:
-    rejected = storage.save(requests.missing_fields(received), path)
-    report({f"Missing fields of rejected requests (all in {path})": rejected})
+    report_listing("Missing fields of rejected requests", requests.missing_fields(received), path)

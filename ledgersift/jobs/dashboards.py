@@ -17,15 +17,16 @@ from ledgersift.sources.storage import materialise
 
 def refresh_alert_overview(alerts: DataFrame, folder: str) -> Edition:
     """The analysts' overview of the alert table."""
-    return publish({**_overview(alerts), "per_minute": alert_summaries.minute_series(alerts)}, folder)
+    panels = {**_overview(alerts), "per_minute": alert_summaries.minute_series(alerts)}
+    return publish(panels, folder)
 
 
 def refresh_file_overview(files: DataFrame, folder: str) -> Edition:
     """The analysts' overview of CSV alert files, which are parsed and deduplicated once."""
     kept = alert_files.in_table_form(alert_files.first_lines(alert_files.alert_lines(files)))
     # A line's place in the folder settles ties, as the id does in the alert table.
-    cleaned = kept.withColumns({"alert_id": F.struct(*alert_files.PLACE), "severity": clean_severity()})
-    alerts = materialise(cleaned.drop(*alert_files.PLACE), "alert-lines")
+    placed = kept.withColumn("alert_id", F.struct(*alert_files.PLACE)).drop(*alert_files.PLACE)
+    alerts = materialise(placed.withColumn("severity", clean_severity()), "alert-lines")
     return publish({**_overview(alerts), "score_trend": alert_lists.score_trend(alerts)}, folder)
 
 

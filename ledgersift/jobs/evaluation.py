@@ -73,7 +73,7 @@ def summarise(tallies: DataFrame, ranked: DataFrame, threshold: float) -> DataFr
 
 
 def tune_threshold(tallies: DataFrame, model_folder: str) -> DataFrame:
-    """Find the threshold with the best F1, save it as a model's configuration and return its row."""
+    """Store the threshold with the best F1 in a model's configuration, and return its row."""
     best = metrics.best_threshold(tallies)
     row = best.first()
     forest.write_config(tallies.sparkSession, model_folder, row.threshold)

@@ -5,9 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgersift.functions.numbers import total
 from ledgersift.operators import alert_files, messages
-from ledgersift.reporting import log, report
+from ledgersift.reporting import log, report_listing
 from ledgersift.sources import payment_archive, storage
 from ledgersift.sources.csv_files import read_labelled_csv
 from ledgersift.sources.tables import init_store
@@ -30,9 +29,9 @@ def ingest_labelled(
 
 def load_payment_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Report the files of the payment archive and return their rows as one table."""
-    files = payment_archive.list_files(spark, folder)
-    sums = files.agg(F.count("*").alias("files"), total("size_bytes").alias("size_bytes"))
-    report({f"Archive {folder}": sums, "Its files": files.orderBy("path")})
+    listing = storage.scratch_folder(spark, "archive-files")
+    files = report_listing("Archive files", payment_archive.list_files(spark, folder), listing)
+    log.info("Found %d files in %s", files.count(), folder)
     return payment_archive.read_payments(spark, folder)
 
 
@@ -47,11 +46,15 @@ def migrate_alert_files(files: DataFrame, store: str) -> Migration:
     The store's tables are created if absent. All alerts arrive in one write, so a run that is
     stopped adds nothing and can simply be repeated.
     """
-    alerts = init_store(files.sparkSession, store)["alerts"]
+    spark = files.sparkSession
+    alerts = init_store(spark, store)["alerts"]
     new_lines = alert_files.not_yet_stored(alert_files.alert_lines(files), alerts.read())
     new_lines = storage.materialise(new_lines, "migration")
     written = alerts.write(new_lines)
-    per_file = new_lines.groupBy("file_name").agg(F.count("*").alias("migrated"))
-    report({"Alerts migrated per file": per_file.orderBy(F.desc("migrated"), "file_name")})
+    per_file = report_listing(
+        "Alerts migrated per file",
+        new_lines.groupBy("file_name").agg(F.count("*").alias("migrated")),
+        storage.scratch_folder(spark, "migrated-files"),
+    )
     log.info("Migrated %d alerts in total", written.row_count)
     return Migration(written.rows, written.row_count, per_file)

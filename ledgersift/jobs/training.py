@@ -1,7 +1,6 @@
 """Training runs: split the data, fit a model, and report how it does on the held-out rows."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -16,10 +15,9 @@ from ledgersift.models.logistic import fit_logistic
 from ledgersift.operators import curves, labels, metrics, sampling
 from ledgersift.operators.merchants import with_rule_label
 from ledgersift.operators.sampling import SEED
-from ledgersift.operators.skew import use_all_cores
 from ledgersift.reporting import report
 from ledgersift.schema import FEATURES
-from ledgersift.session import cached
+from ledgersift.session import cached, parallelism
 from ledgersift.sources.frames import small_frame
 from ledgersift.sources.storage import Staging, materialise
 
@@ -41,12 +39,14 @@ def train_forest(
             fit_forest(training, Encoding.learn(training), shape, seed).save(staging.path)
         model = Forest(spark, staging.path)
         tested = metrics.by_score(metrics.tally(model.score(_side(rows, "test"))))
-        tested = materialise(tested, "tallies")
+        # A forest of n trees has n + 1 possible scores, so these tallies are small.
+        tested = materialise(tested, "tallies").coalesce(1)
         threshold = tune_threshold(tested, staging.path).first().threshold
         staging.publish()
     report(
         {
-            "Classes ('unused' rows were left out by undersampling)": labels.class_counts(rows),
+            "Before undersampling": labels.label_distribution(rows.where(F.col("split") != "test")),
+            "After undersampling": labels.label_distribution(_side(rows, "train")),
             "Test ROC AUC": curves.areas(curves.ranking(tested, cuts=[])),
             "Threshold scan": metrics.threshold_sweep(tested, metrics.TUNING_THRESHOLDS),
             f"Test rows at {threshold}": metrics.classification_report(tested, threshold),
@@ -138,8 +138,10 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
 
 
-@contextmanager
-def _held_for_fitting(rows: DataFrame) -> Iterator[DataFrame]:
-    # Spark draws each tree's sample by row position, so a recomputed task must see the same order.
-    with cached(use_all_cores(rows, "row_id").sortWithinPartitions("row_id")) as held:
-        yield held
+def _held_for_fitting(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """One task per core, as each sends out the statistics of every node on every level.
+
+    Spark draws a tree's sample by row position, so a recomputed task must see the same order.
+    """
+    dealt = rows.repartition(parallelism(rows.sparkSession), "row_id")
+    return cached(dealt.sortWithinPartitions("row_id"))

@@ -64,7 +64,10 @@ class Encoding:
             rows.sparkSession, [values.limit(max_categories + 1).collect, moments.first]
         )
         categories = sorted(Category(*row) for row in found)
-        scales = {name: Scale(mean, spread or 1.0) for name, (mean, spread) in zip(numerical, measured)}
+        scales = {
+            name: Scale(mean, deviation or 1.0)
+            for name, (mean, deviation) in zip(numerical, measured)
+        }
         return cls(categorical, categories if len(categories) <= max_categories else None, scales)
 
     def listed_categories(self) -> Sequence[Category]:

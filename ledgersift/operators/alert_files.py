@@ -5,16 +5,18 @@ their columns differently. Here every file is read by its own header, and a brok
 costs only itself.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from ledgersift.functions.cells import split_cells
 from ledgersift.functions.generators import computed_once
 from ledgersift.functions.numbers import finite, parse_number, whole_number
 from ledgersift.functions.times import epoch_seconds, parse_time
 from ledgersift.operators.ordering import first_per_key
-from ledgersift.schema import ALERT, IDENTITY, INT, TEXT, wire_name
+from ledgersift.schema import ALERT, IDENTITY, INT, SHOP_ALERT, TEXT, wire_name
 from ledgersift.session import parallelism
 
 MIN_FILE_BYTES = 10
@@ -23,53 +25,50 @@ LARGE_FILE_BYTES = 1 << 20
 PLACE = ("file_name", "line_no")
 
 _LINE_BREAK = r"\r?\n"
-_TEXTS = [column.name for column in ALERT if column.dataType == TEXT]
-_NUMBERS = [column.name for column in ALERT if column.dataType != TEXT]
 
 
-def alert_lines(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def alert_lines(files: DataFrame) -> DataFrame:
     """One typed alert per line that has as many cells as its header, with its ``PLACE``.
 
     Columns are matched by the part of their name after the last '/', in any case. Absent columns,
-    empty cells and cells that don't hold their kind of number are null. The header is line 0.
+    empty cells and cells that don't hold their kind of number are null. The header is line 0, and
+    a file whose header has no ``transaction_id`` is skipped.
     """
-    size = F.octet_length("file_text")
-    small = _lines(files.where(size.between(MIN_FILE_BYTES, large_file_bytes)))
-    large = _lines(files.where(size > max(large_file_bytes, MIN_FILE_BYTES - 1)))
-    # Small files are parsed where they are read; the lines of large ones are dealt to all tasks.
-    lines = small.union(large.repartition(parallelism(files.sparkSession), *PLACE))
-    split = computed_once(lines, "cells", split_cells(F.col("line")))
-    texts = F.transform("text_places", lambda place: F.get("cells", place))
-    numbers = F.transform("number_places", lambda place: parse_number(F.get("cells", place)))
-    picked = split.where(F.size("cells") == F.col("width")).select(
-        *PLACE, texts.alias("texts"), numbers.alias("numbers")
-    )
-    return picked.select(*PLACE, *(_typed(column).alias(column.name) for column in ALERT))
+    return _typed_lines(files, ALERT, required=["transaction_id"])
+
+
+def shop_alert_lines(files: DataFrame) -> DataFrame:
+    """``alert_lines`` for the files of shop-payment alerts, which also have a ``merchant``."""
+    return _typed_lines(files, SHOP_ALERT, required=["transaction_id", "merchant"])
 
 
 def inventory(files: DataFrame) -> DataFrame:
     """Each file's size and status, and how many of its lines can and cannot be loaded."""
-    size, width = F.octet_length("file_text").cast("long"), F.size("header")
     body = F.filter(_split_lines(), lambda line, line_no: (line_no > 0) & (line != ""))
     opened = files.select(
-        "file_name", size.alias("size_bytes"), _header().alias("header"), body.alias("body")
+        "file_name",
+        F.octet_length("file_text").cast("long").alias("size_bytes"),
+        _header().alias("header"),
+        body.alias("body"),
     )
     status = (
         F.when(F.col("size_bytes").isNull(), "unreadable")
         .when(F.col("size_bytes") < MIN_FILE_BYTES, "tiny")
-        .when(~_names_alerts(), "no_header")
+        .when(~F.array_contains("header", "transaction_id"), "no_header")
         .when(F.size("body") == 0, "header_only")
         .otherwise("ok")
     )
-    good = F.size(F.filter("body", lambda line: F.size(split_cells(line)) == width))
-    counted = opened.withColumns({"status": status, "good": good})
-    loadable = F.col("status") == "ok"
-    return counted.select(
+    good = F.size(F.filter("body", lambda line: F.size(split_cells(line)) == F.size("header")))
+
+    def if_loadable(lines: Column) -> Column:
+        return F.when(F.col("status") == "ok", lines).otherwise(0).cast("long")
+
+    return opened.withColumns({"status": status, "good": good}).select(
         "file_name",
         "size_bytes",
         "status",
-        F.when(loadable, F.col("good")).otherwise(0).cast("long").alias("good_lines"),
-        F.when(loadable, F.size("body") - F.col("good")).otherwise(0).cast("long").alias("bad_lines"),
+        if_loadable(F.col("good")).alias("good_lines"),
+        if_loadable(F.size("body") - F.col("good")).alias("bad_lines"),
     )
 
 
@@ -98,21 +97,40 @@ def not_yet_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
     return first_lines(rivals).where(F.col("line_no").isNotNull())
 
 
-def _lines(files: DataFrame) -> DataFrame:
-    """The lines after each header, with its ``width`` and the places of the alert columns in it."""
+def _typed_lines(files: DataFrame, columns: StructType, required: Sequence[str]) -> DataFrame:
+    texts = [column.name for column in columns if column.dataType == TEXT]
+    numbers = [column.name for column in columns if column.dataType != TEXT]
+    layout = {"width": F.size("header"), "texts": _places(texts), "numbers": _places(numbers)}
+
+    # Small files are parsed where they are read; the lines of large ones are dealt to all tasks.
+    size = F.octet_length("file_text")
+    small = _lines(files.where(size.between(MIN_FILE_BYTES, LARGE_FILE_BYTES)), required, layout)
+    large = _lines(files.where(size > LARGE_FILE_BYTES), required, layout)
+    lines = small.union(large.repartition(parallelism(files.sparkSession), *PLACE))
+
+    split = computed_once(lines, "cells", split_cells(F.col("line")))
+    picked = split.where(F.size("cells") == F.col("width")).withColumns(
+        {
+            "texts": F.transform("texts", lambda place: F.get("cells", place)),
+            "numbers": F.transform("numbers", lambda place: parse_number(F.get("cells", place))),
+        }
+    )
+
+    def typed(column: StructField) -> Column:
+        if column.dataType == TEXT:
+            text = F.col("texts")[texts.index(column.name)]
+            return F.when(text != "", text)
+        number = F.col("numbers")[numbers.index(column.name)]
+        return whole_number(number) if column.dataType == INT else finite(number)
 
-    def places(columns: list[str]) -> Column:
-        names = F.lit([wire_name(column).lower() for column in columns])
-        return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
+    return picked.select(*PLACE, *(typed(column).alias(column.name) for column in columns))
 
-    layout = {
-        "width": F.size("header"),
-        "text_places": places(_TEXTS),
-        "number_places": places(_NUMBERS),
-    }
+
+def _lines(files: DataFrame, required: Sequence[str], layout: dict[str, Column]) -> DataFrame:
+    """The lines after each suitable header, with the ``layout`` that is read off that header."""
     return (
         computed_once(files, "header", _header())
-        .where(_names_alerts())
+        .where(F.array_min(_places(required)) >= 0)
         .withColumns(layout)
         .select("file_name", *layout, F.posexplode(_split_lines()).alias("line_no", "line"))
         .where((F.col("line_no") > 0) & (F.col("line") != ""))
@@ -128,13 +146,7 @@ def _header() -> Column:
     return F.transform(cells, lambda cell: F.substring_index(cell, "/", -1))
 
 
-def _names_alerts() -> Column:
-    return F.array_contains("header", "transaction_id")
-
-
-def _typed(column: StructField) -> Column:
-    if column.dataType == TEXT:
-        text = F.col("texts")[_TEXTS.index(column.name)]
-        return F.when(text != "", text)
-    number = F.col("numbers")[_NUMBERS.index(column.name)]
-    return whole_number(number) if column.dataType == INT else finite(number)
+def _places(columns: Sequence[str]) -> Column:
+    """Where the header has each column, from 0; -1 where it lacks it."""
+    names = F.lit([wire_name(column).lower() for column in columns])
+    return F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)

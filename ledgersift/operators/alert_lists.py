@@ -145,7 +145,8 @@ def explanation_candidates(alerts: DataFrame, limit: int = CANDIDATE_ROWS) -> Da
     'model_or_severe' also takes high severity and 'model_only' no severity; these two offer the
     newest of their kind, else the newest of all.
     """
-    flagged, severity = F.col("is_fraud_ml") == 1, F.lower("severity")
+    flagged = F.col("is_fraud_ml") == 1
+    critical, high = F.lower("severity") == "critical", F.lower("severity") == "high"
     oldest_first = [F.asc_nulls_first("txn_time"), F.desc("alert_id")]
 
     def offer(policy: str, wanted: Column, limited: bool, fallback: list[Column]) -> DataFrame:
@@ -163,9 +164,9 @@ def explanation_candidates(alerts: DataFrame, limit: int = CANDIDATE_ROWS) -> Da
         )
 
     offers = [
-        offer("model_or_critical", flagged | (severity == "critical"), False, oldest_first),
-        offer("model_or_severe", flagged | severity.isin("critical", "high"), True, _newest_first()),
-        offer("model_only", flagged, True, _newest_first()),
+        offer("model_or_critical", flagged | critical, limited=False, fallback=oldest_first),
+        offer("model_or_severe", flagged | critical | high, limited=True, fallback=_newest_first()),
+        offer("model_only", flagged, limited=True, fallback=_newest_first()),
     ]
     return reduce(DataFrame.union, offers)
 

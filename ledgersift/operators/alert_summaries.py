@@ -8,6 +8,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.display import fixed, money
 from ledgersift.functions.numbers import total
 from ledgersift.functions.risk import clean_severity, known_score
 from ledgersift.functions.times import second_of, window_start
@@ -28,6 +29,18 @@ def headline(alerts: DataFrame) -> DataFrame:
     )
 
 
+def for_display(figures: DataFrame) -> DataFrame:
+    """Summary figures as people read them: amounts in whole dollars, scores to three decimals."""
+    amounts = [name for name in figures.columns if name.endswith("_amount")]
+    scores = [name for name in figures.columns if name.endswith("_score")]
+    return figures.withColumns(
+        {
+            **{name: money(F.col(name), decimals=0) for name in amounts},
+            **{name: fixed(F.col(name), decimals=3) for name in scores},
+        }
+    )
+
+
 def figures_by_severity(alerts: DataFrame) -> DataFrame:
     """The headline figures of each severity, with the time of its newest transaction."""
     return alerts.groupBy(clean_severity().alias("severity")).agg(

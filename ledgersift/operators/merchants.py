@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.generators import computed_once, rows_of
 from ledgersift.functions.times import add_minutes, parse_time, seconds_between, window_start
-from ledgersift.operators.ordering import RANGES_PER_TASK, ranked_top_rows, top_rows
+from ledgersift.operators.ordering import ranked_top_rows, top_rows
 from ledgersift.session import parallelism
 from ledgersift.sources.storage import materialise
 
@@ -20,7 +20,7 @@ RECENT_ROWS = 60
 TOP_GROUPS = 10
 
 # The sketch of merchant counts is off by at most 3.5 / SKETCH_SIZE of all payments.
-SKETCH_SIZE = 10_000
+SKETCH_SIZE = 5_000
 
 _MINUTES_PER_BLOCK = 10_000
 
@@ -122,20 +122,19 @@ def top_merchants_and_locations(alerts: DataFrame, limit: int = TOP_GROUPS) -> D
 def busiest_merchants(
     payments: DataFrame, limit: int = TOP_GROUPS, sketch_size: int = SKETCH_SIZE
 ) -> DataFrame:
-    """The merchants with the most payments, estimated by a frequent-items sketch in one pass."""
+    """The merchants with the most payments, estimated in one pass by frequent-items sketches.
+
+    Merchants are dealt by hash to a fixed number of sketches, which different tasks merge. A
+    sketch omits merchants whose count is within its error, so each also names one merchant that
+    can fill the list if hardly any stands out.
+    """
     named = payments.where(F.col("merchant").isNotNull() & F.col("transaction_id").isNotNull())
-    tasks = RANGES_PER_TASK * parallelism(payments.sparkSession)
-    frequent = F.expr(f"approx_top_k(merchant, {sketch_size:d}, {sketch_size:d})")
-    summary = materialise(
-        named.coalesce(tasks).agg(frequent.alias("frequent"), F.count("*").alias("total_payments")),
-        "merchant-sketch",
+    sketches = named.groupBy(F.pmod(F.xxhash64("merchant"), F.lit(limit))).agg(
+        F.expr(f"approx_top_k(merchant, {sketch_size:d}, {sketch_size:d})").alias("frequent"),
+        F.struct(F.min("merchant").alias("item"), F.lit(1).alias("count")).alias("filler"),
+        F.count("*").alias("rows"),
     )
-    found, total_payments = summary.select(F.size("frequent"), "total_payments").first()
-    estimates = summary.select(F.inline("frequent")).toDF("merchant", "payments")
-    if found < limit:
-        # The sketch omits merchants whose count is within its error; any of them may fill the list.
-        others = top_rows(named.select("merchant").distinct(), [F.asc("merchant")], limit)
-        padded = estimates.union(others.select("merchant", F.lit(1)))
-        estimates = padded.groupBy("merchant").agg(F.max("payments").alias("payments"))
-    ranked = ranked_top_rows(estimates, [F.desc("payments"), F.asc("merchant")], limit, "rank_no")
-    return ranked.withColumn("total_payments", F.lit(total_payments).cast("long"))
+    offered = F.when(F.size("frequent") > 0, F.col("frequent")).otherwise(F.array("filler"))
+    totalled = sketches.withColumn("total_payments", F.sum("rows").over(Window.partitionBy()))
+    estimates = totalled.select(F.inline(offered).alias("merchant", "payments"), "total_payments")
+    return ranked_top_rows(estimates, [F.desc("payments"), F.asc("merchant")], limit, "rank_no")

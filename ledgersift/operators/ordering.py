@@ -7,9 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgersift.session import parallelism
+from ledgersift.session import task_budget
 
-RANGES_PER_TASK = 4
 MAX_RANGES = 20_000
 
 
@@ -19,14 +18,14 @@ def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     Every task keeps its own first rows and one task merges them. Coalescing makes that merge
     grow with the cluster, not with the number of input files.
     """
-    tasks = RANGES_PER_TASK * parallelism(rows.sparkSession)
-    return rows.coalesce(tasks).orderBy(*order).limit(limit)
+    return rows.coalesce(task_budget(rows.sparkSession)).orderBy(*order).limit(limit)
 
 
 def ranked_top_rows(
     rows: DataFrame, order: Sequence[Column], limit: int, rank: str = "row_no"
 ) -> DataFrame:
     """``top_rows`` with a leading column that counts them from 1."""
+    # The window holds only the rows that are left after the limit.
     place = F.row_number().over(Window.orderBy(*order))
     return top_rows(rows, order, limit).select(place.alias(rank), "*")
 
@@ -57,8 +56,8 @@ def with_range_no(rows: DataFrame, value: Column, cuts: Sequence[float]) -> Data
 
 
 def range_cuts(rows: DataFrame, position: Column) -> list[float]:
-    """Cuts that divide rows into ranges of about equal size, a few for each task."""
-    parts = min(RANGES_PER_TASK * parallelism(rows.sparkSession), MAX_RANGES)
+    """Cuts that divide rows into ranges of about equal size, a few for each core."""
+    parts = min(task_budget(rows.sparkSession), MAX_RANGES)
     shares = [part / parts for part in range(1, parts)]
     positions = rows.select(position.cast("double").alias("position"))
     return sorted(set(positions.approxQuantile("position", shares, 0.25 / parts)))

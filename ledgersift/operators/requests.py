@@ -72,7 +72,8 @@ def responses(requests: DataFrame, forest: Forest, threshold: float) -> DataFram
     """One row per request: 'ok' with its results in order and their totals, or 'rejected'."""
 
     def result(entry: Column, score: Column) -> Column:
-        return F.struct(entry["transaction_id"].alias("transaction_id"), *_verdict(score, threshold))
+        transaction_id = entry["transaction_id"].alias("transaction_id")
+        return F.struct(transaction_id, *_verdict(score, threshold))
 
     scored = _with_scores(requests, F.when(_is_valid(), F.col("entries")), forest, threshold)
     return scored.select(

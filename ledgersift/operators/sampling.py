@@ -7,7 +7,7 @@ the order or partitioning of the input, and a task that is run again draws the s
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from functools import reduce
-from math import ceil, floor
+from math import floor
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgersift.operators.labels import class_sizes, labelled_rows, require_both_classes
 from ledgersift.operators.ordering import running_totals
 from ledgersift.operators.skew import number_copies
-from ledgersift.session import parallelism
+from ledgersift.session import task_budget
 from ledgersift.sources.storage import materialise
 
 SEED = 42
@@ -57,25 +57,23 @@ class RandomOrder:
 
     def first(self, quotas: Mapping[Hashable, int]) -> Column:
         """A condition that holds for exactly so many rows of each stratum (all, if fewer)."""
-        wanted = {name: min(quota, self.sizes.get(name, 0)) for name, quota in quotas.items()}
-        wanted = {name: quota for name, quota in wanted.items() if quota > 0}
-        chosen, undecided = F.lit(False), []
+        ranks = {name: min(quota, self.sizes.get(name, 0)) for name, quota in quotas.items()}
+        ranks = {name: rank for name, rank in ranks.items() if rank > 0}
+        chosen, counts, undecided = F.lit(False), self._coarse, []
         for shift in _PASS_SHIFTS:
-            if not wanted:
-                break
+            if undecided:
+                counts, undecided = self._count_prefixes(reduce(or_, undecided), shift), []
             prefix = F.shiftright(self._hash, shift)
-            counts = self._count_prefixes(reduce(or_, undecided), shift) if undecided else self._coarse
-            undecided = []
-            for name in list(wanted):
-                boundary, wanted[name] = _boundary(counts[name], wanted[name])
-                if wanted[name] == counts[name][boundary]:
+            for name in list(ranks):
+                boundary, ranks[name] = _boundary(counts[name], ranks[name])
+                if ranks[name] == counts[name][boundary]:
                     chosen |= (self._stratum == name) & (prefix <= boundary)
-                    del wanted[name]
+                    del ranks[name]
                 else:
                     undecided.append((self._stratum == name) & (prefix == boundary))
-        if wanted:
-            raise ValueError("cannot draw an exact number of rows: their identity is not unique")
-        return chosen
+            if not undecided:
+                return chosen
+        raise ValueError("cannot draw an exact number of rows: their identity is not unique")
 
     def _count_prefixes(self, among: Column, shift: int) -> dict[Hashable, dict[int, int]]:
         keys = self._stratum.alias("stratum"), F.shiftright(self._hash, shift).alias("prefix")
@@ -161,39 +159,38 @@ def draw_class_mix(
     draws: int | None = None,
     seed: int = SEED,
 ) -> DataFrame:
-    """Draw with replacement: a random fraud with probability ``fraud_share``, else a legitimate row.
+    """Draw with replacement: a fraud with probability ``fraud_share``, else a legitimate row.
 
     Gives the drawn rows with ``draw_no``, from 0; by default as many as there are labelled rows.
+    Each draw names a class and a place in it, and is joined to the row in that place.
     """
-    rows = labelled_rows(labelled)
+    spark, rows = labelled.sparkSession, labelled_rows(labelled)
     sizes = class_sizes(rows)
     require_both_classes(sizes)
-
-    def by_class(fraud: Column | int, legit: Column | int) -> Column:
-        return F.when(F.col("is_fraud") == 1, fraud).otherwise(legit)
-
+    class_size = F.when(F.col("is_fraud") == 1, sizes[1]).otherwise(sizes[0])
     # A class with fewer rows than there are tasks is copied, so that its draws spread as well.
-    spark = rows.sparkSession
-    copies = by_class(*(ceil(parallelism(spark) / sizes[label]) for label in (1, 0))).cast("long")
-    counted = running_totals(
-        rows.withColumn("is_legit", 1 - F.col("is_fraud")), F.col("row_id"), ["is_fraud", "is_legit"]
-    )
-    urn = counted.select(
-        *rows.columns,
-        (by_class(F.col("running_is_fraud"), F.col("running_is_legit")) - 1).alias("place"),
-        F.explode(F.sequence(F.lit(0), copies - 1)).alias("copy"),
-    )
+    copies = F.ceil(task_budget(spark) / class_size)
+
+    urn = _with_place_in_class(rows).withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     is_fraud = _uniform(_seeded_hash(seed, "class", "draw_no")) < fraud_share
     tickets = (
         spark.range(sizes[0] + sizes[1] if draws is None else draws)
         .toDF("draw_no")
         .withColumn("is_fraud", is_fraud.cast("int"))
-        .withColumn("place", F.pmod(_seeded_hash(seed, "row", "draw_no"), by_class(sizes[1], sizes[0])))
+        .withColumn("place", F.pmod(_seeded_hash(seed, "row", "draw_no"), class_size))
         .withColumn("copy", F.col("draw_no") % copies)
     )
     return tickets.join(urn, ["is_fraud", "place", "copy"]).select("draw_no", *rows.columns)
 
 
+def _with_place_in_class(rows: DataFrame) -> DataFrame:
+    both = rows.withColumn("is_legit", 1 - F.col("is_fraud"))
+    counted = running_totals(both, F.col("row_id"), ["is_fraud", "is_legit"])
+    frauds, legit = F.col("running_is_fraud"), F.col("running_is_legit")
+    place = F.when(F.col("is_fraud") == 1, frauds).otherwise(legit) - 1
+    return counted.select(*rows.columns, place.alias("place"))
+
+
 def _order_by_class(labelled: DataFrame, seed: int) -> tuple[DataFrame, RandomOrder]:
     rows = labelled_rows(labelled)
     return rows, RandomOrder(rows, ["row_id"], seed, F.col("is_fraud"))

@@ -21,10 +21,10 @@ from ledgersift.sources.storage import materialise
 AREA_TOLERANCE = 0.005
 CURVE_GAP = 0.01
 
-FIRST_BINS = 2048
+FIRST_BINS = 8192
 MAX_SPLITS = 512
-PIECES = 64
-MAX_PASSES = 16
+PIECES = 32
+MAX_PASSES = 20
 
 
 def estimate_areas(tallies: DataFrame, tolerance: float = AREA_TOLERANCE) -> DataFrame:
@@ -79,7 +79,7 @@ def thinned_roc_points(tallies: DataFrame, gap: float = CURVE_GAP) -> DataFrame:
 
 def _refined_bins(tallies: DataFrame, to_split: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Count in ever finer bins until ``to_split``, which lists the worst bins first, names none."""
-    cuts = np.linspace(0.0, 1.0, FIRST_BINS + 1)
+    cuts = np.empty(0)
     for _ in range(MAX_PASSES):
         bins = materialise(_count_bins(tallies, cuts.tolist()), "score-bins").coalesce(1)
         coarse = to_split(bins).select("lowest", "highest").take(MAX_SPLITS)
@@ -90,10 +90,12 @@ def _refined_bins(tallies: DataFrame, to_split: Callable[[DataFrame], DataFrame]
 
 
 def _count_bins(tallies: DataFrame, cuts: list[float]) -> DataFrame:
+    """Both classes per bin, and accumulated from the top. ``cuts`` divide the first, even bins."""
+    score = F.col("ml_score")
     bins = (
-        with_range_no(tallies, F.col("ml_score"), cuts)
-        .groupBy("range_no")
-        .agg(F.min("ml_score").alias("lowest"), F.max("ml_score").alias("highest"), *class_totals())
+        with_range_no(tallies, score, cuts)
+        .groupBy(F.floor(score * FIRST_BINS).alias("first_bin"), "range_no")
+        .agg(F.min(score).alias("lowest"), F.max(score).alias("highest"), *class_totals())
     )
     downwards = Window.orderBy(F.desc("lowest"))
     return bins.withColumns(
@@ -107,7 +109,7 @@ def _count_bins(tallies: DataFrame, cuts: list[float]) -> DataFrame:
 
 
 def _cuts_between(lowest: float, highest: float) -> np.ndarray:
-    """Cuts that leave equally many doubles in each piece, so eleven splits isolate any score."""
+    """Cuts that leave equally many doubles in each piece, so 13 splits isolate any score."""
     first, last = np.abs([lowest, highest]).view(np.int64).tolist()
     places = [last - (last - first) * piece // PIECES for piece in range(PIECES)]
     return np.array(places, dtype=np.int64).view(np.float64)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgersift.operators.ordering import top_rows
 from ledgersift.session import parallelism
 
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 10_000
 
 # Slices reach their tasks by hash, which deals them out evenly only if each task gets many.
@@ -24,9 +24,10 @@ def lookup(
 
     The rows of a hot key are dealt into slices by ``row_identity``, and its details are copied
     to each slice. Rows with a null key match nothing and are dealt out likewise. Only the list
-    of hot keys is broadcast; a key too rare to make that list is joined in one piece.
+    of the ``MAX_HOT_KEYS`` most frequent keys is broadcast; any other key is joined in one piece,
+    and holds less than one row in ``MAX_HOT_KEYS``.
     """
-    most_slices = SLICES_PER_TASK * parallelism(rows.sparkSession)
+    most_slices = _most_slices(rows)
     frequent = rows.groupBy(key).count().where(F.col("count") > rows_per_slice)
     slices = F.least(F.ceil(F.col("count") / rows_per_slice), F.lit(most_slices))
     hot_keys = top_rows(frequent, [F.desc("count"), F.asc(key)], MAX_HOT_KEYS)
@@ -44,17 +45,16 @@ def lookup(
     return dealt.join(copied, [key, "_slice"], "left").select(*rows.columns, *added)
 
 
-def number_copies(rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+def number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy_no``, which counts from 0 among equal rows and so makes every row distinct.
 
     Equal rows are counted and then written out again, a large group by many tasks.
     """
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    last_copy = F.col("_copies") - 1
-    slice_starts = F.sequence(F.lit(0), last_copy, F.lit(rows_per_slice))
-    sliced = counted.withColumn("_start", F.explode(slice_starts))
-    spread = sliced.repartition(parallelism(rows.sparkSession), *rows.columns, "_start")
-    copy_numbers = F.sequence("_start", F.least(F.col("_start") + rows_per_slice - 1, last_copy))
+    slices = F.least("_copies", F.lit(_most_slices(rows)))
+    sliced = counted.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    spread = sliced.repartition(parallelism(rows.sparkSession), *rows.columns, "_slice")
+    copy_numbers = F.sequence("_slice", F.col("_copies") - 1, slices)
     return spread.select(*rows.columns, F.explode(copy_numbers).alias("copy_no"))
 
 
@@ -65,3 +65,7 @@ def use_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *identity)
+
+
+def _most_slices(rows: DataFrame) -> int:
+    return SLICES_PER_TASK * parallelism(rows.sparkSession)

@@ -17,6 +17,11 @@ def read_alert_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.withColumn("severity", clean_severity())
 
 
+def read_shop_alert_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shop-payment alerts in the folder, with the columns that only their layout has."""
+    return alert_files.shop_alert_lines(read_table(spark, data_dir, "alert_files"))
+
+
 def alert_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's size, and whether and how much of it can be loaded."""
     return alert_files.inventory(read_table(spark, data_dir, "alert_files"))

@@ -56,6 +56,14 @@ _IS_FIRST_COPY = """row_number() OVER (
 
 READ_ALERT_FILES = f"{_LINES} SELECT * REPLACE ({CLEAN_SEVERITY} AS severity) FROM alerts"
 
+READ_SHOP_ALERT_FILES = f"""{_LINES}
+    SELECT file_name, line_no::INT AS line_no, {_cell("transaction_id")} AS transaction_id,
+        {_cell("user_id")} AS user_id, {_number("amount")} AS amount,
+        {_cell("location")} AS txn_location, {_cell("device_type")} AS device_type,
+        {_cell("merchant")} AS merchant, {_cell("timestamp")} AS txn_time,
+        {_whole(_number("is_fraud"))} AS is_fraud, {_whole(_number("rule_score"))} AS rule_score
+    FROM lines WHERE is_good AND list_contains(header, 'merchant')"""
+
 ALERT_FILE_INVENTORY = f"""{_LINES}
     SELECT file_name, any_value(strlen(file_text)) AS size_bytes,
         CASE WHEN size_bytes IS NULL THEN 'unreadable' WHEN size_bytes < 10 THEN 'tiny'

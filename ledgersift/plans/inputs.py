@@ -14,7 +14,7 @@ SCHEMAS = {
     "fraud_alerts": schema.STORED_ALERT,
     "alert_files": schema.TEXT_FILE,
     "merchant_transactions": schema.ARCHIVED_PAYMENT,
-    "merchant_alerts": schema.SHOP_ALERT,
+    "merchant_alerts": schema.FILED_SHOP_ALERT,
     "scoring_requests": schema.SCORING_REQUEST,
     "cached_explanations": schema.EXPLANATION,
     "explanation_updates": schema.EXPLANATION_UPDATE,

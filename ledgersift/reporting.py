@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ledgersift.session import concurrently
+from ledgersift.sources import storage
 
 log = logging.getLogger("ledgersift")
 
@@ -21,6 +22,13 @@ def report(summaries: Mapping[str, DataFrame]) -> None:
         log.info("%s\n%s", title, table)
 
 
+def report_listing(title: str, rows: DataFrame, path: str) -> DataFrame:
+    """Store a list that may be long, log its start and its place, and return it as stored."""
+    stored = storage.save(rows, path)
+    log.info("%s (all in %s)\n%s", title, path, as_table(stored))
+    return stored
+
+
 def as_table(summary: DataFrame, shown: int = SHOWN_ROWS) -> str:
     """A summary as aligned text; of a long one, only the first lines."""
     rows = summary.take(shown + 1)

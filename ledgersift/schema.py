@@ -100,7 +100,9 @@ SHOP_PAYMENT = schema_of(
 
 ARCHIVED_PAYMENT = StructType([*SHOP_PAYMENT, *schema_of(file_name=TEXT)])
 
-SHOP_ALERT = StructType([*SHOP_PAYMENT, *schema_of(rule_score=INT, file_name=TEXT)])
+SHOP_ALERT = StructType([*SHOP_PAYMENT, *schema_of(rule_score=INT)])
+
+FILED_SHOP_ALERT = StructType([*SHOP_ALERT, *schema_of(file_name=TEXT)])
 
 # An alert as it leaves the scoring stream: time and label are still as the sender wrote them.
 ALERT = schema_of(

@@ -12,6 +12,7 @@ Result = TypeVar("Result")
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_TASKS_PER_CORE = 4
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -34,6 +35,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+def task_budget(spark: SparkSession) -> int:
+    """A few tasks per core: enough to even out, yet tied to the cluster's size, not the data's."""
+    return _TASKS_PER_CORE * parallelism(spark)
+
+
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side; wait for all, and raise the first error."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -17,6 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a single file is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with scheme and root, which means the same from any working directory."""
     file_system, location = _locate(spark, path)
@@ -34,9 +40,9 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Write a small JSON file, which must not exist yet."""
+    """Set the content of a small JSON file."""
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, False)
+    stream = file_system.create(location)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:

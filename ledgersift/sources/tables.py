@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ledgersift import schema
 from ledgersift.operators.ordering import last_per_key
-from ledgersift.session import parallelism
+from ledgersift.session import task_budget
 from ledgersift.sources import storage
 from ledgersift.sources.frames import small_frame
 
@@ -82,12 +82,26 @@ class Written(NamedTuple):
 
 @dataclass(frozen=True)
 class _State:
+    """What a version's JSON file records.
+
+    Attributes:
+        adopted: The outside data that the table started with.
+        settled: That data and the results of compactions.
+        recent: The writes since the last compaction, oldest first.
+        next_id: The lowest unused id; None until the adopted data has been searched for it.
+        last_batches: The last batch that each stream has written.
+    """
+
     adopted: str | None = None
     settled: Sequence[str] = ()
     recent: Sequence[str] = ()
     next_id: int | None = None
     last_batches: Mapping[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.settled, *self.recent]
+
 
 class Table:
     """One table, as it was when opened plus this object's own writes."""
@@ -130,7 +144,7 @@ class Table:
         """The table's rows. With a key, that is the last row written for each key."""
         settled, recent, key = self._state.settled, self._state.recent, list(self.layout.key)
         if not key or not recent:
-            return self._scan([*settled, *recent])
+            return self._scan(self._state.folders)
         changes = self._scan(recent)
         if len(recent) > 1:
             changes = last_per_key(changes, key, [F.col("_metadata.file_path")])
@@ -141,8 +155,8 @@ class Table:
 
     def read_appended(self) -> DataFrame:
         """The rows of a table without a key, except those that it started with."""
-        folders = [*self._state.settled, *self._state.recent]
-        return self._scan([folder for folder in folders if folder != self._state.adopted])
+        state = self._state
+        return self._scan([folder for folder in state.folders if folder != state.adopted])
 
     def read_stream(self, **options: str) -> DataFrame:
         """Every row that was or will be written, once, as a stream."""
@@ -150,7 +164,7 @@ class Table:
         added = reader.parquet(f"{self.path}/[0-9]*/{_ADDED}")
         if self._state.adopted is None:
             return added
-        return added.unionByName(reader.parquet(_as_pattern(self._state.adopted)))
+        return added.unionByName(reader.parquet(_streamable(self.spark, self._state.adopted)))
 
     def write(self, rows: DataFrame, batch: StreamBatch | None = None) -> Written:
         """Add rows, wholly or not at all. No rows make no new version.
@@ -164,7 +178,8 @@ class Table:
         with self._staging() as staging:
             self._complete(rows, first_id).write.parquet(f"{staging.path}/{_ADDED}")
             staged = self._scan([f"{staging.path}/{_ADDED}"])
-            row_count, last_id = staged.agg(F.count("*"), F.max(layout.id_column or F.lit(0))).first()
+            ids = layout.id_column or F.lit(0)
+            row_count, last_id = staged.agg(F.count("*"), F.max(ids)).first()
             if row_count == 0:
                 return Written(self._scan([]), 0, first_id)
             batches = {**state.last_batches, **dict([batch] if batch else [])}
@@ -188,7 +203,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier states need. Removing them is left to your retention rules."""
-        needed = {folder.partition("/")[0] for folder in (*self._state.settled, *self._state.recent)}
+        needed = {folder.partition("/")[0] for folder in self._state.folders}
         earlier = [no for no in storage.versions(self.spark, self.path) if no < self.version]
         names = map(storage.version_name, earlier)
         return [f"{self.path}/{name}" for name in names if name not in needed]
@@ -213,7 +228,7 @@ class Table:
             if layout.key and id_column not in rows.columns:
                 stored_ids = self.read().select(*layout.key, id_column)
                 rows = rows.join(stored_ids, list(layout.key), "left")
-            tasks = parallelism(self.spark)
+            tasks = task_budget(self.spark)
             known_id = F.col(id_column) if id_column in rows.columns else F.lit(None)
             any_id = F.coalesce(known_id, _unused_id(first_id, tasks))
             rows = rows.coalesce(tasks).withColumn(id_column, any_id)
@@ -246,7 +261,7 @@ def stream_dataset(
 ) -> DataFrame:
     """Stream a ``Table`` or plain Parquet data, whichever is at a path."""
     if storage.last_version(spark, path) is None:
-        return spark.readStream.schema(columns).options(**options).parquet(_as_pattern(path))
+        return spark.readStream.schema(columns).options(**options).parquet(_streamable(spark, path))
     return Table(spark, path).read_stream(**options)
 
 
@@ -263,7 +278,7 @@ def _publish(spark: SparkSession, staging: storage.Staging, layout: Layout, stat
     staging.publish()
 
 
-def _as_pattern(path: str) -> str:
+def _streamable(spark: SparkSession, path: str) -> str:
     """A file stream wants a folder or a pattern, so a single file is named by a pattern."""
     parent, slash, name = path.rpartition("/")
-    return f"{parent}{slash}{{{name}}}" if name.endswith(".parquet") else path
+    return f"{parent}{slash}{{{name}}}" if storage.is_file(spark, path) else path

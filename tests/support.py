@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql.types import StructType
 
 from ledgersift.schema import MESSAGE
@@ -45,6 +46,17 @@ def values(rows, column):
     return [value for (value,) in tuples(rows, column)]
 
 
+def by_class(pairs):
+    """The scores of the frauds and of the legitimate rows among (score, label) pairs."""
+    return (np.array([score for score, label in pairs if label == wanted]) for wanted in (1, 0))
+
+
+def auc(pairs):
+    """ROC AUC by comparing every fraud with every legitimate row."""
+    frauds, legit = by_class(pairs)
+    return float(np.mean((frauds[:, None] > legit) + (frauds[:, None] == legit) / 2))
+
+
 def run_sql(sql, data_dir):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -19,7 +19,9 @@ FILES = {
         "t2,soon,n/a,0.5, high\r\n"
         ",,NaN,,"
     ),
-    "b.csv": 'data/AMOUNT,data/Timestamp,"data/transaction_id",extra\n7,1970-01-01T00:01:00,"t,1",x\n',
+    "b.csv": (
+        'data/AMOUNT,data/Timestamp,"data/transaction_id",merchant\n7,1970-01-01T00:01:00,"t,1",M\n'
+    ),
     "header_only.csv": "transaction_id,amount\n\n",
     "other.csv": "user_id,amount\nu,1\n",
     "tiny.csv": "é,ü,ö",
@@ -33,9 +35,10 @@ def files(spark):
 
 
 @pytest.mark.parametrize("large_file_bytes", [alert_files.LARGE_FILE_BYTES, 100, 0])
-def test_each_file_is_read_by_its_own_header(files, large_file_bytes):
-    lines = alert_files.alert_lines(files, large_file_bytes)
-    shown = ["file_name", "line_no", "transaction_id", "amount", "rule_flag", "severity", "ml_score"]
+def test_each_file_is_read_by_its_own_header(files, large_file_bytes, monkeypatch):
+    monkeypatch.setattr(alert_files, "LARGE_FILE_BYTES", large_file_bytes)
+    lines = alert_files.alert_lines(files)
+    shown = [*alert_files.PLACE, "transaction_id", "amount", "rule_flag", "severity", "ml_score"]
     assert_same_rows(
         tuples(lines, *shown),
         [
@@ -47,8 +50,13 @@ def test_each_file_is_read_by_its_own_header(files, large_file_bytes):
     )
 
 
+def test_shop_alerts_come_only_from_files_that_name_merchants(files):
+    lines = alert_files.shop_alert_lines(files)
+    assert tuples(lines, "file_name", "merchant", "amount") == [("b.csv", "M", 7.0)]
+
+
 def test_inventory(files):
-    assert tuples(alert_files.inventory(files), "size_bytes", "status", "good_lines", "bad_lines") == [
+    assert tuples(alert_files.inventory(files).drop("file_name")) == [
         (len(FILES["a.csv"]), "ok", 3, 1),
         (len(FILES["b.csv"]), "ok", 1, 0),
         (23, "header_only", 0, 0),

@@ -24,7 +24,8 @@ def outcomes(spark, *cases):
 def test_newest_means_unknown_times_last_and_ties_by_id(spark):
     times = [None, 5.0, 9.0, 5.0, None]
     alerts = made_up.alerts(spark, *({"transaction_id": "t", "txn_time": at} for at in times))
-    assert tuples(alert_lists.recent(alerts, 4), "row_no", "alert_id") == [(1, 3), (2, 2), (3, 4), (4, 1)]
+    listed = tuples(alert_lists.recent(alerts, 4), "row_no", "alert_id")
+    assert listed == [(1, 3), (2, 2), (3, 4), (4, 1)]
     assert tuples(alert_lists.detail_by_id(alerts), "alert_id", "alerts_with_id") == [(3, 5)]
     assert values(alert_lists.detail_by_id(alerts.where("txn_time IS NULL")), "alert_id") == [1]
 
@@ -38,7 +39,8 @@ def test_the_first_copy_keeps_its_own_values_and_null_equals_null(spark):
         {"transaction_id": "t", "txn_time": 2.0},
         {"transaction_id": "T", "txn_time": 1.0},
     )
-    kept = tuples(alert_lists.without_repeats(alerts), "alert_id", "ml_score", "is_fraud_true", "copies")
+    shown = ["alert_id", "ml_score", "is_fraud_true", "copies"]
+    kept = tuples(alert_lists.without_repeats(alerts), *shown)
     assert_same_rows(kept, [(1, None, None, 2), *((no, None, None, 1) for no in (3, 4, 5))])
 
 
@@ -90,7 +92,8 @@ def test_histogram_edges_are_exact(spark):
 
 
 @pytest.mark.parametrize(
-    ("scores", "bins"), [((0.0, 1.0), 20), ((0.6, 1.0), 50), ((0.9, 0.92, math.nan), 1000), ((0.7,), 20)]
+    ("scores", "bins"),
+    [((0.0, 1.0), 20), ((0.6, 1.0), 50), ((0.9, 0.92, math.nan), 1000), ((0.7,), 20)],
 )
 def test_bins_fit_the_range_of_the_scores(spark, scores, bins):
     alerts = made_up.alerts(spark, *({"ml_score": score} for score in scores))
@@ -98,7 +101,7 @@ def test_bins_fit_the_range_of_the_scores(spark, scores, bins):
 
 
 def test_a_refresh_shows_the_table_as_it_was_opened(spark, tmp_path):
-    table, folder = Table.ensure(spark, str(tmp_path / "alerts"), ALERTS), str(tmp_path / "overview")
+    table, folder = Table.ensure(spark, f"{tmp_path}/alerts", ALERTS), f"{tmp_path}/overview"
     alert = made_up.alerts(spark, {"transaction_id": "t", "txn_time": 61.0, "ml_score": 0.95})
     table.write(alert)
     opened = table.read()
@@ -107,7 +110,8 @@ def test_a_refresh_shows_the_table_as_it_was_opened(spark, tmp_path):
     edition = dashboards.refresh_alert_overview(opened, folder)
     assert values(edition.read("headline"), "total_alerts") == [1]
     assert edition.read("latest_alerts").count() == 1
-    assert all(values(edition.read(name), "alerts") == [1] for name in ("score_histogram", "by_type"))
+    for panel in ("score_histogram", "by_type"):
+        assert values(edition.read(panel), "alerts") == [1]
     assert values(edition.read("per_minute"), "total_alerts") == [1, 1]
 
     dashboards.refresh_alert_overview(table.read(), folder)

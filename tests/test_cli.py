@@ -55,7 +55,9 @@ def test_from_training_to_the_analyst(spark, run, tmp_path):
     for source in ([alerts], [log, "--csv"]):
         assert run("refresh-overview", *source, tmp_path / "overview").split()[6] == str(raised)
     assert "verdict: good" in run("performance", alerts, "--table", store / "performance")
-    assert "txn_10 " in run("search", alerts, "--id-pattern", "_10$", "--types", "TRANSFER,CASH_OUT")
+    found = run("search", alerts, "--id-pattern", "_10$", "--types", "TRANSFER,CASH_OUT")
+    assert "txn_10 " in found and "$" in found
+    assert "FRAUD" in run("show-alert", alerts, "txn_10")
 
     run("write-reports", alerts, store / "explanations")
     assert read_dataset(spark, str(store / "explanations")).count() == raised

@@ -47,7 +47,9 @@ def test_scores_equal_a_walk_down_the_trees(spark, tmp_path, trees, depth):
     assert values(scored, "ml_score") == [model.score(row) for row in rows]
 
 
-@pytest.mark.parametrize(("leaves", "score"), [([LEGIT_LEAF], 0.0), ([LEGIT_LEAF, FRAUD_LEAF], 0.5)])
+@pytest.mark.parametrize(
+    ("leaves", "score"), [([LEGIT_LEAF], 0.0), ([LEGIT_LEAF, FRAUD_LEAF], 0.5)]
+)
 def test_trees_without_any_split(spark, tmp_path, leaves, score):
     model = made_up.RandomModel(1, 0)
     model.trees = [[leaf] for leaf in leaves]
@@ -71,7 +73,8 @@ def test_scoring_names_the_missing_features(spark, forest):
 def test_top_features_count_zeros_and_break_ties_by_input_order(spark):
     inputs = list(made_up.RandomModel(1, 0).inputs.values())
     rows = numbered(spark, [("PAYMENT", 10.0, 8.0, 10.0, 10.0, 18.0), ("PAYMENT", *[None] * 5)])
-    assert tuples(stored.top_feature_rows(rows, inputs), "feature_rank", "feature", "contribution") == [
+    ranked = stored.top_feature_rows(rows, inputs)
+    assert tuples(ranked, "feature_rank", "feature", "contribution") == [
         (1, "newbalancedest", 0.5),
         (2, "type_PAYMENT", 0.0714),
         (3, "oldbalanceorg", 0.0714),
@@ -124,8 +127,8 @@ def test_all_alerts_are_explained_against_all_alerts(spark, tmp_path):
 
 def test_contributions_of_the_newest_alerts_are_ranked_and_add_up(spark, tiny_data):
     explained = explanations.shapley_alert_candidates(spark, tiny_data)
-    ranked = F.sort_array(F.collect_list(F.struct("feature_rank", "contribution")))
-    per_alert = explained.groupBy("alert_id", "base_value", "model_score").agg(ranked.alias("ranked"))
+    ranked = F.sort_array(F.collect_list(F.struct("feature_rank", "contribution"))).alias("ranked")
+    per_alert = explained.groupBy("alert_id", "base_value", "model_score").agg(ranked)
     assert per_alert.count() == 100
     for alert in records(per_alert):
         ranks, contributions = zip(*(entry.values() for entry in alert["ranked"]))

@@ -60,8 +60,8 @@ def test_days_are_utc_days_also_before_the_epoch(spark):
 
 
 def test_only_decimal_texts_are_numbers(spark):
-    cases = {"1.25E7": 1.25e7, " -3 ": -3.0, "7.": 7.0, ".5": 0.5}
-    cases |= dict.fromkeys([None, "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x1p3", "--", "1.2.3"])
+    cases = {"1.25E7": 1.25e7, " -3 ": -3.0, "7.": 7.0, ".5": 0.5, "--": None}
+    cases |= dict.fromkeys([None, "", "n/a", "NaN", "Infinity", "1e999", "1d", "0x1p3", "1.2.3"])
     check(spark, "string", lambda text: numbers.finite(numbers.parse_number(text)), cases)
 
 

@@ -7,13 +7,13 @@ import pytest
 
 from ledgersift.jobs import dashboards
 from ledgersift.operators import merchants
-from ledgersift.schema import SHOP_ALERT
+from ledgersift.schema import FILED_SHOP_ALERT
 from tests.support import assert_same_rows, frame, records, tuples, utc, values
 
 
 def shop_alerts(spark, *rows):
     usual = {"transaction_id": "t", "txn_time": "2025-03-03T10:00:00"}
-    return frame(spark, SHOP_ALERT, [{**usual, **row} for row in rows])
+    return frame(spark, FILED_SHOP_ALERT, [{**usual, **row} for row in rows])
 
 
 def at_times(spark, *texts):
@@ -21,8 +21,8 @@ def at_times(spark, *texts):
 
 
 def test_the_rule_label_is_strict_and_never_null(spark):
-    cases = [(3000.0, "desktop"), (3000.01, None), (None, "Desktop"), (None, " Desktop"), (None, None)]
-    payments = frame(spark, "amount double, device_type string", cases)
+    cases = [(3000.0, "desktop"), (3000.01, None), (None, "Desktop"), (None, " Desktop")]
+    payments = frame(spark, "amount double, device_type string", [*cases, (None, None)])
     assert values(merchants.with_rule_label(payments), "is_fraud") == [0, 1, 1, 0, 0]
 
 
@@ -34,8 +34,8 @@ def test_the_last_minute_excludes_its_start(spark):
 
 
 def test_quiet_minutes_are_filled_over_a_long_span(spark):
-    timed = at_times(spark, "2025-01-01T00:00:30", "2025-01-31T01:00:00+01:00", "2025-01-31T00:00:59")
-    counts = dict(tuples(merchants.alerts_per_minute(timed)))
+    texts = ["2025-01-01T00:00:30", "2025-01-31T01:00:00+01:00", "2025-01-31T00:00:59"]
+    counts = dict(tuples(merchants.alerts_per_minute(at_times(spark, *texts))))
     assert len(counts) == 30 * 1440 + 1
     busy = {minute: count for minute, count in counts.items() if count}
     assert busy == {utc("2025-01-01"): 1, utc("2025-01-31"): 2}
@@ -56,8 +56,8 @@ def test_rankings_count_alerts_with_an_id_and_break_ties_by_name(spark):
 
 
 def test_the_monitor_publishes_its_panels(spark, tmp_path):
-    alerts = shop_alerts(spark, {"merchant": "m"}, {"txn_time": "2025-03-03T10:02:00"}, {"txn_time": ""})
-    edition = dashboards.refresh_merchant_monitor(alerts, str(tmp_path))
+    rows = [{"merchant": "m"}, {"txn_time": "2025-03-03T10:02:00"}, {"txn_time": ""}]
+    edition = dashboards.refresh_merchant_monitor(shop_alerts(spark, *rows), str(tmp_path))
     sizes = {"headline": 1, "latest_alerts": 2, "per_minute": 3, "top_groups": 1}
     assert {name: edition.read(name).count() for name in sizes} == sizes
 

@@ -12,9 +12,10 @@ from ledgersift.operators import messages
 from ledgersift.schema import FEATURES, LABELLED, NUMBERS, TEXT, TRANSACTION, wire_name
 from ledgersift.sources import topics
 from tests import made_up
+from tests.made_up import payload
 from tests.support import assert_same_rows, frame, records, topic_of, tuples, utc, values
 
-WHOLE = made_up.payload(is_fraud_true=1)
+WHOLE = payload(is_fraud_true=1)
 
 # Made up for the test, and corrupted on purpose.
 ODD_PAYLOADS = [
@@ -38,11 +39,11 @@ ODD_PAYLOADS = [
     '{"amount": 1, "amount": "x", "oldbalanceOrg": "x", "oldbalanceOrg": 3}',
     '{"amount": 123456789012345678901234567890123456789012345, "oldbalanceOrg": 1e999}',
     *(
-        made_up.payload(amount=odd)
+        payload(amount=odd)
         for odd in ("12.50", "NaN", "", True, [1.5], {"cents": 1}, math.nan, -math.inf, 7, 1e-30)
     ),
-    *(made_up.payload(txn_type=odd) for odd in ("", " ÜBERTRAG\t", 'a}"\\', 5, False, [1], None)),
-    *(made_up.payload(txn_time=odd) for odd in (1741694400, 1741694400.25)),
+    *(payload(txn_type=odd) for odd in ("", " ÜBERTRAG\t", 'a}"\\', 5, False, [1], None)),
+    *(payload(txn_time=odd) for odd in (1741694400, 1741694400.25)),
 ]
 
 
@@ -78,8 +79,8 @@ def test_every_message_is_either_scorable_or_quarantined(spark):
 
 
 def test_quarantine_gives_the_first_reason_that_applies(spark):
-    lacking = made_up.payload(amount="12", newbalancedest=None)
-    topic = topic_of(spark, [None, "", " ", "[]", lacking, made_up.payload(txn_type=None)])
+    lacking = payload(amount="12", newbalancedest=None)
+    topic = topic_of(spark, [None, "", " ", "[]", lacking, payload(txn_type=None)])
     assert tuples(messages.unscorable(topic), "reason", "missing_fields", "payload") == [
         ("empty", None, None),
         ("empty", None, ""),
@@ -91,7 +92,7 @@ def test_quarantine_gives_the_first_reason_that_applies(spark):
 
 def test_event_times_name_their_form_and_delay(spark):
     sent = ["1741694339.5", "2025-03-11T13:00:01+01:00", "", None]
-    found = messages.event_times(topic_of(spark, [made_up.payload(txn_time=at) for at in sent]))
+    found = messages.event_times(topic_of(spark, [payload(txn_time=at) for at in sent]))
     assert tuples(found, "time_form", "minute_start", "delay_s") == [
         ("epoch", utc("2025-03-11T11:58"), 60.5),
         ("iso", utc("2025-03-11T12:00"), -1.0),
@@ -101,8 +102,9 @@ def test_event_times_name_their_form_and_delay(spark):
 
 
 def test_resent_ids_are_told_from_reused_ones(spark):
-    sent = [("a", "1"), ("a", "1"), ("a", 2), ("b", "1"), ("b", "x"), ("B", "1"), (7, "1"), (7, "2")]
-    topic = topic_of(spark, [made_up.payload(transaction_id=name, txn_time=at) for name, at in sent])
+    sent = {"a": ["1", "1", 2], "b": ["1", "x"], "B": ["1"], 7: ["1", "2"]}
+    texts = [payload(transaction_id=name, txn_time=at) for name in sent for at in sent[name]]
+    topic = topic_of(spark, texts)
     found = tuples(messages.reused_ids(topic), "transaction_id", "messages", "cause")
     assert_same_rows(found, [("a", 3, "resent"), ("b", 2, "reused")])
 
@@ -121,7 +123,7 @@ def test_published_rows_are_numbered_in_order_and_decode_to_themselves(spark, tm
     publishing.publish_labelled(frame(spark, LABELLED, rows).repartition(5), topic)
 
     received = messages.transactions(topic.read(spark))
-    decoded = {row[0]: row[1:] for row in tuples(received, "transaction_id", *FEATURES, "is_fraud_true")}
+    decoded = {row[0]: row[1:] for row in tuples(received.drop("txn_time"))}
     assert decoded == {f"txn_{place}": row[1:] for place, row in enumerate(sorted(rows))}
     (sent,), *_ = tuples(received, parse_time(received.txn_time))
     assert abs(sent.timestamp() - time.time()) < 600
@@ -129,7 +131,8 @@ def test_published_rows_are_numbered_in_order_and_decode_to_themselves(spark, tm
 
 def test_the_label_can_be_left_out(spark, tmp_path):
     topic = topics.FolderTopic(str(tmp_path / "topic"))
-    publishing.publish_labelled(made_up.labelled(spark, 5).drop("is_fraud"), topic, with_label=False)
+    unlabelled = made_up.labelled(spark, 5).drop("is_fraud")
+    publishing.publish_labelled(unlabelled, topic, with_label=False)
     payloads = values(topic.read(spark), "payload")
     assert len(payloads) == 5 and not any("is_fraud" in text for text in payloads)
 

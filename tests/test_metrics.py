@@ -10,7 +10,7 @@ from ledgersift.jobs import evaluation
 from ledgersift.models.forest import read_threshold
 from ledgersift.operators import curves, metrics, score_bins
 from tests import made_up
-from tests.support import assert_same_rows, frame, records, tuples, values
+from tests.support import assert_same_rows, auc, by_class, frame, records, tuples, values
 
 UNUSABLE = [(None, 1), (math.nan, 1), (0.5, None), (0.5, 2)]
 
@@ -35,22 +35,18 @@ def scored_pairs(scoring, count):
     return [(SCORINGS[scoring](label, chance.random()), label) for label in labels]
 
 
-def by_class(pairs):
-    return (np.array([score for score, label in pairs if label == wanted]) for wanted in (1, 0))
-
-
 def areas_by_definition(pairs):
     frauds, legit = by_class(pairs)
-    auc = np.mean((frauds[:, None] > legit) + (frauds[:, None] == legit) / 2)
     tp, fp = ((scores >= frauds[:, None]).sum(axis=1) for scores in (frauds, legit))
-    return float(auc), float(np.mean(tp / (tp + fp)))
+    return auc(pairs), float(np.mean(tp / (tp + fp)))
 
 
 def test_metrics_of_a_worked_example(spark):
-    counts = frame(spark, "ml_score double, frauds long, legit long", [(0.9, 44, 19), (0.89, 10, 39927)])
-    (row,) = tuples(metrics.binary_metrics(counts, [0.9]))
+    columns = "ml_score double, frauds long, legit long"
+    tallies = frame(spark, columns, [(0.9, 44, 19), (0.89, 10, 39927)])
+    (row,) = tuples(metrics.binary_metrics(tallies, [0.9]))
     assert row[:5] == (0.9, 44, 19, 10, 39927)
-    assert [round(value, 4) for value in row[5:]] == [0.6984, 0.8148, 0.7521, 0.9993, 0.0005, 0.1852]
+    assert row[5:] == pytest.approx((0.6984, 0.8148, 0.7521, 0.9993, 0.0005, 0.1852), abs=5e-5)
 
 
 def test_report_and_matrix_when_a_class_is_absent(spark):
@@ -116,7 +112,8 @@ def test_straight_stretches_are_not_plotted_however_the_work_is_cut(spark, cuts)
 
 
 def test_densities_integrate_to_one_even_for_a_single_score(spark):
-    bins = records(metrics.score_density(tallies_of(spark, [(0.3, 1), (0.0, 0), (0.1, 0), (1.0, 0)])))
+    tallies = tallies_of(spark, [(0.3, 1), (0.0, 0), (0.1, 0), (1.0, 0)])
+    bins = records(metrics.score_density(tallies))
     for label in (0, 1):
         own = [row for row in bins if row["is_fraud"] == label]
         area = sum(row["density"] * (row["bin_end"] - row["bin_start"]) for row in own)

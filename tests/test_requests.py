@@ -48,10 +48,11 @@ def test_entries_are_scored_alike_in_any_batch(spark, received, model, tmp_path)
     scored = answering.score_requests(received, model, str(tmp_path / "rejected"), threshold=0.5)
     scores = [MODEL.score(row) for row in ROWS]
     flagged = sum(score >= 0.5 for score in scores)
-    expected = [(0, no, round(score, 4), score >= 0.5, 40, flagged) for no, score in enumerate(scores)]
-    expected.append((4, 0, *expected[5][2:4], 1, int(scores[5] >= 0.5)))
-    shown = ["request_id", "entry_no", "fraud_probability", "is_fraud", "total_scored", "total_flagged"]
-    assert_same_rows(tuples(scored, *shown), expected)
+    verdicts = [(round(score, 4), score >= 0.5) for score in scores]
+    expected = [(0, no, *verdict, 40, flagged) for no, verdict in enumerate(verdicts)]
+    expected.append((4, 0, *verdicts[5], 1, int(scores[5] >= 0.5)))
+    shown = ["request_id", "entry_no", "fraud_probability", "is_fraud"]
+    assert_same_rows(tuples(scored, *shown, "total_scored", "total_flagged"), expected)
     rejected = spark.read.parquet(str(tmp_path / "rejected"))
     assert set(tuples(rejected, "request_id")) == {(1,), (3,)}
 
@@ -64,7 +65,7 @@ def test_responses_keep_the_order_and_reject_whole_requests(received, model):
         ("ok", 0),
         ("rejected", None),
     ]
-    results = [(each["transaction_id"], each["fraud_probability"]) for each in answered[0]["results"]]
+    results = [tuple(result.values())[:2] for result in answered[0]["results"]]
     assert results == [(entry[0], round(MODEL.score(entry[1:]), 4)) for entry in ENTRIES]
     assert [row["results"] for row in answered[1:]] == [None, [], None]
 
@@ -74,7 +75,8 @@ def test_explanations_add_up_and_are_put_in_words(spark, received, model, tmp_pa
     explained = records(answering.explain_requests(received, alerts, model, str(tmp_path / "no")))
     assert sorted(row["feature"] for row in explained) == sorted(FEATURES)
     base = sum(map(MODEL.score, ROWS)) / len(ROWS)
-    assert base + sum(row["contribution"] for row in explained) == pytest.approx(MODEL.score(ROWS[0]))
+    moved = sum(row["contribution"] for row in explained)
+    assert base + moved == pytest.approx(MODEL.score(ROWS[0]))
     for row in explained:
         verb = "increases" if round(row["contribution"], 4) > 0 else "decreases"
         size = abs(row["contribution"])

@@ -109,7 +109,8 @@ def test_a_class_mix_draws_with_replacement(labelled):
         assert abs(sum(row[-1] for row in drawn[start : start + 4000]) - 800) < 2 * math.sqrt(4000)
     for label in (0, 1):
         picks, size = [row[1] for row in drawn if row[-1] == label], SIZES[label]
-        assert abs(len(set(picks)) - size * (1 - math.exp(-len(picks) / size))) < 2 * math.sqrt(size)
+        expected_distinct = size * (1 - math.exp(-len(picks) / size))
+        assert abs(len(set(picks)) - expected_distinct) < 2 * math.sqrt(size)
 
 
 def test_a_class_mix_needs_a_fraud_but_one_is_enough(labelled):

@@ -74,7 +74,7 @@ def test_a_lookup_spreads_hot_and_null_keys(spark):
 
 def test_copies_are_numbered_by_many_tasks(spark):
     rows = frame(spark, "name string", [("hot",)] * 1000 + [(None,)] * 2)
-    numbered = skew.number_copies(rows, rows_per_slice=30)
+    numbered = skew.number_copies(rows)
     assert sorted(values(numbered.where("name = 'hot'"), "copy_no")) == list(range(1000))
     assert sorted(values(numbered.where("name IS NULL"), "copy_no")) == [0, 1]
     assert max(Counter(tuples(numbered, F.spark_partition_id())).values()) < 333

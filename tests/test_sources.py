@@ -34,7 +34,10 @@ def test_missing_columns_are_named(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "second_file",
-    [HEADER + "1,0,a,much,0,0,0,0\n", HEADER.replace("step, isFraud ", " isFraud ,step") + "0,1,a,1,0,0,0,0\n"],
+    [
+        HEADER + "1,0,a,much,0,0,0,0\n",
+        HEADER.replace("step, isFraud ", " isFraud ,step") + "0,1,a,1,0,0,0,0\n",
+    ],
     ids=["malformed number", "other header"],
 )
 def test_a_file_that_would_be_misread_stops_the_load(spark, tmp_path, second_file):
@@ -46,7 +49,8 @@ def test_a_file_that_would_be_misread_stops_the_load(spark, tmp_path, second_fil
 def test_archive_files_are_matched_by_column_name(spark, tmp_path, reports):
     folder = str(tmp_path)
     old = frame(spark, "amount double, transaction_id string, extra int", [(1.0, "a", 0)] * 2)
-    new = frame(spark, "transaction_id string, location string, txn_time string", [("b", "Rome", "now")])
+    new_columns = "transaction_id string, location string, txn_time string"
+    new = frame(spark, new_columns, [("b", "Rome", "now")])
     for rows in (old, new):
         rows.coalesce(1).write.parquet(folder, mode="append")
 
@@ -57,7 +61,9 @@ def test_archive_files_are_matched_by_column_name(spark, tmp_path, reports):
     )
     files = list(tmp_path.glob("*.parquet"))
     assert set(values(payments, "file_name")) == {file.name for file in files}
-    assert all(file.name in reports.text and str(file.stat().st_size) in reports.text for file in files)
+    assert "Found 2 files" in reports.text
+    for file in files:
+        assert file.name in reports.text and str(file.stat().st_size) in reports.text
 
 
 def test_an_empty_archive_has_the_same_columns(spark, tmp_path):

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgersift.models.scoring import PythonScorer
 from ledgersift.operators import alert_summaries, decisions, messages
@@ -18,7 +19,7 @@ from tests.made_up import payload
 from tests.support import assert_same_rows, frame, topic_of, tuples, utc, values
 
 # Made up for the test: ids that a careless CSV writer would damage.
-AWKWARD_IDS = [" padded ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#hash", "家", "null"]
+AWKWARD_IDS = [" pad ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#hash", "家", "null"]
 
 
 def in_two_runs(spark, tmp_path, columns, first, second, start):
@@ -57,7 +58,8 @@ def test_a_replayed_batch_adds_no_alert_twice(spark, forest, batches, tmp_path,
     path = str(tmp_path / "alerts")
 
     def start(stream, run):
-        return scoring.alerts_to_table(stream, forest, Table.ensure(spark, path, tables.ALERTS), run)
+        table = Table.ensure(spark, path, tables.ALERTS)
+        return scoring.alerts_to_table(stream, forest, table, run)
 
     in_two_runs(spark, tmp_path, MESSAGE, *batches, start)
     expected = decisions.raise_alerts(messages.transactions(batches[0].union(batches[1])), forest)
@@ -68,7 +70,7 @@ def test_a_replayed_batch_adds_no_alert_twice(spark, forest, batches, tmp_path,
 
 
 def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_path):
-    table, source = Table.ensure(spark, str(tmp_path / "alerts"), tables.ALERTS), str(tmp_path / "in")
+    table, source = Table.ensure(spark, f"{tmp_path}/alerts", tables.ALERTS), f"{tmp_path}/source"
     made_up.alerts(spark, {}, {}, {}).repartition(3).write.parquet(source)
     for name in ("one", "other"):
         arriving = stream_dataset(spark, source, STORED_ALERT, maxFilesPerTrigger="1")
@@ -77,13 +79,20 @@ def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_pat
     assert table.read().count() == 6 and table.uncompacted_writes < 2
 
 
-def test_payments_and_rejects_are_archived_once(spark, tmp_path):
-    shop = json.dumps({"merchant": "M", "location": "Rome"})
+def test_a_missing_source_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_dataset(spark, str(tmp_path / "absent.parquet"), MESSAGE)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [(archives.archive_shop_payments, [0, 10]), (archives.quarantine_messages, [0, 2, 10])],
+)
+def test_payments_and_rejects_are_archived_once(spark, tmp_path, job, expected):
+    shop, folder = json.dumps({"merchant": "M", "location": "Rome"}), str(tmp_path / "archive")
     topics = topic_of(spark, [shop, payload(), ""]), topic_of(spark, [shop], 10)
-    for job, expected in ((archives.archive_shop_payments, [0, 10]), (archives.quarantine_messages, [0, 2, 10])):
-        home = tmp_path / job.__name__
-        in_two_runs(spark, home, MESSAGE, *topics, lambda stream, run: job(stream, f"{home}/out", run))
-        assert sorted(values(spark.read.parquet(f"{home}/out"), "message_id")) == expected
+    in_two_runs(spark, tmp_path, MESSAGE, *topics, lambda stream, run: job(stream, folder, run))
+    assert sorted(values(spark.read.parquet(folder), "message_id")) == expected
 
 
 def test_resent_messages_are_recognised_after_a_restart(spark, tmp_path):
@@ -141,22 +150,30 @@ def test_late_alerts_count_once_where_they_belong(spark, tmp_path, job, layout,
 def test_hourly_performance_takes_in_late_messages(spark, tmp_path):
     model, path = PythonScorer(lambda features: features["amount"]), str(tmp_path / "performance")
     sent = [("10", 0.6, 1), ("900000", 0.1, 0), ("never", 0.9, 1), ("10", 0.9, 2), ("10", None, 1)]
-    payloads = [payload(txn_time=at, amount=score, is_fraud_true=label) for at, score, label in sent]
+    texts = [payload(txn_time=at, amount=score, is_fraud_true=label) for at, score, label in sent]
     late = topic_of(spark, [payload(txn_time="3599.9", amount=0.2, is_fraud_true=1.0)], 100)
 
     def start(stream, run):
         table = Table.ensure(spark, path, tables.PERFORMANCE)
         return live_tables.track_performance(stream, model, table, run)
 
-    in_two_runs(spark, tmp_path, MESSAGE, topic_of(spark, payloads), late, start)
+    in_two_runs(spark, tmp_path, MESSAGE, topic_of(spark, texts), late, start)
     hours = tuples(Table(spark, path).read(), "window_start", "total_predictions", "recall_value")
     assert_same_rows(hours, [(utc("1970-01-01"), 2, 0.5), (utc("1970-01-11T10:00"), 1, 0.0)])
 
 
 def test_a_late_report_never_undoes_a_newer_one(spark, tmp_path):
     noon, later, path = utc("2025-03-11T12:00"), utc("2025-03-11T13:00"), str(tmp_path / "cache")
-    first = [(5, "tie", "five", None, noon), (1, "age", "new", None, later), (2, "up", "two", None, noon)]
-    second = [(4, "tie", "four", None, noon), (9, "age", "old", None, noon), (3, "up", "", None, noon)]
+    first = [
+        (5, "tie", "five", None, noon),
+        (1, "age", "new", None, later),
+        (2, "up", "two", None, noon),
+    ]
+    second = [
+        (4, "tie", "four", None, noon),
+        (9, "age", "old", None, noon),
+        (3, "up", "", None, noon),
+    ]
 
     def start(stream, run):
         cache = Table.ensure(spark, path, tables.EXPLANATIONS)

@@ -30,7 +30,7 @@ def test_new_rows_get_unused_ids_and_the_start_stays_untouched(spark, tmp_path):
     before = sorted(start.iterdir())
     table = Table.ensure(spark, str(tmp_path / "table"), LOG, str(start))
     for _ in range(2):
-        table.write(spark.range(0, 300, 1, 40).selectExpr("'new' AS name, int(id) AS value".split(",")))
+        table.write(spark.range(0, 300, 1, 40).selectExpr("'new' AS name", "int(id) AS value"))
     ids = values(read_dataset(spark, table.path), "id")
     assert len(set(ids)) == 601 and min(ids) == 500
     assert table.read_appended().count() == 600 and sorted(start.iterdir()) == before
@@ -93,7 +93,8 @@ def test_an_edition_is_published_whole_or_not_at_all(spark, tmp_path):
 
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
-    assert all(shared in file for file in storage.materialise(named(spark, a=1), "test").inputFiles())
+    files = storage.materialise(named(spark, a=1), "test").inputFiles()
+    assert files and all(shared in file for file in files)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

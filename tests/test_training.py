@@ -17,16 +17,11 @@ from ledgersift.operators.labels import usable_rows
 from ledgersift.plans import training as training_plans
 from ledgersift.schema import FEATURES, LABELLED, NUMBERS, SHOP_PAYMENT
 from tests import made_up
-from tests.support import frame, records, tuples, values
+from tests.support import auc, frame, records, tuples, values
 
 SMALL_FOREST = ForestShape(trees=15, max_depth=5)
 
 
-def auc(pairs):
-    frauds, legit = (np.array([score for score, label in pairs if label == kind]) for kind in (1, 0))
-    return np.mean((frauds[:, None] > legit) + (frauds[:, None] == legit) / 2)
-
-
 def held_out_auc(predictions):
     return auc(tuples(predictions.where("split = 'test'"), "probability", "is_fraud"))
 
@@ -39,7 +34,8 @@ def labelled(spark):
 def test_encoding_uses_only_what_it_learnt(spark):
     columns = "txn_type string, varied double, constant double, absent double"
     seen = [("b", 1.0, 7.0, None), ("É", 3.0, 7.0, None), ("", None, 7.0, None), (None,) * 4]
-    encoding = Encoding.learn(frame(spark, columns, seen), numerical=["varied", "constant", "absent"])
+    numbers = ["varied", "constant", "absent"]
+    encoding = Encoding.learn(frame(spark, columns, seen), numerical=numbers)
     others = frame(spark, columns, [("É", 4.0, 9.0, 1.0), ("new", None, 7.0, 1.0), (None,) * 4])
     assert tuples(others, encoding.indicators("txn_type"), *encoding.standardised().values()) == [
         ([0, 0, 1], 2.0, 2.0, None),
@@ -68,8 +64,10 @@ def test_a_trained_forest_is_tuned_saved_and_reported(spark, labelled, tmp_path,
         "threshold": best,
     }
     reloaded = Forest(spark, str(folder)).score(usable_rows(labelled))
-    assert dict(tuples(reloaded, "row_id", "ml_score")) == dict(tuples(predictions, "row_id", "probability"))
-    assert all(title in reports.text for title in ("unused", "roc_auc", "is_best", "macro avg"))
+    probabilities = {row["row_id"]: row["probability"] for row in rows}
+    assert dict(tuples(reloaded, "row_id", "ml_score")) == probabilities
+    reported = ["Before undersampling", "After undersampling", "roc_auc", "is_best", "macro avg"]
+    assert all(part in reports.text for part in reported)
     with pytest.raises(FileExistsError):
         training.train_forest(labelled, str(folder), shape=SMALL_FOREST)
 
@@ -86,10 +84,11 @@ def test_saved_trees_vote_as_the_fitted_ones(spark, labelled, tmp_path):
 
 
 def test_importances_cover_every_input_and_add_up(labelled):
-    ranked = records(importance_ranking(training.fit_on_all_frauds(labelled, shape=SMALL_FOREST).inputs()))
+    fitted = training.fit_on_all_frauds(labelled, shape=SMALL_FOREST)
+    ranked = records(importance_ranking(fitted.inputs()).orderBy("importance_rank"))
     types = ["type_", "type_ payment", "type_CASH_OUT", "type_PAYMENT", "type_TRANSFER"]
     assert {row["feature"] for row in ranked} == {*types, *NUMBERS}
-    importances = [row["importance"] for row in sorted(ranked, key=lambda row: row["importance_rank"])]
+    importances = [row["importance"] for row in ranked]
     assert importances == sorted(importances, reverse=True) and sum(importances) == pytest.approx(1)
     bar = np.quantile(importances, 0.75)
     assert all(row["highlighted"] == (row["importance"] >= bar) for row in ranked)
@@ -125,7 +124,8 @@ def test_logistic_coefficients_reach_the_true_minimum(labelled):
     for _ in range(30):
         chances = 1 / (1 + np.exp(-design @ best))
         curvature = (design.T * weights * chances * (1 - chances)) @ design + np.diag(penalised)
-        best -= np.linalg.solve(curvature, design.T @ (weights * (chances - labels)) + penalised * best)
+        slope = design.T @ (weights * (chances - labels)) + penalised * best
+        best -= np.linalg.solve(curvature, slope)
 
     found = objective(np.array([term["coefficient"] for term in terms]))
     assert terms[0]["objective"] == pytest.approx(found, rel=1e-9)
