@@ -23,11 +23,19 @@ from ledgersift.jobs import (
 from ledgersift.models.analysts import HostedAnalyst, TemplateAnalyst, chat_completions
 from ledgersift.models.forest import Forest, read_threshold
 from ledgersift.models.forest_training import ForestShape
-from ledgersift.operators import alert_files, alert_lists, alert_summaries, decisions, merchants
+from ledgersift.operators import (
+    alert_files,
+    alert_lists,
+    alert_summaries,
+    decisions,
+    merchants,
+    sampling,
+)
+from ledgersift.operators.labels import label_distribution
 from ledgersift.operators.sampling import REPLAY_FRAUD_SHARE, SEED
 from ledgersift.plans.catalog import all_queries
 from ledgersift.reporting import as_table
-from ledgersift.sources import tables
+from ledgersift.sources import storage, tables
 from ledgersift.sources.csv_files import read_text_files
 from ledgersift.sources.tables import Table, read_dataset, stream_dataset
 from ledgersift.sources.topics import open_topic
@@ -60,6 +68,21 @@ def ingest_labelled(spark: SparkSession, csv: str, table: str, *, multiline: boo
     ingestion.ingest_labelled(spark, csv, table, multiline)
 
 
+def sample(
+    spark: SparkSession,
+    labelled: str,
+    output: str,
+    *,
+    size: int = sampling.SAMPLE_SIZE,
+    seed: int = SEED,
+    cap: bool = False,
+) -> None:
+    """Store a repeatable sample; with --cap, keep all rows unless there are over 500,000."""
+    rows = spark.read.parquet(labelled)
+    drawn = sampling.cap_rows(rows, seed=seed) if cap else sampling.sample_rows(rows, size, seed)
+    print(as_table(label_distribution(storage.save(drawn, output))))
+
+
 def train_forest(
     spark: SparkSession,
     labelled: str,
@@ -124,15 +147,20 @@ def write_reports(
     alerts: str,
     cache: str,
     *,
+    model: str | None = None,
     url: str | None = None,
     language_model: str | None = None,
 ) -> None:
-    """Cache a report for each flagged id that lacks one, from a hosted model or a template."""
+    """Cache a report for each flagged id that lacks one, from a hosted model or a template.
+
+    With --model, the reports draw on that forest's Shapley values.
+    """
     if bool(url) != bool(language_model):
         raise SystemExit("--url and --language-model must be given together")
     analyst = HostedAnalyst(chat_completions(url, language_model)) if url else TemplateAnalyst()
     table = Table.ensure(spark, cache, tables.EXPLANATIONS)
-    explaining.generate_reports(read_dataset(spark, alerts), table, analyst)
+    forest = Forest(spark, model) if model else None
+    explaining.generate_reports(read_dataset(spark, alerts), table, analyst, forest)
 
 
 def merge_reports(spark: SparkSession, updates: str, cache: str) -> None:

@@ -38,6 +38,11 @@ def percent(share: Column, decimals: int = 1) -> Column:
     return F.when(nan_to_null(share).isNotNull(), text).otherwise(MISSING)
 
 
+def capitals(text: Column) -> Column:
+    """Upper case by Unicode's general rules; plain ``upper`` would follow a Turkish locale's."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def caption(flag: Column, one: str = "Yes", zero: str = "No") -> Column:
     """A word for a flag of 1 or 0."""
     return F.when(flag == 1, one).when(flag == 0, zero).otherwise(MISSING)

@@ -1,6 +1,8 @@
 """Numbers from dirty input, and arithmetic that never raises."""
 
+from functools import reduce
 from math import inf
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
+def all_present(*values: Column | str) -> Column:
+    """Whether none of the values is null."""
+    return reduce(and_, map(F.isnotnull, values))
+
+
 def finite(value: Column) -> Column:
     """Null for NaN and the infinities."""
     return F.when(F.abs(value) < inf, value)

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 
 from ledgersift.functions.risk import TUNED_THRESHOLD
 from ledgersift.models.forest import Forest
-from ledgersift.models.shapley import background_sample
+from ledgersift.models.shapley import SMALL_BACKGROUND_SIZE, background_sample
 from ledgersift.operators import requests
 from ledgersift.reporting import report_listing
 
-EXPLAIN_BACKGROUND = 100
-
 
 def score_requests(
     received: DataFrame, forest: Forest, rejects_path: str, threshold: float = TUNED_THRESHOLD
@@ -30,7 +28,7 @@ def explain_requests(
     """Explain every entry of the valid explain requests against a sample of past alerts."""
     ours = requests.addressed_to(received, requests.EXPLAIN)
     _set_aside_rejected(ours, rejects_path)
-    background = background_sample(alerts, EXPLAIN_BACKGROUND)
+    background = background_sample(alerts, SMALL_BACKGROUND_SIZE)
     return requests.explained_entries(ours, background, forest, threshold)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.models import shapley
 from ledgersift.models.analysts import Analyst
 from ledgersift.models.forest import Forest
-from ledgersift.models.shapley import shapley_rows
 from ledgersift.operators import explanations, prompts
 from ledgersift.operators.skew import use_all_cores
 from ledgersift.reporting import log
@@ -28,15 +28,22 @@ def merge_updates(updates: DataFrame, cache: Table) -> DataFrame:
     return changed.unionByName(kept.withColumn("outcome", F.lit("kept")))
 
 
-def generate_reports(alerts: DataFrame, cache: Table, analyst: Analyst) -> DataFrame:
+def generate_reports(
+    alerts: DataFrame, cache: Table, analyst: Analyst, forest: Forest | None = None
+) -> DataFrame:
     """Have a report written and cached for every model-flagged id that lacks one.
 
-    Returns one row per such id: the ``alert_id`` of its newest flagged alert, its report, and the
-    report's ``source``: 'cache', 'generated', or 'failed', in which case the next run tries again.
+    With a ``forest``, the alert's Shapley values go into the prompt and into the cache as well.
+    Returns one row per flagged id: the ``alert_id`` of its newest flagged alert, its report, and
+    the report's ``source``: 'cache', 'generated', or 'failed', which the next run tries again.
     """
     cases = storage.materialise(explanations.alerts_to_report(alerts, cache.read()), "report-cases")
     unreported = cases.where(~explanations.has_report())
-    requests = prompts.with_prompt(prompts.with_contribution_lines(unreported))
+    facts = unreported
+    if forest is not None:
+        background = shapley.background_sample(alerts, shapley.SMALL_BACKGROUND_SIZE)
+        facts = shapley.with_shapley_json(unreported, background, forest)
+    requests = prompts.with_prompt(prompts.with_contribution_lines(facts))
     answered = analyst.write_reports(requests).where(explanations.has_report())
     stamp = {"generated_at": F.current_timestamp(), "update_id": F.lit(None).cast("long")}
     written = cache.write(answered.withColumns(stamp))
@@ -52,4 +59,4 @@ def generate_reports(alerts: DataFrame, cache: Table, analyst: Analyst) -> DataF
 def explain_all_alerts(alerts: DataFrame, forest: Forest, path: str) -> DataFrame:
     """Store every complete alert's Shapley values against all complete alerts, and return them."""
     rows = use_all_cores(alerts.select("alert_id", *FEATURES), "alert_id")
-    return storage.save(shapley_rows(rows, rows, forest).drop(*FEATURES), path)
+    return storage.save(shapley.shapley_rows(rows, rows, forest).drop(*FEATURES), path)

@@ -26,7 +26,7 @@ class Analyst(Protocol):
     """Anything that writes reports on alerts."""
 
     def write_reports(self, alerts: DataFrame) -> DataFrame:
-        """Set ``explanation`` for alerts that have a ``prompt``; null where that fails."""
+        """Set ``explanation`` for the alerts of ``prompts.with_prompt``; null where that fails."""
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,8 @@ class TemplateAnalyst:
         action = F.when(
             stated_severity() == "critical", "Hold the payment and call the account holder."
         ).otherwise("Review the account's recent activity today.")
-        sections = zip(SECTIONS, (assessment, _indicators(), _pattern(), action))
+        indicators = F.concat_ws("\n", _warning_signs(), "contribution_lines")
+        sections = zip(SECTIONS, (assessment, indicators, _pattern(), action))
         lines = [text_of(f"{name}: ", text) for name, text in sections]
         return alerts.withColumn("explanation", F.concat_ws("\n", *lines))
 
@@ -112,7 +113,7 @@ def _never_arrives() -> Column:
     return (F.col("amount") > 0) & (F.col("newbalancedest") == F.col("oldbalancedest"))
 
 
-def _indicators() -> Column:
+def _warning_signs() -> Column:
     signs = [
         F.when(F.col("high_amount_flag") == 1, "the amount is unusually large"),
         F.when(F.col("zero_balance_mismatch") == 1, "it leaves an account that held nothing"),

@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.numbers import all_present
 from ledgersift.models.forest import Forest
 from ledgersift.models.leaves import PATTERNS
 from ledgersift.operators.ordering import ranked_top_rows
 from ledgersift.schema import FEATURES
 
 BACKGROUND_SIZE = 200
+SMALL_BACKGROUND_SIZE = 100
+
 SHAPLEY_COLUMNS = ("feature", "contribution", "base_value", "model_score", "feature_rank")
 
 
@@ -91,6 +94,16 @@ def shapley_rows(rows: DataFrame, background: DataFrame, forest: Forest) -> Data
     )
 
 
+def with_shapley_json(rows: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
+    """Set ``shap_values`` to a JSON object of the contributions, where a row can be explained."""
+    if complete_rows(background).isEmpty():
+        return rows
+    named = [F.col("contributions")[place].alias(name) for place, name in enumerate(FEATURES)]
+    explained = with_shapley_values(rows, background, forest)
+    explained = explained.withColumn("shap_values", F.to_json(F.struct(*named)))
+    return explained.select(*rows.columns).union(rows.where(~all_present(*FEATURES)))
+
+
 def _pattern_counts(background: DataFrame, forest: Forest) -> tuple[int, np.ndarray]:
     """The number of background rows, and per leaf and pattern how many of them show it."""
     leaves, cell_count = forest.leaves, forest.leaves.leaf_count * PATTERNS

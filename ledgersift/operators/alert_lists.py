@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.functions.display import caption, money
+from ledgersift.functions.display import capitals, caption, money
 from ledgersift.functions.risk import clean_severity, known_score, stated_severity
 from ledgersift.functions.times import from_epoch_seconds
 from ledgersift.operators.ordering import first_per_key, ranked_top_rows, top_rows
@@ -84,7 +84,7 @@ def for_display(alerts: DataFrame, limit: int = DISPLAY_ROWS) -> DataFrame:
         F.col("txn_type").alias("transaction_type"),
         money(F.col("amount")).alias("amount_text"),
         F.col("ml_score").alias("fraud_score"),
-        F.coalesce(F.upper("severity"), F.lit("UNKNOWN")).alias("risk_level"),
+        F.coalesce(capitals(F.col("severity")), F.lit("UNKNOWN")).alias("risk_level"),
         caption(F.col("is_fraud_ml")).alias("ai_flagged"),
         caption(F.col("rule_flag")).alias("rule_triggered"),
         caption(F.col("is_fraud_final")).alias("fraud_alert"),

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from ledgersift.functions import payloads
 from ledgersift.functions.generators import computed_once
-from ledgersift.functions.numbers import finite, whole_number
+from ledgersift.functions.numbers import all_present, finite, whole_number
 from ledgersift.functions.times import (
     MICROS_PER_SECOND,
     is_epoch_text,
@@ -56,7 +56,10 @@ def identified_transactions(messages: DataFrame, keep: Sequence[str] = ()) -> Da
 
 def shop_payments(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The messages that name a merchant."""
-    payments = decode(messages, SHOP_PAYMENT, keep, text_only=["merchant"])
+    # Most payloads need no parsing: the field's name is not in them, plainly or in escapes.
+    payload = F.col("payload")
+    possible = messages.where(payload.contains("merchant") | payload.contains(r"\u00"))
+    payments = decode(possible, SHOP_PAYMENT, keep, text_only=["merchant"])
     return payments.where(F.col("merchant").isNotNull())
 
 
@@ -69,7 +72,7 @@ def unscorable(messages: DataFrame) -> DataFrame:
         .when(F.col("payload") != "", "not_json_object")
         .otherwise("empty")
     )
-    return parsed.where(sum(map(F.col, NUMBERS)).isNull()).select(
+    return parsed.where(~all_present(*NUMBERS)).select(
         "message_id",
         "broker_time",
         reason.alias("reason"),

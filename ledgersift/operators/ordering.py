@@ -96,7 +96,8 @@ def running_totals(
 
     # One row per range, so at most MAX_RANGES rows are broadcast.
     surroundings = per_range.withColumns(context).select("range_no", *context)
-    return ranged.join(F.broadcast(surroundings), "range_no").withColumns(results).drop("range_no")
+    placed = ranged.join(F.broadcast(surroundings), "range_no", "left")
+    return placed.withColumns(results).drop("range_no")
 
 
 def with_places(rows: DataFrame, position: Column, name: str) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.display import risk_sentence
-from ledgersift.functions.numbers import half_up
+from ledgersift.functions.numbers import all_present, half_up
 from ledgersift.functions.risk import risk_level
 from ledgersift.models.forest import Forest, top_features
 from ledgersift.models.shapley import shapley_rows
-from ledgersift.schema import FEATURES, NUMBERS
+from ledgersift.schema import FEATURES
 
 SCORE, BATCH, EXPLAIN = "score", "batch", "explain"
 
@@ -111,10 +111,8 @@ def explained_entries(
 
 
 def _is_valid() -> Column:
-    def is_complete(entry: Column) -> Column:
-        return entry["txn_type"].isNotNull() & sum(entry[name] for name in NUMBERS).isNotNull()
-
-    return F.coalesce(F.forall("entries", is_complete), F.lit(False))
+    complete = F.forall("entries", lambda entry: all_present(*(entry[name] for name in FEATURES)))
+    return F.coalesce(complete, F.lit(False))
 
 
 def _with_scores(

@@ -45,7 +45,7 @@ def search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_amount_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money in all alerts that match that search."""
+    """The money in all alerts that match a search by id pattern, score and type."""
     return alert_summaries.amount_stats(EXAMPLE_SEARCH.matches(_alerts(spark, data_dir)))
 
 

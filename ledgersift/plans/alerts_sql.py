@@ -49,7 +49,8 @@ RECENT_ALERTS = f"SELECT {_ROW_NO}, alert_id, {ALERT_COLUMNS} FROM {ALERTS} QUAL
 LATEST_ALERTS_DISPLAY = f"""
     SELECT {_ROW_NO}, transaction_id, {ALERT_INSTANT} AS event_time, txn_type AS transaction_type,
         coalesce(format('${{:,.2f}}', {half_up("amount", 2)}::DOUBLE), 'N/A') AS amount_text,
-        ml_score AS fraud_score, coalesce(upper(severity), 'UNKNOWN') AS risk_level,
+        ml_score AS fraud_score,
+        coalesce(upper(replace(severity, 'ß', 'ss')), 'UNKNOWN') AS risk_level,
         {_yes_no("is_fraud_ml")} AS ai_flagged, {_yes_no("rule_flag")} AS rule_triggered,
         {_yes_no("is_fraud_final")} AS fraud_alert, {_yes_no("is_fraud_true")} AS confirmed_fraud
     FROM {ALERTS} QUALIFY row_no <= 100"""

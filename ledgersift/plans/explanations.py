@@ -66,6 +66,13 @@ def generate_analyst_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return explaining.generate_reports(_alerts(spark, data_dir), cache, TemplateAnalyst())
 
 
+def generate_shapley_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A report for each model-flagged id; new ones cite the stored model's Shapley values."""
+    cache = scratch_table(spark, EXPLANATIONS, data_dir, "cached_explanations")
+    alerts, forest = _alerts(spark, data_dir), Forest(spark, data_dir)
+    return explaining.generate_reports(alerts, cache, TemplateAnalyst(), forest)
+
+
 def upsert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending reports into the cache, and say what became of each id."""
     cache = scratch_table(spark, EXPLANATIONS, data_dir, "cached_explanations")

@@ -104,16 +104,11 @@ class _State:
 
 
 class Table:
-    """One table, as it was when opened plus this object's own writes."""
+    """One table, as it was when opened or last refreshed, plus this object's own writes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        version = storage.last_version(spark, path)
-        if version is None:
-            raise FileNotFoundError(f"{path} holds no table")
-        saved = storage.read_json(spark, f"{path}/{storage.version_name(version)}/{_STATE_FILE}")
-        self.spark, self.path, self.version = spark, path, version
-        self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
-        self._state = _State(**saved["state"])
+        self.spark, self.path = spark, path
+        self._open()
 
     @classmethod
     def ensure(
@@ -136,6 +131,11 @@ class Table:
         """How many writes have happened since the last compaction."""
         return len(self._state.recent)
 
+    def refresh(self) -> None:
+        """Catch up with what others have written."""
+        if storage.exists(self.spark, self._version_path(self.version + 1)):
+            self._open()
+
     def has_batch(self, batch: StreamBatch) -> bool:
         """Whether a micro-batch was already written."""
         return self._state.last_batches.get(batch.stream_id, -1) >= batch.batch_id
@@ -202,12 +202,26 @@ class Table:
             self._advance(staging, settled=[*kept, folder], recent=[])
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier states need. Removing them is left to your retention rules."""
+        """Folders that only earlier states, and streams that lag behind, still need.
+
+        Removing them is left to your retention rules.
+        """
         needed = {folder.partition("/")[0] for folder in self._state.folders}
         earlier = [no for no in storage.versions(self.spark, self.path) if no < self.version]
         names = map(storage.version_name, earlier)
         return [f"{self.path}/{name}" for name in names if name not in needed]
 
+    def _open(self) -> None:
+        version = storage.last_version(self.spark, self.path)
+        if version is None:
+            raise FileNotFoundError(f"{self.path} holds no table")
+        saved = storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
+        self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
+        self.version, self._state = version, _State(**saved["state"])
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.path}/{storage.version_name(version)}"
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         # The table's own folders are listed by their relative names, so that it can be moved.
         paths = [f"{self.path}/{name}" if name[0].isdigit() else name for name in folders]
@@ -236,7 +250,7 @@ class Table:
         return rows.to(layout.schema)
 
     def _staging(self) -> storage.Staging:
-        return storage.Staging(self.spark, f"{self.path}/{storage.version_name(self.version + 1)}")
+        return storage.Staging(self.spark, self._version_path(self.version + 1))
 
     def _advance(self, staging: storage.Staging, **changes: object) -> None:
         state = replace(self._state, **changes)

@@ -65,6 +65,7 @@ class Run:
         def write_batch(changes: DataFrame, batch_id: int) -> None:
             stream_id = table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             batch = StreamBatch(stream_id, batch_id)
+            table.refresh()
             if table.has_batch(batch):
                 # The rows must still be computed, or the stream's state would miss this batch.
                 changes.write.format("noop").save(mode="append")

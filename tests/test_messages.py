@@ -110,7 +110,7 @@ def test_resent_ids_are_told_from_reused_ones(spark):
 
 
 def test_shop_payments_need_a_merchant_in_text(spark):
-    sent = ['{"merchant": "", "is_fraud": 1.0}', '{"merchant": "M", "is_fraud": 0.5}']
+    sent = ['{"merchant": "", "is_fraud": 1.0}', r'{"merch\u0061nt": "M", "is_fraud": 0.5}']
     found = messages.shop_payments(topic_of(spark, [*sent, '{"merchant": 5}', WHOLE]))
     assert tuples(found, "merchant", "is_fraud") == [("", 1), ("M", None)]
 

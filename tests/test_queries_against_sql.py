@@ -2,12 +2,14 @@
 
 import importlib
 import importlib.util
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ledgersift.plans.catalog import all_queries
+from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_matches_sql
 
 
@@ -31,6 +33,21 @@ def empty_data(tiny_data, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def awkward_data(spark, tiny_data, tmp_path_factory):
+    """The model, and made-up rows for all other tables."""
+    folder = tmp_path_factory.mktemp("awkward")
+    for path in Path(tiny_data).glob("model_*.parquet"):
+        shutil.copyfile(path, folder / path.name)
+    write_awkward_tables(spark, folder, seed=1)
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", WITH_TWIN)
+def test_on_awkward_tables(spark, awkward_data, query):
+    assert_matches_sql(query(spark, awkward_data), twin_of(query), awkward_data)
+
+
 @pytest.mark.parametrize("query", WITH_TWIN)
 def test_on_sample_tables(spark, small_data, query):
     assert_matches_sql(query(spark, small_data), twin_of(query), small_data)

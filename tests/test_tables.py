@@ -45,12 +45,15 @@ def test_a_failed_or_empty_write_leaves_no_trace(spark, tmp_path):
     assert reopened.version == 0 and reopened.read().isEmpty()
 
 
-def test_the_slower_of_two_writers_fails(spark, tmp_path):
+def test_the_slower_of_two_writers_fails_until_it_has_caught_up(spark, tmp_path):
     one, other = (Table.ensure(spark, str(tmp_path), LOG) for _ in range(2))
     one.write(named(spark, first=1))
     with pytest.raises(FileExistsError):
         other.write(named(spark, second=2))
     assert values(Table(spark, one.path).read(), "name") == ["first"]
+    other.refresh()
+    other.write(named(spark, second=2))
+    assert len(set(values(other.read(), "id"))) == 2
 
 
 def test_batches_are_remembered_per_stream(spark, tmp_path):
