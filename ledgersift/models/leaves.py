@@ -110,8 +110,9 @@ class FraudLeaves:
     def shapley_values(self, features: pa.StructArray, background: np.ndarray) -> np.ndarray:
         """Per (complete) row and feature, its Shapley value given a background's pattern shares."""
         values = np.zeros((len(features), FEATURE_COUNT))
-        per_leaf = np.tensordot(background, _pair_values(), axes=1)
-        for per_pattern, shown in zip(per_leaf, self._patterns(features)):
+        pair_values = _pair_values().reshape(PATTERNS, -1)
+        for shares, shown in zip(background, self._patterns(features)):
+            per_pattern = (shares @ pair_values).reshape(PATTERNS, FEATURE_COUNT)
             values += per_pattern.take(shown, axis=0)
         return values / self.tree_count
 

@@ -16,7 +16,8 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # Two attempts per task, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.sql.shuffle.partitions": "8",

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 from ledgersift.schema import MESSAGE
@@ -80,6 +81,17 @@ def assert_matches_sql(rows, sql, data_dir):
     assert_same_rows(records(rows), expected.to_pylist())
 
 
+def failing_at_first(rows):
+    """The same rows, from tasks whose first attempt dies after it has handed all of them on."""
+
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up loss of an executor")
+
+    return rows.mapInArrow(die_once, rows.schema)
+
+
 def executed_plan(rows):
     """Run a query and return the physical plan that it ended up with."""
     rows.collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.operators import sampling
 from ledgersift.schema import LABELLED
 from tests import made_up
-from tests.support import frame, tuples, values
+from tests.support import failing_at_first, frame, tuples, values
 
 ROWS = made_up.labelled_rows(20_000)
 SIZES = Counter(row[-1] for row in ROWS)
@@ -66,6 +66,11 @@ def test_only_the_seed_decides_the_draw(labelled, draw):
     assert_evenly_spread(first)
 
 
+def test_retried_tasks_draw_the_same_rows(labelled):
+    steady, retried = map(sampling.undersample, (labelled, failing_at_first(labelled)))
+    assert sorted(values(retried, "row_id")) == sorted(values(steady, "row_id"))
+
+
 def test_a_stratified_split_tests_a_fifth_of_each_class(labelled):
     sides = Counter(tuples(sampling.stratified_split(labelled), "is_fraud", "split"))
     for label in (0, 1):

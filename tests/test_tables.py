@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.schema import INT, LONG, TEXT, schema_of
 from ledgersift.sources import outputs, storage
 from ledgersift.sources.tables import Layout, StreamBatch, Table, read_dataset
-from tests.support import assert_same_rows, frame, tuples, values
+from tests.support import assert_same_rows, failing_at_first, frame, tuples, values
 
 COLUMNS = schema_of(id=LONG, name=TEXT, value=INT)
 LOG = Layout(COLUMNS, id_column="id", sort_columns=("value",))
@@ -45,6 +45,14 @@ def test_a_failed_or_empty_write_leaves_no_trace(spark, tmp_path):
     assert reopened.version == 0 and reopened.read().isEmpty()
 
 
+def test_retried_tasks_write_each_row_once(spark, tmp_path):
+    table = Table.ensure(spark, str(tmp_path), LOG)
+    rows = spark.range(0, 50_000, 1, 2).selectExpr("'x' AS name", "int(id) AS value")
+    assert table.write(failing_at_first(rows)).row_count == 50_000
+    distinct = table.read().agg(F.count_distinct("id"), F.count_distinct("value"))
+    assert tuples(distinct) == [(50_000, 50_000)]
+
+
 def test_the_slower_of_two_writers_fails_until_it_has_caught_up(spark, tmp_path):
     one, other = (Table.ensure(spark, str(tmp_path), LOG) for _ in range(2))
     one.write(named(spark, first=1))
