@@ -188,9 +188,18 @@ def replay(
     publishing.replay_class_mix(rows, open_topic(sink), fraud_share, draws, seed)
 
 
-def init_store(spark: SparkSession, store: str) -> None:
-    """Create the tables 'alerts', 'performance' and 'explanations' in a folder, if absent."""
-    tables.init_store(spark, store)
+def init_store(
+    spark: SparkSession,
+    store: str,
+    *,
+    alerts_from: str | None = None,
+    explanations_from: str | None = None,
+) -> None:
+    """Create the tables 'alerts', 'performance' and 'explanations' in a folder, if absent.
+
+    A new table can start with existing Parquet data, which it reads in place.
+    """
+    tables.init_store(spark, store, alerts=alerts_from, explanations=explanations_from)
 
 
 def migrate(spark: SparkSession, folder: str, store: str) -> None:

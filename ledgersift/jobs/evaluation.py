@@ -1,4 +1,4 @@
-"""Judging a model on labelled transactions that it has not seen."""
+"""Measuring a model on labelled transactions that it has not seen."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

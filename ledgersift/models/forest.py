@@ -9,7 +9,7 @@ and its score is the share of trees whose leaf votes 1.
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from math import inf
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -175,37 +175,50 @@ def _bounded_rows(rows: DataFrame, most: int, what: str) -> Iterator[tuple[Any,
     return zip(*table.to_pydict().values())
 
 
+class _Box(NamedTuple):
+    """The transactions that reach a node: which kinds of type, and bounds on the five numbers."""
+
+    kinds: frozenset[str | None]
+    lower: tuple[float, ...] = (-inf,) * len(NUMBERS)
+    upper: tuple[float, ...] = (inf,) * len(NUMBERS)
+
+    def split(self, by: ModelInput, threshold: float) -> tuple[Self, Self]:
+        """The parts that go left and right."""
+        if by.source_column == "txn_type":
+            matching = {by.category} - {None}
+            left = frozenset(kind for kind in self.kinds if (kind in matching) <= threshold)
+            return self._replace(kinds=left), self._replace(kinds=self.kinds - left)
+        at = NUMBERS.index(by.source_column)
+        upper, lower = list(self.upper), list(self.lower)
+        upper[at], lower[at] = min(upper[at], threshold), max(lower[at], threshold)
+        return self._replace(upper=tuple(upper)), self._replace(lower=tuple(lower))
+
+
 def _fraud_leaves(inputs: Sequence[ModelInput], nodes: Mapping[tuple, tuple]) -> FraudLeaves:
     """Follow every path from the roots, narrowing a box, and keep the boxes that vote 1."""
     by_name = {each.feature: each for each in inputs}
     by_column = {each.source_column: each for each in inputs}
-    categories = sorted({each.category for each in inputs if each.category is not None})
+    categories = sorted({each.category for each in inputs} - {None})
+    # None stands for any type that the model does not know.
     kinds = (*categories, None)
-    roots = [(tree, place) for tree, place in nodes if place == 0]
+    trees = [tree for tree, place in nodes if place == 0]
 
-    everything = (True,) * len(kinds), (-inf,) * len(NUMBERS), (inf,) * len(NUMBERS)
-    paths, boxes = [(*root, *everything) for root in roots], []
+    paths, boxes = [(tree, 0, _Box(frozenset(kinds))) for tree in trees], []
     while paths:
-        tree, place, types, lower, upper = paths.pop()
+        tree, place, box = paths.pop()
         feature, threshold, left, right, vote = nodes[tree, place]
-        if vote is not None:
-            boxes += [(types, lower, upper)] if vote == 1 else []
-        elif by_name[feature].source_column == "txn_type":
-            category = by_name[feature].category
-            goes_left = [(kind is not None and kind == category) <= threshold for kind in kinds]
-            for child, side in ((left, True), (right, False)):
-                kept = tuple(ok and goes == side for ok, goes in zip(types, goes_left))
-                paths.append((tree, child, kept, lower, upper))
-        else:
-            at = NUMBERS.index(by_name[feature].source_column)
-            below = (*upper[:at], min(upper[at], threshold), *upper[at + 1 :])
-            above = (*lower[:at], max(lower[at], threshold), *lower[at + 1 :])
-            paths += [(tree, left, types, lower, below), (tree, right, types, above, upper)]
+        if vote is None:
+            left_box, right_box = box.split(by_name[feature], threshold)
+            paths += [(tree, left, left_box), (tree, right, right_box)]
+        elif vote == 1:
+            boxes.append(box)
 
     return FraudLeaves(
-        len(roots),
-        categories,
-        [by_column[name].center for name in NUMBERS],
-        [by_column[name].spread for name in NUMBERS],
-        *(np.array([box[side] for box in boxes]) for side in range(3)),
+        tree_count=len(trees),
+        categories=categories,
+        centers=[by_column[name].center for name in NUMBERS],
+        spreads=[by_column[name].spread for name in NUMBERS],
+        types=np.array([[kind in box.kinds for kind in kinds] for box in boxes]),
+        lower=np.array([box.lower for box in boxes]),
+        upper=np.array([box.upper for box in boxes]),
     )

@@ -14,6 +14,7 @@ from ledgersift.functions.numbers import total
 from ledgersift.functions.risk import TUNED_THRESHOLD
 from ledgersift.operators.metrics import by_score, class_totals
 from ledgersift.operators.ordering import range_cuts, running_totals
+from ledgersift.sources.storage import materialise
 
 
 def ranking(tallies: DataFrame, cuts: Sequence[float] | None = None) -> DataFrame:
@@ -24,12 +25,15 @@ def ranking(tallies: DataFrame, cuts: Sequence[float] | None = None) -> DataFram
     ``fp`` at least that score; ``next_*`` is the following point's and ``total_*`` everybody's.
 
     Args:
-        cuts: Negated scores at which to divide the work; found by a pass over the data if absent.
+        cuts: Negated scores at which to divide the work; none are needed for few scores. By
+            default the tallies are merged into the shared folder and cut into equal ranges.
     """
-    descending = -F.col("ml_score")
-    cuts = range_cuts(tallies, descending) if cuts is None else cuts
+    scores, descending = by_score(tallies), -F.col("ml_score")
+    if cuts is None:
+        scores = materialise(scores, "scores")
+        cuts = range_cuts(scores, descending)
     origin = tallies.sparkSession.range(0, 1, 1, 1).select(F.lit(inf), *[F.lit(0)] * 3)
-    points = by_score(tallies).withColumn("points", F.lit(1)).union(origin)
+    points = scores.withColumn("points", F.lit(1)).union(origin)
     return running_totals(points, descending, ["frauds", "legit", "points"], cuts).select(
         F.col("running_points").alias("point_no"),
         F.when(F.col("points") == 1, F.col("ml_score")).alias("threshold"),

@@ -35,7 +35,7 @@ def labelled_rows(labelled: DataFrame) -> DataFrame:
 
 
 def usable_rows(labelled: DataFrame) -> DataFrame:
-    """The rows that a model can learn from or be judged on: with a label and all five numbers."""
+    """The rows that a model can learn from or be tested on: with a label and all five numbers."""
     return labelled_rows(require_labelled_columns(labelled)).dropna(subset=NUMBERS)
 
 

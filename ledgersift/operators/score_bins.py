@@ -46,10 +46,10 @@ def estimate_areas(tallies: DataFrame, tolerance: float = AREA_TOLERANCE) -> Dat
     }
 
     def to_split(bins: DataFrame) -> DataFrame:
-        judged = bins.withColumns(doubts).withColumns(
+        weighed = bins.withColumns(doubts).withColumns(
             {"doubt": F.greatest(*doubts), "error": F.greatest(*map(_over_all_bins, doubts))}
         )
-        blamed = judged.where((F.col("error") > tolerance) & (F.col("doubt") > 0))
+        blamed = weighed.where((F.col("error") > tolerance) & (F.col("doubt") > 0))
         return blamed.orderBy(F.desc("doubt"), "lowest")
 
     return areas_given(_refined_bins(tallies, to_split), (least + most) / 2)

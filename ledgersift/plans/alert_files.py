@@ -8,7 +8,7 @@ from ledgersift.operators import alert_files
 from ledgersift.plans.inputs import read_table, table_path
 from ledgersift.schema import ALERT
 from ledgersift.sources.storage import scratch_folder
-from ledgersift.sources.tables import ALERTS, Table
+from ledgersift.sources.tables import init_store
 
 
 def read_alert_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def alert_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_alert_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the folder into the alert table, no alert twice, and return the added alerts."""
     store = scratch_folder(spark, "store")
-    Table.ensure(spark, f"{store}/alerts", ALERTS, table_path(data_dir, "fraud_alerts"))
+    init_store(spark, store, alerts=table_path(data_dir, "fraud_alerts"))
     migration = ingestion.migrate_alert_files(read_table(spark, data_dir, "alert_files"), store)
     return migration.added.select(*ALERT.names)
 

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def holds_data(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a file, or a folder with anything in it that is not hidden."""
+    file_system, pattern = _locate(spark, f"{path}/[^._]*")
+    return is_file(spark, path) or len(file_system.globStatus(pattern) or []) > 0
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with scheme and root, which means the same from any working directory."""
     file_system, location = _locate(spark, path)

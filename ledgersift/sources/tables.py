@@ -120,6 +120,8 @@ class Table:
         place, and never copied or changed.
         """
         if storage.last_version(spark, path) is None:
+            if storage.holds_data(spark, path):
+                raise FileExistsError(f"{path} holds plain files; start a new table from them")
             adopted = start_from and storage.qualified(spark, start_from)
             state = _State(adopted, settled=[adopted]) if adopted else _State(next_id=1)
             with storage.Staging(spark, f"{path}/{storage.version_name(0)}") as staging:
@@ -235,20 +237,21 @@ class Table:
         return (self.read().agg(F.max(self.layout.id_column)).first()[0] or 0) + 1
 
     def _complete(self, rows: DataFrame, first_id: int) -> DataFrame:
-        layout, id_column = self.layout, self.layout.id_column
+        layout = self.layout
         if layout.clock_column:
             rows = rows.withColumn(layout.clock_column, F.current_timestamp())
-        if id_column:
-            if layout.key and id_column not in rows.columns:
-                stored_ids = self.read().select(*layout.key, id_column)
-                rows = rows.join(stored_ids, list(layout.key), "left")
-            tasks = task_budget(self.spark)
-            known_id = F.col(id_column) if id_column in rows.columns else F.lit(None)
-            any_id = F.coalesce(known_id, _unused_id(first_id, tasks))
-            rows = rows.coalesce(tasks).withColumn(id_column, any_id)
+        if layout.id_column:
+            rows = self._with_ids(rows, first_id)
         schema.require_columns(rows.columns, layout.schema.names, f"a write to {self.path}")
         return rows.to(layout.schema)
 
+    def _with_ids(self, rows: DataFrame, first_id: int) -> DataFrame:
+        key, name, tasks = list(self.layout.key), self.layout.id_column, task_budget(self.spark)
+        if key and name not in rows.columns:
+            rows = rows.join(self.read().select(*key, name), key, "left")
+        unused = _unused_id(first_id, tasks)
+        return rows.coalesce(tasks).withColumn(name, F.coalesce(name, unused) if key else unused)
+
     def _staging(self) -> storage.Staging:
         return storage.Staging(self.spark, self._version_path(self.version + 1))
 
@@ -258,9 +261,12 @@ class Table:
         self.version, self._state = self.version + 1, state
 
 
-def init_store(spark: SparkSession, store: str) -> dict[str, Table]:
-    """Open the alert, performance and explanation tables below a folder, creating absent ones."""
-    return {name: Table.ensure(spark, f"{store}/{name}", layout) for name, layout in STORE.items()}
+def init_store(spark: SparkSession, store: str, **start_from: str | None) -> dict[str, Table]:
+    """Open the tables of a ``STORE``, creating absent ones from the data given under their name."""
+    return {
+        name: Table.ensure(spark, f"{store}/{name}", layout, start_from.get(name))
+        for name, layout in STORE.items()
+    }
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:

@@ -31,7 +31,7 @@ CHOICES = {
     **dict.fromkeys(["user_id", "merchant", "txn_location", "message_key", "explanation"], _NAME),
     "device_type": [None, "Desktop", "desktop", "Mobile"],
     "endpoint": ["score", "batch", "batch", "explain", "BATCH"],
-    "shap_values": [None, "", "{}", "[]", '{"a": 1', '{"b": -0.00005, "é": 5e-5, "c": "1", "d": 0}'],
+    "shap_values": [None, "", "{}", "[]", '{"a": 1', '{"b": -0.00005, "é": 5e-5, "c": "", "d": 0}'],
 }
 
 

@@ -27,7 +27,10 @@ ODD_PAYLOADS = [
     None,
     " ",
     "null",
+    "null}",
     "17",
+    "17 }",
+    f"[{WHOLE}",
     '"text}"',
     "{}",
     "{'amount': 1}",

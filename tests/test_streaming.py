@@ -75,7 +75,7 @@ def test_a_stream_with_a_new_checkpoint_is_not_taken_for_a_replay(spark, tmp_pat
     for name in ("one", "other"):
         arriving = stream_dataset(spark, source, STORED_ALERT, maxFilesPerTrigger="1")
         run = Run(str(tmp_path / name), None)
-        run.to_table(arriving.drop("alert_id"), table, compact_every=2).awaitTermination()
+        run.to_table(arriving, table, compact_every=2).awaitTermination()
     assert table.read().count() == 6 and table.uncompacted_writes < 2
 
 
@@ -194,7 +194,7 @@ def test_a_running_roll_up_follows_the_alert_table_through_compaction(spark, tmp
     query = live_tables.roll_up_minutes(alerts.read_stream(), minutes, run)
     try:
         for expected in (2, 3):
-            alerts.write(alert.drop("alert_id"))
+            alerts.write(alert)
             alerts.compact()
             query.processAllAvailable()
             assert values(Table(spark, minutes.path).read(), "total_alerts") == [expected]

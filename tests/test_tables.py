@@ -36,6 +36,18 @@ def test_new_rows_get_unused_ids_and_the_start_stays_untouched(spark, tmp_path):
     assert table.read_appended().count() == 600 and sorted(start.iterdir()) == before
 
 
+def test_a_log_never_trusts_the_ids_that_rows_bring(spark, tmp_path):
+    table = Table.ensure(spark, str(tmp_path), LOG)
+    table.write(frame(spark, COLUMNS, [(1, "a", 0), (1, "b", 0)]))
+    assert len(set(values(table.read(), "id"))) == 2
+
+
+def test_a_table_is_not_created_on_top_of_plain_files(spark, tmp_path):
+    named(spark, a=1).write.parquet(f"{tmp_path}/plain")
+    with pytest.raises(FileExistsError, match="plain files"):
+        Table.ensure(spark, f"{tmp_path}/plain", LOG)
+
+
 def test_a_failed_or_empty_write_leaves_no_trace(spark, tmp_path):
     table = Table.ensure(spark, str(tmp_path), LOG)
     with pytest.raises(Exception, match="made-up failure"):
