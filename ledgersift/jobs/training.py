@@ -1,6 +1,5 @@
 """Training runs: split the data, fit a model, and report how it does on the held-out rows."""
 
-from contextlib import AbstractContextManager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -17,7 +16,6 @@ from ledgersift.operators.merchants import with_rule_label
 from ledgersift.operators.sampling import SEED
 from ledgersift.reporting import report
 from ledgersift.schema import FEATURES
-from ledgersift.session import cached, parallelism
 from ledgersift.sources.frames import small_frame
 from ledgersift.sources.storage import Staging, materialise
 
@@ -35,8 +33,8 @@ def train_forest(
     spark = labelled.sparkSession
     rows = sampling.undersampled_split(labels.usable_rows(labelled), seed=seed)
     with Staging(spark, model_folder) as staging:
-        with _held_for_fitting(_side(rows, "train")) as training:
-            fit_forest(training, Encoding.learn(training), shape, seed).save(staging.path)
+        training = _side(rows, "train")
+        fit_forest(training, Encoding.learn(training), shape, seed).save(staging.path)
         model = Forest(spark, staging.path)
         tested = metrics.by_score(metrics.tally(model.score(_side(rows, "test"))))
         # A forest of n trees has n + 1 possible scores, so these tallies are small.
@@ -67,9 +65,7 @@ def fit_on_all_frauds(
 ) -> FittedForest:
     """Grow a forest on every usable fraud and five legitimate rows for each; none is held out."""
     rows = labels.usable_rows(labelled)
-    with _held_for_fitting(sampling.undersample(rows, seed=seed)) as training:
-        labels.require_both_classes(labels.class_sizes(training))
-        return fit_forest(training, Encoding.learn(rows), shape, seed)
+    return fit_forest(sampling.undersample(rows, seed=seed), Encoding.learn(rows), shape, seed)
 
 
 def train_for_deployment(
@@ -136,12 +132,3 @@ def train_merchant_classifier(payments: DataFrame, seed: int = SEED) -> DataFram
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)
-
-
-def _held_for_fitting(rows: DataFrame) -> AbstractContextManager[DataFrame]:
-    """One task per core, as each sends out the statistics of every node on every level.
-
-    Spark draws a tree's sample by row position, so a recomputed task must see the same order.
-    """
-    dealt = rows.repartition(parallelism(rows.sparkSession), "row_id")
-    return cached(dealt.sortWithinPartitions("row_id"))

@@ -2,10 +2,8 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from operator import mul
 from typing import NamedTuple, Self
 
-import numpy as np
 from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,16 +91,10 @@ class Encoding:
             for name, (center, spread) in self.scales.items()
         }
 
-    def with_features(self, rows: DataFrame, axes: np.ndarray | None = None) -> DataFrame:
-        """Add the ``features`` vector that ``pyspark.ml`` takes. No number may be null.
-
-        ``axes`` turns the standardised numbers: each of its rows is the direction of one input.
-        """
-        parts = self.standardised()
+    def with_features(self, rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
+        """Add ``features`` for ``pyspark.ml``: the indicators, then numbers that are not null."""
+        parts = {f"_number_{place}": number for place, number in enumerate(numbers)}
         encoded = rows.withColumns(parts)
-        if axes is not None:
-            turned = [sum(map(mul, map(F.col, parts), axis)) for axis in axes.tolist()]
-            encoded = encoded.withColumns(dict(zip(parts, turned)))
         if self.categories is None or self.categories:
             encoded, parts = self._with_indicator_vector(encoded), ["_indicators", *parts]
         assembler = VectorAssembler(inputCols=list(parts), outputCol="features")

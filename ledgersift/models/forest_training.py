@@ -1,39 +1,61 @@
-"""Growing a forest with ``pyspark.ml`` and saving it as the two tables that ``Forest`` reads."""
+"""Growing a forest with ``pyspark.ml`` and saving it as the two tables that ``Forest`` reads.
 
+Spark's forest keeps a few bytes per tree for every row and visits each row once per tree and
+level. But it can split a number only at a few points, so rows that lie between the same points
+are all one to it. They are therefore merged into weighted examples first. After that one pass,
+the work depends on how varied the rows are, and no longer on how many there are.
+"""
+
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import inf, nextafter
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.models import forest
 from ledgersift.models.encoding import Encoding
+from ledgersift.operators.labels import class_sizes, require_both_classes
+from ledgersift.operators.ordering import top_rows
 from ledgersift.operators.sampling import SEED
+from ledgersift.session import cached, parallelism
 from ledgersift.sources import storage
 from ledgersift.sources.frames import small_frame
 
 HIGHLIGHT_QUANTILE = 0.75
 
+# The points at which numbers can be split are quantiles of so many rows, as in Spark's own search.
+SPLIT_POINT_SAMPLE = 10_000
+
+# Merged rows make up to so many examples, lest a tree's bootstrap leave out all of them at once.
+EXAMPLES_PER_CELL = 4
+
+SplitPoints = Mapping[str, Sequence[float]]
+
 
 @dataclass(frozen=True)
 class ForestShape:
     """How large a forest may grow. The depth bounds the model's size whatever the data.
 
     Attributes:
-        split_points: How many thresholds are tried for each number.
+        bins: Into how many ranges of equal frequency each number is divided, at most.
     """
 
     trees: int = 200
     max_depth: int = 8
-    split_points: int = 64
+    bins: int = 64
 
 
 @dataclass(frozen=True)
 class FittedForest:
-    """A forest that has been grown but not yet saved."""
+    """A forest that has been grown but not yet saved. It sees numbers as their bins."""
 
     spark: SparkSession
     encoding: Encoding
+    split_points: SplitPoints
     ensemble: RandomForestClassificationModel
 
     def inputs(self) -> DataFrame:
@@ -58,13 +80,19 @@ class FittedForest:
         saved = storage.scratch_folder(self.spark, "forest")
         self.ensemble.save(saved)
         nodes = self.spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-        splits = F.col("leftChild") >= 0
+
+        # A split between two bins becomes the value at which the lower one ends.
+        indicator_ends = [[0.5] for _ in self.encoding.listed_categories()]
+        bin_ends = F.lit([*indicator_ends, *self.split_points.values()])
+        input_no = F.col("split.featureIndex")
+        last_left_bin = F.get("split.leftCategoriesOrThreshold", 0).cast("int")
         branch = {
-            "feature": F.get(F.lit(self.encoding.names()), F.col("split.featureIndex")),
-            "threshold": F.get("split.leftCategoriesOrThreshold", 0),
+            "feature": F.get(F.lit(self.encoding.names()), input_no),
+            "threshold": F.get(F.get(bin_ends, input_no), last_left_bin),
             "left_child": F.col("leftChild"),
             "right_child": F.col("rightChild"),
         }
+        splits = F.col("leftChild") >= 0
         node = F.struct(
             *(F.when(splits, value).alias(name) for name, value in branch.items()),
             F.when(~splits, F.col("prediction").cast("int")).alias("vote"),
@@ -77,21 +105,59 @@ class FittedForest:
 def fit_forest(
     rows: DataFrame, encoding: Encoding, shape: ForestShape = ForestShape(), seed: int = SEED
 ) -> FittedForest:
-    """Grow a random forest for ``is_fraud``. All trees grow together, a level per pass."""
+    """Grow a random forest for ``is_fraud`` on all the rows, which must hold both classes."""
+    require_both_classes(class_sizes(rows))
     if len(encoding.names()) > forest.MAX_INPUTS:
         raise ValueError(f"a model must have between 1 and {forest.MAX_INPUTS} inputs")
     # Unlike the usual square root, a fixed share of the inputs keeps offering the five numbers
     # to each node however many misspelt types there are.
     estimator = RandomForestClassifier(
         labelCol="is_fraud",
+        weightCol="weight",
         numTrees=shape.trees,
         maxDepth=shape.max_depth,
-        maxBins=shape.split_points,
+        maxBins=shape.bins,
         featureSubsetStrategy="onethird",
         cacheNodeIds=True,
         seed=seed,
     )
-    return FittedForest(rows.sparkSession, encoding, estimator.fit(encoding.with_features(rows)))
+    points = find_split_points(rows, encoding, shape.bins)
+    examples = merged_examples(with_bins(rows, encoding, points), [*encoding.categorical, *points])
+    with cached(encoding.with_features(examples, list(map(F.col, points)))) as held:
+        return FittedForest(rows.sparkSession, encoding, points, estimator.fit(held))
+
+
+def find_split_points(rows: DataFrame, encoding: Encoding, bins: int) -> SplitPoints:
+    """Per standardised number, the ascending values at which its bins end."""
+    numbers = encoding.standardised()
+    shuffled = rows.withColumns({**numbers, "_order": F.xxhash64("row_id")})
+    sample = top_rows(shuffled, [F.col("_order")], SPLIT_POINT_SAMPLE).select(*numbers).toArrow()
+    shares = np.arange(1, bins) / bins
+    return {
+        name: np.unique(np.quantile(sample[name].to_numpy(), shares, method="lower")).tolist()
+        for name in numbers
+    }
+
+
+def with_bins(rows: DataFrame, encoding: Encoding, points: SplitPoints) -> DataFrame:
+    """Add each standardised number as its bin: the count of split points that lie below it."""
+    starts = [[-inf, *(nextafter(end, inf) for end in ends), inf] for ends in points.values()]
+    values = {f"_{name}": value for name, value in encoding.standardised().items()}
+    binning = Bucketizer(splitsArray=starts, inputCols=list(values), outputCols=list(points))
+    binned = binning.transform(rows.withColumns(values)).drop(*values)
+    # The cast also sheds the metadata by which Spark would take bins for unordered categories.
+    return binned.withColumns({name: F.col(name).cast("int") for name in points})
+
+
+def merged_examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """Rows that are equal in inputs and label, as a few examples that share their ``weight``."""
+    cell = [*inputs, "is_fraud"]
+    counts = rows.groupBy(*cell).count()
+    # Spark draws a tree's sample by row position, so a recomputed task must see the same order.
+    dealt = counts.repartition(parallelism(rows.sparkSession), *cell).sortWithinPartitions(*cell)
+    examples = F.least("count", F.lit(EXAMPLES_PER_CELL)).cast("int")
+    weights = F.explode(F.array_repeat(F.col("count") / examples, examples))
+    return dealt.select(*cell, weights.alias("weight"))
 
 
 def importance_ranking(inputs: DataFrame) -> DataFrame:

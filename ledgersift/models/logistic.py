@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from math import ceil
+from operator import mul
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -40,7 +41,7 @@ class Logistic:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Act as a fitted ``pyspark.ml`` pipeline, for instance inside a ``PipelineScorer``."""
-        return self.regression.transform(self.encoding.with_features(rows, self.axes))
+        return self.regression.transform(_with_features(rows, self.encoding, self.axes))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``predicted`` class."""
@@ -77,11 +78,16 @@ def fit_logistic(
     )
     axes = _principal_axes(rows, encoding, count)
     # Every iteration is a Spark job, which tasks of only a few rows would just slow down.
-    examples = encoding.with_features(rows.coalesce(ceil(count / ROWS_PER_TASK)), axes)
+    examples = _with_features(rows.coalesce(ceil(count / ROWS_PER_TASK)), encoding, axes)
     regression = estimator.fit(examples.withColumn("weight", weight))
     return Logistic(encoding, axes, regression, count * regression.summary.objectiveHistory[-1])
 
 
+def _with_features(rows: DataFrame, encoding: Encoding, axes: np.ndarray) -> DataFrame:
+    numbers = encoding.standardised().values()
+    return encoding.with_features(rows, [sum(map(mul, numbers, axis)) for axis in axes.tolist()])
+
+
 def _principal_axes(rows: DataFrame, encoding: Encoding, count: int) -> np.ndarray:
     """Directions in which the standardised numbers are uncorrelated.
 

@@ -1,6 +1,7 @@
 """What the streams leave in their sinks, in DuckDB SQL over the whole input."""
 
 from ledgersift.plans.alerts_sql import MINUTE_ROLLUP
+from ledgersift.plans.messages_sql import QUARANTINE_MESSAGES
 from ledgersift.plans.scoring_sql import DECIDED_MESSAGES, SCORE_MESSAGE_BACKLOG
 from ledgersift.plans.shared_sql import (
     ALERTS,
@@ -33,6 +34,8 @@ STREAM_MERCHANT_ARCHIVE = f"""
             THEN try_cast({json_number("is_fraud")} AS INT) END AS is_fraud
     FROM {JSON_OBJECTS} WHERE merchant IS NOT NULL"""
 
+STREAM_QUARANTINE_MESSAGES = QUARANTINE_MESSAGES
+
 STREAM_MINUTE_ROLLUP = MINUTE_ROLLUP
 
 STREAM_ALERT_KPIS = f"""

@@ -72,6 +72,10 @@ _DECISION = {
 
 MESSAGE = schema_of(message_id=LONG, message_key=TEXT, broker_time=TIME, payload=TEXT)
 
+QUARANTINED = schema_of(
+    message_id=LONG, broker_time=TIME, reason=TEXT, missing_fields=ArrayType(TEXT), payload=TEXT
+)
+
 TRANSACTION = schema_of(transaction_id=TEXT, txn_time=TEXT, **_FEATURES, is_fraud_true=DOUBLE)
 
 LABELLED = schema_of(row_id=LONG, **_FEATURES, is_fraud=INT)

@@ -6,8 +6,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.jobs import training
+from ledgersift.models import forest_training
 from ledgersift.models.encoding import Encoding
 from ledgersift.models.forest import Forest
 from ledgersift.models.forest_training import ForestShape, importance_ranking
@@ -75,14 +77,29 @@ def test_a_trained_forest_is_tuned_saved_and_reported(spark, labelled, tmp_path,
 def test_saved_trees_vote_as_the_fitted_ones(spark, labelled, tmp_path):
     fitted = training.fit_on_all_frauds(labelled, shape=ForestShape(trees=4, max_depth=6))
     fitted.save(str(tmp_path))
-    rows = usable_rows(made_up.labelled(spark, 300, seed=2))
-    encoded, votes = fitted.encoding.with_features(rows), Counter()
+    unseen = made_up.labelled(spark, 300, seed=2).withColumn("row_id", -F.col("row_id"))
+    rows, points = usable_rows(labelled.union(unseen)), fitted.split_points
+    binned = forest_training.with_bins(rows, fitted.encoding, points)
+    encoded, votes = fitted.encoding.with_features(binned, list(map(F.col, points))), Counter()
     for tree in fitted.ensemble.trees:
         votes.update(dict(tuples(tree.transform(encoded), "row_id", "prediction")))
     scores = dict(tuples(Forest(spark, str(tmp_path)).score(rows), "row_id", "ml_score"))
     assert scores == {row_id: count / 4 for row_id, count in votes.items()}
 
 
+def test_merged_examples_weigh_as_much_as_their_rows(spark):
+    rows = [("hot", 0)] * 1000 + [("hot", 1), (None, 1), (None, 1)]
+    given = frame(spark, "kind string, is_fraud int", rows)
+    merged = forest_training.merged_examples(given, ["kind"])
+    assert Counter(tuples(merged)) == {("hot", 0, 250.0): 4, ("hot", 1, 1.0): 1, (None, 1, 1.0): 2}
+
+
+def test_the_same_rows_and_seed_grow_the_same_forest(labelled):
+    layouts, shape = (labelled, labelled.repartition(3)), ForestShape(trees=3, max_depth=4)
+    one, other = (training.fit_on_all_frauds(rows, shape=shape).inputs() for rows in layouts)
+    assert values(one, "importance") == pytest.approx(values(other, "importance"))
+
+
 def test_importances_cover_every_input_and_add_up(labelled):
     fitted = training.fit_on_all_frauds(labelled, shape=SMALL_FOREST)
     ranked = records(importance_ranking(fitted.inputs()).orderBy("importance_rank"))
