@@ -32,8 +32,8 @@ def train_forest(
     """
     spark = labelled.sparkSession
     rows = sampling.undersampled_split(labels.usable_rows(labelled), seed=seed)
+    training = _side(rows, "train")
     with Staging(spark, model_folder) as staging:
-        training = _side(rows, "train")
         fit_forest(training, Encoding.learn(training), shape, seed).save(staging.path)
         model = Forest(spark, staging.path)
         tested = metrics.by_score(metrics.tally(model.score(_side(rows, "test"))))
@@ -44,7 +44,7 @@ def train_forest(
     report(
         {
             "Before undersampling": labels.label_distribution(rows.where(F.col("split") != "test")),
-            "After undersampling": labels.label_distribution(_side(rows, "train")),
+            "After undersampling": labels.label_distribution(training),
             "Test ROC AUC": curves.areas(curves.ranking(tested, cuts=[])),
             "Threshold scan": metrics.threshold_sweep(tested, metrics.TUNING_THRESHOLDS),
             f"Test rows at {threshold}": metrics.classification_report(tested, threshold),
@@ -118,7 +118,9 @@ def train_merchant_classifier(payments: DataFrame, seed: int = SEED) -> DataFram
     # Left in its own unit, the amount is hardly penalised, so the model can match the rule's edge.
     encoding = Encoding.learn(training, categorical, ["amount"])
     encoding = replace(encoding, scales={"amount": Scale(encoding.scales["amount"].center, 1.0)})
-    model = fit_logistic(training, encoding, "rule_label", False, MERCHANT_ITERATIONS)
+    model = fit_logistic(
+        training, encoding, "rule_label", balanced=False, max_iterations=MERCHANT_ITERATIONS
+    )
     predictions = model.predict(rows)
     tested = metrics.tally(_side(predictions, "test"), "probability", "rule_label")
     report(

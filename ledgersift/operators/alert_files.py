@@ -24,8 +24,6 @@ LARGE_FILE_BYTES = 1 << 20
 
 PLACE = ("file_name", "line_no")
 
-_LINE_BREAK = r"\r?\n"
-
 
 def alert_lines(files: DataFrame) -> DataFrame:
     """One typed alert per line that has as many cells as its header, with its ``PLACE``.
@@ -137,12 +135,16 @@ def _lines(files: DataFrame, required: Sequence[str], layout: dict[str, Column])
     )
 
 
+def _text() -> Column:
+    return F.replace("file_text", F.lit("\r\n"), F.lit("\n"))
+
+
 def _split_lines() -> Column:
-    return F.split("file_text", _LINE_BREAK)
+    return F.split(_text(), "\n")
 
 
 def _header() -> Column:
-    cells = split_cells(F.lower(F.split("file_text", _LINE_BREAK, 2)[0]))
+    cells = split_cells(F.lower(F.substring_index(_text(), "\n", 1)))
     return F.transform(cells, lambda cell: F.substring_index(cell, "/", -1))
 
 

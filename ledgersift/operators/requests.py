@@ -51,11 +51,8 @@ def scored_entries(requests: DataFrame, forest: Forest, threshold: float) -> Dat
     pairs = F.posexplode(F.arrays_zip("entries", "scores")).alias("entry_no", "pair")
     entries = scored.select("request_id", *totals, pairs).select("*", "pair.entries.*")
     probability, is_fraud, level = _verdict(F.col("pair.scores"), threshold)
-    weightiest = F.transform(
-        top_features(forest.inputs),
-        lambda top: F.struct(*(top[name].alias(name) for name in ("feature", "contribution"))),
-    )
-    return entries.select(
+    weightiest = F.arrays_zip("top.feature", "top.contribution")
+    return entries.withColumn("top", top_features(forest.inputs)).select(
         "request_id",
         "entry_no",
         "transaction_id",
