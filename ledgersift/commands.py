@@ -210,7 +210,7 @@ def migrate(spark: SparkSession, folder: str, store: str) -> None:
 def compact(spark: SparkSession, table: str) -> None:
     """Fold a table's recent writes into sorted files, and list the folders it no longer reads."""
     opened = Table(spark, table)
-    opened.compact()
+    opened.compact(drop_replaced=True)
     print("\n".join(opened.superseded_folders()))
 
 

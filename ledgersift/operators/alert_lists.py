@@ -56,9 +56,17 @@ def flagged_by_model(alerts: DataFrame) -> DataFrame:
 
 
 def newest(alerts: DataFrame, limit: int) -> DataFrame:
-    """The newest alerts, with ``row_no`` from 1 and ``event_time``; NaN scores become null."""
-    return ranked_top_rows(alerts, _newest_first(), limit).withColumns(
-        {"ml_score": known_score(), "event_time": from_epoch_seconds(F.col("txn_time"))}
+    """The newest alerts, with ``row_no`` from 1 and ``event_time``; NaN scores become null.
+
+    A first look at the times alone finds how far back the list reaches. That cut-off goes to the
+    Parquet reader, which then skips the other columns of nearly all row groups.
+    """
+    time = F.col("txn_time")
+    latest = top_rows(alerts.select(time), [time.desc_nulls_last()], limit)
+    found, cut_off = latest.agg(F.count(time), F.min(time)).first()
+    candidates = alerts.where(time >= cut_off) if found == limit else alerts
+    return ranked_top_rows(candidates, _newest_first(), limit).withColumns(
+        {"ml_score": known_score(), "event_time": from_epoch_seconds(time)}
     )
 
 

@@ -86,8 +86,8 @@ class _State:
 
     Attributes:
         adopted: The outside data that the table started with.
-        settled: That data and the results of compactions.
-        recent: The writes since the last compaction, oldest first.
+        settled: That data, and folders that need no further compaction.
+        recent: Later folders, oldest first. With a key, their rows replace all earlier ones.
         next_id: The lowest unused id; None until the adopted data has been searched for it.
         last_batches: The last batch that each stream has written.
     """
@@ -108,7 +108,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._open()
+        self.refresh()
 
     @classmethod
     def ensure(
@@ -130,13 +130,17 @@ class Table:
 
     @property
     def uncompacted_writes(self) -> int:
-        """How many writes have happened since the last compaction."""
+        """How many folders the next compaction would fold."""
         return len(self._state.recent)
 
     def refresh(self) -> None:
         """Catch up with what others have written."""
-        if storage.exists(self.spark, self._version_path(self.version + 1)):
-            self._open()
+        version = storage.last_version(self.spark, self.path)
+        if version is None:
+            raise FileNotFoundError(f"{self.path} holds no table")
+        saved = storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
+        self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
+        self.version, self._state = version, _State(**saved["state"])
 
     def has_batch(self, batch: StreamBatch) -> bool:
         """Whether a micro-batch was already written."""
@@ -147,13 +151,10 @@ class Table:
         settled, recent, key = self._state.settled, self._state.recent, list(self.layout.key)
         if not key or not recent:
             return self._scan(self._state.folders)
-        changes = self._scan(recent)
-        if len(recent) > 1:
-            changes = last_per_key(changes, key, [F.col("_metadata.file_path")])
         if not settled:
-            return changes
+            return self._changes()
         unchanged = self._scan(settled).join(self._scan(recent).select(key), key, "left_anti")
-        return changes.unionByName(unchanged)
+        return self._changes().unionByName(unchanged)
 
     def read_appended(self) -> DataFrame:
         """The rows of a table without a key, except those that it started with."""
@@ -190,18 +191,27 @@ class Table:
             self._advance(staging, recent=recent, next_id=next_id, last_batches=batches)
         return Written(self._scan([folder]), row_count, first_id)
 
-    def compact(self) -> None:
-        """Fold the recent writes into sorted files; with a key, into one row per key."""
-        layout, state = self.layout, self._state
+    def compact(self, drop_replaced: bool = False) -> None:
+        """Fold the recent writes into sorted files. Older data is not touched.
+
+        In a table with a key, older rows that were replaced are only hidden when it is read.
+        ``drop_replaced`` rewrites the whole table without them.
+        """
+        state, key = self._state, self.layout.key
         if not state.recent:
             return
-        rows, kept = (self.read(), []) if layout.key else (self._scan(state.recent), state.settled)
-        order = layout.sort_columns or layout.key
         folder = f"{storage.version_name(self.version + 1)}/{_COMPACTED}"
+        if not key:
+            rows, settled, recent = self._changes(), [*state.settled, folder], []
+        elif drop_replaced:
+            rows, settled, recent = self.read(), [folder], []
+        else:
+            rows, settled, recent = self._changes(), state.settled, [folder]
+        order = self.layout.sort_columns or key
         with self._staging() as staging:
             in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
             in_order.write.parquet(f"{staging.path}/{_COMPACTED}")
-            self._advance(staging, settled=[*kept, folder], recent=[])
+            self._advance(staging, settled=settled, recent=recent)
 
     def superseded_folders(self) -> list[str]:
         """Folders that only earlier states, and streams that lag behind, still need.
@@ -213,17 +223,15 @@ class Table:
         names = map(storage.version_name, earlier)
         return [f"{self.path}/{name}" for name in names if name not in needed]
 
-    def _open(self) -> None:
-        version = storage.last_version(self.spark, self.path)
-        if version is None:
-            raise FileNotFoundError(f"{self.path} holds no table")
-        saved = storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
-        self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
-        self.version, self._state = version, _State(**saved["state"])
-
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{storage.version_name(version)}"
 
+    def _changes(self) -> DataFrame:
+        written = self._scan(self._state.recent)
+        if not self.layout.key or len(self._state.recent) == 1:
+            return written
+        return last_per_key(written, self.layout.key, [F.col("_metadata.file_path")])
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         # The table's own folders are listed by their relative names, so that it can be moved.
         paths = [f"{self.path}/{name}" if name[0].isdigit() else name for name in folders]

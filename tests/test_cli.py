@@ -1,5 +1,7 @@
 """The command line, along the way that data takes through it."""
 
+from pathlib import Path
+
 import pytest
 
 from ledgersift.cli import build_parser
@@ -69,3 +71,40 @@ def test_requests_are_scored_at_a_given_threshold(spark, run, tiny_data, tmp_pat
     requests = f"{tiny_data}/scoring_requests.parquet"
     run("score-requests", requests, tiny_data, tmp_path, "--threshold", 0.25)
     assert set(values(spark.read.parquet(f"{tmp_path}/answers"), "threshold_used")) == {0.25}
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("sample {labelled_transactions} {out} --size 50", ""),
+        ("sample {labelled_transactions} {out} --cap", ""),
+        ("score {labelled_transactions} {model} {out}", ""),
+        ("replay {labelled_transactions} {out} --draws 20", ""),
+        ("explain-alerts {fraud_alerts} {model} {out}", ""),
+        ("explain-requests {scoring_requests} {fraud_alerts} {model} {out}", "answers"),
+        ("write-reports {fraud_alerts} {out} --model {model}", ""),
+        ("merge-reports {explanation_updates} {out}", ""),
+        ("init-store {out} --alerts-from {fraud_alerts}", "alerts"),
+        ("stream-payments {txn_messages} {out} {once}", ""),
+        ("stream-quarantine {txn_messages} {out} {once}", ""),
+        ("stream-dedup {txn_messages} {out} {once}", ""),
+        ("stream-performance {txn_messages} {model} {out} {once}", ""),
+        ("stream-minutes {fraud_alerts} {out} {once}", ""),
+        ("stream-reports {explanation_updates} {out} {once}", ""),
+    ],
+)
+def test_commands_write_their_output(spark, run, tiny_data, tmp_path, command, written):
+    inputs = {path.stem: path for path in Path(tiny_data).glob("*.parquet")}
+    out, once = tmp_path / "out", f"{tmp_path}/checkpoint --interval once"
+    run(*command.format(model=tiny_data, out=out, once=once, **inputs).split())
+    assert not read_dataset(spark, str(out / written)).isEmpty()
+
+
+def test_the_merchant_monitor_can_read_the_tail_of_a_csv_folder(run, tmp_path):
+    (tmp_path / "alerts").mkdir()
+    for number in range(3):
+        text = f"transaction_id,merchant,amount,timestamp\nt,M,{1000 * number},{60 + number}\n"
+        (tmp_path / "alerts" / f"{number}.csv").write_text(text)
+    options = ["--csv", "--last-files", 2]
+    shown = run("refresh-merchant-monitor", tmp_path / "alerts", tmp_path / "monitor", *options)
+    assert shown.split()[-4:] == ["2", "2", "$1,500", "58.0000"]

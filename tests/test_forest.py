@@ -1,9 +1,12 @@
 """Scores and Shapley values of a stored forest, against brute force."""
 
+import subprocess
+import sys
 from itertools import combinations
 from math import comb
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ledgersift.jobs.explaining import explain_all_alerts
@@ -65,6 +68,11 @@ def test_a_model_too_large_for_the_executors_is_refused(spark, tmp_path, monkeyp
         made_up.RandomModel(10, 5).save(spark, tmp_path)
 
 
+def test_executors_can_load_the_model_without_this_package(forest):
+    load = "import pickle, sys; sys.modules['ledgersift'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(forest.leaves), check=True)
+
+
 def test_scoring_names_the_missing_features(spark, forest):
     with pytest.raises(ValueError, match="txn_type, amount"):
         forest.score(made_up.labelled(spark, 3).drop("txn_type", "amount"))

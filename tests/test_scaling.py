@@ -45,6 +45,11 @@ def test_search_criteria_reach_the_scan(spark, tiny_data):
     assert "In(txn_type" in pushed and "GreaterThanOrEqual(ml_score,0.5)" in pushed
 
 
+def test_the_newest_alerts_are_read_from_their_cut_off(spark, tiny_data):
+    plan = executed_plan(alerts.latest_alerts_display(spark, tiny_data))
+    assert "GreaterThanOrEqual(txn_time," in plan.partition("PushedFilters")[2]
+
+
 def test_a_sweep_reads_two_columns_once(spark, tiny_data):
     plan = executed_plan(evaluation.threshold_sweep(spark, tiny_data))
     assert re.findall("ReadSchema: (.*)", plan) == ["struct<ml_score:double,is_fraud:int>"]

@@ -83,20 +83,31 @@ def test_batches_are_remembered_per_stream(spark, tmp_path):
     assert [table.has_batch(StreamBatch(*batch)) for batch in asked] == [True, True, False, False]
 
 
-def test_a_key_keeps_its_id_and_its_last_value_through_compaction(spark, tmp_path):
+@pytest.mark.parametrize("drop_replaced", [False, True])
+def test_a_key_keeps_its_id_and_its_last_value_through_compaction(spark, tmp_path, drop_replaced):
     table = Table.ensure(spark, str(tmp_path), KEYED)
     ids = dict(tuples(table.write(named(spark, a=9, b=9)).rows, "name", "id"))
     table.write(named(spark, a=2))
     assert_same_rows(tuples(table.read()), [(ids["a"], "a", 2), (ids["b"], "b", 9)])
-    table.compact()
+    table.compact(drop_replaced)
     table.write(named(spark, b=3))
     assert_same_rows(tuples(table.read()), [(ids["a"], "a", 2), (ids["b"], "b", 3)])
 
     superseded = table.superseded_folders()
-    assert len(superseded) == 3 and table.uncompacted_writes == 1
+    assert len(superseded) == 3 and table.uncompacted_writes == (1 if drop_replaced else 2)
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
+def test_older_rows_are_rewritten_only_on_request(spark, tmp_path):
+    frame(spark, COLUMNS, [(1, "a", 0), (2, "b", 0)]).write.parquet(f"{tmp_path}/start")
+    table = Table.ensure(spark, f"{tmp_path}/table", KEYED, f"{tmp_path}/start")
+    table.write(named(spark, a=1))
+    for drop_replaced in (False, True):
+        table.compact(drop_replaced)
+        assert_same_rows(tuples(table.read()), [(1, "a", 1), (2, "b", 0)])
+        assert any("/start/" in file for file in table.read().inputFiles()) != drop_replaced
+
+
 def test_compacting_a_log_keeps_every_row(spark, tmp_path):
     table = Table.ensure(spark, str(tmp_path), LOG)
     for value in range(3):
