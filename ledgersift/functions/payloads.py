@@ -40,9 +40,24 @@ def json_fields(text: Column, names: Iterable[str]) -> Column:
     return _only_value(text, schema_of(**dict.fromkeys(names, VARIANT)))
 
 
-def json_entries(text: Column) -> Column:
-    """All top-level (key, value) pairs as written, or null unless the text is one JSON object."""
-    return F.map_entries(_only_value(text, MapType(TEXT, VARIANT)))
+def number_entries(text: Column) -> Column:
+    """Every top-level ``key`` with its ``only_number`` as ``value``; null unless a JSON object."""
+
+    def typed(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), only_number(entry["value"]).alias("value"))
+
+    return F.transform(F.map_entries(_only_value(text, MapType(TEXT, VARIANT))), typed)
+
+
+def last_of_each_key(entries: Column) -> Column:
+    """An object's entries without those whose key comes again later."""
+    keys = entries["key"]
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
 def as_text(value: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.risk import clean_severity
 from ledgersift.operators import alert_files, alert_lists, alert_summaries, merchants
 from ledgersift.sources.outputs import Edition, publish
-from ledgersift.sources.storage import materialise
+from ledgersift.sources.storage import temporary_copy
 
 
 def refresh_alert_overview(alerts: DataFrame, folder: str) -> Edition:
@@ -26,8 +26,9 @@ def refresh_file_overview(files: DataFrame, folder: str) -> Edition:
     kept = alert_files.in_table_form(alert_files.first_lines(alert_files.alert_lines(files)))
     # A line's place in the folder settles ties, as the id does in the alert table.
     placed = kept.withColumn("alert_id", F.struct(*alert_files.PLACE)).drop(*alert_files.PLACE)
-    alerts = materialise(placed.withColumn("severity", clean_severity()), "alert-lines")
-    return publish({**_overview(alerts), "score_trend": alert_lists.score_trend(alerts)}, folder)
+    with temporary_copy(placed.withColumn("severity", clean_severity()), "alert-lines") as alerts:
+        panels = {**_overview(alerts), "score_trend": alert_lists.score_trend(alerts)}
+        return publish(panels, folder)
 
 
 def refresh_merchant_monitor(

@@ -11,7 +11,7 @@ from ledgersift.operators import curves, metrics
 from ledgersift.operators.labels import usable_rows
 from ledgersift.sources.frames import small_frame
 from ledgersift.sources.outputs import Edition, publish
-from ledgersift.sources.storage import materialise
+from ledgersift.sources.storage import temporary_copy
 
 # The lines of the summary, each with the column that holds its value.
 _AREAS = {"ROC-AUC": "roc_auc", "Average Precision (PR-AUC)": "average_precision"}
@@ -41,11 +41,26 @@ def evaluate_model(
     rows, model = usable_rows(labelled), forest.Forest(spark, model_folder)
     threshold = forest.read_threshold(spark, model_folder) if threshold is None else threshold
     merged = metrics.by_score(metrics.tally_with_rules(model.score(rows)), "rule_fires")
-    # A forest of n trees has n + 1 possible scores, so from here on everything is small.
-    tallies = materialise(merged, "tallies").coalesce(1)
-    ranked = materialise(curves.ranking(tallies, cuts=[]), "ranking")
-    summary = summarise(tallies, ranked, threshold)
-    outputs = {
+    with temporary_copy(merged, "tallies") as stored:
+        # A forest of n trees has n + 1 possible scores, so from here on everything is small.
+        tallies = stored.coalesce(1)
+        with temporary_copy(curves.ranking(tallies, cuts=[]), "ranking") as ranked:
+            features = importance_ranking(forest.inputs_table(spark, model_folder))
+            results = {**_results(tallies, ranked, threshold), "feature_ranking": features}
+            return publish(results, folder)
+
+
+def tune_threshold(tallies: DataFrame, model_folder: str) -> DataFrame:
+    """Store the threshold with the best F1 in a model's configuration, and return its row."""
+    best = metrics.best_threshold(tallies)
+    row = best.first()
+    forest.write_config(tallies.sparkSession, model_folder, row.threshold)
+    return small_frame(tallies.sparkSession, [row], best.schema)
+
+
+def _results(tallies: DataFrame, ranked: DataFrame, threshold: float) -> dict[str, DataFrame]:
+    summary = _summary(tallies, ranked, threshold)
+    return {
         "summary": summary,
         "summary.csv": _as_text(summary),
         "class_report": metrics.classification_report(tallies, threshold),
@@ -54,14 +69,12 @@ def evaluate_model(
         "precision_recall_curve": curves.precision_recall_points(ranked),
         "operating_points": curves.operating_points(tallies, threshold),
         "threshold_sweep": metrics.threshold_sweep(tallies),
-        "feature_ranking": importance_ranking(forest.inputs_table(spark, model_folder)),
         "score_density": metrics.score_density(tallies),
         "strategies": metrics.strategy_comparison(tallies, threshold),
     }
-    return publish(outputs, folder)
 
 
-def summarise(tallies: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
+def _summary(tallies: DataFrame, ranked: DataFrame, threshold: float) -> DataFrame:
     """Eleven rows of ``metric`` and ``metric_value``: both areas and the quality at a threshold."""
     areas = curves.areas(ranked).select(F.struct(*_AREAS.values())).scalar()
     figures = metrics.binary_metrics(tallies, [threshold]).withColumn("areas", areas)
@@ -72,14 +85,6 @@ def summarise(tallies: DataFrame, ranked: DataFrame, threshold: float) -> DataFr
     return figures.select("*", "areas.*").select(rows_of(*lines))
 
 
-def tune_threshold(tallies: DataFrame, model_folder: str) -> DataFrame:
-    """Store the threshold with the best F1 in a model's configuration, and return its row."""
-    best = metrics.best_threshold(tallies)
-    row = best.first()
-    forest.write_config(tallies.sparkSession, model_folder, row.threshold)
-    return small_frame(tallies.sparkSession, [row], best.schema)
-
-
 def _as_text(summary: DataFrame) -> DataFrame:
     value, is_count = F.col("metric_value"), F.col("metric").isin(*_COUNTS)
     text = F.when(is_count, fixed(value, 0)).otherwise(fixed(value, 4))

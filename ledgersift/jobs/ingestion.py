@@ -49,12 +49,12 @@ def migrate_alert_files(files: DataFrame, store: str) -> Migration:
     spark = files.sparkSession
     alerts = init_store(spark, store)["alerts"]
     new_lines = alert_files.not_yet_stored(alert_files.alert_lines(files), alerts.read())
-    new_lines = storage.materialise(new_lines, "migration")
-    written = alerts.write(new_lines)
-    per_file = report_listing(
-        "Alerts migrated per file",
-        new_lines.groupBy("file_name").agg(F.count("*").alias("migrated")),
-        storage.scratch_folder(spark, "migrated-files"),
-    )
+    with storage.temporary_copy(new_lines, "migration") as to_add:
+        written = alerts.write(to_add)
+        per_file = report_listing(
+            "Alerts migrated per file",
+            to_add.groupBy("file_name").agg(F.count("*").alias("migrated")),
+            storage.scratch_folder(spark, "migrated-files"),
+        )
     log.info("Migrated %d alerts in total", written.row_count)
     return Migration(written.rows, written.row_count, per_file)

@@ -8,7 +8,7 @@ the work depends on how varied the rows are, and no longer on how many there are
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import inf, nextafter
+from math import ceil, inf, nextafter
 
 import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -21,7 +21,7 @@ from ledgersift.models.encoding import Encoding
 from ledgersift.operators.labels import class_sizes, require_both_classes
 from ledgersift.operators.ordering import top_rows
 from ledgersift.operators.sampling import SEED
-from ledgersift.session import cached, parallelism
+from ledgersift.session import cached, cores
 from ledgersift.sources import storage
 from ledgersift.sources.frames import small_frame
 
@@ -33,6 +33,8 @@ SPLIT_POINT_SAMPLE = 10_000
 # Merged rows make up to so many examples, lest a tree's bootstrap leave out all of them at once.
 EXAMPLES_PER_CELL = 4
 
+MIN_ROWS_PER_TASK = 500
+
 SplitPoints = Mapping[str, Sequence[float]]
 
 
@@ -106,7 +108,8 @@ def fit_forest(
     rows: DataFrame, encoding: Encoding, shape: ForestShape = ForestShape(), seed: int = SEED
 ) -> FittedForest:
     """Grow a random forest for ``is_fraud`` on all the rows, which must hold both classes."""
-    require_both_classes(class_sizes(rows))
+    sizes = class_sizes(rows)
+    require_both_classes(sizes)
     if len(encoding.names()) > forest.MAX_INPUTS:
         raise ValueError(f"a model must have between 1 and {forest.MAX_INPUTS} inputs")
     # Unlike the usual square root, a fixed share of the inputs keeps offering the five numbers
@@ -122,7 +125,10 @@ def fit_forest(
         seed=seed,
     )
     points = find_split_points(rows, encoding, shape.bins)
-    examples = merged_examples(with_bins(rows, encoding, points), [*encoding.categorical, *points])
+    # Every task sends out the statistics of every node, so there is at most one for each core.
+    tasks = min(cores(rows.sparkSession), ceil(sum(sizes.values()) / MIN_ROWS_PER_TASK))
+    binned = with_bins(rows, encoding, points)
+    examples = merged_examples(binned, [*encoding.categorical, *points], tasks)
     with cached(encoding.with_features(examples, list(map(F.col, points)))) as held:
         return FittedForest(rows.sparkSession, encoding, points, estimator.fit(held))
 
@@ -149,12 +155,12 @@ def with_bins(rows: DataFrame, encoding: Encoding, points: SplitPoints) -> DataF
     return binned.withColumns({name: F.col(name).cast("int") for name in points})
 
 
-def merged_examples(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
+def merged_examples(rows: DataFrame, inputs: Sequence[str], tasks: int) -> DataFrame:
     """Rows that are equal in inputs and label, as a few examples that share their ``weight``."""
     cell = [*inputs, "is_fraud"]
     counts = rows.groupBy(*cell).count()
     # Spark draws a tree's sample by row position, so a recomputed task must see the same order.
-    dealt = counts.repartition(parallelism(rows.sparkSession), *cell).sortWithinPartitions(*cell)
+    dealt = counts.repartition(tasks, *cell).sortWithinPartitions(*cell)
     examples = F.least("count", F.lit(EXAMPLES_PER_CELL)).cast("int")
     weights = F.explode(F.array_repeat(F.col("count") / examples, examples))
     return dealt.select(*cell, weights.alias("weight"))

@@ -61,7 +61,7 @@ class _Block:
         for leaf in range(0, self._size, 8):
             eight = np.uint8(0)
             for sets, place in reversed(places):
-                accepted = sets.view(np.uint8)[:, leaf // 8].take(place) & _BITS_OF_A_BYTE != 0
+                accepted = (sets.view(np.uint8)[:, leaf // 8].take(place) & _BITS_OF_A_BYTE) != 0
                 eight = eight + eight + accepted.view(np.uint8)
             yield from eight[: self._size - leaf]
 
@@ -142,7 +142,7 @@ def _pair_values() -> np.ndarray:
     only that row gets right, and none that only the background row gets right (Lundberg et al.,
     "From local explanations to global understanding with explainable AI for trees", 2020).
     """
-    bits = (np.arange(PATTERNS)[:, None] >> np.arange(FEATURE_COUNT)) & 1 == 1
+    bits = ((np.arange(PATTERNS)[:, None] >> np.arange(FEATURE_COUNT)) & 1) == 1
     background, explained = bits[:, None], bits[None, :]
     helps, hinders = explained & ~background, background & ~explained
     helping, hindering = helps.sum(axis=2, keepdims=True), hinders.sum(axis=2, keepdims=True)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They take no paths."""
+"""Transformations from DataFrames to DataFrames. They take no paths.
+
+Most are lazy. Those that must see their input first, such as exact samples and curves, start
+Spark jobs when they are called and may keep an intermediate result in the shared folder.
+"""

@@ -65,31 +65,16 @@ def with_top_contributions(cache: DataFrame, count: int = TOP_CONTRIBUTIONS) ->
     They are structs with ``feature`` and ``contribution``, by descending absolute value and then
     by name. Entries without a finite number are left out, and broken text gives null.
     """
-    entries = F.col("_entries")
-
-    def is_last_of_its_name(entry: Column, place: Column) -> Column:
-        later = F.slice(entries["key"], place + 2, F.size(entries))
-        return ~F.array_contains(later, entry["key"])
 
     def weighed(entry: Column) -> Column:
-        number = entry["number"]
-        return F.struct(
-            (-F.abs(number)).alias("order"),
-            entry["key"].alias("feature"),
-            number.alias("contribution"),
-        )
+        number = entry["value"]
+        order = (-F.abs(number)).alias("order")
+        return F.struct(order, entry["key"].alias("feature"), number.alias("contribution"))
 
-    def numbered(entry: Column) -> Column:
-        number = payloads.only_number(entry["value"])
-        return F.struct(entry["key"].alias("key"), number.alias("number"))
-
-    usable = F.filter(
-        entries,
-        lambda entry, place: entry["number"].isNotNull() & is_last_of_its_name(entry, place),
-    )
-    parsed = F.transform(payloads.json_entries(F.col("shap_values")), numbered)
+    entries = payloads.last_of_each_key(F.col("_entries"))
+    usable = F.filter(entries, lambda entry: entry["value"].isNotNull())
     largest = F.slice(F.sort_array(F.transform(usable, weighed)), 1, count)
-    listed = cache.withColumn("_entries", parsed)
+    listed = cache.withColumn("_entries", payloads.number_entries(F.col("shap_values")))
     return computed_once(listed, "contributions", largest).drop("_entries")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgersift.functions.generators import computed_once, rows_of
 from ledgersift.functions.times import add_minutes, parse_time, seconds_between, window_start
 from ledgersift.operators.ordering import ranked_top_rows, top_rows
-from ledgersift.session import parallelism
+from ledgersift.session import parallelism, task_budget
 from ledgersift.sources.storage import materialise
 
 # A payment is labelled as fraud above this amount, or from this kind of device.
@@ -129,6 +129,8 @@ def busiest_merchants(
     can fill the list if hardly any stands out.
     """
     named = payments.where(F.col("merchant").isNotNull() & F.col("transaction_id").isNotNull())
+    # Every task sends out its sketches, so their number should not grow with the input.
+    named = named.coalesce(task_budget(payments.sparkSession))
     sketches = named.groupBy(F.pmod(F.xxhash64("merchant"), F.lit(limit))).agg(
         F.expr(f"approx_top_k(merchant, {sketch_size:d}, {sketch_size:d})").alias("frequent"),
         F.struct(F.min("merchant").alias("item"), F.lit(1).alias("count")).alias("filler"),

@@ -1,4 +1,4 @@
-"""Curves and areas from a histogram of the scores, with an error that is checked, not hoped for.
+"""Curves and areas from a histogram of the scores, with a proven bound on their error.
 
 No transaction is shuffled or sorted. One pass counts both classes in bins of scores. The order
 within a bin is unknown, but the counts say how much it could matter at worst. If that is too

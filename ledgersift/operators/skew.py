@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.operators.ordering import top_rows
-from ledgersift.session import parallelism
+from ledgersift.session import cores, parallelism
 
 ROWS_PER_SLICE = 2_000
 MAX_HOT_KEYS = 10_000
@@ -63,8 +63,8 @@ def use_all_cores(rows: DataFrame, *identity: str) -> DataFrame:
 
     Large input has enough tasks already and is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, *identity)
+    tasks = cores(rows.sparkSession)
+    return rows if rows.rdd.getNumPartitions() >= tasks else rows.repartition(tasks, *identity)
 
 
 def _most_slices(rows: DataFrame) -> int:

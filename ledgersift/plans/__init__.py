@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of Parquet tables.
 
-Every public function here takes ``(spark, data_dir)`` and returns a DataFrame. Those that run a
-job write its output to a fresh folder below ``spark.checkpoint.dir``. The ``*_sql`` modules
+A query takes ``(spark, data_dir)`` and returns a DataFrame; ``catalog`` lists them. Those that run
+a job write its output to a fresh folder below ``spark.checkpoint.dir``. The ``*_sql`` modules
 state the same results in plain DuckDB SQL, which the tests compare against.
 """

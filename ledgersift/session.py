@@ -30,9 +30,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("ledgersift").config(map=merged).getOrCreate()
 
 
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks a wide stage should have at least to keep the cluster busy."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    return max(cores(spark), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def task_budget(spark: SparkSession) -> int:

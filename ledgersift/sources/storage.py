@@ -3,6 +3,8 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,6 +98,17 @@ def materialise(rows: DataFrame, purpose: str) -> DataFrame:
     return save(rows, scratch_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a block, after which the new folder is removed again."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    try:
+        yield save(rows, folder)
+    finally:
+        file_system, own_folder = _locate(rows.sparkSession, folder)
+        file_system.delete(own_folder, True)
+
+
 class Staging:
     """A hidden folder that takes the target's name in one rename, or is discarded.
 

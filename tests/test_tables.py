@@ -131,6 +131,13 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert files and all(shared in file for file in files)
 
 
+def test_a_temporary_copy_is_removed_after_its_block(spark):
+    with storage.temporary_copy(named(spark, a=1), "test") as copy:
+        files = copy.inputFiles()
+        assert tuples(copy) == [("a", 1)]
+    assert files and not any(storage.exists(spark, file) for file in files)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -90,7 +90,7 @@ def test_saved_trees_vote_as_the_fitted_ones(spark, labelled, tmp_path):
 def test_merged_examples_weigh_as_much_as_their_rows(spark):
     rows = [("hot", 0)] * 1000 + [("hot", 1), (None, 1), (None, 1)]
     given = frame(spark, "kind string, is_fraud int", rows)
-    merged = forest_training.merged_examples(given, ["kind"])
+    merged = forest_training.merged_examples(given, ["kind"], tasks=2)
     assert Counter(tuples(merged)) == {("hot", 0, 250.0): 4, ("hot", 1, 1.0): 1, (None, 1, 1.0): 2}
 
 
