@@ -2,7 +2,8 @@
 
 Spark's CSV reader assigns cells by position, so it cannot read a folder whose files order or name
 their columns differently. Here every file is read by its own header, and a broken file or line
-costs only itself.
+costs only itself. A file may also come in pieces that each repeat its header; their
+``line_offset`` is then added to the numbers of their lines.
 """
 
 from collections.abc import Sequence
@@ -126,12 +127,15 @@ def _typed_lines(files: DataFrame, columns: StructType, required: Sequence[str])
 
 def _lines(files: DataFrame, required: Sequence[str], layout: dict[str, Column]) -> DataFrame:
     """The lines after each suitable header, with the ``layout`` that is read off that header."""
+    offset = F.col("line_offset") if "line_offset" in files.columns else F.lit(0)
+    numbered = F.posexplode(_split_lines()).alias("place", "line")
     return (
         computed_once(files, "header", _header())
         .where(F.array_min(_places(required)) >= 0)
         .withColumns(layout)
-        .select("file_name", *layout, F.posexplode(_split_lines()).alias("line_no", "line"))
-        .where((F.col("line_no") > 0) & (F.col("line") != ""))
+        .select("file_name", *layout, offset.alias("offset"), numbered)
+        .where((F.col("place") > 0) & (F.col("line") != ""))
+        .select("file_name", *layout, (F.col("offset") + F.col("place")).alias("line_no"), "line")
     )
 
 

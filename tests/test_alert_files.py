@@ -1,14 +1,18 @@
 """CSV alert files of differing layouts, and their migration. All files are made up."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.jobs import dashboards, ingestion
 from ledgersift.operators import alert_files
 from ledgersift.schema import TEXT_FILE
+from ledgersift.sources import csv_files
 from ledgersift.sources.csv_files import read_text_files
 from ledgersift.sources.tables import STORE, Table, init_store
 from tests import made_up
-from tests.support import assert_same_rows, frame, tuples, values
+from tests.support import assert_same_rows, frame, settings, tuples, values
 
 FILES = {
     "a.csv": (
@@ -73,6 +77,38 @@ def test_a_real_folder_gives_the_same_lines(spark, files, tmp_path):
     assert_same_rows(tuples(from_folder), tuples(alert_files.alert_lines(files)))
 
 
+@pytest.mark.parametrize("block_bytes", [1, 50, 10_000])
+def test_files_in_pieces_give_their_lines_in_order(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 2)
+    texts = {
+        "a.csv": FILES["a.csv"],
+        "narrow.csv": "transaction_id\n\n\n1\n2\né\rü\n\n4\r\n5\n",
+        "small.csv": "transaction_id\nx\n",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+
+    def in_order(files):
+        return tuples(alert_files.alert_lines(files).orderBy(*alert_files.PLACE).drop("line_no"))
+
+    with settings(spark, files__maxPartitionBytes=str(block_bytes)):
+        pieces = read_text_files(spark, str(tmp_path), whole_bytes=20)
+    assert in_order(pieces) == in_order(frame(spark, TEXT_FILE, list(texts.items())))
+    counts = Counter(values(pieces, "file_name"))
+    assert counts["small.csv"] == 1 and counts["a.csv"] >= 3
+
+
+def test_a_large_file_is_spread_and_its_first_copies_win(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 4)
+    lines = "".join(f"t{number % 100},60,{number}\n" for number in range(20_000))
+    (tmp_path / "large.csv").write_text(f"transaction_id,timestamp,amount\n{lines}")
+    with settings(spark, files__maxPartitionBytes="5000", adaptive__enabled="false"):
+        typed = alert_files.alert_lines(read_text_files(spark, str(tmp_path), whole_bytes=1000))
+        per_task = Counter(tuples(typed, F.spark_partition_id()))
+    assert per_task.total() == 20_000 and max(per_task.values()) < 20_000 / 3
+    assert sorted(values(alert_files.first_lines(typed), "amount")) == list(range(100))
+
+
 def test_migration_adds_each_transaction_once(spark, files, tmp_path, reports):
     store = str(tmp_path)
     held = made_up.alerts(spark, {"transaction_id": "t2", "txn_time": None})

@@ -162,6 +162,16 @@ def test_topic_addresses():
     )
 
 
+def test_a_hot_kafka_partition_is_cut_for_all_cores_unless_told_otherwise(spark):
+    usual, told = map(topics.open_topic, ["kafka://a:9092/t", "kafka://a:9092/t?minPartitions=3"])
+    assert usual.read_options(spark) == {
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "t",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
+    }
+    assert told.read_options(spark)["minPartitions"] == "3"
+
+
 def test_messages_survive_as_kafka_records(spark):
     sent = topics.to_kafka_records(topic_of(spark, ['{"type": "家"}']))
     stored = sent.selectExpr("*", "explode(array(0, 1)) partition", "7L offset", "now() timestamp")
