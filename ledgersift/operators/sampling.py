@@ -26,6 +26,9 @@ TEST_SHARE = 0.2
 LEGIT_PER_FRAUD = 5
 REPLAY_FRAUD_SHARE = 0.2
 
+# Chance alone puts a split this many standard deviations off less than once in a million times.
+MAX_DEVIATIONS = 5
+
 # How many low bits of the hash each counting pass leaves out: 4096 buckets at most per pass.
 _PASS_SHIFTS = (52, 40, 28, 16, 4, 0)
 
@@ -140,17 +143,29 @@ def undersampled_split(
 def exact_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' for exactly that share of rows, which need no identity."""
     distinct = materialise(number_copies(rows), "distinct-rows")
-    # The hash skips nulls, so ('a', null) and (null, 'a') need their null flags to differ.
-    nulls = [F.col(name).isNull() for name in rows.columns]
-    order = RandomOrder(distinct, [*distinct.columns, *nulls], seed)
+    order = RandomOrder(distinct, _whole_row(distinct), seed)
     tested = order.first(_shares(order.sizes, test_share))
     return distinct.withColumn("split", _side(tested)).drop("copy_no")
 
 
-def random_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: 'test' with that probability, in one pass. Equal rows share a side."""
-    tested = _uniform(_seeded_hash(seed, "split", *rows.columns)) < test_share
-    return rows.withColumn("split", _side(tested))
+def random_split(
+    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, even_in: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``split``: 'test' with that probability, else 'train'.
+
+    Equal rows normally share a side, which needs no shuffle and keeps copies of test rows out of
+    training. But a crowd of copies can tilt the shares. So they are counted, overall and per
+    value of the columns ``even_in``, and if one is off, every copy gets a draw of its own.
+    """
+
+    def drawn(units: DataFrame) -> DataFrame:
+        tested = _uniform(_seeded_hash(seed, "split", *_whole_row(units))) < test_share
+        return units.withColumn("split", _side(tested))
+
+    together = drawn(rows)
+    if _is_even(together, test_share, even_in):
+        return together
+    return drawn(number_copies(rows)).drop("copy_no")
 
 
 def draw_class_mix(
@@ -183,6 +198,22 @@ def draw_class_mix(
     return tickets.join(urn, ["is_fraud", "place", "copy"]).select("draw_no", *rows.columns)
 
 
+def _is_even(split: DataFrame, test_share: float, even_in: Sequence[str]) -> bool:
+    """Whether the numbers of test rows are such as independent draws would give."""
+    expected = F.count("*") * test_share
+    counts = split.rollup(*even_in) if even_in else split.groupBy()
+    shares = counts.agg(
+        F.abs(F.count_if(F.col("split") == "test") - expected).alias("off"),
+        (MAX_DEVIATIONS * F.sqrt(expected * (1 - test_share)) + 1).alias("allowed"),
+    )
+    return shares.where(F.col("off") > F.col("allowed")).isEmpty()
+
+
+def _whole_row(rows: DataFrame) -> list[Column]:
+    """A hash skips nulls, so ('a', null) and (null, 'a') need their null flags to differ."""
+    return [*map(F.col, rows.columns), *map(F.isnull, rows.columns)]
+
+
 def _with_place_in_class(rows: DataFrame) -> DataFrame:
     both = rows.withColumn("is_legit", 1 - F.col("is_fraud"))
     counted = running_totals(both, F.col("row_id"), ["is_fraud", "is_legit"])

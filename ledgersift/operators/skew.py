@@ -48,14 +48,21 @@ def lookup(
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add ``copy_no``, which counts from 0 among equal rows and so makes every row distinct.
 
-    Equal rows are counted and then written out again, a large group by many tasks.
+    Equal rows are counted and then written out again: a small group where it was counted, and a
+    large one in slices by many tasks. Only those slices are shuffled a second time.
     """
+    copies, slices = F.col("_copies"), F.lit(_most_slices(rows))
     counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    slices = F.least("_copies", F.lit(_most_slices(rows)))
     sliced = counted.withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    spread = sliced.repartition(parallelism(rows.sparkSession), *rows.columns, "_slice")
-    copy_numbers = F.sequence("_slice", F.col("_copies") - 1, slices)
-    return spread.select(*rows.columns, F.explode(copy_numbers).alias("copy_no"))
+    large = sliced.where(copies > slices)
+    dealt = large.repartition(parallelism(rows.sparkSession), *rows.columns, "_slice")
+
+    def numbered(groups: DataFrame, first: Column, step: Column) -> DataFrame:
+        numbers = F.explode(F.sequence(first, copies - 1, step))
+        return groups.select(*rows.columns, numbers.alias("copy_no"))
+
+    in_place = numbered(counted.where(copies <= slices), F.lit(0), F.lit(1))
+    return in_place.union(numbered(dealt, F.col("_slice"), slices))
 
 
 def use_all_cores(rows: DataFrame, *identity: str) -> DataFrame:

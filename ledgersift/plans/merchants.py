@@ -18,7 +18,7 @@ def merchant_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable split of the archived payments, about 80 to 20."""
-    rows = sampling.random_split(_payments(spark, data_dir))
+    rows = sampling.random_split(_payments(spark, data_dir), even_in=["device_type"])
     return rows.select("transaction_id", "amount", "device_type", "merchant", "txn_time", "split")
 
 

@@ -85,6 +85,16 @@ def test_copies_are_numbered_by_many_tasks(spark):
     assert max(Counter(tuples(numbered, F.spark_partition_id())).values()) < 333
 
 
+def test_groups_of_every_size_are_numbered_from_one_count(spark, tmp_path):
+    sizes = range(1, 300)
+    frame(spark, "size int", [(size,) for size in sizes for _ in range(size)]).write.parquet(
+        str(tmp_path / "rows")
+    )
+    numbered = skew.number_copies(spark.read.parquet(str(tmp_path / "rows")))
+    assert sorted(tuples(numbered)) == [(size, copy) for size in sizes for copy in range(size)]
+    assert executed_plan(numbered).count("FileScan") == 1
+
+
 def test_running_totals_are_exact_and_spread_over_even_ranges(spark):
     chance = random.Random(2)
     rows = sorted((chance.expovariate(1) ** 9, chance.randrange(5)) for _ in range(3000))
