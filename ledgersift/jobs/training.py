@@ -17,7 +17,7 @@ from ledgersift.operators.sampling import SEED
 from ledgersift.reporting import report
 from ledgersift.schema import FEATURES
 from ledgersift.sources.frames import small_frame
-from ledgersift.sources.storage import Staging, materialise
+from ledgersift.sources.storage import Staging, materialise, temporary_copy
 
 MERCHANT_ITERATIONS = 1000
 
@@ -32,9 +32,8 @@ def train_forest(
     """
     spark = labelled.sparkSession
     rows = sampling.undersampled_split(labels.usable_rows(labelled), seed=seed)
-    training = _side(rows, "train")
     with Staging(spark, model_folder) as staging:
-        fit_forest(training, Encoding.learn(training), shape, seed).save(staging.path)
+        _fit_on_training_side(rows, shape, seed).save(staging.path)
         model = Forest(spark, staging.path)
         tested = metrics.by_score(metrics.tally(model.score(_side(rows, "test"))))
         # A forest of n trees has n + 1 possible scores, so these tallies are small.
@@ -43,8 +42,6 @@ def train_forest(
         staging.publish()
     report(
         {
-            "Before undersampling": labels.label_distribution(rows.where(F.col("split") != "test")),
-            "After undersampling": labels.label_distribution(training),
             "Test ROC AUC": curves.areas(curves.ranking(tested, cuts=[])),
             "Threshold scan": metrics.threshold_sweep(tested, metrics.TUNING_THRESHOLDS),
             f"Test rows at {threshold}": metrics.classification_report(tested, threshold),
@@ -65,7 +62,8 @@ def fit_on_all_frauds(
 ) -> FittedForest:
     """Grow a forest on every usable fraud and five legitimate rows for each; none is held out."""
     rows = labels.usable_rows(labelled)
-    return fit_forest(sampling.undersample(rows, seed=seed), Encoding.learn(rows), shape, seed)
+    with temporary_copy(sampling.undersample(rows, seed=seed), "training-rows") as training:
+        return fit_forest(training, Encoding.learn(rows), shape, seed)
 
 
 def train_for_deployment(
@@ -132,5 +130,14 @@ def train_merchant_classifier(payments: DataFrame, seed: int = SEED) -> DataFram
     return predictions
 
 
+def _fit_on_training_side(rows: DataFrame, shape: ForestShape, seed: int) -> FittedForest:
+    """Fitting reads its rows several times, so that small part of the table is copied first."""
+    with temporary_copy(_side(rows, "train"), "training-rows") as training:
+        before = labels.label_distribution(rows.where(F.col("split") != "test"))
+        after = labels.label_distribution(training)
+        report({"Before undersampling": before, "After undersampling": after})
+        return fit_forest(training, Encoding.learn(training), shape, seed)
+
+
 def _side(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col("split") == name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import ratio
@@ -42,10 +42,11 @@ def usable_rows(labelled: DataFrame) -> DataFrame:
 def label_distribution(labelled: DataFrame, label: str = "is_fraud") -> DataFrame:
     """Count and share of each label, with the fraud ratio. Rows without a label are left out."""
     counts = labelled.where(F.col(label).isNotNull()).groupBy(label).count()
-    all_labels = Window.partitionBy()
-    rows = F.sum("count").over(all_labels)
-    frauds = F.sum(F.when(F.col(label) == 1, F.col("count"))).over(all_labels)
-    return counts.select(
+    fraud_count = F.when(F.col(label) == 1, F.col("count"))
+    totals = counts.agg(F.struct(F.sum("count").alias("rows"), F.sum(fraud_count).alias("frauds")))
+    rows, frauds = F.col("totals.rows"), F.col("totals.frauds")
+    totalled = counts.withColumn("totals", totals.scalar())
+    return totalled.select(
         label,
         F.col("count").alias("txn_count"),
         rows.alias("labelled_rows"),
