@@ -30,9 +30,13 @@ def flat_object(text: Column, kinds: Mapping[str, DataType]) -> Column:
     return F.when(before_brace == F.octet_length(text) - 1, fields)
 
 
-def fits(flat: Column) -> Column:
-    """Whether ``flat_object`` met a well-formed object whose fields had their declared types."""
-    return flat.isNotNull() & flat[_MISFIT].isNull()
+def fits(flat: Column, kinds: Mapping[str, DataType]) -> Column:
+    """Whether ``flat_object`` met a well-formed object and gives its fields as they were sent."""
+    intact = flat.isNotNull() & flat[_MISFIT].isNull()
+    for text in (flat[name] for name, kind in kinds.items() if kind == TEXT):
+        # Spark respells a number in a text field, so that 1741600000.5 becomes 1.7416000005E9.
+        intact &= text.isNull() | ~(text.contains("E") & text.contains("."))
+    return intact
 
 
 def json_fields(text: Column, names: Iterable[str]) -> Column:

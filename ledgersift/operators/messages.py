@@ -149,14 +149,15 @@ def _parsed(
     messages: DataFrame, columns: StructType, keep: Sequence[str], text_only: Collection[str] = ()
 ) -> DataFrame:
     """Every message's typed fields and ``_is_object``. Only odd payloads are parsed twice."""
-    payload, flat, odd = F.col("payload"), F.col("_flat"), F.col("_odd")
-    fits = payloads.fits(flat)
 
     def declared(column: StructField) -> DataType:
         if column.dataType != TEXT:
             return DOUBLE
-        # Read as text, a time that was sent as a number would come out as 1.7416E9.
-        return VARIANT if column.name in (*text_only, "txn_time") else TEXT
+        return VARIANT if column.name in text_only else TEXT
+
+    kinds = {wire_name(column.name): declared(column) for column in columns}
+    payload, flat, odd = F.col("payload"), F.col("_flat"), F.col("_odd")
+    fits = payloads.fits(flat, kinds)
 
     def typed(column: StructField) -> Column:
         name = wire_name(column.name)
@@ -166,7 +167,6 @@ def _parsed(
         number = F.when(fits, finite(flat[name])).otherwise(payloads.only_number(odd[name]))
         return whole_number(number) if column.dataType == INT else number
 
-    kinds = {wire_name(column.name): declared(column) for column in columns}
     both = messages.withColumn("_flat", payloads.flat_object(payload, kinds)).withColumn(
         "_odd", F.when(~fits, payloads.json_fields(payload, kinds))
     )

@@ -155,6 +155,15 @@ def test_a_replay_sends_exactly_its_draws(spark, tmp_path):
     assert len(sent) == 50 and set(sent) == set(tuples(draws, *columns))
 
 
+def test_numbers_in_text_fields_are_not_respelt(spark):
+    sent = [1741694400.25, 1741694400, 0.00025, "1.5E9", None]
+    texts = [payload(transaction_id=each, txn_time=each, txn_type=each) for each in sent]
+    decoded = messages.transactions(topic_of(spark, texts))
+    assert tuples(decoded, "transaction_id", "txn_time", "txn_type", "amount") == [
+        (*[each and str(each)] * 3, 25.0) for each in sent
+    ]
+
+
 def test_topic_addresses():
     assert topics.open_topic("/data/topic") == topics.FolderTopic("/data/topic")
     assert topics.open_topic("kafka://a:9092,b:9092/payments?startingOffsets=earliest") == (
