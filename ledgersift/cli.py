@@ -1,4 +1,4 @@
-"""The command line. Each public function of ``commands`` is a subcommand."""
+"""The command line. Each public function in the modules of ``commands`` is a subcommand."""
 
 import argparse
 import inspect
@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from typing import get_args
 
 from ledgersift import commands
+from ledgersift.discovery import public_functions
 from ledgersift.reporting import log
 from ledgersift.session import build_session
 
@@ -23,13 +24,11 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser in which a command's keyword-only parameters are options and the rest arguments."""
     parser = argparse.ArgumentParser(prog="ledgersift", description=commands.__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in inspect.getmembers(commands, inspect.isfunction):
-        if command.__module__ == commands.__name__ and not name.startswith("_"):
-            about = inspect.getdoc(command)
-            subparser = subparsers.add_parser(
-                _dashed(name), help=about.splitlines()[0], description=about
-            )
-            _add_parameters(subparser, command)
+    for name, command in public_functions(commands.MODULES).items():
+        about = inspect.getdoc(command)
+        summary = about.splitlines()[0]
+        subparser = subparsers.add_parser(_dashed(name), help=summary, description=about)
+        _add_parameters(subparser, command)
     return parser
 
 

@@ -42,7 +42,7 @@ def generate_reports(
     facts = unreported
     if forest is not None:
         background = shapley.background_sample(alerts, shapley.SMALL_BACKGROUND_SIZE)
-        facts = shapley.with_shapley_json(unreported, background, forest)
+        facts = shapley.with_shapley_json(use_all_cores(unreported, "alert_id"), background, forest)
     requests = prompts.with_prompt(prompts.with_contribution_lines(facts))
     answered = analyst.write_reports(requests).where(explanations.has_report())
     stamp = {"generated_at": F.current_timestamp(), "update_id": F.lit(None).cast("long")}

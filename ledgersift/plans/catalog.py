@@ -1,10 +1,10 @@
 """The ready-made queries by name, for the command line."""
 
-import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgersift.discovery import public_functions
 from ledgersift.plans import (
     alert_files,
     alerts,
@@ -40,9 +40,4 @@ MODULES = (
 
 def all_queries() -> dict[str, Query]:
     """Every public function of the query modules."""
-    return {
-        name: query
-        for module in MODULES
-        for name, query in inspect.getmembers(module, inspect.isfunction)
-        if query.__module__ == module.__name__ and not name.startswith("_")
-    }
+    return public_functions(MODULES)

@@ -8,8 +8,8 @@ from ledgersift.operators.skew import lookup
 from ledgersift.schema import ARCHIVED_PAYMENT, wire_name
 
 
-def read_payments(spark: SparkSession, folder: str) -> DataFrame:
-    """All payments of a folder, each with its ``file_name`` and that file's ``file_rows``.
+def scan_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """All payments of a folder, each with its ``file_name``.
 
     Columns are matched by name, in the table's or the messages' spelling, and are null where a
     file lacks them. The schema is declared, so no footer is opened to merge it. In a folder that
@@ -20,7 +20,12 @@ def read_payments(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.schema(StructType([*ARCHIVED_PAYMENT, *others])).parquet(folder)
     merged = {each.name: F.coalesce(each.name, wire_name(each.name)) for each in respelt}
     merged["file_name"] = F.coalesce("file_name", "_metadata.file_name")
-    payments = stored.withColumns(merged).select(*ARCHIVED_PAYMENT.names, "_metadata.row_index")
+    return stored.withColumns(merged).select(*ARCHIVED_PAYMENT.names)
+
+
+def read_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """``scan_payments`` with ``file_rows``: the number of rows under each row's ``file_name``."""
+    payments = scan_payments(spark, folder).select("*", "_metadata.row_index")
     sizes = payments.groupBy("file_name").agg(F.count("*").alias("file_rows"))
     return lookup(payments, sizes, "file_name", F.col("row_index")).drop("row_index")
 

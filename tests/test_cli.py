@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 
 from ledgersift.cli import build_parser
+from ledgersift.operators.labels import usable_rows
+from ledgersift.operators.sampling import undersampled_split
 from ledgersift.plans.catalog import all_queries
 from ledgersift.sources.csv_files import read_alert_log
 from ledgersift.sources.tables import read_dataset
@@ -67,6 +69,18 @@ def test_from_training_to_the_analyst(spark, run, tmp_path):
     assert sum(values(read_dataset(spark, str(tmp_path / "severities")), "alerts")) == raised
 
 
+def test_a_stored_split_tests_the_rows_that_training_holds_out(spark, run, tmp_path):
+    labelled = made_up.labelled(spark, 600)
+    labelled.write.parquet(f"{tmp_path}/labelled")
+    shown = run("profile", tmp_path / "labelled")
+    assert "null_rows" in shown and "fraud_ratio" in shown
+
+    run("split", tmp_path / "labelled", tmp_path / "sides", "--seed", 7)
+    held_out = undersampled_split(usable_rows(labelled), seed=7).where("split = 'test'")
+    stored = spark.read.parquet(f"{tmp_path}/sides/split=test")
+    assert sorted(values(stored, "row_id")) == sorted(values(held_out, "row_id"))
+
+
 def test_requests_are_scored_at_a_given_threshold(spark, run, tiny_data, tmp_path):
     requests = f"{tiny_data}/scoring_requests.parquet"
     run("score-requests", requests, tiny_data, tmp_path, "--threshold", 0.25)
@@ -78,6 +92,9 @@ def test_requests_are_scored_at_a_given_threshold(spark, run, tiny_data, tmp_pat
     [
         ("sample {labelled_transactions} {out} --size 50", ""),
         ("sample {labelled_transactions} {out} --cap", ""),
+        ("label-payments {merchant_transactions} {out}", ""),
+        ("train-baseline {labelled_transactions} {out}", ""),
+        ("train-merchant-classifier {merchant_transactions} {out}", ""),
         ("score {labelled_transactions} {model} {out}", ""),
         ("replay {labelled_transactions} {out} --draws 20", ""),
         ("explain-alerts {fraud_alerts} {model} {out}", ""),
