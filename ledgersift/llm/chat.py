@@ -96,7 +96,9 @@ def format_conversations(
     )
     in_order = Window.partitionBy("conv_id", "section").orderBy("turn", "role", "text")
     markers = len(template.opener + template.separator + template.closer)
-    size = F.octet_length("role") + F.octet_length("text") + markers
+    length = F.octet_length("role") + F.octet_length("text") + markers
+    # With a least size per turn, a part is bounded in turns too, even if their numbers repeat.
+    size = F.greatest(length, F.lit(bytes_per_part // turns_per_part))
     before = F.sum(size).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     escaped = (template.escape(F.col(name)).alias(name) for name in ("role", "text"))
     parts = (
@@ -170,7 +172,8 @@ def _assemble(template: Template, parts: pa.ListArray) -> pa.StructArray:
 
     places = arrays.offsets_of(np.column_stack([pc.utf8_length(each) for each in segments]).ravel())
     trained = np.flatnonzero(pc.equal(turns.field("role"), template.trained_role))
-    start, end = (places[trained * per_turn + text_segment + step] for step in (0, 1))
+    origins = places[turn_offsets[arrays.owners(turn_offsets)[trained]] * per_turn]
+    start, end = (places[trained * per_turn + text_segment + step] - origins for step in (0, 1))
     return arrays.struct_array(
         formatted=pa.StringArray.from_buffers(len(parts), part_starts, buffer),
         loss_spans=arrays.list_array(
