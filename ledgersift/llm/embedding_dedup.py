@@ -51,7 +51,7 @@ def group_similar_vectors(
         raise ValueError("a cosine lies between -1 and 1")
     rows = vectors.select("vec_id", "label", "embedding", _identity().alias("identity"))
     distinct = rows.dropna(subset="identity").groupBy("identity", "label", "embedding")
-    weighed = distinct.agg(F.expr("long(min(vec_id)) AS point"), F.count("*").alias("weight"))
+    weighed = distinct.agg(F.expr("bigint(min(vec_id)) AS point"), F.count("*").alias("weight"))
     with ExitStack() as copies:
         points = copies.enter_context(storage.temporary_copy(weighed, "points"))
         meetings = _meetings(points, float(chords(threshold)), cell_size, copies)
