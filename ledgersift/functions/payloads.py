@@ -1,20 +1,22 @@
 """Strict reading of JSON objects whose fields may hold anything.
 
-Fields are parsed as variants and typed afterwards. One field of the wrong kind then leaves the
-others intact, and the number 12.5 can be told from the text "12.5". As that takes three times as
-long as parsing straight into the declared types, ``flat_object`` offers a short cut for the
-texts in which nothing is odd.
+Parsing straight into the declared types is fast, and ``flat_object`` does so for the texts in which
+nothing is odd. All others are read as text, which no value can make fail, and typed afterwards. To
+tell the number 12.5 from the text "12.5", a copy is read in which every scalar is tagged: text as
+``":text"`` and anything else as ``"literal:"``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType
 
-from ledgersift.schema import TEXT, VARIANT, schema_of
+from ledgersift.functions.numbers import finite
+from ledgersift.schema import TEXT, schema_of
 
-_MISFIT = "_misfit"
+_MISFIT, _SEAL = "_misfit", "_seal"
+_SCALAR = r'''"((?:[^"\\]++|\\.)*+)"|([^\s"{}\[\],:]++)'''
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "true",
@@ -34,23 +36,48 @@ def fits(flat: Column, kinds: Mapping[str, DataType]) -> Column:
     """Whether ``flat_object`` met a well-formed object and gives its fields as they were sent."""
     intact = flat.isNotNull() & flat[_MISFIT].isNull()
     for text in (flat[name] for name, kind in kinds.items() if kind == TEXT):
-        # Spark respells a number in a text field, so that 1741600000.5 becomes 1.7416000005E9.
-        intact &= text.isNull() | ~(text.contains("E") & text.contains("."))
+        intact &= text.isNull() | ~_may_be_respelled(text)
     return intact
 
 
-def json_fields(text: Column, names: Iterable[str]) -> Column:
-    """A struct of the named top-level fields, or null unless the text is one JSON object."""
-    return _only_value(text, schema_of(**dict.fromkeys(names, VARIANT)))
+def variant_text(value: Column) -> Column:
+    """A variant field of ``flat_object`` if it holds text; null for any other JSON value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def json_texts(text: Column, names: Iterable[str] = ()) -> Column:
+    """A struct of the named top-level fields as text, or null unless the text is one JSON object.
+
+    Whether it is null does not depend on the names.
+    """
+    # Spark stops reading after the first JSON value. So the text goes first in a list whose second
+    # and last element holds the text's digest, which the text cannot have supplied itself.
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    fields = schema_of(**dict.fromkeys([*names, _SEAL], TEXT))
+
+    def is_sealed(values: Column) -> Column:
+        return (F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal)
+
+    values = F.from_json(wrapped, ArrayType(fields), _OPTIONS)
+    return F.get(F.filter(F.array(values), is_sealed), 0)[0]
+
+
+def tagged_fields(text: Column, names: Collection[str]) -> Column:
+    """A struct of the named top-level fields of a well-formed object, tagged with their kind."""
+    tagged = F.from_json(_tag(text), schema_of(**{f":{name}": TEXT for name in names}))
+    return tagged.cast(schema_of(**dict.fromkeys(names, TEXT)))
 
 
 def number_entries(text: Column) -> Column:
     """Every top-level ``key`` with its ``only_number`` as ``value``; null unless a JSON object."""
 
     def typed(entry: Column) -> Column:
-        return F.struct(entry["key"].alias("key"), only_number(entry["value"]).alias("value"))
+        key, value = only_text(entry["key"]), only_number(entry["value"])
+        return F.struct(key.alias("key"), value.alias("value"))
 
-    return F.transform(F.map_entries(_only_value(text, MapType(TEXT, VARIANT))), typed)
+    entries = F.map_entries(F.from_json(_tag(text), MapType(TEXT, TEXT)))
+    return F.when(json_texts(text).isNotNull(), F.transform(entries, typed))
 
 
 def last_of_each_key(entries: Column) -> Column:
@@ -64,26 +91,30 @@ def last_of_each_key(entries: Column) -> Column:
     return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
-def as_text(value: Column) -> Column:
+def as_text(plain: Column, tagged: Column) -> Column:
     """Text as it was sent; any other JSON value but null as its JSON text."""
-    return value.cast("string")
+    respelled = _may_be_respelled(plain) & only_number(tagged).isNotNull()
+    return F.when(respelled, _literal(tagged)).otherwise(plain)
 
 
-def only_text(value: Column) -> Column:
+def only_text(tagged: Column) -> Column:
     """Text as it was sent; null for any other JSON value."""
-    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+    return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
 
 
-def only_number(value: Column) -> Column:
-    """A finite JSON number; null for any other JSON value.
+def only_number(tagged: Column) -> Column:
+    """A finite JSON number; null for any other JSON value."""
+    return finite(_literal(tagged).try_cast("double"))
 
-    Written back as JSON, text, NaN and the infinities stand in quotes and so fail the cast.
-    """
-    return F.to_json(value).try_cast("double")
+
+def _tag(text: Column) -> Column:
+    return F.regexp_replace(text, _SCALAR, '"$2:$1"')
+
+
+def _literal(tagged: Column) -> Column:
+    return F.substring_index(tagged, ":", 1)
 
 
-def _only_value(text: Column, kind: DataType) -> Column:
-    # Spark stops reading after the first JSON value. As the first of exactly two elements of a
-    # list, the text has to be one value and well-formed to its end.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(kind), _OPTIONS)
-    return F.get(F.filter(F.array(values), lambda found: F.size(found) == 2), 0)[0]
+def _may_be_respelled(text: Column) -> Column:
+    """Spark respells a number that it reads as text: 1741600000.5 becomes 1.7416000005E9."""
+    return text.contains("E") & text.contains(".")

@@ -148,7 +148,7 @@ def _only(*names: str) -> StructType:
 def _parsed(
     messages: DataFrame, columns: StructType, keep: Sequence[str], text_only: Collection[str] = ()
 ) -> DataFrame:
-    """Every message's typed fields and ``_is_object``. Only odd payloads are parsed twice."""
+    """Every message's typed fields and ``_is_object``. Only odd payloads are parsed again."""
 
     def declared(column: StructField) -> DataType:
         if column.dataType != TEXT:
@@ -156,19 +156,24 @@ def _parsed(
         return VARIANT if column.name in text_only else TEXT
 
     kinds = {wire_name(column.name): declared(column) for column in columns}
-    payload, flat, odd = F.col("payload"), F.col("_flat"), F.col("_odd")
+    payload, flat, odd, tagged = map(F.col, ["payload", "_flat", "_odd", "_tagged"])
     fits = payloads.fits(flat, kinds)
 
     def typed(column: StructField) -> Column:
         name = wire_name(column.name)
-        if column.dataType == TEXT:
-            text = payloads.only_text if column.name in text_only else payloads.as_text
-            return F.when(fits, text(flat[name])).otherwise(text(odd[name]))
-        number = F.when(fits, finite(flat[name])).otherwise(payloads.only_number(odd[name]))
-        return whole_number(number) if column.dataType == INT else number
-
-    both = messages.withColumn("_flat", payloads.flat_object(payload, kinds)).withColumn(
-        "_odd", F.when(~fits, payloads.json_fields(payload, kinds))
+        if column.name in text_only:
+            quick, careful = payloads.variant_text(flat[name]), payloads.only_text(tagged[name])
+        elif column.dataType == TEXT:
+            quick, careful = flat[name], payloads.as_text(odd[name], tagged[name])
+        else:
+            quick, careful = finite(flat[name]), payloads.only_number(tagged[name])
+        value = F.when(fits, quick).otherwise(careful)
+        return whole_number(value) if column.dataType == INT else value
+
+    both = (
+        messages.withColumn("_flat", payloads.flat_object(payload, kinds))
+        .withColumn("_odd", F.when(~fits, payloads.json_texts(payload, kinds)))
+        .withColumn("_tagged", F.when(odd.isNotNull(), payloads.tagged_fields(payload, kinds)))
     )
     fields = F.struct(
         *(typed(column).alias(column.name) for column in columns),

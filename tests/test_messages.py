@@ -16,6 +16,7 @@ from tests.made_up import payload
 from tests.support import assert_same_rows, frame, records, topic_of, tuples, utc, values
 
 WHOLE = payload(is_fraud_true=1)
+REPEATED_KEYS = '{"x":{"a":1,"a":2}}'
 
 # Made up for the test, and corrupted on purpose.
 ODD_PAYLOADS = [
@@ -47,6 +48,13 @@ ODD_PAYLOADS = [
     ),
     *(payload(txn_type=odd) for odd in ("", " ÜBERTRAG\t", 'a}"\\', 5, False, [1], None)),
     *(payload(txn_time=odd) for odd in (1741694400, 1741694400.25)),
+    *(f'{WHOLE[:-1]}, "{wire_name(name)}": {REPEATED_KEYS}}}' for name in TRANSACTION.names),
+    '{"amount": 500000},null]',
+    '{"amount": 500000},{"_seal": ""}]',
+    '{"type": 2.0}',
+    '{"type": 2.0, "m": {}}',
+    r'{"\u0061mount": 3, "type": ":1: \"}\\", "m": {}, "oldbalanceOrg": "4:"}',
+    payload(memo='}"\\' * 20_000),
 ]
 
 
@@ -60,7 +68,9 @@ def decode_in_python(text):
     row = {}
     for column in TRANSACTION:
         value = fields.get(wire_name(column.name))
-        if column.dataType == TEXT:
+        if column.dataType == TEXT and value == json.loads(REPEATED_KEYS):
+            row[column.name] = REPEATED_KEYS
+        elif column.dataType == TEXT:
             row[column.name] = value if isinstance(value, str | None) else json.dumps(value)
         else:
             is_number = type(value) in (int, float) and math.isfinite(value)
