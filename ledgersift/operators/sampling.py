@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgersift.operators.labels import class_sizes, labelled_rows, require_both_classes
 from ledgersift.operators.ordering import running_totals
 from ledgersift.operators.skew import number_copies
+from ledgersift.reporting import log
 from ledgersift.session import task_budget
 from ledgersift.sources.storage import materialise
 
@@ -26,9 +27,6 @@ TEST_SHARE = 0.2
 LEGIT_PER_FRAUD = 5
 REPLAY_FRAUD_SHARE = 0.2
 
-# Chance alone puts a split this many standard deviations off less than once in a million times.
-MAX_DEVIATIONS = 5
-
 # How many low bits of the hash each counting pass leaves out: 4096 buckets at most per pass.
 _PASS_SHIFTS = (52, 40, 28, 16, 4, 0)
 
@@ -60,21 +58,31 @@ class RandomOrder:
 
     def first(self, quotas: Mapping[Hashable, int]) -> Column:
         """A condition that holds for exactly so many rows of each stratum (all, if fewer)."""
-        ranks = {name: min(quota, self.sizes.get(name, 0)) for name, quota in quotas.items()}
-        ranks = {name: rank for name, rank in ranks.items() if rank > 0}
-        chosen, counts, undecided = F.lit(False), self._coarse, []
+        return self.first_of_each([quotas])[0]
+
+    def first_of_each(self, draws: Sequence[Mapping[Hashable, int]]) -> list[Column]:
+        """``first`` for several sets of quotas, whose cut-offs are found in the same passes."""
+        chosen = [F.lit(False)] * len(draws)
+        # An open search: its draw, stratum and rank, and the lowest hash that is still in play.
+        searches = [
+            (draw, name, min(quota, self.sizes[name]), -(1 << 63))
+            for draw, quotas in enumerate(draws)
+            for name, quota in quotas.items()
+            if quota > 0 and name in self.sizes
+        ]
+        counts, undecided = self._coarse, []
         for shift in _PASS_SHIFTS:
             if undecided:
                 counts, undecided = self._count_prefixes(reduce(or_, undecided), shift), []
-            prefix = F.shiftright(self._hash, shift)
-            for name in list(ranks):
-                boundary, ranks[name] = _boundary(counts[name], ranks[name])
-                if ranks[name] == counts[name][boundary]:
-                    chosen |= (self._stratum == name) & (prefix <= boundary)
-                    del ranks[name]
+            prefix, narrowed = F.shiftright(self._hash, shift), []
+            for draw, name, rank, lowest in searches:
+                boundary, rank = _boundary(counts[name], rank, lowest >> shift)
+                if rank == counts[name][boundary]:
+                    chosen[draw] |= (self._stratum == name) & (prefix <= boundary)
                 else:
+                    narrowed.append((draw, name, rank, boundary << shift))
                     undecided.append((self._stratum == name) & (prefix == boundary))
-            if not undecided:
+            if not (searches := narrowed):
                 return chosen
         raise ValueError("cannot draw an exact number of rows: their identity is not unique")
 
@@ -118,8 +126,16 @@ def undersample(
 ) -> DataFrame:
     """Every fraud, and so many random legitimate rows for each (all, if there are fewer)."""
     rows, order = _order_by_class(labelled, seed)
-    frauds = order.sizes.get(1, 0)
-    return rows.where(order.first({1: frauds, 0: legit_per_fraud * frauds}))
+    return rows.where(_undersampled(order, legit_per_fraud))
+
+
+def with_undersampling(
+    labelled: DataFrame, legit_per_fraud: int = LEGIT_PER_FRAUD, seed: int = SEED
+) -> DataFrame:
+    """The rows with a label, with ``split``: 'train' if ``undersample`` keeps it, else 'unused'."""
+    rows, order = _order_by_class(labelled, seed)
+    kept = _undersampled(order, legit_per_fraud)
+    return rows.withColumn("split", F.when(kept, "train").otherwise("unused"))
 
 
 def undersampled_split(
@@ -135,9 +151,12 @@ def undersampled_split(
     rows, order = _order_by_class(labelled, seed)
     require_both_classes(order.sizes)
     tested = _shares(order.sizes, test_share)
-    training_legit = legit_per_fraud * (order.sizes[1] - tested[1])
-    used = order.first({1: order.sizes[1], 0: tested[0] + training_legit})
-    return rows.withColumn("split", F.when(used, _side(order.first(tested))).otherwise("unused"))
+    frauds, legit = (order.sizes[label] - tested[label] for label in (1, 0))
+    kept = min(legit, legit_per_fraud * frauds)
+    log.info("Before undersampling: %d frauds and %d legitimate rows", frauds, legit)
+    log.info("After undersampling: %d frauds and %d legitimate rows", frauds, kept)
+    is_test, used = order.first_of_each([tested, {1: order.sizes[1], 0: tested[0] + kept}])
+    return rows.withColumn("split", F.when(used, _side(is_test)).otherwise("unused"))
 
 
 def exact_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
@@ -148,24 +167,15 @@ def exact_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEE
     return distinct.withColumn("split", _side(tested)).drop("copy_no")
 
 
-def random_split(
-    rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, even_in: Sequence[str] = ()
-) -> DataFrame:
+def random_split(rows: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``split``: 'test' with that probability, else 'train'.
 
-    Equal rows normally share a side, which needs no shuffle and keeps copies of test rows out of
-    training. But a crowd of copies can tilt the shares. So they are counted, overall and per
-    value of the columns ``even_in``, and if one is off, every copy gets a draw of its own.
+    Every copy of a row gets a draw of its own, so a crowd of copies cannot tilt the shares. A draw
+    depends on nothing else in the table, so adding rows never moves one that was there.
     """
-
-    def drawn(units: DataFrame) -> DataFrame:
-        tested = _uniform(_seeded_hash(seed, "split", *_whole_row(units))) < test_share
-        return units.withColumn("split", _side(tested))
-
-    together = drawn(rows)
-    if _is_even(together, test_share, even_in):
-        return together
-    return drawn(number_copies(rows)).drop("copy_no")
+    distinct = number_copies(rows)
+    tested = _uniform(_seeded_hash(seed, "split", *_whole_row(distinct))) < test_share
+    return distinct.withColumn("split", _side(tested)).drop("copy_no")
 
 
 def draw_class_mix(
@@ -198,15 +208,9 @@ def draw_class_mix(
     return tickets.join(urn, ["is_fraud", "place", "copy"]).select("draw_no", *rows.columns)
 
 
-def _is_even(split: DataFrame, test_share: float, even_in: Sequence[str]) -> bool:
-    """Whether the numbers of test rows are such as independent draws would give."""
-    expected = F.count("*") * test_share
-    counts = split.rollup(*even_in) if even_in else split.groupBy()
-    shares = counts.agg(
-        F.abs(F.count_if(F.col("split") == "test") - expected).alias("off"),
-        (MAX_DEVIATIONS * F.sqrt(expected * (1 - test_share)) + 1).alias("allowed"),
-    )
-    return shares.where(F.col("off") > F.col("allowed")).isEmpty()
+def _undersampled(order: RandomOrder, legit_per_fraud: int) -> Column:
+    frauds = order.sizes.get(1, 0)
+    return order.first({1: frauds, 0: legit_per_fraud * frauds})
 
 
 def _whole_row(rows: DataFrame) -> list[Column]:
@@ -227,9 +231,9 @@ def _order_by_class(labelled: DataFrame, seed: int) -> tuple[DataFrame, RandomOr
     return rows, RandomOrder(rows, ["row_id"], seed, F.col("is_fraud"))
 
 
-def _boundary(counts: Mapping[int, int], rank: int) -> tuple[int, int]:
-    """The prefix that holds the row of a given rank, and that row's rank within the prefix."""
-    for prefix in sorted(counts):
+def _boundary(counts: Mapping[int, int], rank: int, lowest: int) -> tuple[int, int]:
+    """Counting from the lowest prefix, the one that holds a rank, and that rank within it."""
+    for prefix in sorted(prefix for prefix in counts if prefix >= lowest):
         if rank <= counts[prefix]:
             return prefix, rank
         rank -= counts[prefix]

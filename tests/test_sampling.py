@@ -106,21 +106,28 @@ def test_a_random_split_tests_about_a_fifth(labelled):
     assert sides.total() == len(ROWS) and abs(sides["test"] - 4000) < 2.2 * math.sqrt(len(ROWS))
 
 
-def test_a_few_copies_share_a_side_of_a_random_split(labelled):
-    repeated = labelled.union(labelled.where("row_id < 2000"))
-    assert sampling.random_split(repeated, even_in=["txn_type"]).distinct().count() == len(ROWS)
+def test_added_rows_move_no_other_row_in_a_random_split(spark, labelled):
+    grown = labelled.union(frame(spark, LABELLED, [{"txn_type": "LOOP"}] * 10_000))
+    assert set(tuples(sampling.random_split(labelled))) < set(tuples(sampling.random_split(grown)))
 
 
-@pytest.mark.parametrize(("crowd", "even_in"), [(10_000, []), (300, ["txn_type"])])
-def test_a_crowd_of_copies_does_not_tilt_a_random_split(spark, labelled, crowd, even_in):
+def test_cut_offs_found_together_equal_those_found_alone(labelled):
+    order = sampling.RandomOrder(labelled, ["row_id"], seed=1)
+    sizes = [0, 1, 777, 778, 15_000, len(ROWS)]
+    conditions = order.first_of_each([{0: size} for size in sizes])
+    assert [labelled.where(condition).count() for condition in conditions] == sizes
+
+
+@pytest.mark.parametrize("crowd", [10_000, 300])
+def test_a_crowd_of_copies_does_not_tilt_a_random_split(spark, labelled, crowd):
     rows = labelled.union(frame(spark, LABELLED, [{"txn_type": "LOOP"}] * crowd))
-    split = Counter(tuples(sampling.random_split(rows, even_in=even_in)))
+    split = Counter(tuples(sampling.random_split(rows)))
     assert Counter(row[:-1] for row in split.elements()) == Counter(tuples(rows))
     tested = Counter(row[1] for row in split.elements() if row[-1] == "test")
     for kind, size in Counter(values(rows, "txn_type")).items():
         assert abs(tested[kind] - size / 5) < 2.2 * math.sqrt(size)
     reordered = rows.repartition(3, "amount")
-    assert Counter(tuples(sampling.random_split(reordered, even_in=even_in))) == split
+    assert Counter(tuples(sampling.random_split(reordered))) == split
 
 
 def test_a_class_mix_draws_with_replacement(labelled):
