@@ -12,6 +12,14 @@ MAX_HOT_KEYS = 10_000
 # Slices reach their tasks by hash, which deals them out evenly only if each task gets many.
 SLICES_PER_TASK = 16
 
+# Rows of an id and a flag or two: some tens of megabytes as a hash table.
+MAX_BROADCAST_IDS = 500_000
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
+    """Count narrow rows, and mark them for broadcast if they are few. Others are shuffled."""
+    return F.broadcast(rows) if rows.count() <= most_rows else rows
+
 
 def lookup(
     rows: DataFrame,

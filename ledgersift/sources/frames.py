@@ -1,6 +1,6 @@
-"""DataFrames from a few Python values, in a form that needs no Python worker to read."""
+"""Between a few Python values and DataFrames that need no Python worker to be read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,3 +13,11 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: StructType
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def bounded_rows(rows: DataFrame, most: int, what: str) -> Iterator[tuple]:
+    """The rows of a model's table as tuples. Fails if there are none, or too many to hand out."""
+    table = rows.limit(most + 1).toArrow()
+    if not 0 < table.num_rows <= most:
+        raise ValueError(f"a model must have between 1 and {most} {what}")
+    return zip(*table.to_pydict().values())

@@ -31,8 +31,7 @@ def publish(outputs: Mapping[str, DataFrame], folder: str) -> Edition:
     Names that end in ``.csv`` are written as CSV with a header, all others as Parquet.
     """
     spark = next(iter(outputs.values())).sparkSession
-    last = storage.last_version(spark, folder)
-    path = f"{folder}/{storage.version_name(0 if last is None else last + 1)}"
+    path = storage.next_version_path(spark, folder)
     with storage.Staging(spark, path) as staging:
         writes = [partial(_write, rows, f"{staging.path}/{name}") for name, rows in outputs.items()]
         concurrently(spark, writes)

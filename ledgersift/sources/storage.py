@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,8 +28,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def holds_data(spark: SparkSession, path: str) -> bool:
     """Whether a path is a file, or a folder with anything in it that is not hidden."""
-    file_system, pattern = _locate(spark, f"{path}/[^._]*")
-    return is_file(spark, path) or len(file_system.globStatus(pattern) or []) > 0
+    return is_file(spark, path) or count_matches(spark, f"{path}/[^._]*") > 0
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -75,16 +75,28 @@ def last_version(spark: SparkSession, folder: str) -> int | None:
     return max(versions(spark, folder, newest=1), default=None)
 
 
+def next_version_path(spark: SparkSession, folder: str) -> str:
+    """The path of the numbered subfolder that would come next."""
+    last = last_version(spark, folder)
+    return f"{folder}/{version_name(0 if last is None else last + 1)}"
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+    """An unused path in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave that unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgersift-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if not root and context.master.partition("[")[0] != "local":
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"{(root or _local_root()).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -94,21 +106,35 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def materialise(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into the shared folder, where they outlive the loss of any executor."""
-    return save(rows, scratch_folder(rows.sparkSession, purpose))
+    """Compute rows once into the shared folder, where they outlive the loss of any executor.
+
+    The new folder is removed when the application ends.
+    """
+    folder = scratch_folder(rows.sparkSession, purpose)
+    stored = save(rows, folder)
+    file_system, own_folder = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(own_folder)
+    return stored
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
-    """``materialise`` for the length of a block, after which the new folder is removed again."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed again after the block."""
+    folder = scratch_folder(spark, purpose)
     try:
-        yield save(rows, folder)
+        yield folder
     finally:
-        file_system, own_folder = _locate(rows.sparkSession, folder)
+        file_system, own_folder = _locate(spark, folder)
         file_system.delete(own_folder, True)
 
 
+@contextmanager
+def temporary_copy(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """``materialise`` for the length of a block."""
+    with temporary_folder(rows.sparkSession, purpose) as folder:
+        yield save(rows, folder)
+
+
 class Staging:
     """A hidden folder that takes the target's name in one rename, or is discarded.
 
@@ -144,6 +170,11 @@ class Staging:
             raise FileExistsError(f"{self._target} already exists")
 
 
+@cache
+def _local_root() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='ledgersift-')}"
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     context = spark.sparkContext
     location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
