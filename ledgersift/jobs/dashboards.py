@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.risk import clean_severity
 from ledgersift.operators import alert_files, alert_lists, alert_summaries, merchants
+from ledgersift.session import cached
 from ledgersift.sources.outputs import Edition, publish
 from ledgersift.sources.storage import temporary_copy
 
@@ -23,7 +24,12 @@ def refresh_alert_overview(alerts: DataFrame, folder: str) -> Edition:
 
 def refresh_file_overview(files: DataFrame, folder: str) -> Edition:
     """The analysts' overview of CSV alert files, which are parsed and deduplicated once."""
-    kept = alert_files.in_table_form(alert_files.first_lines(alert_files.alert_lines(files)))
+    return refresh_line_overview(alert_files.alert_lines(files), folder)
+
+
+def refresh_line_overview(lines: DataFrame, folder: str) -> Edition:
+    """``refresh_file_overview`` for the typed lines of such files."""
+    kept = alert_files.in_table_form(alert_files.first_lines(lines))
     # A line's place in the folder settles ties, as the id does in the alert table.
     placed = kept.withColumn("alert_id", F.struct(*alert_files.PLACE)).drop(*alert_files.PLACE)
     with temporary_copy(placed.withColumn("severity", clean_severity()), "alert-lines") as alerts:
@@ -35,14 +41,15 @@ def refresh_merchant_monitor(
     alerts: DataFrame, folder: str, as_of: datetime | None = None
 ) -> Edition:
     """The monitor of shop-payment alerts; those without a readable time are left out."""
-    timed = merchants.with_event_time(alerts)
-    panels = {
-        "headline": merchants.monitor_figures(timed, as_of),
-        "latest_alerts": merchants.recent_alerts(timed),
-        "per_minute": merchants.alerts_per_minute(timed),
-        "top_groups": merchants.top_merchants_and_locations(timed),
-    }
-    return publish(panels, folder)
+    # Parsing the times is the costly part, so all panels share one pass of it.
+    with cached(merchants.with_event_time(alerts).drop("txn_time", "file_name")) as timed:
+        panels = {
+            "per_minute": merchants.alerts_per_minute(timed),
+            "headline": merchants.monitor_figures(timed, as_of),
+            "latest_alerts": merchants.recent_alerts(timed),
+            "top_groups": merchants.top_merchants_and_locations(timed),
+        }
+        return publish(panels, folder)
 
 
 def _overview(alerts: DataFrame) -> dict[str, DataFrame]:

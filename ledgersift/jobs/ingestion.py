@@ -4,11 +4,12 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgersift.operators import alert_files, messages
+from ledgersift.operators import alert_files, merchants, messages
 from ledgersift.reporting import log, report_listing
-from ledgersift.sources import payment_archive, storage
-from ledgersift.sources.csv_files import read_labelled_csv
+from ledgersift.schema import ALERT, SHOP_ALERT
+from ledgersift.sources import csv_files, payment_archive, storage
 from ledgersift.sources.tables import init_store
 
 
@@ -24,7 +25,7 @@ def ingest_labelled(
     spark: SparkSession, csv_path: str, table_path: str, multiline: bool = False
 ) -> DataFrame:
     """Validate the labelled CSV files, store them as a typed Parquet table and return it."""
-    return storage.save(read_labelled_csv(spark, csv_path, multiline), table_path)
+    return storage.save(csv_files.read_labelled_csv(spark, csv_path, multiline), table_path)
 
 
 def load_payment_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,16 +41,56 @@ def quarantine(topic_messages: DataFrame, path: str) -> DataFrame:
     return storage.save(messages.unscorable(topic_messages), path)
 
 
+def read_alert_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts in a CSV folder, with their file and their order in it, whoever wrote them."""
+    if csv_files.is_alert_log(spark, folder):
+        return _logged_lines(spark, folder, ALERT)
+    return alert_files.alert_lines(csv_files.read_text_files(spark, folder))
+
+
+def read_shop_alert_folder(spark: SparkSession, folder: str, last_files: int = 0) -> DataFrame:
+    """``read_alert_folder`` for shop-payment alerts: all, or those of the last few files."""
+
+    def tail(rows: DataFrame) -> DataFrame:
+        return merchants.last_files(rows, last_files) if last_files else rows
+
+    if csv_files.is_alert_log(spark, folder):
+        return tail(_logged_lines(spark, folder, SHOP_ALERT))
+    return alert_files.shop_alert_lines(tail(csv_files.read_text_files(spark, folder)))
+
+
+def migrate_folder(spark: SparkSession, folder: str, store: str) -> Migration:
+    """``migrate_alert_files`` for a real folder, with a report of what cannot be loaded."""
+    if csv_files.is_alert_log(spark, folder):
+        return _migrate_lines(_logged_lines(spark, folder, ALERT), store)
+    files = csv_files.read_text_files(spark, folder)
+    faulty = alert_files.inventory(files).where("bad_lines > 0 OR status != 'ok'")
+    report_listing("Skipped files and lines", faulty, storage.scratch_folder(spark, "skipped"))
+    return migrate_alert_files(files, store)
+
+
 def migrate_alert_files(files: DataFrame, store: str) -> Migration:
     """Add the alerts in CSV files to a store's alert table, except those it already holds.
 
     The store's tables are created if absent. All alerts arrive in one write, so a run that is
     stopped adds nothing and can simply be repeated.
     """
-    spark = files.sparkSession
+    return _migrate_lines(alert_files.alert_lines(files), store)
+
+
+def _logged_lines(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
+    alerts = csv_files.read_alert_log(spark, folder, columns)
+    order = F.monotonically_increasing_id().alias("line_no")
+    return alerts.select("_metadata.file_name", order, *columns.names)
+
+
+def _migrate_lines(lines: DataFrame, store: str) -> Migration:
+    spark = lines.sparkSession
     alerts = init_store(spark, store)["alerts"]
-    new_lines = alert_files.not_yet_stored(alert_files.alert_lines(files), alerts.read())
-    with storage.temporary_copy(new_lines, "migration") as to_add:
+    with (
+        storage.temporary_copy(alert_files.in_table_form(lines), "alert-lines") as typed,
+        storage.temporary_copy(alert_files.not_yet_stored(typed, alerts.read()), "new") as to_add,
+    ):
         written = alerts.write(to_add)
         per_file = report_listing(
             "Alerts migrated per file",

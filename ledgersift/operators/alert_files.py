@@ -44,30 +44,36 @@ def shop_alert_lines(files: DataFrame) -> DataFrame:
 def inventory(files: DataFrame) -> DataFrame:
     """Each file's size and status, and how many of its lines can and cannot be loaded."""
     body = F.filter(_split_lines(), lambda line, line_no: (line_no > 0) & (line != ""))
-    opened = files.select(
+    in_pieces = "line_offset" in files.columns
+    size = F.col("file_size") if in_pieces else F.octet_length("file_text").cast("long")
+    good = F.size(F.filter("body", lambda line: F.size(split_cells(line)) == F.size("header")))
+    counted = files.withColumns({"header": _header(), "body": body}).select(
         "file_name",
-        F.octet_length("file_text").cast("long").alias("size_bytes"),
-        _header().alias("header"),
-        body.alias("body"),
+        size.alias("size_bytes"),
+        F.array_contains("header", "transaction_id").alias("has_header"),
+        F.size("body").alias("lines"),
+        good.alias("good"),
     )
+    if in_pieces:
+        per_file = counted.groupBy("file_name", "size_bytes", "has_header")
+        counted = per_file.agg(F.sum("lines").alias("lines"), F.sum("good").alias("good"))
     status = (
         F.when(F.col("size_bytes").isNull(), "unreadable")
         .when(F.col("size_bytes") < MIN_FILE_BYTES, "tiny")
-        .when(~F.array_contains("header", "transaction_id"), "no_header")
-        .when(F.size("body") == 0, "header_only")
+        .when(~F.col("has_header"), "no_header")
+        .when(F.col("lines") == 0, "header_only")
         .otherwise("ok")
     )
-    good = F.size(F.filter("body", lambda line: F.size(split_cells(line)) == F.size("header")))
 
     def if_loadable(lines: Column) -> Column:
         return F.when(F.col("status") == "ok", lines).otherwise(0).cast("long")
 
-    return opened.withColumns({"status": status, "good": good}).select(
+    return counted.withColumn("status", status).select(
         "file_name",
         "size_bytes",
         "status",
         if_loadable(F.col("good")).alias("good_lines"),
-        if_loadable(F.size("body") - F.col("good")).alias("bad_lines"),
+        if_loadable(F.col("lines") - F.col("good")).alias("bad_lines"),
     )
 
 
@@ -87,12 +93,16 @@ def in_table_form(lines: DataFrame) -> DataFrame:
 
 
 def not_yet_stored(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """``first_lines`` in table form, without the transactions that a table already holds.
+    """The ``first_lines`` of lines in table form, without the transactions that a table holds.
 
     Stored transactions compete as lines without a place, which come first. So one shuffle serves
-    both purposes, null equals null, and no transaction's copies meet in one task.
+    both purposes, null equals null, and no transaction's copies meet in one task. Only those from
+    the lines' span of time are read. The lines are read twice, so they should be stored.
     """
-    rivals = in_table_form(lines).unionByName(stored.select(*IDENTITY), allowMissingColumns=True)
+    time = F.col("txn_time")
+    earliest, latest = lines.agg(F.min(time), F.max(time)).first()
+    nearby = stored.where(time.isNull() | time.between(earliest, latest)).select(*IDENTITY)
+    rivals = lines.unionByName(nearby, allowMissingColumns=True)
     return first_lines(rivals).where(F.col("line_no").isNotNull())
 
 

@@ -78,7 +78,7 @@ def test_a_real_folder_gives_the_same_lines(spark, files, tmp_path):
 
 
 @pytest.mark.parametrize("block_bytes", [1, 50, 10_000])
-def test_files_in_pieces_give_their_lines_in_order(spark, tmp_path, monkeypatch, block_bytes):
+def test_files_in_pieces_read_like_whole_ones(spark, tmp_path, monkeypatch, block_bytes):
     monkeypatch.setattr(csv_files, "LINES_PER_PIECE", 2)
     texts = {
         "a.csv": FILES["a.csv"],
@@ -89,11 +89,13 @@ def test_files_in_pieces_give_their_lines_in_order(spark, tmp_path, monkeypatch,
         (tmp_path / name).write_bytes(text.encode())
 
     def in_order(files):
-        return tuples(alert_files.alert_lines(files).orderBy(*alert_files.PLACE).drop("line_no"))
+        return tuples(alert_files.alert_lines(files).orderBy(*alert_files.PLACE))
 
     with settings(spark, files__maxPartitionBytes=str(block_bytes)):
         pieces = read_text_files(spark, str(tmp_path), whole_bytes=20)
-    assert in_order(pieces) == in_order(frame(spark, TEXT_FILE, list(texts.items())))
+    whole = frame(spark, TEXT_FILE, list(texts.items()))
+    assert in_order(pieces) == in_order(whole)
+    assert_same_rows(tuples(alert_files.inventory(pieces)), tuples(alert_files.inventory(whole)))
     counts = Counter(values(pieces, "file_name"))
     assert counts["small.csv"] == 1 and counts["a.csv"] >= 3
 
@@ -125,6 +127,13 @@ def test_migration_adds_each_transaction_once(spark, files, tmp_path, reports):
     assert len(set(values(stored, "alert_id"))) == 3 and all(values(stored, "created_at"))
 
 
+def test_migrating_a_folder_reports_its_skipped_lines(spark, tmp_path, reports):
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "folder" / "torn.csv").write_text("transaction_id,amount\nt,1\ncut off\n")
+    migration = ingestion.migrate_folder(spark, f"{tmp_path}/folder", f"{tmp_path}/store")
+    assert migration.row_count == 1 and "torn.csv 34 ok 1 1" in " ".join(reports.text.split())
+
+
 def test_migrating_nothing_still_creates_the_tables(spark, tmp_path):
     (tmp_path / "folder").mkdir()
     nothing = read_text_files(spark, str(tmp_path / "folder"))
