@@ -7,20 +7,27 @@ from ledgersift.models import shapley
 from ledgersift.models.analysts import Analyst
 from ledgersift.models.forest import Forest
 from ledgersift.operators import explanations, prompts
-from ledgersift.operators.skew import use_all_cores
+from ledgersift.operators.alert_lists import newest_per_id
+from ledgersift.operators.skew import broadcast_if_small, use_all_cores
 from ledgersift.reporting import log
 from ledgersift.schema import FEATURES
 from ledgersift.sources import storage
 from ledgersift.sources.tables import Table
 
 
+def changes_to(cache: Table, updates: DataFrame) -> DataFrame:
+    """The updates that win against a cache, of which only the versions of their ids are read."""
+    versions = cache.read_keys(updates, *explanations.VERSION_COLUMNS)
+    return explanations.winning_updates(updates, versions)
+
+
 def merge_updates(updates: DataFrame, cache: Table) -> DataFrame:
     """Merge reports into the cache, wholly or not at all; only changed rows are written.
 
     Returns the merged cache with each row's ``outcome``: 'inserted', 'updated' or 'kept'.
     """
     before = cache.read()
-    written = cache.write(explanations.winning_updates(updates, before))
+    written = cache.write(changes_to(cache, updates))
     log.info("Merged %d reports into %s", written.row_count, cache.path)
     is_new = F.col("explanation_id") >= written.first_new_id
     changed = written.rows.withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
@@ -33,7 +40,9 @@ def generate_reports(
 ) -> DataFrame:
     """Have a report written and cached for every model-flagged id that lacks one.
 
-    With a ``forest``, the alert's Shapley values go into the prompt and into the cache as well.
+    With a ``forest``, the alert's Shapley values against all complete alerts go into the prompt
+    and into the cache as well.
+
     Returns one row per flagged id: the ``alert_id`` of its newest flagged alert, its report, and
     the report's ``source``: 'cache', 'generated', or 'failed', which the next run tries again.
     """
@@ -41,22 +50,65 @@ def generate_reports(
     unreported = cases.where(~explanations.has_report())
     facts = unreported
     if forest is not None:
-        background = shapley.background_sample(alerts, shapley.SMALL_BACKGROUND_SIZE)
-        facts = shapley.with_shapley_json(use_all_cores(unreported, "alert_id"), background, forest)
-    requests = prompts.with_prompt(prompts.with_contribution_lines(facts))
-    answered = analyst.write_reports(requests).where(explanations.has_report())
-    stamp = {"generated_at": F.current_timestamp(), "update_id": F.lit(None).cast("long")}
-    written = cache.write(answered.withColumns(stamp))
-    log.info("Cached %d new reports in %s", written.row_count, cache.path)
+        facts = shapley.with_shapley_json(use_all_cores(unreported, "alert_id"), alerts, forest)
+    written = _cache_new_reports(facts, cache, analyst)
 
     shown = ["transaction_id", "alert_id", "explanation", "generated_at"]
     reused = cases.where(explanations.has_report()).select(*shown, F.lit("cache").alias("source"))
-    tried = unreported.select(*shown[:2]).join(written.rows, "transaction_id", "left")
+    tried = unreported.select(*shown[:2]).join(written, "transaction_id", "left")
     source = F.when(explanations.has_report(), "generated").otherwise("failed")
     return reused.union(tried.select(*shown, source))
 
 
+def report_on(
+    chosen: DataFrame, alerts: DataFrame, cache: Table, analyst: Analyst, forest: Forest
+) -> DataFrame:
+    """Explain the newest alert of each chosen ``transaction_id``, whatever raised it.
+
+    Returns one row per id: the ``alert_id``, its Shapley values against all complete alerts as
+    ``shap_<feature>``, its report, and the report's ``source``: 'cache', 'generated', 'failed' or
+    'no_alert'. Only missing reports are written and cached.
+    """
+    ids = chosen.select("transaction_id").dropna().distinct()
+    newest = newest_per_id(alerts.join(broadcast_if_small(ids), "transaction_id", "left_semi"))
+    known = newest.join(cache.read_keys(ids, "explanation"), "transaction_id", "left")
+    with storage.temporary_copy(known, "chosen-alerts") as stored:
+        explained = shapley.with_shapley_json(use_all_cores(stored, "alert_id"), alerts, forest)
+        cases = storage.materialise(explained, "report-cases")
+    written = _cache_new_reports(cases.where(~explanations.has_report()), cache, analyst)
+
+    source = (
+        F.when(F.col("alert_id").isNull(), "no_alert")
+        .when(explanations.has_report(), "cache")
+        .when(F.col("new").isNotNull(), "generated")
+        .otherwise("failed")
+    )
+    report = F.when(explanations.has_report(), F.col("explanation")).otherwise(F.col("new"))
+    values = F.from_json("shap_values", "map<string, double>")
+    return (
+        ids.join(cases, "transaction_id", "left")
+        .join(written.selectExpr("transaction_id", "explanation AS new"), "transaction_id", "left")
+        .select(
+            "transaction_id",
+            "alert_id",
+            source.alias("source"),
+            report.alias("explanation"),
+            *(values[name].alias(f"shap_{name}") for name in FEATURES),
+        )
+    )
+
+
 def explain_all_alerts(alerts: DataFrame, forest: Forest, path: str) -> DataFrame:
     """Store every complete alert's Shapley values against all complete alerts, and return them."""
     rows = use_all_cores(alerts.select("alert_id", *FEATURES), "alert_id")
     return storage.save(shapley.shapley_rows(rows, rows, forest).drop(*FEATURES), path)
+
+
+def _cache_new_reports(alerts: DataFrame, cache: Table, analyst: Analyst) -> DataFrame:
+    """Ask for a report on each alert, and cache and return those that were written."""
+    requests = prompts.with_prompt(prompts.with_contribution_lines(alerts))
+    answered = analyst.write_reports(requests).where(explanations.has_report())
+    stamp = {"generated_at": F.current_timestamp(), "update_id": F.lit(None).cast("long")}
+    written = cache.write(answered.withColumns(stamp))
+    log.info("Cached %d new reports in %s", written.row_count, cache.path)
+    return written.rows

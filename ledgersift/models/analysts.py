@@ -120,7 +120,8 @@ def _warning_signs() -> Column:
         F.when(_empties_sender(), "it empties the sender's account"),
         F.when(_never_arrives(), "the receiver's balance does not change"),
     ]
-    return text_of(F.concat_ws("; ", F.lit("The model flags it"), *signs), ".")
+    verdict = F.when(F.col("is_fraud_ml") == 1, "flags").otherwise("does not flag")
+    return text_of(F.concat_ws("; ", text_of("The model ", verdict, " it"), *signs), ".")
 
 
 def _pattern() -> Column:

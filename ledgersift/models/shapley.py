@@ -95,13 +95,14 @@ def shapley_rows(rows: DataFrame, background: DataFrame, forest: Forest) -> Data
 
 
 def with_shapley_json(rows: DataFrame, background: DataFrame, forest: Forest) -> DataFrame:
-    """Set ``shap_values`` to a JSON object of the contributions, where a row can be explained."""
+    """Set ``shap_values`` to a JSON object of the contributions; null if there are none."""
+    blank = rows.withColumn("shap_values", F.lit(None).cast("string"))
     if complete_rows(background).isEmpty():
-        return rows
+        return blank
     named = [F.col("contributions")[place].alias(name) for place, name in enumerate(FEATURES)]
     explained = with_shapley_values(rows, background, forest)
     explained = explained.withColumn("shap_values", F.to_json(F.struct(*named)))
-    return explained.select(*rows.columns).union(rows.where(~all_present(*FEATURES)))
+    return explained.select(*blank.columns).union(blank.where(~all_present(*FEATURES)))
 
 
 def _pattern_counts(background: DataFrame, forest: Forest) -> tuple[int, np.ndarray]:

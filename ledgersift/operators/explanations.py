@@ -11,6 +11,7 @@ from ledgersift.operators.ordering import last_per_key
 from ledgersift.operators.skew import lookup
 
 TOP_CONTRIBUTIONS = 6
+VERSION_COLUMNS = ("explanation_id", "generated_at", "update_id")
 
 
 def has_report() -> Column:
@@ -46,15 +47,13 @@ def winning_updates(updates: DataFrame, cache: DataFrame) -> DataFrame:
     """Each id's newest update, unless the cache holds a newer one; with the cached row's id.
 
     Of two versions of the same age the higher ``update_id`` wins, and any update beats a cached
-    row that has none. An update that is already in the cache does not win again.
+    row that has none. An update that is already in the cache does not win again. Of the cache,
+    only the ``VERSION_COLUMNS`` of the updates' ids are needed.
     """
     version = [F.col("generated_at"), F.col("update_id")]
     identified = updates.where(F.col("transaction_id").isNotNull())
     newest = last_per_key(identified, ["transaction_id"], version)
-    # Spark broadcasts the ids of a small batch, and then only the rows it touches are shuffled.
-    touched = cache.join(newest, "transaction_id", "left_semi").select(
-        "transaction_id", "explanation_id", F.struct(*version).alias("cached")
-    )
+    touched = cache.select("transaction_id", "explanation_id", F.struct(*version).alias("cached"))
     wins = F.col("cached").isNull() | (F.struct(*version) > F.col("cached"))
     return newest.join(touched, "transaction_id", "left").where(wins).drop("cached")
 

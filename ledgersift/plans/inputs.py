@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgersift import schema
 from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import Layout, Table, stream_dataset
+from ledgersift.sources.topics import batch_limit
 
 # Declared schemas spare each query a look at the files. The labelled data has none here: it comes
 # from outside, and the jobs must be able to tell which columns it lacks.
@@ -34,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table's rows as a stream."""
-    return stream_dataset(spark, table_path(data_dir, name), SCHEMAS[name])
+    return stream_dataset(spark, table_path(data_dir, name), SCHEMAS[name], **batch_limit())
 
 
 def scratch_table(spark: SparkSession, layout: Layout, data_dir: str, name: str) -> Table:

@@ -6,8 +6,12 @@ lists the folders to read. So a write happens wholly or not at all, a reader kee
 opened, and of two simultaneous writers one fails instead of undoing the other.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
+from functools import reduce
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +20,15 @@ from pyspark.sql.types import StructType
 
 from ledgersift import schema
 from ledgersift.operators.ordering import last_per_key
+from ledgersift.operators.skew import broadcast_if_small
 from ledgersift.session import task_budget
 from ledgersift.sources import storage
 from ledgersift.sources.frames import small_frame
 
 _STATE_FILE = "_state.json"
+_START_FILE = "table_start.json"
 _ADDED, _COMPACTED = "added", "compacted"
+_DAY, _SECONDS_PER_DAY = "utc_day", 86_400
 
 # monotonically_increasing_id() keeps a row's place within its task in the low 33 bits.
 _PLACES_PER_TASK = 1 << 33
@@ -36,6 +43,7 @@ class Layout:
         id_column: Gets an unused number in every new row.
         clock_column: Gets the time of writing.
         sort_columns: The order of compacted files, so that filters on them can skip files.
+        time_column: Epoch seconds, by whose UTC day the compacted files are partitioned.
     """
 
     schema: StructType
@@ -43,6 +51,7 @@ class Layout:
     id_column: str | None = None
     clock_column: str | None = None
     sort_columns: Sequence[str] = ()
+    time_column: str | None = None
 
 
 ALERTS = Layout(
@@ -50,6 +59,7 @@ ALERTS = Layout(
     id_column="alert_id",
     clock_column="created_at",
     sort_columns=("txn_time", "alert_id"),
+    time_column="txn_time",
 )
 PERFORMANCE = Layout(
     schema.PERFORMANCE,
@@ -108,7 +118,10 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.refresh()
+        version = storage.last_version(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"{path} holds no table")
+        self._open(version)
 
     @classmethod
     def ensure(
@@ -134,13 +147,12 @@ class Table:
         return len(self._state.recent)
 
     def refresh(self) -> None:
-        """Catch up with what others have written."""
-        version = storage.last_version(self.spark, self.path)
-        if version is None:
-            raise FileNotFoundError(f"{self.path} holds no table")
-        saved = storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
-        self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
-        self.version, self._state = version, _State(**saved["state"])
+        """Catch up with what others have written. Numbers have no gaps, so nothing is listed."""
+        version = self.version
+        while storage.exists(self.spark, self._version_path(version + 1)):
+            version += 1
+        if version != self.version:
+            self._open(version)
 
     def has_batch(self, batch: StreamBatch) -> bool:
         """Whether a micro-batch was already written."""
@@ -148,26 +160,78 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. With a key, that is the last row written for each key."""
-        settled, recent, key = self._state.settled, self._state.recent, list(self.layout.key)
-        if not key or not recent:
+        settled, recent = self._state.settled, self._state.recent
+        if not self.layout.key or not recent:
             return self._scan(self._state.folders)
-        if not settled:
-            return self._changes()
-        unchanged = self._scan(settled).join(self._scan(recent).select(key), key, "left_anti")
-        return self._changes().unionByName(unchanged)
+        return self._on_top_of(settled, self._changes(), recent)
+
+    def read_keys(self, keys: DataFrame, *columns: str) -> DataFrame:
+        """Some columns of the rows that have the given keys. Other rows are dropped as read."""
+        key, state = list(self.layout.key), self._state
+        settled = self._scan(state.settled).select(*key, *columns, F.lit("").alias("_write"))
+        recent = [
+            self._scan(folders).select(*key, *columns, "_metadata.file_path")
+            for folders in _by_kind(state.recent)
+            if folders
+        ]
+        wanted = broadcast_if_small(keys.select(key).distinct())
+        versions = reduce(DataFrame.union, recent, settled).join(wanted, key, "left_semi")
+        return last_per_key(versions, key, [F.col("_write")]).drop("_write")
+
+    def read_since(self, day: date) -> DataFrame:
+        """The rows of a table without a key from a UTC day on. Earlier partitions stay unopened."""
+        rows = self._scan(self._state.folders, since=day)
+        start = (day - date(1970, 1, 1)).total_seconds()
+        return rows.where(F.col(self.layout.time_column) >= start)
+
+    def read_newest(self, count: int) -> DataFrame:
+        """The rows of as few days as hold the newest ``count`` rows, in no order."""
+        files = "\n".join(self._scan(_by_kind(self._state.folders)[0]).inputFiles())
+        days = sorted(set(re.findall(rf"/{_DAY}=(\d{{4}}-\d\d-\d\d)/", files)), reverse=True)
+        taken = 1
+        while taken < len(days):
+            rows = self.read_since(date.fromisoformat(days[taken - 1]))
+            if rows.limit(count).count() == count:
+                return rows
+            taken *= 2
+        return self.read()
 
     def read_appended(self) -> DataFrame:
         """The rows of a table without a key, except those that it started with."""
         state = self._state
         return self._scan([folder for folder in state.folders if folder != state.adopted])
 
-    def read_stream(self, **options: str) -> DataFrame:
-        """Every row that was or will be written, once, as a stream."""
+    def read_stream(self, checkpoint: str | None = None, **options: str) -> DataFrame:
+        """Every row that was or will be written, once, as a stream.
+
+        Args:
+            checkpoint: The stream's checkpoint folder. A new stream then starts from the table's
+                present files, and notes there which these were. Without it, the stream reads every
+                write since the first.
+
+        Raises:
+            FileNotFoundError: If there is no checkpoint and superseded folders have been removed.
+        """
+        written = f"{self.path}/[0-9]*/{{{_ADDED},{_COMPACTED}}}"
+        adopted = self._state.adopted
+        start = {"version": 0, "folders": [adopted] if adopted else []}
+        if checkpoint:
+            note = f"{checkpoint}/{_START_FILE}"
+            if not storage.holds_data(self.spark, f"{checkpoint}/offsets"):
+                present = {"version": self.version, "folders": self._state.folders}
+                storage.write_json(self.spark, note, present)
+            if storage.exists(self.spark, note):
+                start = storage.read_json(self.spark, note)
+        elif storage.count_matches(self.spark, written) < self.version:
+            raise FileNotFoundError(f"early writes to {self.path} are gone; name a checkpoint")
+
         reader = self.spark.readStream.schema(self.layout.schema).options(**options)
-        added = reader.parquet(f"{self.path}/[0-9]*/{_ADDED}")
-        if self._state.adopted is None:
-            return added
-        return added.unionByName(reader.parquet(_streamable(self.spark, self._state.adopted)))
+        outside = adopted in start["folders"] and reader.parquet(_streamable(self.spark, adopted))
+        folder = F.regexp_extract("_metadata.file_path", rf".*/(\d+/({_ADDED}|{_COMPACTED}))/", 1)
+        later = folder.endswith(_ADDED) & (folder > storage.version_name(start["version"] + 1))
+        own = reader.parquet(written, recursiveFileLookup=True)
+        own = own.where(folder.isin(start["folders"]) | later)
+        return own.unionByName(outside) if outside else own
 
     def write(self, rows: DataFrame, batch: StreamBatch | None = None) -> Written:
         """Add rows, wholly or not at all. No rows make no new version.
@@ -178,8 +242,8 @@ class Table:
         layout, state = self.layout, self._state
         folder = f"{storage.version_name(self.version + 1)}/{_ADDED}"
         first_id = self._next_id() if layout.id_column else 0
-        with self._staging() as staging:
-            self._complete(rows, first_id).write.parquet(f"{staging.path}/{_ADDED}")
+        with self._staging() as staging, self._with_inherited_ids(rows) as identified:
+            self._complete(identified, first_id).write.parquet(f"{staging.path}/{_ADDED}")
             staged = self._scan([f"{staging.path}/{_ADDED}"])
             ids = layout.id_column or F.lit(0)
             row_count, last_id = staged.agg(F.count("*"), F.max(ids)).first()
@@ -207,37 +271,64 @@ class Table:
             rows, settled, recent = self.read(), [folder], []
         else:
             rows, settled, recent = self._changes(), state.settled, [folder]
-        order = self.layout.sort_columns or key
+        days = {}
+        if self.layout.time_column:
+            day_no = F.floor(F.col(self.layout.time_column) / _SECONDS_PER_DAY)
+            days[_DAY] = F.date_from_unix_date(day_no.try_cast("int"))
+        rows, order = rows.withColumns(days), [*days, *(self.layout.sort_columns or key)]
         with self._staging() as staging:
             in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-            in_order.write.parquet(f"{staging.path}/{_COMPACTED}")
+            in_order.write.parquet(f"{staging.path}/{_COMPACTED}", partitionBy=list(days))
             self._advance(staging, settled=settled, recent=recent)
 
     def superseded_folders(self) -> list[str]:
-        """Folders that only earlier states, and streams that lag behind, still need.
+        """Data folders that only earlier states, and streams that lag behind, still need.
 
-        Removing them is left to your retention rules.
+        Removing them is left to your retention rules. The numbered folders around them must stay.
         """
-        needed = {folder.partition("/")[0] for folder in self._state.folders}
-        earlier = [no for no in storage.versions(self.spark, self.path) if no < self.version]
-        names = map(storage.version_name, earlier)
-        return [f"{self.path}/{name}" for name in names if name not in needed]
+        names = map(storage.version_name, range(1, self.version))
+        folders = [f"{name}/{kind}" for name in names for kind in (_ADDED, _COMPACTED)]
+        unneeded = (f"{self.path}/{each}" for each in sorted({*folders} - {*self._state.folders}))
+        return [path for path in unneeded if storage.exists(self.spark, path)]
+
+    def _open(self, version: int) -> None:
+        saved = storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
+        self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
+        self.version, self._state = version, _State(**saved["state"])
 
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{storage.version_name(version)}"
 
     def _changes(self) -> DataFrame:
-        written = self._scan(self._state.recent)
+        """The rows of the recent folders. Only those written since a compaction are aggregated."""
         if not self.layout.key or len(self._state.recent) == 1:
-            return written
-        return last_per_key(written, self.layout.key, [F.col("_metadata.file_path")])
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        # The table's own folders are listed by their relative names, so that it can be moved.
-        paths = [f"{self.path}/{name}" if name[0].isdigit() else name for name in folders]
-        if not paths:
-            return small_frame(self.spark, [], self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*paths)
+            return self._scan(self._state.recent)
+        folded, writes = _by_kind(self._state.recent)
+        latest = last_per_key(self._scan(writes), self.layout.key, [F.col("_metadata.file_path")])
+        return self._on_top_of(folded, latest, writes)
+
+    def _on_top_of(self, older: Sequence[str], rows: DataFrame, newer: Sequence[str]) -> DataFrame:
+        """The rows of some newer folders, and those of older ones that they do not replace."""
+        if not older:
+            return rows
+        key = list(self.layout.key)
+        unchanged = self._scan(older).join(self._scan(newer).select(key), key, "left_anti")
+        return rows.unionByName(unchanged)
+
+    def _scan(self, folders: Sequence[str], since: date | None = None) -> DataFrame:
+        def paths(names: Sequence[str]) -> list[str]:
+            # The table's own folders are listed by their relative names, so that it can be moved.
+            return [f"{self.path}/{name}" if name[0].isdigit() else name for name in names]
+
+        by_day, plain = _by_kind(folders) if self.layout.time_column else ([], folders)
+        reader, parts = self.spark.read.schema(self.layout.schema), []
+        if plain:
+            parts.append(reader.parquet(*paths(plain)))
+        if by_day:
+            # Each compaction is a root of its own, which Spark would otherwise take for a mistake.
+            rows = reader.option("ignoreInvalidPartitionPaths", True).parquet(*paths(by_day))
+            parts.append((rows.where(F.col(_DAY) >= since) if since else rows).drop(_DAY))
+        return reduce(DataFrame.union, parts or [small_frame(self.spark, [], self.layout.schema)])
 
     def _next_id(self) -> int:
         if self._state.next_id is not None:
@@ -253,10 +344,21 @@ class Table:
         schema.require_columns(rows.columns, layout.schema.names, f"a write to {self.path}")
         return rows.to(layout.schema)
 
+    @contextmanager
+    def _with_inherited_ids(self, rows: DataFrame) -> Iterator[DataFrame]:
+        key, name = list(self.layout.key), self.layout.id_column
+        if not (key and name) or name in rows.columns:
+            yield rows
+        elif not self._state.folders:
+            yield rows.withColumn(name, F.lit(None).cast("long"))
+        else:
+            # The rows are needed twice, and computing them may ask a paid service.
+            needed = [column for column in rows.columns if column in self.layout.schema.names]
+            with storage.temporary_copy(rows.select(needed), "upserts") as stored:
+                yield stored.join(self.read_keys(stored, name), key, "left")
+
     def _with_ids(self, rows: DataFrame, first_id: int) -> DataFrame:
-        key, name, tasks = list(self.layout.key), self.layout.id_column, task_budget(self.spark)
-        if key and name not in rows.columns:
-            rows = rows.join(self.read().select(*key, name), key, "left")
+        key, name, tasks = self.layout.key, self.layout.id_column, task_budget(self.spark)
         unused = _unused_id(first_id, tasks)
         return rows.coalesce(tasks).withColumn(name, F.coalesce(name, unused) if key else unused)
 
@@ -285,12 +387,22 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_dataset(
-    spark: SparkSession, path: str, columns: StructType, **options: str
+    spark: SparkSession,
+    path: str,
+    columns: StructType,
+    checkpoint: str | None = None,
+    **options: str,
 ) -> DataFrame:
     """Stream a ``Table`` or plain Parquet data, whichever is at a path."""
     if storage.last_version(spark, path) is None:
         return spark.readStream.schema(columns).options(**options).parquet(_streamable(spark, path))
-    return Table(spark, path).read_stream(**options)
+    return Table(spark, path).read_stream(checkpoint, **options)
+
+
+def _by_kind(folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The folders that a compaction wrote, and all others."""
+    compacted = [name for name in folders if re.fullmatch(rf"\d+/{_COMPACTED}", name)]
+    return compacted, [name for name in folders if name not in compacted]
 
 
 def _unused_id(first_id: int, tasks: int) -> Column:

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgersift.functions.generators import computed_once
 from ledgersift.functions.times import parse_time
+from ledgersift.jobs.explaining import changes_to
 from ledgersift.models.scoring import Model
 from ledgersift.operators import alert_summaries
 from ledgersift.operators.decisions import Policy
-from ledgersift.operators.explanations import winning_updates
 from ledgersift.operators.performance import HOUR, performance_per_window
 from ledgersift.sources.tables import Table
 from ledgersift.streaming.runs import Run
@@ -51,4 +51,4 @@ def track_performance(
 
 def merge_explanations(updates: DataFrame, cache: Table, run: Run) -> StreamingQuery:
     """Merge reports into the cache; a late or repeated one never undoes a newer one."""
-    return run.to_table(updates, cache, prepare=lambda batch: winning_updates(batch, cache.read()))
+    return run.to_table(updates, cache, prepare=lambda batch: changes_to(cache, batch))

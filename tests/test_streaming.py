@@ -1,38 +1,30 @@
 """Streams give the same result however batches are cut, and across restarts and replays."""
 
 import json
+import shutil
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from ledgersift.jobs import ingestion
 from ledgersift.models.scoring import PythonScorer
 from ledgersift.operators import alert_summaries, decisions, messages
 from ledgersift.plans import streams
 from ledgersift.schema import ALERT, EXPLANATION_UPDATE, IDENTITY, MESSAGE, STORED_ALERT
-from ledgersift.sources import tables
+from ledgersift.sources import storage, tables
 from ledgersift.sources.csv_files import read_alert_log
 from ledgersift.sources.tables import Table, stream_dataset
+from ledgersift.sources.topics import open_topic
 from ledgersift.streaming import archives, live_tables, scoring
 from ledgersift.streaming.runs import Run
 from tests import made_up
 from tests.made_up import payload
-from tests.support import assert_same_rows, frame, topic_of, tuples, utc, values
+from tests.support import assert_same_rows, frame, in_two_runs, topic_of, tuples, utc, values
 
 # Made up for the test: ids that a careless CSV writer would damage.
 AWKWARD_IDS = [" pad ", 'a,"b"', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "#hash", "家", "null"]
 
 
-def in_two_runs(spark, tmp_path, columns, first, second, start):
-    """Run a stream on some input, stop it just before it commits, add input and restart it."""
-    source, checkpoint = str(tmp_path / "source"), tmp_path / "checkpoint"
-    for rows in (first, second):
-        rows.write.parquet(source, mode="append")
-        start(stream_dataset(spark, source, columns), Run(str(checkpoint), None)).awaitTermination()
-        if rows is first:
-            for name in ("0", ".0.crc"):
-                (checkpoint / "commits" / name).unlink()
-
-
 @pytest.fixture
 def batches(spark):
     large = [payload(transaction_id=name, amount=5e5, is_fraud_true=0.5) for name in AWKWARD_IDS]
@@ -53,6 +45,52 @@ def test_the_csv_folder_holds_each_alert_once_and_unchanged(spark, forest, batch
     header = "transaction_id,timestamp,type,amount,oldbalanceOrg,"
     assert all(file.read_text("utf-8").startswith(header) for file in folder.glob("*.csv"))
 
+    migrated = ingestion.migrate_folder(spark, str(folder), f"{tmp_path}/store").added
+    assert sorted(values(migrated, "transaction_id")) == sorted([*AWKWARD_IDS, "txn_1", "txn_1"])
+
+
+def test_a_stream_started_after_a_clean_up_counts_every_alert(spark, tmp_path):
+    made_up.alerts(spark, {}).write.parquet(f"{tmp_path}/start")
+    alerts = Table.ensure(spark, f"{tmp_path}/alerts", tables.ALERTS, f"{tmp_path}/start")
+    figures = Table.ensure(spark, f"{tmp_path}/figures", tables.SEVERITY_KPIS)
+    run = Run(f"{tmp_path}/checkpoint", None)
+
+    def add(count):
+        alerts.write(made_up.alerts(spark, *({"txn_time": 1e9 + 1e3 * n} for n in range(count))))
+
+    def clean_up():
+        alerts.compact()
+        for folder in alerts.superseded_folders():
+            shutil.rmtree(folder)
+
+    def counted():
+        arriving = alerts.read_stream(run.checkpoint)
+        live_tables.track_severities(arriving, figures, run).awaitTermination()
+        return sum(values(figures.read(), "alerts"))
+
+    add(200)
+    clean_up()
+    add(6)
+    with pytest.raises(FileNotFoundError, match="are gone"):
+        alerts.read_stream()
+    assert counted() == 207
+    clean_up()
+    add(3)
+    assert counted() == 210 == alerts.read().count()
+
+
+def test_a_backlog_is_cut_into_batches_that_list_no_history(
+    spark, forest, batches, tmp_path, monkeypatch
+):
+    topic = open_topic(f"{tmp_path}/topic", batch_bytes=1)
+    for rows in batches:
+        topic.write(rows.coalesce(1))
+    stream, table = topic.stream(spark), Table.ensure(spark, f"{tmp_path}/alerts", tables.ALERTS)
+    monkeypatch.delattr(storage, "versions")
+    run = Run(f"{tmp_path}/checkpoint", None)
+    scoring.alerts_to_table(stream, forest, table, run).awaitTermination()
+    assert table.version == 2 and table.read().count() == len(AWKWARD_IDS) + 3
+
 
 def test_a_replayed_batch_adds_no_alert_twice(spark, forest, batches, tmp_path, reports):
     path = str(tmp_path / "alerts")

@@ -1,14 +1,25 @@
 """Committed tables, editions and the shared scratch folder."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgersift.schema import INT, LONG, TEXT, schema_of
-from ledgersift.sources import outputs, storage
+from ledgersift.jobs.explaining import changes_to, merge_updates
+from ledgersift.schema import EXPLANATION_UPDATE, INT, LONG, TEXT, schema_of
+from ledgersift.sources import outputs, storage, tables
 from ledgersift.sources.tables import Layout, StreamBatch, Table, read_dataset
-from tests.support import assert_same_rows, failing_at_first, frame, tuples, values
+from tests import made_up
+from tests.support import (
+    assert_same_rows,
+    executed_plan,
+    failing_at_first,
+    frame,
+    tuples,
+    utc,
+    values,
+)
 
 COLUMNS = schema_of(id=LONG, name=TEXT, value=INT)
 LOG = Layout(COLUMNS, id_column="id", sort_columns=("value",))
@@ -94,7 +105,7 @@ def test_a_key_keeps_its_id_and_its_last_value_through_compaction(spark, tmp_pat
     assert_same_rows(tuples(table.read()), [(ids["a"], "a", 2), (ids["b"], "b", 3)])
 
     superseded = table.superseded_folders()
-    assert len(superseded) == 3 and table.uncompacted_writes == (1 if drop_replaced else 2)
+    assert len(superseded) == 2 and table.uncompacted_writes == (1 if drop_replaced else 2)
     assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
@@ -118,6 +129,37 @@ def test_compacting_a_log_keeps_every_row(spark, tmp_path):
     assert len(before) == 6
 
 
+def test_the_newest_alerts_are_read_from_the_last_days_only(spark, tmp_path):
+    table, day = Table.ensure(spark, str(tmp_path), tables.ALERTS), 86_400.0
+    for times in ([None, 1.0, day, 2 * day], [3 * day, 4 * day - 1, 9 * day], [5.0, 9 * day + 1]):
+        table.compact()
+        table.write(made_up.alerts(spark, *({"txn_time": time} for time in times)))
+    since = table.read_since(date(1970, 1, 4))
+    assert sorted(values(since, "txn_time")) == [3 * day, 4 * day - 1, 9 * day, 9 * day + 1]
+    assert "PartitionFilters: [isnotnull(utc_day" in executed_plan(since)
+    assert [table.read_newest(count).count() for count in (2, 3, 50)] == [2, 4, 9]
+
+
+def test_a_merge_reads_no_stored_report_and_shuffles_only_its_own_ids(spark, tmp_path):
+    def update(number, name):
+        row = (number, name, f"report {number}", None, utc("2025-03-11T12:00"))
+        return frame(spark, EXPLANATION_UPDATE, [row])
+
+    cache = Table.ensure(spark, str(tmp_path), tables.EXPLANATIONS)
+    for number, name in enumerate("aba"):
+        merge_updates(update(number, name), cache)
+    cache.compact()
+    merge_updates(update(5, "a"), cache)
+    assert changes_to(cache, update(4, "a")).isEmpty()
+
+    steps = executed_plan(changes_to(cache, update(6, "a"))).splitlines()
+    scans = [place for place, step in enumerate(steps) if "FileScan" in step]
+    assert scans and not any("explanation#" in steps[place] for place in scans)
+    for scan in scans:
+        above = [step for step in steps[:scan] if "LeftSemi" in step or " Exchange " in step]
+        assert "BroadcastHashJoin" in above[-1]
+
+
 def test_an_edition_is_published_whole_or_not_at_all(spark, tmp_path):
     with pytest.raises(Exception, match="made-up failure"):
         outputs.publish({"good": named(spark, a=1), "bad": failing(spark)}, str(tmp_path))
