@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgersift.functions.display import fixed
 from ledgersift.functions.generators import rows_of
-from ledgersift.models import forest
+from ledgersift.models import config, forest, serving
 from ledgersift.models.forest_training import importance_ranking
 from ledgersift.operators import curves, metrics
 from ledgersift.operators.labels import usable_rows
@@ -38,23 +38,25 @@ def evaluate_model(
     ``threshold`` defaults to the one that was saved with the model.
     """
     spark = labelled.sparkSession
-    rows, model = usable_rows(labelled), forest.Forest(spark, model_folder)
-    threshold = forest.read_threshold(spark, model_folder) if threshold is None else threshold
+    path = serving.in_service(spark, model_folder)
+    rows, model = usable_rows(labelled), serving.load_model(spark, path)
+    threshold = config.read_threshold(spark, path) if threshold is None else threshold
     merged = metrics.by_score(metrics.tally_with_rules(model.score(rows)), "rule_fires")
-    with temporary_copy(merged, "tallies") as stored:
-        # A forest of n trees has n + 1 possible scores, so from here on everything is small.
-        tallies = stored.coalesce(1)
-        with temporary_copy(curves.ranking(tallies, cuts=[]), "ranking") as ranked:
-            features = importance_ranking(forest.inputs_table(spark, model_folder))
-            results = {**_results(tallies, ranked, threshold), "feature_ranking": features}
-            return publish(results, folder)
+    with temporary_copy(merged, "tallies") as tallies:
+        cuts, features = None, {}
+        if isinstance(model, forest.Forest):
+            # A forest of n trees has n + 1 possible scores, so from here on everything is small.
+            tallies, cuts = tallies.coalesce(1), []
+            features = {"feature_ranking": importance_ranking(forest.inputs_table(spark, path))}
+        with temporary_copy(curves.ranking(tallies, cuts), "ranking") as ranked:
+            return publish(_results(tallies, ranked, threshold) | features, folder)
 
 
 def tune_threshold(tallies: DataFrame, model_folder: str) -> DataFrame:
     """Store the threshold with the best F1 in a model's configuration, and return its row."""
     best = metrics.best_threshold(tallies)
     row = best.first()
-    forest.write_config(tallies.sparkSession, model_folder, row.threshold)
+    config.write_config(tallies.sparkSession, model_folder, row.threshold)
     return small_frame(tallies.sparkSession, [row], best.schema)
 
 

@@ -2,24 +2,26 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.risk import DEFAULT_THRESHOLD, STREAM_THRESHOLD
 from ledgersift.jobs.evaluation import tune_threshold
+from ledgersift.models.config import write_config
 from ledgersift.models.encoding import Encoding, Scale
-from ledgersift.models.forest import Forest, write_config
-from ledgersift.models.forest_training import FittedForest, ForestShape, fit_forest
-from ledgersift.models.logistic import fit_logistic
+from ledgersift.models.forest_training import FULL_DEPTH, FittedForest, ForestShape, fit_forest
+from ledgersift.models.logistic import Logistic, fit_logistic
 from ledgersift.operators import curves, labels, metrics, sampling
 from ledgersift.operators.merchants import with_rule_label
 from ledgersift.operators.sampling import SEED
 from ledgersift.reporting import report
-from ledgersift.schema import FEATURES
+from ledgersift.schema import FEATURES, NUMBERS
+from ledgersift.session import cached
 from ledgersift.sources.frames import small_frame
 from ledgersift.sources.storage import Staging, materialise, temporary_copy
 
 MERCHANT_ITERATIONS = 1000
+MERCHANT_CATEGORIES = ("device_type", "merchant")
 
 
 def train_forest(
@@ -30,11 +32,12 @@ def train_forest(
     The model folder appears complete or not at all, and must not exist yet. Returns every usable
     row's ``split``, its ``probability`` by the saved model, the ``threshold`` and ``predicted``.
     """
-    spark = labelled.sparkSession
     rows = sampling.undersampled_split(labels.usable_rows(labelled), seed=seed)
-    with Staging(spark, model_folder) as staging:
-        _fit_on_training_side(rows, shape, seed).save(staging.path)
-        model = Forest(spark, staging.path)
+    with Staging(labelled.sparkSession, model_folder) as staging:
+        # Fitting reads its rows several times, so that small part of the table is copied first.
+        with temporary_copy(_side(rows, "train"), "training-rows") as training:
+            fitted = fit_forest(training, Encoding.learn(training), shape, seed)
+        model = fitted.save_and_load(staging.path)
         tested = metrics.by_score(metrics.tally(model.score(_side(rows, "test"))))
         # A forest of n trees has n + 1 possible scores, so these tallies are small.
         tested = materialise(tested, "tallies").coalesce(1)
@@ -58,12 +61,18 @@ def train_forest(
 
 
 def fit_on_all_frauds(
-    labelled: DataFrame, seed: int = SEED, shape: ForestShape = ForestShape()
+    labelled: DataFrame, seed: int = SEED, shape: ForestShape = ForestShape(), scaled: bool = True
 ) -> FittedForest:
-    """Grow a forest on every usable fraud and five legitimate rows for each; none is held out."""
+    """Grow a forest on every usable fraud and five legitimate rows for each; none is held out.
+
+    Unless it is ``scaled``, its thresholds are in the numbers' own units.
+    """
     rows = labels.usable_rows(labelled)
+    encoding = Encoding.learn(rows)
+    if not scaled:
+        encoding = replace(encoding, scales=dict.fromkeys(NUMBERS, Scale(0.0, 1.0)))
     with temporary_copy(sampling.undersample(rows, seed=seed), "training-rows") as training:
-        return fit_forest(training, Encoding.learn(rows), shape, seed)
+        return fit_forest(training, encoding, shape, seed)
 
 
 def train_for_deployment(
@@ -72,20 +81,30 @@ def train_for_deployment(
     threshold: float = STREAM_THRESHOLD,
     seed: int = SEED,
     shape: ForestShape = ForestShape(),
+    scaled: bool = True,
 ) -> None:
     """Save the forest of ``fit_on_all_frauds`` with a given threshold, completely or not at all."""
     with Staging(labelled.sparkSession, model_folder) as staging:
-        fit_on_all_frauds(labelled, seed, shape).save(staging.path)
+        fit_on_all_frauds(labelled, seed, shape, scaled).save(staging.path)
         write_config(labelled.sparkSession, staging.path, threshold)
         staging.publish()
 
 
-def train_logistic_baseline(labelled: DataFrame, seed: int = SEED) -> DataFrame:
+def train_deep_trees(labelled: DataFrame, model_folder: str, seed: int = SEED) -> None:
+    """Save a forest that is grown until its leaves are pure, with thresholds in plain amounts."""
+    train_for_deployment(labelled, model_folder, seed=seed, shape=FULL_DEPTH, scaled=False)
+
+
+def train_logistic_baseline(
+    labelled: DataFrame, seed: int = SEED, model_folder: str | None = None
+) -> DataFrame:
     """Fit a class-balanced regression to four fifths of the usable rows, and predict all."""
     rows = sampling.stratified_split(labels.usable_rows(labelled), seed=seed)
-    training = _side(rows, "train")
-    predictions = fit_logistic(training, Encoding.learn(training)).predict(rows)
-    predictions = materialise(predictions.drop(*FEATURES), "predictions")
+    with cached(_side(rows, "train")) as training:
+        model = fit_logistic(training, Encoding.learn(training))
+    if model_folder:
+        _save(labelled.sparkSession, model, model_folder, DEFAULT_THRESHOLD)
+    predictions = materialise(model.predict(rows).drop(*FEATURES), "predictions")
     tested = metrics.tally(_side(predictions, "test"), score="probability")
     report(
         {
@@ -97,28 +116,35 @@ def train_logistic_baseline(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     return predictions
 
 
+def train_baseline_for_deployment(
+    labelled: DataFrame, model_folder: str, threshold: float = STREAM_THRESHOLD
+) -> None:
+    """Save a class-balanced regression on all usable rows, which must hold both classes."""
+    with cached(labels.usable_rows(labelled)) as rows:
+        labels.require_both_classes(labels.class_sizes(rows))
+        model = fit_logistic(rows, Encoding.learn(rows))
+    _save(labelled.sparkSession, model, model_folder, threshold)
+
+
 def logistic_coefficients(labelled: DataFrame) -> DataFrame:
     """The terms of a class-balanced regression on all usable rows; none without both classes."""
-    rows, terms = labels.usable_rows(labelled), []
-    if len(labels.class_sizes(rows)) == 2:
-        model = fit_logistic(rows, Encoding.learn(rows))
-        terms = [(*term, model.objective) for term in model.terms().items()]
+    terms = []
+    with cached(labels.usable_rows(labelled)) as rows:
+        if len(labels.class_sizes(rows)) == 2:
+            model = fit_logistic(rows, Encoding.learn(rows))
+            terms = [(*term, model.objective) for term in model.terms().items()]
     columns = "term string, coefficient double, objective double"
     return small_frame(labelled.sparkSession, terms, columns)
 
 
-def train_merchant_classifier(payments: DataFrame, seed: int = SEED) -> DataFrame:
+def train_merchant_classifier(
+    payments: DataFrame, seed: int = SEED, model_folder: str | None = None
+) -> DataFrame:
     """Fit a regression that imitates the rule label to four fifths of the payments; predict all."""
-    categorical = ["device_type", "merchant"]
-    priced = payments.select("transaction_id", "amount", *categorical).dropna(subset="amount")
-    rows = sampling.exact_split(with_rule_label(priced, "rule_label"), seed=seed)
-    training = _side(rows, "train")
-    # Left in its own unit, the amount is hardly penalised, so the model can match the rule's edge.
-    encoding = Encoding.learn(training, categorical, ["amount"])
-    encoding = replace(encoding, scales={"amount": Scale(encoding.scales["amount"].center, 1.0)})
-    model = fit_logistic(
-        training, encoding, "rule_label", balanced=False, max_iterations=MERCHANT_ITERATIONS
-    )
+    rows = sampling.exact_split(_rule_labelled(payments), seed=seed)
+    model = _fit_to_rule_labels(_side(rows, "train"))
+    if model_folder:
+        _save(payments.sparkSession, model, model_folder, DEFAULT_THRESHOLD)
     predictions = model.predict(rows)
     tested = metrics.tally(_side(predictions, "test"), "probability", "rule_label")
     report(
@@ -130,13 +156,30 @@ def train_merchant_classifier(payments: DataFrame, seed: int = SEED) -> DataFram
     return predictions
 
 
-def _fit_on_training_side(rows: DataFrame, shape: ForestShape, seed: int) -> FittedForest:
-    """Fitting reads its rows several times, so that small part of the table is copied first."""
-    with temporary_copy(_side(rows, "train"), "training-rows") as training:
-        before = labels.label_distribution(rows.where(F.col("split") != "test"))
-        after = labels.label_distribution(training)
-        report({"Before undersampling": before, "After undersampling": after})
-        return fit_forest(training, Encoding.learn(training), shape, seed)
+def train_merchant_classifier_for_deployment(payments: DataFrame, model_folder: str) -> None:
+    """Save a regression that imitates the rule label on all payments with an amount."""
+    with cached(_rule_labelled(payments).drop("transaction_id")) as rows:
+        model = _fit_to_rule_labels(rows)
+    _save(payments.sparkSession, model, model_folder, DEFAULT_THRESHOLD)
+
+
+def _rule_labelled(payments: DataFrame) -> DataFrame:
+    priced = payments.select("transaction_id", "amount", *MERCHANT_CATEGORIES)
+    return with_rule_label(priced.dropna(subset="amount"), "rule_label")
+
+
+def _fit_to_rule_labels(rows: DataFrame) -> Logistic:
+    # In the fine units of a robust scale the amount is hardly penalised, so the edge comes sharp.
+    encoding = Encoding.learn(rows, MERCHANT_CATEGORIES, ["amount"], robust=True)
+    return fit_logistic(
+        rows, encoding, "rule_label", balanced=False, max_iterations=MERCHANT_ITERATIONS
+    )
+
+
+def _save(spark: SparkSession, model: Logistic, folder: str, threshold: float) -> None:
+    with Staging(spark, folder) as staging:
+        model.save(spark, staging.path, threshold)
+        staging.publish()
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:

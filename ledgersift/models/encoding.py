@@ -4,15 +4,22 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+import pyarrow as pa
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.functions.generators import rows_of
 from ledgersift.schema import NUMBERS, wire_name
-from ledgersift.session import concurrently
 
 # A model has a coefficient per category and is sent to every executor, so their number is checked.
-MAX_CATEGORIES = 1 << 17
+MAX_CATEGORIES = 2_000_000
+
+# A robust scale divides the span of the middle 80% of the values into so many units, and holds
+# values at so many spans from the median.
+_UNITS_PER_SPAN, _MOST_SPANS = 1000, 200
+
+_ALL = {"column": "", "value": ""}
 
 
 class Category(NamedTuple):
@@ -28,10 +35,18 @@ class Category(NamedTuple):
 
 
 class Scale(NamedTuple):
-    """A number's mean, or None if it had no values, and its population deviation (1 for 0)."""
+    """A number's centre (None if it had no values), its unit, and how many units count at most."""
 
     center: float | None
     spread: float
+    limit: float | None = None
+
+    def apply(self, number: Column) -> Column:
+        """The number in units from the centre."""
+        units = (number - F.lit(self.center)) / self.spread
+        if self.limit is None:
+            return units
+        return F.when(F.abs(units) > self.limit, F.signum(units) * self.limit).otherwise(units)
 
 
 @dataclass(frozen=True)
@@ -39,12 +54,11 @@ class Encoding:
     """What was learnt from training rows. Null and unseen categories set no indicator.
 
     Attributes:
-        categories: In byte order; None if there were too many to list. They are then hashed
-            into a fixed number of indicators, which a model can use but not name.
+        categories: By column, and within a column in byte order.
     """
 
     categorical: Sequence[str]
-    categories: Sequence[Category] | None
+    categories: Sequence[Category]
     scales: Mapping[str, Scale]
 
     @classmethod
@@ -53,59 +67,95 @@ class Encoding:
         rows: DataFrame,
         categorical: Sequence[str] = ("txn_type",),
         numerical: Sequence[str] = NUMBERS,
+        robust: bool = False,
         max_categories: int = MAX_CATEGORIES,
     ) -> Self:
-        """Find the categories that occur, and the mean and deviation of each number."""
-        values = rows.unpivot([], list(categorical), "column", "value").dropna().distinct()
-        moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in numerical))
-        found, measured = concurrently(
-            rows.sparkSession, [values.limit(max_categories + 1).collect, moments.first]
-        )
-        categories = sorted(Category(*row) for row in found)
-        scales = {
-            name: Scale(mean, deviation or 1.0)
-            for name, (mean, deviation) in zip(numerical, measured)
-        }
-        return cls(categorical, categories if len(categories) <= max_categories else None, scales)
-
-    def listed_categories(self) -> Sequence[Category]:
-        """The categories, for uses that must know them one by one."""
-        if self.categories is None:
-            raise ValueError(f"too many distinct values in {', '.join(self.categorical)} to list")
-        return self.categories
+        """Find the categories, and each number's mean and population deviation, in one scan.
+
+        Args:
+            robust: Scale by quantiles instead, so that a few absurd values cannot stall a fit.
+
+        Raises:
+            ValueError: If there are more categories than a model may have.
+        """
+        measure, scale = (_quantiles, _robust_scale) if robust else (_moments, _standard_scale)
+        # Every row names its categories, and brings its numbers to one further, nameless group.
+        groups = rows_of(*({"column": name, "value": F.col(name)} for name in categorical), _ALL)
+        is_all = F.col("column") == _ALL["column"]
+        measures = F.array(*(measure(F.when(is_all, F.col(name))) for name in numerical))
+        named = rows.select(groups, *numerical).dropna(subset="value").groupBy("column", "value")
+        found = named.agg(measures).limit(max_categories + 2).toArrow()
+        if len(found) > max_categories + 1:
+            raise ValueError(f"{', '.join(categorical)}: more than {max_categories} categories")
+
+        categories, scales = [], dict.fromkeys(numerical, Scale(None, 1.0))
+        for column, value, measured in zip(*found.to_pydict().values()):
+            if column == _ALL["column"]:
+                scales |= {name: scale(*each) for name, each in zip(numerical, measured) if each}
+            else:
+                categories.append(Category(column, value))
+        return cls(categorical, sorted(categories), scales)
 
     def names(self) -> list[str]:
         """The names of the inputs, in the order of the ``features`` vector."""
-        return [*(category.name for category in self.listed_categories()), *self.scales]
+        return [*(category.name for category in self.categories), *self.scales]
+
+    def values(self, column: str) -> list[str]:
+        """The categories of one column."""
+        return [each.value for each in self.categories if each.column == column]
 
     def indicators(self, column: str) -> Column:
         """A list with one 0 or 1 per category of a column."""
-        values = [each.value for each in self.listed_categories() if each.column == column]
-        known = F.lit(values).cast("array<string>")
+        known = F.lit(self.values(column)).cast("array<string>")
         return F.transform(known, lambda value: value.eqNullSafe(F.col(column)).cast("int"))
 
     def standardised(self) -> dict[str, Column]:
-        """Each number in deviations from its mean, under the name ``z_<number>``."""
-        return {
-            f"z_{name}": (F.col(name) - F.lit(center)) / spread
-            for name, (center, spread) in self.scales.items()
-        }
+        """Each number on its scale, under the name ``z_<number>``."""
+        return {f"z_{name}": scale.apply(F.col(name)) for name, scale in self.scales.items()}
+
+    def with_looked_up(
+        self, rows: DataFrame, column: str, numbers: Sequence[float], name: str
+    ) -> DataFrame:
+        """Add a number that is given for each category of a column; null for any other value."""
+        listed = {column: pa.array(self.values(column), pa.string())}
+        listed[name] = pa.array(numbers, pa.float64())
+        # At most MAX_CATEGORIES rows.
+        vocabulary = F.broadcast(rows.sparkSession.createDataFrame(pa.table(listed)))
+        return rows.join(vocabulary, column, "left").select(*rows.columns, name)
 
     def with_features(self, rows: DataFrame, numbers: Sequence[Column]) -> DataFrame:
         """Add ``features`` for ``pyspark.ml``: the indicators, then numbers that are not null."""
-        parts = {f"_number_{place}": number for place, number in enumerate(numbers)}
-        encoded = rows.withColumns(parts)
-        if self.categories is None or self.categories:
-            encoded, parts = self._with_indicator_vector(encoded), ["_indicators", *parts]
-        assembler = VectorAssembler(inputCols=list(parts), outputCol="features")
-        return assembler.transform(encoded).select(*rows.columns, "features")
-
-    def _with_indicator_vector(self, rows: DataFrame) -> DataFrame:
-        columns = {"inputCol": "_categories", "outputCol": "_indicators", "binary": True}
-        if self.categories is None:
-            one_hot = HashingTF(numFeatures=MAX_CATEGORIES, **columns)
-        else:
-            vocabulary = [f"{column}={value}" for column, value in self.categories]
-            one_hot = CountVectorizerModel.from_vocabulary(vocabulary, **columns)
-        present = F.array(*(F.concat(F.lit(f"{column}="), column) for column in self.categorical))
-        return one_hot.transform(rows.withColumn("_categories", F.array_compact(present)))
+        encoded, parts = rows, []
+        for column in sorted({each.column for each in self.categories}):
+            parts.append(f"_indicators_{column}")
+            encoded = self._with_indicator_vector(encoded, column, parts[-1])
+        scaled = {f"_number_{place}": number for place, number in enumerate(numbers)}
+        assembler = VectorAssembler(inputCols=[*parts, *scaled], outputCol="features")
+        return assembler.transform(encoded.withColumns(scaled)).select(*rows.columns, "features")
+
+    def _with_indicator_vector(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        count = len(self.values(column))
+        placed = self.with_looked_up(rows, column, range(count), "_place")
+        # Other values take one more place, which the encoder drops. Told the size, it reads no row.
+        size = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+        placed = placed.fillna(count, "_place").withMetadata("_place", size)
+        one_hot = OneHotEncoder(inputCol="_place", outputCol=name, dropLast=True).fit(placed)
+        return one_hot.transform(placed).drop("_place")
+
+
+def _moments(number: Column) -> Column:
+    return F.array(F.avg(number), F.stddev_pop(number))
+
+
+def _standard_scale(mean: float | None, deviation: float | None) -> Scale:
+    return Scale(mean, deviation or 1.0)
+
+
+def _quantiles(number: Column) -> Column:
+    return F.percentile_approx(number, [0.1, 0.5, 0.9])
+
+
+def _robust_scale(low: float, median: float, high: float) -> Scale:
+    if low == high:
+        return Scale(median, 1.0)
+    return Scale(median, (high - low) / _UNITS_PER_SPAN, float(_UNITS_PER_SPAN * _MOST_SPANS))

@@ -6,10 +6,10 @@ its nodes, root first. A transaction goes left where its input is at most the no
 and its score is the share of trees whose leaf votes 1.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from math import inf
-from typing import Any, NamedTuple, Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.numbers import half_up
-from ledgersift.functions.risk import TUNED_THRESHOLD
 from ledgersift.models.leaves import FraudLeaves
 from ledgersift.schema import FEATURES, NUMBERS, require_columns
 from ledgersift.session import concurrently
-from ledgersift.sources import storage
+from ledgersift.sources.frames import bounded_rows
 
 INPUTS_TABLE = "model_features.parquet"
 TREES_TABLE = "model_trees.parquet"
-CONFIG_FILE = "config.json"
 
 INPUTS_SCHEMA = (
     "feature string, feature_no bigint, source_column string, category string, "
@@ -38,7 +36,8 @@ TREES_SCHEMA = (
 )
 
 # A model is sent to every executor, so its size is checked while it is read.
-MAX_NODES = 500_000
+MAX_NODES = 5_000_000
+MAX_NODES_SETTING = "spark.ledgersift.maxModelNodes"
 MAX_INPUTS = 2_000
 
 TOP_FEATURES = 6
@@ -65,11 +64,16 @@ class ModelInput(NamedTuple):
 
 
 class Forest:
-    """A stored forest, read from its folder once and then used on any number of rows."""
+    """A stored forest, read from its folder once and then used on any number of rows.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Args:
+        max_nodes: By default the session's ``MAX_NODES_SETTING``, or else ``MAX_NODES``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, max_nodes: int | None = None):
+        most = max_nodes or int(spark.conf.get(MAX_NODES_SETTING, str(MAX_NODES)))
         self.inputs, nodes = concurrently(
-            spark, [partial(read_inputs, spark, folder), partial(_read_nodes, spark, folder)]
+            spark, [partial(read_inputs, spark, folder), partial(_read_nodes, spark, folder, most)]
         )
         self.leaves = _fraud_leaves(self.inputs, nodes)
 
@@ -108,7 +112,7 @@ def inputs_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_inputs(spark: SparkSession, folder: str) -> list[ModelInput]:
     """The inputs of the model in a folder, in their order."""
-    rows = _bounded_rows(inputs_table(spark, folder), MAX_INPUTS, "inputs")
+    rows = bounded_rows(inputs_table(spark, folder), MAX_INPUTS, "inputs")
     return sorted((ModelInput(*row) for row in rows), key=lambda each: each.feature_no)
 
 
@@ -143,36 +147,18 @@ def top_feature_rows(transactions: DataFrame, inputs: Sequence[ModelInput]) -> D
     )
 
 
-def read_threshold(spark: SparkSession, folder: str) -> float:
-    """The threshold in a model's configuration, or the usual tuned one if it has none."""
-    path = f"{folder}/{CONFIG_FILE}"
-    if not storage.exists(spark, path):
-        return TUNED_THRESHOLD
-    return storage.read_json(spark, path)["threshold"]
-
+def node_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of a forest that was trained here, with the draws of each class that reach it."""
+    trees = spark.read.parquet(f"{folder}/{TREES_TABLE}")
+    nodes = trees.select("tree_id", F.posexplode("nodes").alias("node_no", "node"))
+    return nodes.select(F.col("tree_id").cast("int"), "node_no", "node.*").drop("vote")
 
-def write_config(spark: SparkSession, folder: str, threshold: float) -> None:
-    """Say beside a model which features it takes and from which score it flags."""
-    config = {
-        "features": list(FEATURES),
-        "categorical": ["txn_type"],
-        "numerical": list(NUMBERS),
-        "threshold": threshold,
-    }
-    storage.write_json(spark, f"{folder}/{CONFIG_FILE}", config)
 
-
-def _read_nodes(spark: SparkSession, folder: str) -> dict[tuple[int, int], tuple]:
+def _read_nodes(spark: SparkSession, folder: str, most: int) -> dict[tuple[int, int], tuple]:
     trees = spark.read.schema(TREES_SCHEMA).parquet(f"{folder}/{TREES_TABLE}")
     nodes = trees.select("tree_id", F.posexplode("nodes")).select("tree_id", "pos", "col.*")
-    return {row[:2]: row[2:] for row in _bounded_rows(nodes, MAX_NODES, "nodes")}
-
-
-def _bounded_rows(rows: DataFrame, most: int, what: str) -> Iterator[tuple[Any, ...]]:
-    table = rows.limit(most + 1).toArrow()
-    if not 0 < table.num_rows <= most:
-        raise ValueError(f"a model must have between 1 and {most} {what}")
-    return zip(*table.to_pydict().values())
+    listed = bounded_rows(nodes, most, f"nodes, unless {MAX_NODES_SETTING} allows more")
+    return {row[:2]: row[2:] for row in listed}
 
 
 class _Box(NamedTuple):

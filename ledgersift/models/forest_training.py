@@ -1,41 +1,25 @@
-"""Growing a forest with ``pyspark.ml`` and saving it as the two tables that ``Forest`` reads.
+"""Growing a forest with ``pyspark.ml`` and saving it as the two tables that ``Forest`` reads."""
 
-Spark's forest keeps a few bytes per tree for every row and visits each row once per tree and
-level. But it can split a number only at a few points, so rows that lie between the same points
-are all one to it. They are therefore merged into weighted examples first. After that one pass,
-the work depends on how varied the rows are, and no longer on how many there are.
-"""
-
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil, inf, nextafter
+from math import ceil
 
-import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgersift.models import forest
 from ledgersift.models.encoding import Encoding
 from ledgersift.operators.labels import class_sizes, require_both_classes
-from ledgersift.operators.ordering import top_rows
 from ledgersift.operators.sampling import SEED
-from ledgersift.session import cached, cores
+from ledgersift.session import cached
 from ledgersift.sources import storage
 from ledgersift.sources.frames import small_frame
 
 HIGHLIGHT_QUANTILE = 0.75
 
-# The points at which numbers can be split are quantiles of so many rows, as in Spark's own search.
-SPLIT_POINT_SAMPLE = 10_000
-
-# Merged rows make up to so many examples, lest a tree's bootstrap leave out all of them at once.
-EXAMPLES_PER_CELL = 4
-
-MIN_ROWS_PER_TASK = 500
-
-SplitPoints = Mapping[str, Sequence[float]]
+# A tree's sample is drawn task by task, so the number of tasks depends on the rows alone: a few
+# small tasks, and more only when each has a full load.
+_SMALL_TASKS, _SMALL_LOAD, _FULL_LOAD = 8, 1_000, 100_000
 
 
 @dataclass(frozen=True)
@@ -43,28 +27,34 @@ class ForestShape:
     """How large a forest may grow. The depth bounds the model's size whatever the data.
 
     Attributes:
-        bins: Into how many ranges of equal frequency each number is divided, at most.
+        bins: A number can be split at so many of its quantiles, which Spark estimates.
+        input_share: The share of the inputs from which a node chooses. Unlike the usual square
+            root, a share keeps offering the five numbers however many misspelt types there are.
     """
 
     trees: int = 200
-    max_depth: int = 8
+    max_depth: int = 12
     bins: int = 64
+    input_share: float = 1 / 3
+
+
+# Spark's greatest depth. A node stops if none of the inputs on offer splits it, so it gets most.
+FULL_DEPTH = ForestShape(max_depth=30, bins=128, input_share=0.8)
 
 
 @dataclass(frozen=True)
 class FittedForest:
-    """A forest that has been grown but not yet saved. It sees numbers as their bins."""
+    """A forest that has been grown but not yet saved."""
 
     spark: SparkSession
     encoding: Encoding
-    split_points: SplitPoints
     ensemble: RandomForestClassificationModel
 
     def inputs(self) -> DataFrame:
         """The model's inputs, each with its share of the decrease in Gini impurity."""
         encoding = self.encoding
-        sources = [(*category, 0.0, 1.0) for category in encoding.listed_categories()]
-        sources += [(name, None, *scale) for name, scale in encoding.scales.items()]
+        sources = [(*category, 0.0, 1.0) for category in encoding.categories]
+        sources += [(name, None, *scale[:2]) for name, scale in encoding.scales.items()]
         importances = self.ensemble.featureImportances.toArray().tolist()
         rows = [
             forest.ModelInput(name, number, *sources[number], importances[number])
@@ -75,22 +65,21 @@ class FittedForest:
     def save(self, folder: str) -> None:
         """Write the inputs, with their encoding and scaling, and the trees."""
         self.inputs().coalesce(1).write.parquet(f"{folder}/{forest.INPUTS_TABLE}")
-        self._trees().write.parquet(f"{folder}/{forest.TREES_TABLE}")
-
-    def _trees(self) -> DataFrame:
         # Python can reach the nodes only through Spark's own saved form, a table of nodes.
-        saved = storage.scratch_folder(self.spark, "forest")
-        self.ensemble.save(saved)
-        nodes = self.spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-
-        # A split between two bins becomes the value at which the lower one ends.
-        indicator_ends = [[0.5] for _ in self.encoding.listed_categories()]
-        bin_ends = F.lit([*indicator_ends, *self.split_points.values()])
-        input_no = F.col("split.featureIndex")
-        last_left_bin = F.get("split.leftCategoriesOrThreshold", 0).cast("int")
+        with storage.temporary_folder(self.spark, "forest") as saved:
+            self.ensemble.save(saved)
+            nodes = self.spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
+            self._trees(nodes).write.parquet(f"{folder}/{forest.TREES_TABLE}")
+
+    def save_and_load(self, folder: str) -> forest.Forest:
+        """The forest as the scoring jobs will read it, however many nodes it has grown."""
+        self.save(folder)
+        return forest.Forest(self.spark, folder, max_nodes=self.ensemble.totalNumNodes)
+
+    def _trees(self, nodes: DataFrame) -> DataFrame:
         branch = {
-            "feature": F.get(F.lit(self.encoding.names()), input_no),
-            "threshold": F.get(F.get(bin_ends, input_no), last_left_bin),
+            "feature": F.get(F.lit(self.encoding.names()), F.col("split.featureIndex")),
+            "threshold": F.get("split.leftCategoriesOrThreshold", 0),
             "left_child": F.col("leftChild"),
             "right_child": F.col("rightChild"),
         }
@@ -98,6 +87,8 @@ class FittedForest:
         node = F.struct(
             *(F.when(splits, value).alias(name) for name, value in branch.items()),
             F.when(~splits, F.col("prediction").cast("int")).alias("vote"),
+            F.col("impurityStats")[1].cast("long").alias("frauds"),
+            F.col("impurityStats")[0].cast("long").alias("legitimate"),
         )
         in_order = F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))
         trees = nodes.groupBy(F.col("treeID").cast("long").alias("tree_id"))
@@ -107,63 +98,34 @@ class FittedForest:
 def fit_forest(
     rows: DataFrame, encoding: Encoding, shape: ForestShape = ForestShape(), seed: int = SEED
 ) -> FittedForest:
-    """Grow a random forest for ``is_fraud`` on all the rows, which must hold both classes."""
+    """Grow a random forest for ``is_fraud`` on all the rows, which must hold both classes.
+
+    The same rows and seed give the same forest, on any cluster and in any order of the input.
+    """
     sizes = class_sizes(rows)
     require_both_classes(sizes)
     if len(encoding.names()) > forest.MAX_INPUTS:
         raise ValueError(f"a model must have between 1 and {forest.MAX_INPUTS} inputs")
-    # Unlike the usual square root, a fixed share of the inputs keeps offering the five numbers
-    # to each node however many misspelt types there are.
     estimator = RandomForestClassifier(
         labelCol="is_fraud",
-        weightCol="weight",
         numTrees=shape.trees,
         maxDepth=shape.max_depth,
         maxBins=shape.bins,
-        featureSubsetStrategy="onethird",
+        featureSubsetStrategy=str(ceil(shape.input_share * len(encoding.names()))),
         cacheNodeIds=True,
         seed=seed,
     )
-    points = find_split_points(rows, encoding, shape.bins)
-    # Every task sends out the statistics of every node, so there is at most one for each core.
-    tasks = min(cores(rows.sparkSession), ceil(sum(sizes.values()) / MIN_ROWS_PER_TASK))
-    binned = with_bins(rows, encoding, points)
-    examples = merged_examples(binned, [*encoding.categorical, *points], tasks)
-    with cached(encoding.with_features(examples, list(map(F.col, points)))) as held:
-        return FittedForest(rows.sparkSession, encoding, points, estimator.fit(held))
-
-
-def find_split_points(rows: DataFrame, encoding: Encoding, bins: int) -> SplitPoints:
-    """Per standardised number, the ascending values at which its bins end."""
-    numbers = encoding.standardised()
-    shuffled = rows.withColumns({**numbers, "_order": F.xxhash64("row_id")})
-    sample = top_rows(shuffled, [F.col("_order")], SPLIT_POINT_SAMPLE).select(*numbers).toArrow()
-    shares = np.arange(1, bins) / bins
-    return {
-        name: np.unique(np.quantile(sample[name].to_numpy(), shares, method="lower")).tolist()
-        for name in numbers
-    }
-
-
-def with_bins(rows: DataFrame, encoding: Encoding, points: SplitPoints) -> DataFrame:
-    """Add each standardised number as its bin: the count of split points that lie below it."""
-    starts = [[-inf, *(nextafter(end, inf) for end in ends), inf] for ends in points.values()]
-    values = {f"_{name}": value for name, value in encoding.standardised().items()}
-    binning = Bucketizer(splitsArray=starts, inputCols=list(values), outputCols=list(points))
-    binned = binning.transform(rows.withColumns(values)).drop(*values)
-    # The cast also sheds the metadata by which Spark would take bins for unordered categories.
-    return binned.withColumns({name: F.col(name).cast("int") for name in points})
-
-
-def merged_examples(rows: DataFrame, inputs: Sequence[str], tasks: int) -> DataFrame:
-    """Rows that are equal in inputs and label, as a few examples that share their ``weight``."""
-    cell = [*inputs, "is_fraud"]
-    counts = rows.groupBy(*cell).count()
+    count = sum(sizes.values())
+    tasks = max(min(ceil(count / _SMALL_LOAD), _SMALL_TASKS), ceil(count / _FULL_LOAD))
+    encoded = encoding.with_features(rows, list(encoding.standardised().values()))
     # Spark draws a tree's sample by row position, so a recomputed task must see the same order.
-    dealt = counts.repartition(tasks, *cell).sortWithinPartitions(*cell)
-    examples = F.least("count", F.lit(EXAMPLES_PER_CELL)).cast("int")
-    weights = F.explode(F.array_repeat(F.col("count") / examples, examples))
-    return dealt.select(*cell, weights.alias("weight"))
+    in_order = encoded.repartition(tasks, "row_id").sortWithinPartitions("row_id")
+    # This tells Spark the sizes, and lets it split indicators at a threshold like any number.
+    label = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    inputs = {"ml_attr": {"num_attrs": len(encoding.names())}}
+    examples = in_order.withMetadata("is_fraud", label).withMetadata("features", inputs)
+    with cached(examples.select("is_fraud", "features")) as held:
+        return FittedForest(rows.sparkSession, encoding, estimator.fit(held))
 
 
 def importance_ranking(inputs: DataFrame) -> DataFrame:

@@ -1,54 +1,99 @@
-"""Logistic regression, the baseline that the forest has to beat."""
+"""Logistic regression, the baseline that the forest has to beat.
 
+A saved regression is a folder with ``model_terms.parquet``, which has a row for the intercept and
+for each category and number, and a JSON configuration. Scoring needs only built-in functions.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 from operator import mul
+from typing import Self
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.risk import DEFAULT_THRESHOLD
-from ledgersift.models.encoding import Encoding
-from ledgersift.operators.labels import class_sizes
+from ledgersift.models import config
+from ledgersift.models.encoding import MAX_CATEGORIES, Category, Encoding, Scale
+from ledgersift.reporting import log
+from ledgersift.schema import require_columns
+from ledgersift.sources.frames import bounded_rows, small_frame
 
 MAX_ITERATIONS = 200
 ROWS_PER_TASK = 100_000
 
+TERMS_TABLE = "model_terms.parquet"
+TERMS_SCHEMA = (
+    "term_no bigint, source_column string, category string, "
+    "center double, spread double, limit double, coefficient double"
+)
+
 
 @dataclass(frozen=True)
 class Logistic:
     """A fitted regression.
 
     Attributes:
-        axes: The directions in which the regression sees the standardised numbers.
-        objective: The value of the sum that was minimised.
+        coefficients: In the order of the encoding's names.
+        objective: The value of the sum that was minimised; not kept when the model is saved.
     """
 
     encoding: Encoding
-    axes: np.ndarray
-    regression: LogisticRegressionModel
-    objective: float
+    coefficients: Sequence[float]
+    intercept: float
+    objective: float | None = None
 
     def terms(self) -> dict[str, float]:
         """The intercept, and the coefficient of each category and each standardised number."""
-        categories, turned = np.split(self.regression.coefficients.toArray(), [-len(self.axes)])
-        coefficients = np.append(categories, turned @ self.axes).tolist()
-        names = self.encoding.names()
-        return {"intercept": self.regression.intercept, **dict(zip(names, coefficients))}
+        return {"intercept": self.intercept, **dict(zip(self.encoding.names(), self.coefficients))}
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Act as a fitted ``pyspark.ml`` pipeline, for instance inside a ``PipelineScorer``."""
-        return self.regression.transform(_with_features(rows, self.encoding, self.axes))
+    def score(self, transactions: DataFrame) -> DataFrame:
+        """Add ``ml_score`` to a table or stream; it is null where one of the numbers is."""
+        return self._with_probability(transactions, "ml_score")
 
-    def predict(self, rows: DataFrame) -> DataFrame:
+    def predict(self, rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
         """Add the ``probability`` of class 1 and the ``predicted`` class."""
-        probability = vector_to_array("probability")[1].alias("probability")
-        predicted = (F.col("probability") >= DEFAULT_THRESHOLD).cast("int")
-        scored = self.transform(rows).select(*rows.columns, probability)
-        return scored.withColumn("predicted", predicted)
+        predicted = (F.col("probability") >= threshold).cast("int")
+        return self._with_probability(rows, "probability").withColumn("predicted", predicted)
+
+    def save(self, spark: SparkSession, folder: str, threshold: float) -> None:
+        """Write the terms, with their encoding and scaling, and the configuration."""
+        encoding, unscaled = self.encoding, (None, None, None)
+        sources = [(None, None, *unscaled), *((*each, *unscaled) for each in encoding.categories)]
+        sources += [(name, None, *scale) for name, scale in encoding.scales.items()]
+        weights = [self.intercept, *self.coefficients]
+        rows = [(number, *source, weights[number]) for number, source in enumerate(sources)]
+        small_frame(spark, rows, TERMS_SCHEMA).coalesce(1).write.parquet(f"{folder}/{TERMS_TABLE}")
+        config.write_config(spark, folder, threshold, encoding.categorical, list(encoding.scales))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The regression that was saved in a folder."""
+        settings = config.read_config(spark, folder)
+        table = spark.read.schema(TERMS_SCHEMA).parquet(f"{folder}/{TERMS_TABLE}")
+        most = 1 + MAX_CATEGORIES + len(settings["numerical"])
+        intercept, *terms = sorted(bounded_rows(table, most, "terms"))
+        categories = [Category(*term[1:3]) for term in terms if term[2] is not None]
+        scales = {term[1]: Scale(*term[3:6]) for term in terms if term[2] is None}
+        encoding = Encoding(settings["categorical"], categories, scales)
+        return cls(encoding, [term[-1] for term in terms], intercept[-1])
+
+    def _with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        encoding = self.encoding
+        needed = [*encoding.categorical, *encoding.scales]
+        require_columns(rows.columns, needed, "the data to score")
+        slopes = self.coefficients[len(encoding.categories) :]
+        margin = self.intercept + sum(map(mul, encoding.standardised().values(), slopes))
+        weights = {column: f"_weight_{column}" for column in encoding.categorical}
+        for column, weight in weights.items():
+            listed = zip(encoding.categories, self.coefficients)
+            own = [coefficient for category, coefficient in listed if category.column == column]
+            rows = encoding.with_looked_up(rows, column, own, weight)
+            margin += F.coalesce(weight, F.lit(0.0))
+        return rows.withColumn(name, 1 / (1 + F.exp(-margin))).drop(*weights.values())
 
 
 def fit_logistic(
@@ -60,13 +105,17 @@ def fit_logistic(
 ) -> Logistic:
     """Minimise the summed logistic loss plus half the squared coefficients, intercept aside.
 
-    If ``balanced``, rows are weighted so that both classes weigh the same in total.
+    If ``balanced``, rows are weighted so that both classes weigh the same in total. A fit that
+    uses up its iterations is reported.
     """
-    sizes = class_sizes(rows, label)
-    count = sum(sizes.values())
+    numbers = encoding.standardised()
+    covariances = F.array(*(F.covar_pop(one, other) for one in numbers for other in numbers))
+    totals = rows.withColumns(numbers).agg(F.count("*"), F.sum(label), covariances)
+    count, positives, matrix = totals.first()
     if not count:
         raise ValueError("there are no rows to learn from")
-    weight = _balancing_weight(F.col(label), sizes) if balanced else F.lit(1.0)
+    weight = _balancing_weight(F.col(label), count, positives) if balanced else F.lit(1.0)
+    axes = _principal_axes(np.reshape(matrix, (len(numbers), -1)), count)
     # Spark minimises the mean loss, not the sum, so the penalty is divided likewise.
     estimator = LogisticRegression(
         labelCol=label,
@@ -76,34 +125,30 @@ def fit_logistic(
         standardization=False,
         maxIter=max_iterations,
     )
-    axes = _principal_axes(rows, encoding, count)
+    turned = [sum(map(mul, numbers.values(), axis)) for axis in axes.tolist()]
     # Every iteration is a Spark job, which tasks of only a few rows would just slow down.
-    examples = _with_features(rows.coalesce(ceil(count / ROWS_PER_TASK)), encoding, axes)
-    regression = estimator.fit(examples.withColumn("weight", weight))
-    return Logistic(encoding, axes, regression, count * regression.summary.objectiveHistory[-1])
+    examples = encoding.with_features(rows.coalesce(ceil(count / ROWS_PER_TASK)), turned)
+    fitted = estimator.fit(examples.withColumn("weight", weight))
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("The regression has not converged after %d iterations", max_iterations)
 
+    per_category, per_axis = np.split(fitted.coefficients.toArray(), [-len(axes)])
+    coefficients = np.append(per_category, per_axis @ axes).tolist()
+    objective = count * fitted.summary.objectiveHistory[-1]
+    return Logistic(encoding, coefficients, fitted.intercept, objective)
 
-def _with_features(rows: DataFrame, encoding: Encoding, axes: np.ndarray) -> DataFrame:
-    numbers = encoding.standardised().values()
-    return encoding.with_features(rows, [sum(map(mul, numbers, axis)) for axis in axes.tolist()])
 
-
-def _principal_axes(rows: DataFrame, encoding: Encoding, count: int) -> np.ndarray:
+def _principal_axes(covariances: np.ndarray, count: int) -> np.ndarray:
     """Directions in which the standardised numbers are uncorrelated.
 
     Balances before and after a payment are nearly equal, which slows the optimiser down. Turning
     the numbers changes neither the loss nor the penalty, and about halves the passes.
     """
-    numbers = encoding.standardised()
-    if len(numbers) == 1:
-        return np.eye(1)
-    covariances = [F.covar_pop(one, other) for one in numbers for other in numbers]
-    matrix = np.reshape(rows.withColumns(numbers).agg(*covariances).first(), (len(numbers), -1))
-    variances, directions = np.linalg.eigh(matrix)
+    variances, directions = np.linalg.eigh(covariances)
     # Spark divides an input's penalty by its variance, so a direction without any would stall it.
-    return directions.T if count * variances.min() >= 1 else np.eye(len(numbers))
+    return directions.T if count * variances.min() >= 1 else np.eye(len(variances))
 
 
-def _balancing_weight(label: Column, sizes: dict[int, int]) -> Column:
-    class_size = F.when(label == 1, sizes.get(1, 0)).otherwise(sizes.get(0, 0))
-    return sum(sizes.values()) / len(sizes) / class_size
+def _balancing_weight(label: Column, count: int, positives: int) -> Column:
+    classes = (positives > 0) + (positives < count)
+    return count / classes / F.when(label == 1, positives).otherwise(count - positives)

@@ -2,17 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgersift.jobs import training
-from ledgersift.models.forest import Forest, read_threshold
+from ledgersift.jobs import retraining, training
+from ledgersift.models import serving
+from ledgersift.models.config import read_threshold
+from ledgersift.models.forest import Forest, node_table
 from ledgersift.models.forest_training import importance_ranking
+from ledgersift.models.logistic import Logistic
 from ledgersift.operators.decisions import Policy
 from ledgersift.operators.performance import live_performance
 from ledgersift.plans.inputs import read_table, stream_table
 from ledgersift.reporting import report
 from ledgersift.schema import SCORE_LOG
 from ledgersift.sources.storage import scratch_folder
+from ledgersift.sources.tables import ALERTS, Table
+from ledgersift.streaming import scoring
 from ledgersift.streaming.runs import Run
-from ledgersift.streaming.scoring import log_scores
 
 
 def train_fraud_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,7 @@ def train_deploy_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "deployment")
     model, scores = f"{folder}/model", f"{folder}/scores"
     training.train_for_deployment(read_table(spark, data_dir, "labelled_transactions"), model)
-    log_scores(
+    scoring.log_scores(
         stream_table(spark, data_dir, "txn_messages"),
         Forest(spark, model),
         scores,
@@ -57,3 +61,52 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_merchant_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test a regression that imitates the rule label of the shop payments."""
     return training.train_merchant_classifier(read_table(spark, data_dir, "merchant_transactions"))
+
+
+def publish_deep_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the fraud forest until its leaves are pure, save it, and list its nodes for audit."""
+    model = scratch_folder(spark, "deep-model")
+    training.train_deep_trees(read_table(spark, data_dir, "labelled_transactions"), model)
+    return node_table(spark, model)
+
+
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain on history and confirmed alerts; the new forest serves if it tests better."""
+    models = scratch_folder(spark, "models")
+    serving.start_from(spark, models, data_dir)
+    names = ("labelled_transactions", "fraud_alerts", "holdout_scores")
+    return retraining.retrain(*(read_table(spark, data_dir, name) for name in names), models)
+
+
+def deploy_logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the regression, raise the stream's alerts with it, and log each decision."""
+    folder = scratch_folder(spark, "deployment")
+    labelled = read_table(spark, data_dir, "labelled_transactions")
+    training.train_baseline_for_deployment(labelled, f"{folder}/model")
+    model = serving.load_model(spark, f"{folder}/model")
+    messages = stream_table(spark, data_dir, "txn_messages")
+    alerts = Table.ensure(spark, f"{folder}/alerts", ALERTS)
+    run = Run(f"{folder}/checkpoint", interval=None)
+    scoring.alerts_to_table(messages, model, alerts, run).awaitTermination()
+    return _logged(scoring.alert_reasons(messages, model), folder)
+
+
+def flag_shop_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the shop classifier, file the payments that it flags, and log each verdict."""
+    folder = scratch_folder(spark, "shop-deployment")
+    payments = read_table(spark, data_dir, "merchant_transactions")
+    training.train_merchant_classifier_for_deployment(payments, f"{folder}/model")
+    model = Logistic.load(spark, f"{folder}/model")
+    messages = stream_table(spark, data_dir, "txn_messages")
+    run = Run(f"{folder}/checkpoint", interval=None)
+    scoring.shop_alerts_to_csv(messages, model, f"{folder}/alerts", run).awaitTermination()
+    verdicts = scoring.shop_predictions(messages, model).select(
+        "message_id", "amount", "device_type", "merchant", "rule_label", "probability", "predicted"
+    )
+    return _logged(verdicts, folder)
+
+
+def _logged(stream: DataFrame, folder: str) -> DataFrame:
+    run = Run(f"{folder}/log-checkpoint", interval=None)
+    run.to_files(stream, f"{folder}/log").awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/log")

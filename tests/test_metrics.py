@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ledgersift.jobs import evaluation
-from ledgersift.models.forest import read_threshold
+from ledgersift.models.config import read_threshold
 from ledgersift.operators import curves, metrics, score_bins
 from tests import made_up
 from tests.support import assert_same_rows, auc, by_class, frame, records, tuples, values

@@ -6,15 +6,18 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from ledgersift.jobs import training
-from ledgersift.models import forest_training
 from ledgersift.models.encoding import Encoding
 from ledgersift.models.forest import Forest
 from ledgersift.models.forest_training import ForestShape, importance_ranking
 from ledgersift.models.logistic import fit_logistic
 from ledgersift.models.scoring import PipelineScorer
+from ledgersift.models.serving import load_model
 from ledgersift.operators.labels import usable_rows
 from ledgersift.plans import training as training_plans
 from ledgersift.schema import FEATURES, LABELLED, NUMBERS, SHOP_PAYMENT
@@ -78,20 +81,32 @@ def test_saved_trees_vote_as_the_fitted_ones(spark, labelled, tmp_path):
     fitted = training.fit_on_all_frauds(labelled, shape=ForestShape(trees=4, max_depth=6))
     fitted.save(str(tmp_path))
     unseen = made_up.labelled(spark, 300, seed=2).withColumn("row_id", -F.col("row_id"))
-    rows, points = usable_rows(labelled.union(unseen)), fitted.split_points
-    binned = forest_training.with_bins(rows, fitted.encoding, points)
-    encoded, votes = fitted.encoding.with_features(binned, list(map(F.col, points))), Counter()
+    rows, numbers = usable_rows(labelled.union(unseen)), fitted.encoding.standardised().values()
+    encoded, votes = fitted.encoding.with_features(rows, list(numbers)), Counter()
     for tree in fitted.ensemble.trees:
         votes.update(dict(tuples(tree.transform(encoded), "row_id", "prediction")))
     scores = dict(tuples(Forest(spark, str(tmp_path)).score(rows), "row_id", "ml_score"))
     assert scores == {row_id: count / 4 for row_id, count in votes.items()}
 
 
-def test_merged_examples_weigh_as_much_as_their_rows(spark):
-    rows = [("hot", 0)] * 1000 + [("hot", 1), (None, 1), (None, 1)]
-    given = frame(spark, "kind string, is_fraud int", rows)
-    merged = forest_training.merged_examples(given, ["kind"], tasks=2)
-    assert Counter(tuples(merged)) == {("hot", 0, 250.0): 4, ("hot", 1, 1.0): 1, (None, 1, 1.0): 2}
+@pytest.mark.parametrize(
+    "train",
+    [
+        lambda rows, folder: training.train_forest(rows, folder, shape=ForestShape(2, 2)).collect(),
+        lambda rows, folder: training.train_logistic_baseline(rows).collect(),
+    ],
+    ids=["forest", "regression"],
+)
+def test_training_reads_its_table_at_most_five_times(spark, labelled, tmp_path, train):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    train(labelled.mapInArrow(counting, labelled.schema), f"{tmp_path}/model")
+    assert 0 < rows_read.value <= 5 * labelled.count()
 
 
 def test_the_same_rows_and_seed_grow_the_same_forest(labelled):
@@ -160,23 +175,48 @@ def test_the_logistic_baseline_finds_held_out_frauds(labelled, reports):
     assert all(title in reports.text for title in ("fraud_ratio", "roc_auc", "macro avg"))
 
 
-def test_too_many_categories_are_hashed_and_the_model_can_score(spark, labelled):
+def test_each_of_very_many_merchants_gets_an_input_of_its_own(spark):
+    payments = spark.range(140_001).selectExpr("concat('shop ', id) AS merchant", "0D AS amount")
+    encoding = Encoding.learn(payments.where("merchant != 'shop 7'"), ["merchant"], ["amount"])
+    encoded = encoding.with_features(payments, [F.col("amount")])
+    inputs = dict(tuples(encoded, "merchant", F.unwrap_udt("features")["indices"]))
+    assert inputs.pop("shop 7") == []
+    assert sorted(inputs.values()) == [[place] for place in range(140_000)]
+
+
+def test_too_many_categories_fail_before_any_fit(labelled):
+    assert len(Encoding.learn(labelled, max_categories=5).categories) == 5
+    with pytest.raises(ValueError, match="txn_type: more than 4 categories"):
+        Encoding.learn(labelled, max_categories=4)
+
+
+def test_a_reloaded_regression_scores_as_the_fitted_one(spark, labelled, tmp_path, reports):
     rows = usable_rows(labelled)
-    encoding = Encoding.learn(rows, max_categories=2)
-    with pytest.raises(ValueError, match="too many distinct values in txn_type"):
-        encoding.names()
-    scorer = PipelineScorer(fit_logistic(rows, encoding, max_iterations=15))
+    fitted = fit_logistic(rows, Encoding.learn(rows), max_iterations=8)
+    assert "not converged after 8 iterations" in reports.text
+    fitted.save(spark, str(tmp_path), threshold=0.6)
+    unseen = frame(spark, LABELLED, [*made_up.labelled_rows(300, seed=2), {"row_id": -1}])
+    scored = load_model(spark, str(tmp_path)).score(unseen)
+    assert set(tuples(scored)) == set(tuples(fitted.score(unseen)))
+    assert auc(tuples(scored.dropna(), "ml_score", "is_fraud")) > 0.95
+    assert values(scored.where("row_id = -1"), "ml_score") == [None]
+
+
+def test_a_pipeline_from_elsewhere_can_score(spark, labelled):
+    assembler = VectorAssembler(inputCols=list(NUMBERS), outputCol="features")
+    pipeline = Pipeline(stages=[assembler, LogisticRegression(labelCol="is_fraud", maxIter=15)])
     unseen = frame(spark, LABELLED, [*made_up.labelled_rows(300, seed=2), {"row_id": -1}])
-    scored = scorer.score(unseen)
+    scored = PipelineScorer(pipeline.fit(usable_rows(labelled))).score(unseen)
     assert auc(tuples(scored.dropna(), "ml_score", "is_fraud")) > 0.95
     assert values(scored.where("row_id = -1"), "ml_score") == [None]
 
 
-def test_the_merchant_classifier_learns_the_rule(spark, reports):
+@pytest.mark.parametrize("rare_amount", [3000.0, 1e13])
+def test_the_merchant_classifier_learns_the_rule(spark, reports, rare_amount):
     chance = random.Random(5)
     payments = [
         {
-            "amount": chance.choice([None, 3000.0] + [chance.uniform(0, 6000)] * 30),
+            "amount": chance.choice([None, rare_amount] + [chance.uniform(0, 6000)] * 30),
             "device_type": chance.choice(["Mobile", "Tablet", "Desktop", "desktop", "", None]),
             "merchant": chance.choice([None, "Desktop", f"shop {chance.randrange(200)}"]),
         }
