@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from typing import get_args
+from typing import get_args, get_origin
 
 from ledgersift import commands
 from ledgersift.discovery import public_functions
@@ -39,7 +39,8 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable[..., None
         option, default = f"--{_dashed(parameter.name)}", parameter.default
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         if parameter.kind is not parameter.KEYWORD_ONLY:
-            parser.add_argument(parameter.name)
+            is_list = get_origin(parameter.annotation) is list
+            parser.add_argument(parameter.name, nargs="+" if is_list else None)
         elif kind is bool:
             parser.add_argument(option, action="store_true")
         else:

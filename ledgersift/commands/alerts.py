@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgersift.jobs import dashboards, ingestion, monitoring
-from ledgersift.operators import alert_files, alert_lists, alert_summaries, merchants
+from ledgersift.operators import alert_lists, alert_summaries, merchants
+from ledgersift.operators.latency import hourly_latency
 from ledgersift.reporting import as_table
 from ledgersift.sources import tables
-from ledgersift.sources.csv_files import read_text_files
 from ledgersift.sources.tables import Table, read_dataset
 
 
@@ -26,7 +26,7 @@ def init_store(
 
 def migrate(spark: SparkSession, folder: str, store: str) -> None:
     """Load a folder of CSV alert files into the table STORE/alerts, no alert twice."""
-    ingestion.migrate_alert_files(read_text_files(spark, folder), store)
+    ingestion.migrate_folder(spark, folder, store)
 
 
 def compact(spark: SparkSession, table: str) -> None:
@@ -44,6 +44,17 @@ def performance(spark: SparkSession, alerts: str, *, table: str | None = None) -
         monitoring.record_performance(rows, Table.ensure(spark, table, tables.PERFORMANCE))
 
 
+def latency(spark: SparkSession, alerts: str, *, hours: int = 24) -> None:
+    """Show, for the latest hours, how quickly alerts were stored after their transactions."""
+    per_hour = hourly_latency(read_dataset(spark, alerts))
+    print(as_table(per_hour.orderBy("hour_start", ascending=False), hours))
+
+
+def latest(spark: SparkSession, table: str, *, limit: int = alert_lists.DISPLAY_ROWS) -> None:
+    """Show the newest alerts of an alert table, reading only its last days."""
+    print(as_table(alert_lists.for_display(Table(spark, table).read_newest(limit), limit), limit))
+
+
 def search(
     spark: SparkSession,
     alerts: str,
@@ -69,7 +80,8 @@ def show_alert(spark: SparkSession, alerts: str, transaction_id: str) -> None:
 def refresh_overview(spark: SparkSession, alerts: str, output: str, *, csv: bool = False) -> None:
     """Publish the panels of the analysts' overview, from the alert table or a CSV folder."""
     if csv:
-        edition = dashboards.refresh_file_overview(read_text_files(spark, alerts), output)
+        lines = ingestion.read_alert_folder(spark, alerts)
+        edition = dashboards.refresh_line_overview(lines, output)
     else:
         edition = dashboards.refresh_alert_overview(read_dataset(spark, alerts), output)
     _show_figures(edition.read("headline"))
@@ -79,9 +91,11 @@ def refresh_merchant_monitor(
     spark: SparkSession, alerts: str, output: str, *, csv: bool = False, last_files: int = 0
 ) -> None:
     """Publish the monitor of shop-payment alerts, from a table or a CSV folder or its tail."""
-    rows = read_text_files(spark, alerts) if csv else spark.read.parquet(alerts)
-    rows = merchants.last_files(rows, last_files) if last_files else rows
-    rows = alert_files.shop_alert_lines(rows) if csv else rows
+    if csv:
+        rows = ingestion.read_shop_alert_folder(spark, alerts, last_files)
+    else:
+        rows = spark.read.parquet(alerts)
+        rows = merchants.last_files(rows, last_files) if last_files else rows
     _show_figures(dashboards.refresh_merchant_monitor(rows, output).read("headline"))
 
 

@@ -3,9 +3,12 @@
 from pyspark.sql import SparkSession
 
 from ledgersift.jobs import answering, explaining
-from ledgersift.models.analysts import HostedAnalyst, TemplateAnalyst, chat_completions
-from ledgersift.models.forest import Forest, read_threshold
+from ledgersift.models.analysts import Analyst, HostedAnalyst, TemplateAnalyst, chat_completions
+from ledgersift.models.config import read_threshold
+from ledgersift.models.serving import in_service, load_forest
+from ledgersift.operators import alert_lists
 from ledgersift.sources import tables
+from ledgersift.sources.frames import small_frame
 from ledgersift.sources.tables import Table, read_dataset
 
 
@@ -16,16 +19,16 @@ def explain_requests(
     answers = answering.explain_requests(
         spark.read.parquet(requests),
         read_dataset(spark, alerts),
-        Forest(spark, model),
+        load_forest(spark, model),
         f"{output}/rejected",
-        read_threshold(spark, model),
+        read_threshold(spark, in_service(spark, model)),
     )
     answers.write.parquet(f"{output}/answers")
 
 
 def explain_alerts(spark: SparkSession, alerts: str, model: str, output: str) -> None:
     """Store every alert's Shapley values."""
-    explaining.explain_all_alerts(read_dataset(spark, alerts), Forest(spark, model), output)
+    explaining.explain_all_alerts(read_dataset(spark, alerts), load_forest(spark, model), output)
 
 
 def write_reports(
@@ -41,15 +44,44 @@ def write_reports(
 
     With --model, the reports draw on that forest's Shapley values.
     """
-    if bool(url) != bool(language_model):
-        raise SystemExit("--url and --language-model must be given together")
-    analyst = HostedAnalyst(chat_completions(url, language_model)) if url else TemplateAnalyst()
+    analyst = _analyst(url, language_model)
     table = Table.ensure(spark, cache, tables.EXPLANATIONS)
-    forest = Forest(spark, model) if model else None
+    forest = load_forest(spark, model) if model else None
     explaining.generate_reports(read_dataset(spark, alerts), table, analyst, forest)
 
 
+def report_on(
+    spark: SparkSession,
+    alerts: str,
+    cache: str,
+    model: str,
+    transaction_ids: list[str],
+    *,
+    url: str | None = None,
+    language_model: str | None = None,
+) -> None:
+    """Show the newest alert of each id with its report, which is written only if it is missing."""
+    rows = read_dataset(spark, alerts)
+    reports = explaining.report_on(
+        small_frame(spark, list(zip(transaction_ids)), "transaction_id string"),
+        rows,
+        Table.ensure(spark, cache, tables.EXPLANATIONS),
+        _analyst(url, language_model),
+        load_forest(spark, model),
+    )
+    details = alert_lists.detail_by_id(rows.where(rows.transaction_id.isin(transaction_ids)))
+    shown = details.drop("alert_id").join(reports, "transaction_id", "right")
+    for row in shown.orderBy("transaction_id").collect():
+        print(*(f"{name}: {value}" for name, value in row.asDict().items()), "", sep="\n")
+
+
 def merge_reports(spark: SparkSession, updates: str, cache: str) -> None:
     """Merge analyst reports into the cache, keeping the newest of each id."""
     table = Table.ensure(spark, cache, tables.EXPLANATIONS)
     explaining.merge_updates(spark.read.parquet(updates), table)
+
+
+def _analyst(url: str | None, language_model: str | None) -> Analyst:
+    if bool(url) != bool(language_model):
+        raise SystemExit("--url and --language-model must be given together")
+    return HostedAnalyst(chat_completions(url, language_model)) if url else TemplateAnalyst()

@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from ledgersift.jobs import answering, evaluation, training
-from ledgersift.models.forest import Forest, read_threshold
+from ledgersift.jobs import answering, evaluation, retraining, training
+from ledgersift.models.config import read_threshold
 from ledgersift.models.forest_training import ForestShape
+from ledgersift.models.serving import in_service, load_forest, load_model
 from ledgersift.operators import decisions
 from ledgersift.operators.sampling import SEED
 from ledgersift.reporting import as_table
@@ -25,16 +26,44 @@ def train_forest(
     training.train_forest(spark.read.parquet(labelled), model, seed, ForestShape(trees, max_depth))
 
 
-def train_baseline(spark: SparkSession, labelled: str, output: str, *, seed: int = SEED) -> None:
-    """Train and test the class-balanced logistic baseline, and store its predictions."""
-    training.train_logistic_baseline(spark.read.parquet(labelled), seed).write.parquet(output)
+def train_deep_trees(spark: SparkSession, labelled: str, model: str, *, seed: int = SEED) -> None:
+    """Grow the fraud forest until its leaves are pure, and save it in a new folder."""
+    training.train_deep_trees(spark.read.parquet(labelled), model, seed)
+
+
+def retrain(
+    spark: SparkSession, labelled: str, alerts: str, holdout: str, model: str, *, seed: int = SEED
+) -> None:
+    """Grow a forest on history and confirmed alerts; it serves in MODEL if it tests better."""
+    tables = (read_dataset(spark, path) for path in (labelled, alerts, holdout))
+    retraining.retrain(*tables, model, seed)
+    print(f"In service: {in_service(spark, model)}")
+
+
+def train_baseline(
+    spark: SparkSession, labelled: str, output: str, *, seed: int = SEED, model: str | None = None
+) -> None:
+    """Train and test the logistic baseline and store its predictions; --model also saves it."""
+    predictions = training.train_logistic_baseline(spark.read.parquet(labelled), seed, model)
+    predictions.write.parquet(output)
+
+
+def deploy_baseline(spark: SparkSession, labelled: str, model: str) -> None:
+    """Fit the logistic baseline to all labelled rows, and save it in a new folder."""
+    training.train_baseline_for_deployment(spark.read.parquet(labelled), model)
 
 
 def train_merchant_classifier(
-    spark: SparkSession, archive: str, output: str, *, seed: int = SEED
+    spark: SparkSession, archive: str, output: str, *, seed: int = SEED, model: str | None = None
 ) -> None:
-    """Train and test a regression on the shop payments' rule labels, and store its predictions."""
-    training.train_merchant_classifier(scan_payments(spark, archive), seed).write.parquet(output)
+    """Train and test the shop classifier and store its predictions; --model also saves it."""
+    predictions = training.train_merchant_classifier(scan_payments(spark, archive), seed, model)
+    predictions.write.parquet(output)
+
+
+def deploy_merchant_classifier(spark: SparkSession, archive: str, model: str) -> None:
+    """Fit the shop classifier to the rule labels of all payments, and save it in a new folder."""
+    training.train_merchant_classifier_for_deployment(scan_payments(spark, archive), model)
 
 
 def evaluate(
@@ -48,7 +77,7 @@ def evaluate(
 def score(spark: SparkSession, transactions: str, model: str, output: str) -> None:
     """Add a model's score, class and risk level to every transaction of a table."""
     rows = read_dataset(spark, transactions)
-    decisions.classify(rows, Forest(spark, model)).write.parquet(output)
+    decisions.classify(rows, load_model(spark, model)).write.parquet(output)
 
 
 def score_requests(
@@ -57,8 +86,8 @@ def score_requests(
     """Answer score and batch requests in OUTPUT/answers; list rejections in OUTPUT/rejected."""
     answers = answering.score_requests(
         spark.read.parquet(requests),
-        Forest(spark, model),
+        load_forest(spark, model),
         f"{output}/rejected",
-        read_threshold(spark, model) if threshold is None else threshold,
+        read_threshold(spark, in_service(spark, model)) if threshold is None else threshold,
     )
     answers.write.parquet(f"{output}/answers")

@@ -1,14 +1,18 @@
 """Commands that run a checkpointed stream until it is stopped, or once over what is there."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgersift import schema
 from ledgersift.functions.risk import STREAM_THRESHOLD
-from ledgersift.models.forest import Forest
+from ledgersift.jobs import rehearsal
+from ledgersift.models.config import read_threshold
+from ledgersift.models.logistic import Logistic
+from ledgersift.models.serving import load_model
 from ledgersift.operators import decisions
 from ledgersift.sources import tables
 from ledgersift.sources.tables import Table, stream_dataset
-from ledgersift.sources.topics import open_topic
+from ledgersift.sources.topics import BATCH_BYTES, batch_limit, open_topic
 from ledgersift.streaming import archives, live_tables, scoring
 from ledgersift.streaming.runs import DEFAULT_INTERVAL, Run
 
@@ -23,12 +27,13 @@ def stream_to_csv(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
     threshold: float = STREAM_THRESHOLD,
 ) -> None:
     """Score the message stream and append its alerts to a CSV folder."""
-    messages, policy = open_topic(source).stream(spark), decisions.Policy(threshold)
-    run = _run(checkpoint, interval)
-    scoring.alerts_to_csv(messages, Forest(spark, model), folder, run, policy).awaitTermination()
+    messages, policy = open_topic(source, batch_bytes).stream(spark), decisions.Policy(threshold)
+    scorer, run = load_model(spark, model), _run(checkpoint, interval)
+    scoring.alerts_to_csv(messages, scorer, folder, run, policy).awaitTermination()
 
 
 def stream_to_table(
@@ -39,12 +44,41 @@ def stream_to_table(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
     threshold: float = STREAM_THRESHOLD,
 ) -> None:
     """Score the message stream and add its alerts to the alert table, creating that if absent."""
-    messages, policy = open_topic(source).stream(spark), decisions.Policy(threshold)
+    messages, policy = open_topic(source, batch_bytes).stream(spark), decisions.Policy(threshold)
     alerts, run = Table.ensure(spark, table, tables.ALERTS), _run(checkpoint, interval)
-    scoring.alerts_to_table(messages, Forest(spark, model), alerts, run, policy).awaitTermination()
+    scorer = load_model(spark, model)
+    scoring.alerts_to_table(messages, scorer, alerts, run, policy).awaitTermination()
+
+
+def stream_shop_alerts(
+    spark: SparkSession,
+    source: str,
+    model: str,
+    folder: str,
+    checkpoint: str,
+    *,
+    interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
+) -> None:
+    """Score the stream's shop payments and append the flagged ones to the monitor's CSV folder."""
+    messages, run = open_topic(source, batch_bytes).stream(spark), _run(checkpoint, interval)
+    classifier, threshold = Logistic.load(spark, model), read_threshold(spark, model)
+    scoring.shop_alerts_to_csv(messages, classifier, folder, run, threshold).awaitTermination()
+
+
+def rehearse(
+    spark: SparkSession, labelled: str, model: str, output: str, *, topic: str | None = None
+) -> None:
+    """Send labelled history through the whole system, and trace every transaction.
+
+    A Kafka --topic needs the option startingOffsets=earliest.
+    """
+    sink = open_topic(topic) if topic else None
+    rehearsal.rehearse(spark.read.parquet(labelled), load_model(spark, model), output, sink)
 
 
 def stream_payments(
@@ -54,9 +88,10 @@ def stream_payments(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Archive the shop payments of the message stream."""
-    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    messages, run = open_topic(source, batch_bytes).stream(spark), _run(checkpoint, interval)
     archives.archive_shop_payments(messages, folder, run).awaitTermination()
 
 
@@ -67,9 +102,10 @@ def stream_quarantine(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep the messages that cannot be scored, with the reason."""
-    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    messages, run = open_topic(source, batch_bytes).stream(spark), _run(checkpoint, interval)
     archives.quarantine_messages(messages, folder, run).awaitTermination()
 
 
@@ -80,10 +116,11 @@ def stream_dedup(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
     horizon: str | None = None,
 ) -> None:
     """Keep one message per transaction; --horizon, such as '7 days', bounds the memory of them."""
-    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
+    messages, run = open_topic(source, batch_bytes).stream(spark), _run(checkpoint, interval)
     archives.drop_resent_messages(messages, folder, run, horizon).awaitTermination()
 
 
@@ -94,9 +131,10 @@ def stream_minutes(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep a table of per-minute counts current as alerts arrive."""
-    arriving = stream_dataset(spark, alerts, schema.STORED_ALERT)
+    arriving = _arriving(spark, alerts, schema.STORED_ALERT, checkpoint, batch_bytes)
     minutes = Table.ensure(spark, table, tables.MINUTE_ROLLUP)
     live_tables.roll_up_minutes(arriving, minutes, _run(checkpoint, interval)).awaitTermination()
 
@@ -108,9 +146,10 @@ def stream_severities(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep a table of headline figures per severity current as alerts arrive."""
-    arriving = stream_dataset(spark, alerts, schema.STORED_ALERT)
+    arriving = _arriving(spark, alerts, schema.STORED_ALERT, checkpoint, batch_bytes)
     figures = Table.ensure(spark, table, tables.SEVERITY_KPIS)
     live_tables.track_severities(arriving, figures, _run(checkpoint, interval)).awaitTermination()
 
@@ -123,11 +162,12 @@ def stream_performance(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Keep a model's hourly figures current over all labelled messages."""
-    messages, run = open_topic(source).stream(spark), _run(checkpoint, interval)
-    figures = Table.ensure(spark, table, tables.PERFORMANCE)
-    live_tables.track_performance(messages, Forest(spark, model), figures, run).awaitTermination()
+    messages, run = open_topic(source, batch_bytes).stream(spark), _run(checkpoint, interval)
+    scorer, figures = load_model(spark, model), Table.ensure(spark, table, tables.PERFORMANCE)
+    live_tables.track_performance(messages, scorer, figures, run).awaitTermination()
 
 
 def stream_reports(
@@ -137,12 +177,19 @@ def stream_reports(
     checkpoint: str,
     *,
     interval: str = DEFAULT_INTERVAL,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Merge analyst reports into the cache as they arrive."""
-    arriving = stream_dataset(spark, updates, schema.EXPLANATION_UPDATE)
+    arriving = _arriving(spark, updates, schema.EXPLANATION_UPDATE, checkpoint, batch_bytes)
     table = Table.ensure(spark, cache, tables.EXPLANATIONS)
     live_tables.merge_explanations(arriving, table, _run(checkpoint, interval)).awaitTermination()
 
 
+def _arriving(
+    spark: SparkSession, path: str, columns: StructType, checkpoint: str, batch_bytes: int
+) -> DataFrame:
+    return stream_dataset(spark, path, columns, checkpoint, **batch_limit(batch_bytes))
+
+
 def _run(checkpoint: str, interval: str) -> Run:
     return Run(checkpoint, None if interval == ONCE else interval)

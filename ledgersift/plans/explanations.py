@@ -73,6 +73,14 @@ def generate_shapley_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return explaining.generate_reports(alerts, cache, TemplateAnalyst(), forest)
 
 
+def report_chosen_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley values and a report for each id that analysts have worked on, flagged or not."""
+    chosen = read_table(spark, data_dir, "explanation_updates")
+    cache = scratch_table(spark, EXPLANATIONS, data_dir, "cached_explanations")
+    alerts, forest = _alerts(spark, data_dir), Forest(spark, data_dir)
+    return explaining.report_on(chosen, alerts, cache, TemplateAnalyst(), forest)
+
+
 def upsert_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pending reports into the cache, and say what became of each id."""
     cache = scratch_table(spark, EXPLANATIONS, data_dir, "cached_explanations")

@@ -1,11 +1,11 @@
-"""Queries that compare the model's stored decisions with confirmed labels."""
+"""Queries on how well the system works: its decisions against the labels, and its delays."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgersift.functions.times import second_of
 from ledgersift.jobs import monitoring
-from ledgersift.operators import performance
+from ledgersift.operators import latency, performance
 from ledgersift.plans.inputs import read_table
 from ledgersift.sources.storage import scratch_folder
 from ledgersift.sources.tables import PERFORMANCE, Table
@@ -27,3 +27,8 @@ def rolling_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures and the verdict over a rolling hour, every five minutes."""
     alerts = read_table(spark, data_dir, "fraud_alerts")
     return performance.rolling_performance(alerts, second_of(F.col("txn_time")))
+
+
+def alert_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, how many alerts were stored within five seconds, and how late the slowest were."""
+    return latency.hourly_latency(read_table(spark, data_dir, "fraud_alerts"))

@@ -25,3 +25,22 @@ ROLLING_PERFORMANCE = f"""
         {PERFORMANCE_FIGURES}, {_VERDICT}
     FROM fraud_alerts, range(1, 13) steps(step)
     WHERE txn_time IS NOT NULL AND {HAS_OUTCOME} GROUP BY 1"""
+
+_LATENCY_PERCENTILES = ", ".join(
+    f"min(micros) FILTER (100 * place >= {percent} * alerts) / 1e6 AS p{percent}_s"
+    for percent in (50, 95, 99)
+)
+
+ALERT_LATENCY_REPORT = f"""
+    WITH latencies AS (
+        SELECT to_timestamp({window_of_alert("60")}) AS hour_start,
+            epoch_us(min(created_at)) - floor(txn_time)::BIGINT * 1000000
+                - round((txn_time - floor(txn_time)) * 1e6)::BIGINT AS micros
+        FROM fraud_alerts WHERE txn_time IS NOT NULL GROUP BY transaction_id, txn_time),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY micros) AS place,
+            count(*) OVER (PARTITION BY hour_start) AS alerts
+        FROM latencies)
+    SELECT hour_start, alerts, count(*) FILTER (micros < 5000000) AS on_time,
+        on_time / alerts AS on_time_share, {_LATENCY_PERCENTILES}, max(micros) / 1e6 AS max_s
+    FROM placed GROUP BY hour_start, alerts"""

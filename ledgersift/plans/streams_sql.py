@@ -10,8 +10,10 @@ from ledgersift.plans.shared_sql import (
     JSON_OBJECTS,
     PERFORMANCE_FIGURES,
     count_where,
+    decided,
     json_number,
     json_text,
+    scored,
     time_micros,
 )
 
@@ -55,3 +57,15 @@ STREAM_EXPLANATION_UPSERTS = """
     WHERE transaction_id IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY transaction_id ORDER BY generated_at DESC, update_id DESC NULLS LAST) = 1"""
+
+_HISTORY = f"(SELECT *, model_score AS ml_score FROM {scored('labelled_transactions', 'row_id')})"
+
+REPLAY_AND_RECONCILE = f"""
+    SELECT row_id, 'txn_' || (row_number() OVER (ORDER BY row_id) - 1) AS transaction_id,
+        coalesce(is_fraud_final, 0)::BIGINT AS stored_alerts,
+        if(is_fraud_final = 1, ml_score, NULL) AS ml_score,
+        if(is_fraud_final = 1, severity, NULL) AS severity,
+        CASE is_fraud WHEN 1 THEN if(is_fraud_final = 1, 'caught', 'missed')
+            WHEN 0 THEN if(is_fraud_final = 1, 'false_alarm', 'cleared')
+            ELSE 'unlabelled' END AS outcome
+    FROM {decided(_HISTORY)}"""

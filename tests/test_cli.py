@@ -63,6 +63,11 @@ def test_from_training_to_the_analyst(spark, run, tmp_path):
     assert "txn_10 " in found and "$" in found
     assert "FRAUD" in run("show-alert", alerts, "txn_10")
 
+    assert len(run("latest", alerts, "--limit", 3).splitlines()) == 4
+    assert "p99_s" in run("latency", alerts)
+    shown = run("report-on", alerts, store / "explanations", model, "txn_10", "txn_none")
+    assert "Recommended Action" in shown and "source: no_alert" in shown
+
     run("write-reports", alerts, store / "explanations")
     assert read_dataset(spark, str(store / "explanations")).count() == raised
     run("stream-severities", alerts, tmp_path / "severities", tmp_path / "checkpoint", *once)
@@ -81,6 +86,22 @@ def test_a_stored_split_tests_the_rows_that_training_holds_out(spark, run, tmp_p
     assert sorted(values(stored, "row_id")) == sorted(values(held_out, "row_id"))
 
 
+def test_a_saved_regression_serves_the_scoring_commands(spark, run, tiny_data, tmp_path):
+    labelled, model = f"{tiny_data}/labelled_transactions.parquet", tmp_path / "model"
+    run("deploy-baseline", labelled, model)
+    assert "ROC-AUC" in run("evaluate", labelled, model, tmp_path / "evaluation")
+    run("rehearse", labelled, model, tmp_path / "rehearsal")
+    assert not read_dataset(spark, f"{tmp_path}/rehearsal/store/alerts").isEmpty()
+
+
+def test_from_shop_payments_to_their_monitor(run, tiny_data, tmp_path):
+    model, alerts, topic = tmp_path / "model", tmp_path / "log", f"{tiny_data}/txn_messages.parquet"
+    run("deploy-merchant-classifier", f"{tiny_data}/merchant_transactions.parquet", model)
+    run("stream-shop-alerts", topic, model, alerts, tmp_path / "checkpoint", "--interval", "once")
+    shown = run("refresh-merchant-monitor", alerts, tmp_path / "monitor", "--csv")
+    assert int(shown.split()[-4]) > 0
+
+
 def test_requests_are_scored_at_a_given_threshold(spark, run, tiny_data, tmp_path):
     requests = f"{tiny_data}/scoring_requests.parquet"
     run("score-requests", requests, tiny_data, tmp_path, "--threshold", 0.25)
