@@ -1,4 +1,4 @@
-"""Running array code on columns in blocks of bounded size, and joining small results back."""
+"""Running array code on columns in blocks of bounded size."""
 
 import uuid
 from collections.abc import Callable, Iterator
@@ -12,9 +12,6 @@ from ledgersift.llm.arrays import blocks
 # Working arrays are tens of times larger than their text, and should stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
 
-# Rows of an id and a flag or two: about 50 MB as a hash table.
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def text_of(name: str = "text") -> Column:
     """A column as valid UTF-8 text: empty for null, with U+FFFD in place of broken bytes."""
@@ -55,8 +52,3 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     held = rows.withColumn(holder, struct)
     names = held.schema[holder].dataType.names
     return held.withColumns({name: F.col(holder)[name] for name in names}).drop(holder)
-
-
-def broadcast_if_small(rows: DataFrame, most_rows: int = MAX_BROADCAST_IDS) -> DataFrame:
-    """Count narrow, stored rows, and mark them for broadcast if they are few. Others shuffle."""
-    return F.broadcast(rows) if rows.count() <= most_rows else rows

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import arrays
-from ledgersift.llm.columns import broadcast_if_small, map_blocks, text_of
+from ledgersift.llm.columns import map_blocks, text_of
 from ledgersift.llm.words import Words
-from ledgersift.operators.skew import lookup
+from ledgersift.operators.skew import broadcast_if_small, lookup
 from ledgersift.sources import storage
 
 # A seed comes with the hashes of the words around it: about 50 MB in all.

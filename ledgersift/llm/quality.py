@@ -96,8 +96,8 @@ def fit_quality(
     gives any text with words the score 0.5.
 
     Args:
-        max_training_rows: The scorer is fitted on at most so many distinct texts, those with the
-            smallest hashes. Copies count once, and a rerun draws the same texts.
+        max_training_rows: The scorer is fitted on at most so many distinct texts, drawn by their
+            hashes. Copies count once, and a rerun draws the same texts.
     """
     votes = labellers or default_labellers()
     texts = docs.select(text_of().alias("text"))
@@ -106,7 +106,9 @@ def fit_quality(
     stored_votes = {name: F.col("votes")[place] for place, name in enumerate(votes)}
     with storage.temporary_copy(ballots, "votes") as stored:
         labels = fit_label_model(stored, stored_votes)
-        drawn = top_rows(stored.distinct(), [F.asc("key")], max_training_rows)
+        # A rough first draw leaves a few times the sample, whatever the size of the corpus.
+        rough = stored.where(F.pmod("key", labels.n_rows + 1) < 4 * max_training_rows)
+        drawn = top_rows(rough.distinct(), [F.asc("key")], max_training_rows)
         targets = drawn.select("key", labels.posterior(stored_votes).alias("target"))
         chosen = texts.withColumn("key", F.xxhash64("text")).join(F.broadcast(targets), "key")
         shards = max(min(labels.n_rows, max_training_rows) // _ROWS_PER_SHARD, 1)

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import arrays
-from ledgersift.llm.columns import blockwise, broadcast_if_small, map_blocks, text_of
+from ledgersift.llm.columns import blockwise, map_blocks, text_of
 from ledgersift.llm.components import DisjointSets, connected_components
-from ledgersift.operators.skew import lookup
+from ledgersift.operators.skew import broadcast_if_small, lookup
 from ledgersift.session import parallelism
 from ledgersift.sources import storage
 
