@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import arrays
+from ledgersift.llm.bloom import BloomFilter
 from ledgersift.llm.columns import map_blocks, text_of
 from ledgersift.llm.words import Words
 from ledgersift.operators.skew import broadcast_if_small, lookup
@@ -82,7 +83,8 @@ def find_overlaps(
     )
     seeds = storage.materialise(seeds.distinct(), "benchmark-seeds")
     seed_count = seeds.count()
-    hits = _seeds(docs, "doc_id", overlap, SeedFilter(seeds, seed_count)).drop("n_words")
+    wanted = BloomFilter(seeds.select("seed"), seed_count)
+    hits = _seeds(docs, "doc_id", overlap, wanted).drop("n_words")
     if seed_count <= max_broadcast_seeds:
         joined = hits.join(F.broadcast(seeds), "seed")
     else:
@@ -127,39 +129,8 @@ def drop_contaminated(
     return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
-class SeedFilter:
-    """A Bloom filter of at most 32 MB. An overfull one lets more seeds through, and loses none."""
-
-    _PROBES = 4
-    _BITS_PER_SEED = 64
-    _MOST_BITS = 1 << 28
-
-    def __init__(self, seeds: DataFrame, count: int):
-        bits = min(1 << (self._BITS_PER_SEED * max(count, 1)).bit_length(), self._MOST_BITS)
-        self._last = bits - 1
-        low, high = F.col("seed").bitwiseAND(self._last), F.shiftright("seed", 32)
-        probes = [(low + step * high).bitwiseAND(self._last) for step in range(self._PROBES)]
-        filled = (
-            seeds.select(F.explode(F.array(*probes)).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(bit & 63)))").alias("bits"))
-            .toArrow()
-        )
-        self._words = np.zeros(bits // 64, np.int64)
-        self._words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-
-    def passing(self, seeds: np.ndarray) -> np.ndarray:
-        """The places of the seeds that may be in the benchmark."""
-        places = np.arange(len(seeds))
-        for step in range(self._PROBES):
-            bit = (seeds + step * (seeds >> 32)) & self._last
-            passed = np.flatnonzero(self._words[bit >> 6] >> (bit & 63) & 1)
-            places, seeds = places[passed], seeds[passed]
-        return places
-
-
 def _seeds(
-    rows: DataFrame, id_column: str, overlap: Overlap, wanted: SeedFilter | None = None
+    rows: DataFrame, id_column: str, overlap: Overlap, wanted: BloomFilter | None = None
 ) -> DataFrame:
     id_type = rows.schema[id_column].dataType.simpleString()
     fields = "seed long, start long, end long, n_words long, words array<long>"
@@ -169,7 +140,7 @@ def _seeds(
 
 
 def _block_seeds(
-    overlap: Overlap, wanted: SeedFilter | None, block: pa.RecordBatch
+    overlap: Overlap, wanted: BloomFilter | None, block: pa.RecordBatch
 ) -> pa.RecordBatch:
     words, found = Words(block["text"]), []
     for number, mask in enumerate(overlap.masks):

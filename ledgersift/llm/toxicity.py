@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgersift.llm import arrays
+from ledgersift.llm.bloom import BloomFilter
 from ledgersift.llm.columns import blockwise, map_blocks, text_of, with_fields
 from ledgersift.llm.weak_labels import sigmoid
 from ledgersift.llm.words import Words
-from ledgersift.operators.skew import broadcast_if_small, use_all_cores
+from ledgersift.operators.skew import MAX_BROADCAST_IDS, use_all_cores
 from ledgersift.sources import storage
 
 SIGNIFICANCE = 0.05
@@ -187,13 +188,9 @@ def fit_toxicity(
     Other labels are ignored, and an id with both counts as toxic. Without any labelled document
     the model finds no passage, and scores every text 0.1.
     """
-    known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    verdicts = known.agg(F.max("toxic").cast("long").alias("toxic"))
-    texts = docs.select("doc_id", text_of().alias("text"))
     # Copies of a text share a fold, so that none can vouch for another.
-    examples = texts.join(broadcast_if_small(verdicts), "doc_id").select(
-        "text", "toxic", F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
-    )
+    fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
+    examples = labelled_texts(docs, labels).select("text", "toxic", fold)
     with storage.temporary_copy(examples, "labelled-texts") as stored:
         examples = use_all_cores(stored, "text")
         lexicon = _fit_lexicon(examples)
@@ -204,6 +201,24 @@ def fit_toxicity(
     return ToxicityModel(lexicon, law, significance, *link)
 
 
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS
+) -> DataFrame:
+    """``doc_id``, ``text`` and ``toxic`` of the labelled documents.
+
+    Few labels are broadcast. More are joined by a shuffle, behind a Bloom filter of their ids.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1))
+    same_kind = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    verdicts = known.groupBy(same_kind).agg(F.max("toxic").cast("long").alias("toxic"))
+    texts, count = docs.select("doc_id", text_of().alias("text")), known.count()
+    if count <= max_broadcast_ids:
+        return texts.join(F.broadcast(verdicts), "doc_id")
+    hashed = F.xxhash64("doc_id")
+    labelled = BloomFilter(verdicts.select(hashed), count).may_hold(hashed)
+    return texts.where(labelled).join(verdicts, "doc_id")
+
+
 def _fit_lexicon(examples: DataFrame) -> Lexicon:
     """A toxic use counts once per wording around it, or copies would make all their words toxic."""
     schema = "word string, toxic long, context long, fold long, n long"

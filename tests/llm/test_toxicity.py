@@ -7,7 +7,7 @@ import pytest
 
 from ledgersift.llm import queries, toxicity
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support import auc, frame, records, values
+from tests.support import auc, frame, records, tuples, values
 
 LABELS = "doc_id long, toxic int"
 
@@ -66,6 +66,15 @@ def test_odd_texts_score_as_harmless(spark, model):
     assert 0 < score < 0.1 and model.score(docs.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("max_broadcast_ids", [0, 1000])
+def test_every_label_meets_its_text(spark, max_broadcast_ids):
+    marks = [(number, number % 2) for number in range(0, 900, 3)]
+    labels = frame(spark, "doc_id int, toxic int", [*marks, (0, 1)])
+    docs = documents(spark, map(str, range(600)))
+    joined = toxicity.labelled_texts(docs, labels, max_broadcast_ids)
+    assert sorted(tuples(joined)) == [(n, str(n), n % 2 or n == 0) for n in range(0, 600, 3)]
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [ABUSE])
     untrained = toxicity.fit_toxicity(docs, frame(spark, LABELS, []))
