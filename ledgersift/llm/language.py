@@ -133,7 +133,7 @@ def fit_languages(docs: DataFrame, vocabulary: Vocabulary, iterations: int = 3)
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES`` languages.
     """
-    known = docs.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
+    known = docs.select(F.col("lang").cast("string"), text_of().alias("text")).dropna(subset="lang")
     sizes = sorted(known.groupBy("lang").count().take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")

@@ -105,10 +105,7 @@ class Tokenizer:
         model = spec["model"]
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._pattern = regex.compile(_LOWER_CASE_WORDS if self._lowers else _VERBATIM)
-        plain = model["type"] == "BPE" and not any(
-            model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")
-        )
-        if not plain or self._split_quickly(_PROBE) != self._split_by_library(_PROBE):
+        if not _is_plain_bpe(spec) or self._split_quickly(_PROBE) != self._split_by_library(_PROBE):
             raise ValueError(f"{path} is not a byte-level BPE of a known layout")
 
         ids, suffix = model["vocab"], model["end_of_word_suffix"] or ""
@@ -168,6 +165,15 @@ class Tokenizer:
         return [text[start:end] for _, (start, end) in self._pre_tokenizer.pre_tokenize_str(text)]
 
 
+def _is_plain_bpe(spec: dict) -> bool:
+    """Whether all merges always apply, and special strings match just as they are written."""
+    model, ways = spec["model"], ["single_word", "lstrip", "rstrip"]
+    ways += ["normalized"] if spec["normalizer"] else []
+    options = list(map(model.get, ["dropout", "continuing_subword_prefix", "ignore_merges"]))
+    options += [token[way] for token in spec["added_tokens"] for way in ways]
+    return model["type"] == "BPE" and not any(options)
+
+
 def _is_settled(text: str) -> bool:
     """Whether all Unicode versions treat a text alike: it is composed and has no new characters."""
     rare = set(_BEYOND_LATIN.findall(text))
