@@ -24,7 +24,6 @@ from tests.support import executed_plan, frame, settings, tuples, values
         requests.invalid_requests,
         requests.score_request_batches,
         requests.request_batch_responses,
-        merchants.merchant_split,
         alerts.recent_alerts,
     ],
 )
@@ -35,7 +34,14 @@ def test_needs_no_shuffle(spark, tiny_data, query):
 def test_filters_do_not_repeat_parsing_or_scoring(spark, tiny_data):
     plan = executed_plan(scoring.score_message_backlog(spark, tiny_data))
     assert plan.count("ArrowEvalPython") == 1
-    assert plan.count("from_json(StructField") == plan.count("from_json(ArrayType") == 1
+    flat, sealed, tagged = "StructField(transaction_id", "ArrayType", "StructField(:transaction_id"
+    assert [plan.count(f"from_json({parse}") for parse in (flat, sealed, tagged)] == [1, 1, 1]
+
+
+def test_a_random_split_counts_copies_before_it_shuffles(spark, tiny_data):
+    steps = executed_plan(merchants.merchant_split(spark, tiny_data)).splitlines()
+    scans = [place for place, step in enumerate(steps) if "FileScan" in step]
+    assert scans and all("partial_count" in steps[place - 2] for place in scans)
 
 
 def test_search_criteria_reach_the_scan(spark, tiny_data):
