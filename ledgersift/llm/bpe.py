@@ -12,11 +12,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgersift.llm.arrays import batches_of, list_array, list_offsets, offsets_of, ranges, row_sums
-from ledgersift.llm.columns import blockwise, text_of
+from ledgersift.llm import arrays
+from ledgersift.llm.columns import blockwise, text_of, with_fields
 from ledgersift.llm.tokenizer import Merges, Tokenizer
 
 # Larger blocks share more pieces, and need more memory.
@@ -34,8 +34,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     A special string in a text becomes its special token, and none is added. A null or empty text
     gives an empty list.
     """
-    token_ids = blockwise(partial(encode_texts, tokenizer), "array<int>", PIECE_BLOCK_BYTES)
-    return docs.withColumn("token_ids", token_ids(text_of()))
+    return docs.withColumn("token_ids", _token_ids(tokenizer))
 
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -48,24 +47,48 @@ def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return rows.withColumn("decoded_text", F.make_valid_utf8(spelled.cast("string")))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encode`` and ``decode`` in one Python worker per task, which takes much less memory.
+
+    This also adds ``token_bytes``: the ids as little-endian unsigned 32-bit integers, as training
+    shards hold them.
+    """
+    fields = "token_ids array<int>, token_bytes binary, decoded_text binary"
+    both = blockwise(partial(_pack_and_decode, tokenizer), fields)(_token_ids(tokenizer))
+    return with_fields(docs, both).withColumn("decoded_text", text_of("decoded_text"))
+
+
 def encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The token ids of one block of texts."""
     pieces = tokenizer.split(texts.to_pylist())
     specials = pa.array([[token] for token in tokenizer.specials.values()], pa.list_(pa.int32()))
     ordinary = _merge_pieces(tokenizer.merges, *tokenizer.symbols(pieces.ordinary))
     in_order = pa.concat_arrays([specials, ordinary]).take(pieces.numbers)
-    return list_array(in_order.values, in_order.offsets.to_numpy()[pieces.offsets])
+    return arrays.list_array(in_order.values, in_order.offsets.to_numpy()[pieces.offsets])
 
 
 def decode_ids(tokenizer: Tokenizer, token_ids: pa.ListArray) -> pa.Array:
     """The bytes that one block of token lists stands for."""
     ids = token_ids.flatten().fill_null(-1).to_numpy()
     known = (0 <= ids) & (ids < len(tokenizer.spellings))
-    offsets = offsets_of(row_sums(known, list_offsets(token_ids)))
-    spelled = list_array(tokenizer.spellings.take(ids[known]), offsets)
+    offsets = arrays.offsets_of(arrays.row_sums(known, arrays.list_offsets(token_ids)))
+    spelled = arrays.list_array(tokenizer.spellings.take(ids[known]), offsets)
     return pc.binary_join(spelled, tokenizer.separator)
 
 
+def _token_ids(tokenizer: Tokenizer) -> Column:
+    return blockwise(partial(encode_texts, tokenizer), "array<int>", PIECE_BLOCK_BYTES)(text_of())
+
+
+def _pack_and_decode(tokenizer: Tokenizer, token_ids: pa.ListArray) -> pa.StructArray:
+    ids, offsets = token_ids.flatten().to_numpy().astype("<u4"), arrays.list_offsets(token_ids)
+    return arrays.struct_array(
+        token_ids=token_ids,
+        token_bytes=pa.array([each.tobytes() for each in np.split(ids, offsets[1:-1])]),
+        decoded_text=decode_ids(tokenizer, token_ids),
+    )
+
+
 def _merge_pieces(merges: Merges, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     """The tokens of each piece. Pieces whose trees are equally wide are merged side by side."""
     lengths = np.diff(offsets)
@@ -73,10 +96,10 @@ def _merge_pieces(merges: Merges, symbols: np.ndarray, offsets: np.ndarray) -> p
     widths = 1 << np.frexp(lengths)[1].astype(np.int64)
     for width in np.unique(widths).tolist():
         alike = np.flatnonzero(widths == width)
-        for batch in batches_of(widths[alike], _LEAVES_AT_ONCE):
+        for batch in arrays.batches_of(widths[alike], _LEAVES_AT_ONCE):
             chosen = alike[batch]
-            places = ranges(offsets[chosen], lengths[chosen])
-            slots = ranges(np.arange(len(chosen)) * width, lengths[chosen])
+            places = arrays.ranges(offsets[chosen], lengths[chosen])
+            slots = arrays.ranges(np.arange(len(chosen)) * width, lengths[chosen])
             grid = np.full((len(chosen), width), merges.nothing)
             grid.flat[slots] = symbols[places]
             if width - 1 <= LONGEST_BATCHED_PIECE:
@@ -85,7 +108,8 @@ def _merge_pieces(merges: Merges, symbols: np.ndarray, offsets: np.ndarray) -> p
                 grid = np.array([_merge_one(merges, tokens) for tokens in grid.tolist()])
             symbols[places] = grid.take(slots)
     kept = symbols != merges.nothing
-    return list_array(symbols[kept].astype(np.int32), offsets_of(row_sums(kept, offsets)))
+    counts = arrays.row_sums(kept, offsets)
+    return arrays.list_array(symbols[kept].astype(np.int32), arrays.offsets_of(counts))
 
 
 def _merge_one(merges: Merges, tokens: list[int]) -> list[int]:

@@ -4,10 +4,6 @@ The tables are ``documents``, ``benchmark``, ``labels``, ``embeddings`` and ``co
 Vocabularies are read from the folder that TOKENIZER_DIR names.
 """
 
-from hashlib import sha256
-from itertools import pairwise
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +18,7 @@ from ledgersift.llm import (
     token_counts,
     toxicity,
 )
-from ledgersift.llm.arrays import list_offsets
-from ledgersift.llm.columns import blockwise, text_of
+from ledgersift.llm.columns import text_of
 from ledgersift.llm.tokenizer import Tokenizer, ranked_words, vocabulary_file
 from ledgersift.operators.skew import use_all_cores
 from ledgersift.plans.inputs import read_table
@@ -139,16 +134,11 @@ def encode_and_digest(docs: DataFrame) -> DataFrame:
     tokenizer = Tokenizer(vocabulary_file(WORD_TOKENIZER))
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": blockwise(_digest_ids, "string")(F.col("token_ids")),
+        "ids_sha256": F.sha2("token_bytes", 256),
         "decoded_sha256": F.sha2("decoded_text", 256),
     }
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
-    return decoded.withColumns(digests).drop("decoded_text")
-
-
-def _digest_ids(token_ids: pa.ListArray) -> pa.Array:
-    ids = token_ids.flatten().to_numpy().astype("<u4")
-    return pa.array([sha256(ids[a:b]).hexdigest() for a, b in pairwise(list_offsets(token_ids))])
+    encoded = bpe.encode_and_decode(docs, tokenizer)
+    return encoded.withColumns(digests).drop("token_bytes", "decoded_text")
 
 
 def _fold(folds: int) -> Column:

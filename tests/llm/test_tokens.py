@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgersift.llm import bpe, queries, token_counts
 from ledgersift.llm.tokenizer import Tokenizer, vocabulary_file
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, with_clashes
-from tests.support import frame, values
+from tests.support import executed_plan, frame, values
 
 FRAGMENTS = (
     " |  |\n|\n\n|\x1c|\x85|\xa0|'|re|'ll|'ve|a|aaaa|the|ing|=|!|12|é|é|Σ|İ|日本|😀".split("|")
@@ -59,7 +59,13 @@ def test_encoding_and_decoding_equal_the_librarys(spark, either):
     decoded = library.decode_batch(expected, skip_special_tokens=False)
     assert [row["decoded_text"] for row in rows] == decoded
     assert not tokenizer.verbatim or decoded == [text or "" for text in texts]
-    assert bpe.encode(docs.limit(0), tokenizer).isEmpty()
+    assert by_id(bpe.encode_and_decode(docs, tokenizer).drop("token_bytes")) == rows
+    assert bpe.encode_and_decode(docs.limit(0), tokenizer).isEmpty()
+
+
+def test_a_round_trip_takes_one_python_worker_and_no_shuffle(spark, verbatim):
+    plan = executed_plan(bpe.encode_and_decode(documents(spark, ["a"]), verbatim[0]))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_every_character_is_split_and_folded_as_the_library_does(either):
