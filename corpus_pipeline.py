@@ -4,6 +4,9 @@ Each stage takes all that the stage before it kept. All but the last return the
 ``documents``. Results are stored between stages, so a lost executor costs only its running tasks.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,22 +14,43 @@ from ledgersift.llm import decontamination, quality, queries, secret_scan, simha
 from ledgersift.plans.inputs import read_table
 from ledgersift.sources import storage
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# Spark would hand Python up to 64 MB of text at once, and each side holds several copies of that.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Bound the session's Arrow batches before a stage runs, unless that is configured already."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        if spark.conf.get(BATCH_SETTING, None) is None:
+            spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
 
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a quality model, learned from these documents, rejects; wordless texts too."""
     return quality.fit_quality(docs).keep_good(docs)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each SimHash group."""
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that overlap an item of the folder's ``benchmark`` table."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker. All documents stay, and a changed one is measured anew."""
     whole = docs.select("text", F.struct("*").alias("original"))
@@ -39,6 +63,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return redacted.select(row.alias("row")).select("row.*")
 
 
+@_in_small_batches
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, with digests of the ids and of their decoded text."""
     return queries.encode_and_digest(docs).drop("text")
