@@ -19,7 +19,7 @@ HIGHLIGHT_QUANTILE = 0.75
 
 # A tree's sample is drawn task by task, so the number of tasks depends on the rows alone: a few
 # small tasks, and more only when each has a full load.
-_SMALL_TASKS, _SMALL_LOAD, _FULL_LOAD = 8, 1_000, 100_000
+_SMALL_TASKS, _SMALL_LOAD, _FULL_LOAD = 4, 2_000, 100_000
 
 
 @dataclass(frozen=True)
