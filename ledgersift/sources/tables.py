@@ -225,13 +225,14 @@ class Table:
         elif storage.count_matches(self.spark, written) < self.version:
             raise FileNotFoundError(f"early writes to {self.path} are gone; name a checkpoint")
 
-        reader = self.spark.readStream.schema(self.layout.schema).options(**options)
-        outside = adopted in start["folders"] and reader.parquet(_streamable(self.spark, adopted))
         folder = F.regexp_extract("_metadata.file_path", rf".*/(\d+/({_ADDED}|{_COMPACTED}))/", 1)
         later = folder.endswith(_ADDED) & (folder > storage.version_name(start["version"] + 1))
+        reader = self.spark.readStream.schema(self.layout.schema).options(**options)
         own = reader.parquet(written, recursiveFileLookup=True)
         own = own.where(folder.isin(start["folders"]) | later)
-        return own.unionByName(outside) if outside else own
+        if adopted not in start["folders"]:
+            return own
+        return own.unionByName(_stream_files(self.spark, adopted, self.layout.schema, options))
 
     def write(self, rows: DataFrame, batch: StreamBatch | None = None) -> Written:
         """Add rows, wholly or not at all. No rows make no new version.
@@ -395,7 +396,7 @@ def stream_dataset(
 ) -> DataFrame:
     """Stream a ``Table`` or plain Parquet data, whichever is at a path."""
     if storage.last_version(spark, path) is None:
-        return spark.readStream.schema(columns).options(**options).parquet(_streamable(spark, path))
+        return _stream_files(spark, path, columns, options)
     return Table(spark, path).read_stream(checkpoint, **options)
 
 
@@ -418,7 +419,10 @@ def _publish(spark: SparkSession, staging: storage.Staging, layout: Layout, stat
     staging.publish()
 
 
-def _streamable(spark: SparkSession, path: str) -> str:
+def _stream_files(
+    spark: SparkSession, path: str, columns: StructType, options: Mapping[str, str]
+) -> DataFrame:
     """A file stream wants a folder or a pattern, so a single file is named by a pattern."""
     parent, slash, name = path.rpartition("/")
-    return f"{parent}{slash}{{{name}}}" if storage.is_file(spark, path) else path
+    source = f"{parent}{slash}{{{name}}}" if storage.is_file(spark, path) else path
+    return spark.readStream.schema(columns).options(**options).parquet(source)
