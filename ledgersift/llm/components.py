@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgersift.operators.skew import lookup
 from ledgersift.sources import storage
 
 # About 100 MB of working arrays.
@@ -39,8 +40,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     The graph is contracted until what is left fits one task, which finishes it. In a contraction
     every node moves into its neighbour of the smallest hash, or stays, which removes a constant
     share of the nodes even from a long chain (Bögeholz et al., "In-database connected component
-    analysis", ICDE 2020). Neighbours are reduced before each shuffle, so a hub needs no large
-    task, and every step is stored in the shared folder. Loops and links with a null are ignored.
+    analysis", ICDE 2020). Neighbours are reduced before each shuffle and joined in slices, so
+    neither a hub nor a giant component needs a large task. Every step is stored in the shared
+    folder. Loops and links with a null are ignored.
     """
     with ExitStack() as copies:
 
@@ -50,7 +52,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         links, moves = stored(links.select("a", "b").where("a != b")), []
         while links.count() > links_per_task:
             moves.append(stored(_choose_hosts(links, seed=len(moves))))
-            moved = _follow(_follow(links, "a", moves[-1]), "b", moves[-1]).where("a != b")
+            half_moved = stored(_follow(links, "a", moves[-1]).distinct())
+            moved = _follow(half_moved, "b", moves[-1]).where("a != b")
             links = stored(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
         hosts = links.coalesce(1).mapInArrow(_finish, "node long, host long")
@@ -74,7 +77,7 @@ def _choose_hosts(links: DataFrame, seed: int) -> DataFrame:
 
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their hosts, where they have one."""
-    joined = rows.join(moves.toDF(column, "moved_to"), column, "left")
+    joined = lookup(rows, moves.toDF(column, "moved_to"), column, F.struct(*rows.columns))
     return joined.withColumn(column, F.coalesce("moved_to", column)).select(rows.columns)
 
 
