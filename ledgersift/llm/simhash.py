@@ -47,7 +47,7 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
 def group_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``fingerprint`` and ``component_id``; see ``group_fingerprints``.
+    """Per document: ``doc_id``, ``fingerprint`` and what ``group_fingerprints`` adds to them.
 
     Null and wordless texts have equal fingerprints, and so are duplicates of each other.
     """
@@ -58,10 +58,12 @@ def group_near_duplicates(
 def group_fingerprints(
     prints: DataFrame, max_distance: int = MAX_DISTANCE, slice_size: int = SLICE_SIZE
 ) -> DataFrame:
-    """Add ``component_id`` to stored rows of ``doc_id`` and ``fingerprint``.
+    """Add ``component_id`` and ``kept`` to stored rows of ``doc_id`` and ``fingerprint``.
 
-    It is the smallest id that can be reached in steps of at most ``max_distance`` differing bits.
-    Rows without an id link like any other, and get null only if their whole group has none.
+    ``component_id`` is the smallest id that can be reached in steps of at most ``max_distance``
+    differing bits. Rows without an id link like any other, and get null only if their whole group
+    has none. ``kept`` marks the row with that id, and its repeats; if the id has several
+    fingerprints in the group, the smallest decides.
     """
     if not 0 <= max_distance < BITS // 2:
         raise ValueError(f"the distance must be from 0 to {BITS // 2 - 1}")
@@ -74,9 +76,14 @@ def group_fingerprints(
             "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
         )
         rooted = storage.materialise(rooted, "fingerprint-groups")
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    seniority = F.struct(F.col("first_id").isNull(), "first_id", "fingerprint")
+    names = rooted.groupBy("root").agg(
+        F.min("first_id").alias("component_id"), F.min_by("fingerprint", seniority).alias("keeper")
+    )
     named = lookup(rooted.drop("first_id"), names, "root", F.col("fingerprint")).drop("root")
-    return lookup(prints, named, "fingerprint", F.col("doc_id"))
+    grouped = lookup(prints, named, "fingerprint", F.col("doc_id"))
+    kept = F.expr("doc_id <=> component_id AND fingerprint = keeper")
+    return grouped.withColumn("kept", kept).drop("keeper")
 
 
 def drop_near_duplicates(
@@ -84,27 +91,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each group of near duplicates, keep the document with the smallest id, with all columns.
 
-    If that document was stored several times, one of its rows stays.
+    Exactly one row of each group stays, even if several share that id or the group has no id.
     """
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    kept = F.when(F.col("doc_id").eqNullSafe(F.col("component_id")), F.col("fingerprint"))
-    per_id = groups.groupBy("doc_id").agg(
-        F.count("*").alias("n"), F.collect_set(kept).alias("kept")
-    )
-    affected = storage.materialise(per_id.where("n > size(kept)"), "duplicates")
+    per_id = groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.bool_or("kept").alias("kept"))
+    affected = storage.materialise(per_id.where("n > 1 OR NOT kept"), "duplicates")
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
         ids = broadcast_if_small(ids.select("doc_id"))
         return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
 
     # An id decides alone unless several rows share it; those need their fingerprints again.
-    shared = affected.select("doc_id", F.explode("kept").alias("fingerprint"))
+    shared = affected.where("kept")
     if shared.isEmpty():
         return matching(affected, "left_anti")
     rows = matching(shared, "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
     key = F.struct("doc_id", "fingerprint").alias("key")
     one_each = with_fingerprint(rows, shingle_words).groupBy(key).agg(F.first("row").alias("row"))
-    survivors = one_each.join(shared.select(key), "key", "left_semi").select("row.*")
+    survivors = one_each.join(groups.where("kept").select(key), "key", "left_semi").select("row.*")
     return matching(affected, "left_anti").union(survivors)
 
 
