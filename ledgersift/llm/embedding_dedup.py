@@ -39,9 +39,10 @@ def group_similar_vectors(
 ) -> DataFrame:
     """Link rows of equal ``label`` whose ``embedding`` has a cosine of at least the threshold.
 
-    A row links with nothing if its ``vec_id``, label or vector is null, or the vector is empty,
-    zero or holds a null or non-finite number. Vectors of different lengths never link. A repeated
-    row is another vector, but an id must not name two different ones. Other columns are ignored.
+    A row links with nothing if its label or vector is null, or the vector is empty, zero or holds
+    a null or non-finite number. Vectors of different lengths never link. Ids play no part in
+    linking: a row whose ``vec_id`` is null or repeated is a vector like any other, and a group is
+    named null only if it has no id at all. Other columns are ignored.
 
     Returns:
         Per row: ``vec_id``; ``n_links``, the other rows that it links with directly;
@@ -51,9 +52,11 @@ def group_similar_vectors(
         raise ValueError("a cosine lies between -1 and 1")
     rows = vectors.select("vec_id", "label", "embedding", _identity().alias("identity"))
     distinct = rows.dropna(subset="identity").groupBy("identity", "label", "embedding")
-    weighed = distinct.agg(F.expr("bigint(min(vec_id)) AS point"), F.count("*").alias("weight"))
+    weighed = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("weight"))
+    # The numbers are stored before any use, so a task that runs again cannot change them.
+    numbered = weighed.withColumn("point", F.monotonically_increasing_id())
     with ExitStack() as copies:
-        points = copies.enter_context(storage.temporary_copy(weighed, "points"))
+        points = copies.enter_context(storage.temporary_copy(numbered, "points"))
         meetings = _meetings(points, float(chords(threshold)), cell_size, copies)
         spread = meetings.repartition(task_budget(vectors.sparkSession), "a", "b")
         linked = spread.groupBy("a", "b").applyInArrow(
@@ -63,14 +66,16 @@ def group_similar_vectors(
 
         components = connected_components(found.selectExpr("point AS a", "root AS b"))
         totals = found.groupBy("point").agg((F.sum("partners") - 1).alias("n_links"))
-        groups = (
-            points.select("identity", "point")
+        rooted = (
+            points.select("identity", "first_id", "point")
             .join(totals, "point")
-            .join(components.toDF("point", "component"), "point", "left")
-            .select("identity", "n_links", F.coalesce("component", "point").alias("component"))
+            .join(components.toDF("point", "root"), "point", "left")
+            .select("identity", "first_id", "n_links", F.coalesce("root", "point").alias("root"))
         )
-        groups = storage.materialise(groups, "vector-groups")
+        rooted = storage.materialise(rooted, "vector-groups")
 
+    names = rooted.groupBy("root").agg(F.min("first_id").alias("component"))
+    groups = lookup(rooted.drop("first_id"), names, "root", F.col("identity")).drop("root")
     component = F.coalesce("component", "vec_id")
     return lookup(rows.select("vec_id", "identity"), groups, "identity", F.col("vec_id")).select(
         "vec_id",
@@ -84,7 +89,7 @@ def _identity() -> Column:
     """A digest of label and vector, or null for a row that cannot link."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = finite & F.exists("embedding", lambda x: x != 0)
-    usable &= F.col("label").isNotNull() & F.col("vec_id").isNotNull()
+    usable &= F.col("label").isNotNull()
     halves = (F.xxhash64(F.lit(seed), "label", "embedding").alias(f"h{seed}") for seed in (1, 2))
     return F.when(usable, F.struct(*halves))
 

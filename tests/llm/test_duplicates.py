@@ -61,6 +61,12 @@ def test_components_of_a_chain_and_a_hub(spark, links_per_task):
     assert_same_rows(tuples(found), expected)
 
 
+def test_components_of_hubs_that_fill_several_slices(spark):
+    spokes = spark.range(2, 20_000).selectExpr("id % 2 AS a", "id AS b")
+    found = connected_components(spokes.union(spokes.select("b", "a")), links_per_task=5_000)
+    assert sorted(tuples(found)) == [(node, node % 2) for node in range(20_000)]
+
+
 def test_simhash_groups_of_the_sample_corpus(spark, tiny_data):
     prints = list(map(fingerprint, by_id(queries.read_documents(spark, tiny_data), "text")))
     rows = by_id(queries.simhash_duplicates(spark, tiny_data))
@@ -116,6 +122,12 @@ def test_one_row_of_each_group_stays_even_if_ids_repeat_or_lack(spark):
     assert_same_rows(tuples(kept, "doc_id", "text"), [(1, one), (2, two), (None, three)])
 
 
+def test_near_copies_under_one_id_or_none_leave_one_row(spark):
+    rows = [(1, 0), (1, 1), (None, 2), (None, -1), (None, -2)]
+    grouped = simhash.group_fingerprints(frame(spark, "doc_id long, fingerprint long", rows))
+    assert_same_rows(tuples(grouped.where("kept"), "doc_id", "fingerprint"), [(1, 0), (None, -2)])
+
+
 def test_cover_tree_levels_are_nested_and_halve_their_radii():
     tree = CoverTree(clusters(800, seed=1))
     for depth, (above, level) in enumerate(zip(tree.levels, tree.levels[1:]), 1):
@@ -151,7 +163,7 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
     rows += [(20, [1.0, 1.0], None), (21, [1.0, 1.0], None), (22, [1.0, 1.0], 2)]
-    rows += [(23, [1.0, 1.0, 0.0], 2), (None, [1.0, 1.0], 2)]
+    rows += [(23, [1.0, 1.0, 0.0], 2), (None, [1.0, -1.0], 2)]
     alone = [(row[0], 0, row[0], True) for row in rows]
     rows += [(30, [1e300, 1e300], 1), (31, [1e-300, 1e-300], 1), (31, [1e-300, 1e-300], 1)]
     rows += [(40, [7.0, 1.0, 0.0], 1), (41, [7.0, 0.0, 1.0], 1)]
@@ -161,6 +173,16 @@ def test_odd_vectors_link_with_nothing_and_the_threshold_itself_links(spark):
     assert embedding_dedup.group_similar_vectors(vectors.limit(0)).isEmpty()
 
 
+def test_null_and_repeated_ids_do_not_change_what_links(spark):
+    east, north, west = [1.0, 0.0], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(1, east, 0), (1, north, 0), (1, east, 1), (2, [1.0, 0.01], 0), (0, north, 0)]
+    rows += [(None, east, 1), (None, west, 0), (None, [-1.0, 0.01], 0)]
+    found = embedding_dedup.group_similar_vectors(failing_at_first(frame(spark, VECTORS, rows)))
+    expected = [(1, 1, 1), (1, 1, 0), (1, 1, 1), (2, 1, 1), (0, 1, 0)]
+    expected += [(None, 1, 1), (None, 1, None), (None, 1, None)]
+    assert_same_rows(tuples(found, "vec_id", "n_links", "component_id"), expected)
+
+
 def test_vector_groups_of_the_sample_table(spark, tiny_data):
     rows = records(spark.read.parquet(f"{tiny_data}/embeddings.parquet").orderBy("vec_id"))
     vectors, labels = (np.array([row[name] for row in rows]) for name in ("embedding", "label"))
