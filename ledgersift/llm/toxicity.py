@@ -10,9 +10,10 @@ that allows for the text's length; the significant runs together give the probab
 Both calibrations use scores from lexicons that never saw the text in question.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from math import log
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -29,10 +30,12 @@ from ledgersift.llm.words import Words
 from ledgersift.operators.skew import MAX_BROADCAST_IDS, use_all_cores
 from ledgersift.sources import storage
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 SIGNIFICANCE = 0.05
 
-# Every task receives the lexicon. If more terms qualify, those with the most toxic uses are kept.
-MAX_TERMS = 200_000
+# Every task receives the lexicon, which takes about 60 MB with so many terms.
+MAX_TERMS = 1_000_000
 
 # A longer word also counts as its first letters, which covers inflections that were never seen.
 STEM_LETTERS = 5
@@ -60,10 +63,7 @@ class Lexicon:
         # Column f is fitted without fold f, and the last column on everything.
         clean, toxic = np.moveaxis(_without_each_fold(uses), -1, 0)
         all_clean, all_toxic = _without_each_fold(totals[None])[0].T + 1.0
-        share = all_toxic / (all_clean + all_toxic)
-        clean, toxic = clean + _PRIOR_USES * (1 - share), toxic + _PRIOR_USES * share
-        log_odds = np.log(toxic / all_toxic) - np.log(clean / all_clean)
-        telling = log_odds - _STANDARD_ERRORS * np.sqrt(1 / toxic + 1 / clean) > _MIN_LOG_ODDS
+        toxic, log_odds, telling = _estimate(clean, toxic, all_clean, all_toxic, np.log)
 
         is_stem = np.array(pc.ends_with(terms, "*"), bool)
         covered = [(toxic * telling)[kind].sum(axis=0) for kind in (is_stem, ~is_stem)]
@@ -181,19 +181,25 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, significance: float = SIGNIFICANCE
+    docs: DataFrame,
+    labels: DataFrame,
+    significance: float = SIGNIFICANCE,
+    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from all documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Other labels are ignored, and an id with both counts as toxic. Without any labelled document
     the model finds no passage, and scores every text 0.1.
+
+    Raises:
+        ValueError: If more than ``max_terms`` terms are telling. None is ever left out.
     """
     # Copies of a text share a fold, so that none can vouch for another.
     fold = F.pmod(F.xxhash64("text"), FOLDS).alias("fold")
     examples = labelled_texts(docs, labels).select("text", "toxic", fold)
     with storage.temporary_copy(examples, "labelled-texts") as stored:
         examples = use_all_cores(stored, "text")
-        lexicon = _fit_lexicon(examples)
+        lexicon = _fit_lexicon(examples, max_terms)
         runs = with_fields(examples, lexicon.runs(F.col("text"), F.col("fold"))).drop("text")
         with storage.temporary_copy(runs, "held-out-runs") as held_out:
             law = _fit_extreme_values(held_out.where("toxic = 0"))
@@ -219,7 +225,7 @@ def labelled_texts(
     return texts.where(labelled).join(verdicts, "doc_id")
 
 
-def _fit_lexicon(examples: DataFrame) -> Lexicon:
+def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
     """A toxic use counts once per wording around it, or copies would make all their words toxic."""
     schema = "word string, toxic long, context long, fold long, n long"
     uses = map_blocks(examples, _count_uses, schema, 1 << 21).groupBy("word", "toxic", "context")
@@ -232,19 +238,51 @@ def _fit_lexicon(examples: DataFrame) -> Lexicon:
     cell = 2 * F.col("fold") + F.col("toxic")
     cells = F.array(*(F.sum(F.when(cell == at, n).otherwise(0)) for at in range(2 * FOLDS)))
     per_term = counted.select("*", term).dropna().groupBy("term").agg(cells.alias("uses"))
-    clean, toxic = (sum(F.col("uses")[2 * fold + y] for fold in range(FOLDS)) for y in (0, 1))
+    _, toxic = _uses_in(list(range(FOLDS)))
 
     wanted = per_term.where((toxic > 1) | (F.col("term") == ""))
     with storage.temporary_copy(wanted, "term-counts") as terms:
         everything = terms.where("term = ''").first()
         totals = np.reshape(everything["uses"] if everything else [0] * 2 * FOLDS, (FOLDS, 2))
-        all_clean, all_toxic = totals.sum(axis=0).astype(float).tolist()
-        leaning = terms.where(toxic * all_clean > 2 * clean * all_toxic)
-        chosen = leaning.orderBy(toxic.desc(), "term").limit(MAX_TERMS).toArrow()
+        telling = terms.where((F.col("term") != "") & _ever_telling(totals))
+        if (size := telling.count()) > max_terms:
+            raise ValueError(f"the lexicon needs {size} terms, but max_terms is {max_terms}")
+        chosen = telling.toArrow().sort_by("term")
     counts = chosen["uses"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2)
     return Lexicon(chosen["term"].combine_chunks(), counts, totals)
 
 
+def _uses_in(folds: list[int]) -> list[Column]:
+    """A term's clean and toxic uses in some folds."""
+    return [sum(F.col("uses")[2 * fold + label] for fold in folds) for label in (0, 1)]
+
+
+def _ever_telling(totals: np.ndarray) -> Column:
+    """Whether a term has a score of its own in the whole lexicon, or in one that lacks a fold."""
+
+    def telling_without(left_out: int) -> Column:
+        folds = [fold for fold in range(FOLDS) if fold != left_out]
+        all_clean, all_toxic = (totals[folds].sum(axis=0) + 1.0).tolist()
+        return _estimate(*_uses_in(folds), all_clean, all_toxic, F.log)[-1]
+
+    return F.greatest(*map(telling_without, range(FOLDS + 1)))
+
+
+def _estimate(
+    clean: Counts,
+    toxic: Counts,
+    all_clean: np.ndarray | float,
+    all_toxic: np.ndarray | float,
+    logarithm: Callable[[Counts], Counts],
+) -> tuple[Counts, Counts, Counts]:
+    """Under the prior: a term's toxic uses, its log-odds, and whether these are surely high."""
+    share = all_toxic / (all_clean + all_toxic)
+    clean, toxic = clean + _PRIOR_USES * (1 - share), toxic + _PRIOR_USES * share
+    log_odds = logarithm(toxic / all_toxic) - logarithm(clean / all_clean)
+    standard_error = (1 / toxic + 1 / clean) ** 0.5
+    return toxic, log_odds, log_odds - _STANDARD_ERRORS * standard_error > _MIN_LOG_ODDS
+
+
 def _count_uses(block: pa.RecordBatch) -> pa.RecordBatch:
     """Toxic texts give a row per word and wording, and clean ones a count per word and fold."""
     words = Words(block["text"])

@@ -75,6 +75,20 @@ def test_every_label_meets_its_text(spark, max_broadcast_ids):
     assert sorted(tuples(joined)) == [(n, str(n), n % 2 or n == 0) for n in range(0, 600, 3)]
 
 
+def test_only_telling_terms_reach_the_lexicon(model):
+    terms = set(model.lexicon.terms.to_pylist())
+    assert {"grubn*", "blort"} <= terms and terms.isdisjoint(prose(80, 100).lower().split())
+    assert (model.lexicon.scores[:-1].max(axis=1) > 0).all()
+
+
+def test_a_lexicon_that_is_too_large_is_refused_rather_than_cut(spark):
+    toxic = [f"{prose(5, seed)} grubnik {prose(5, -seed)}" for seed in range(1, 200)]
+    docs = documents(spark, [*toxic, *(prose(10, seed) for seed in range(300, 900))])
+    labels = docs.selectExpr("doc_id", "int(text LIKE '%grubnik%') AS toxic")
+    with pytest.raises(ValueError, match="max_terms is 1"):
+        toxicity.fit_toxicity(docs, labels, max_terms=1)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     docs = documents(spark, [ABUSE])
     untrained = toxicity.fit_toxicity(docs, frame(spark, LABELS, []))
