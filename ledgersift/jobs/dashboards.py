@@ -4,6 +4,8 @@ A DataFrame lists its files when it is made, so all panels of a refresh show the
 the data even while a stream keeps adding to it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,8 +20,8 @@ from ledgersift.sources.storage import temporary_copy
 
 def refresh_alert_overview(alerts: DataFrame, folder: str) -> Edition:
     """The analysts' overview of the alert table."""
-    panels = {**_overview(alerts), "per_minute": alert_summaries.minute_series(alerts)}
-    return publish(panels, folder)
+    with _overview(alerts) as panels:
+        return publish(panels, folder)
 
 
 def refresh_file_overview(files: DataFrame, folder: str) -> Edition:
@@ -32,9 +34,9 @@ def refresh_line_overview(lines: DataFrame, folder: str) -> Edition:
     kept = alert_files.in_table_form(alert_files.first_lines(lines))
     # A line's place in the folder settles ties, as the id does in the alert table.
     placed = kept.withColumn("alert_id", F.struct(*alert_files.PLACE)).drop(*alert_files.PLACE)
-    with temporary_copy(placed.withColumn("severity", clean_severity()), "alert-lines") as alerts:
-        panels = {**_overview(alerts), "score_trend": alert_lists.score_trend(alerts)}
-        return publish(panels, folder)
+    cleaned = placed.withColumn("severity", clean_severity())
+    with temporary_copy(cleaned, "alert-lines") as alerts, _overview(alerts) as panels:
+        return publish({**panels, "score_trend": alert_lists.score_trend(alerts)}, folder)
 
 
 def refresh_merchant_monitor(
@@ -52,10 +54,9 @@ def refresh_merchant_monitor(
         return publish(panels, folder)
 
 
-def _overview(alerts: DataFrame) -> dict[str, DataFrame]:
-    return {
-        "headline": alert_summaries.headline(alerts),
-        "latest_alerts": alert_lists.for_display(alerts),
-        "score_histogram": alert_summaries.score_histogram(alerts),
-        "by_type": alert_summaries.counts_by_type(alerts),
-    }
+@contextmanager
+def _overview(alerts: DataFrame) -> Iterator[dict[str, DataFrame]]:
+    """The latest alerts, and the figures and charts, which share one pass over all alerts."""
+    with cached(alert_summaries.overview_cells(alerts)) as cells:
+        latest = alert_lists.for_display(alerts)
+        yield {**alert_summaries.overview_panels(cells), "latest_alerts": latest}

@@ -21,12 +21,7 @@ FINEST_BINS = 1_000_000
 
 def headline(alerts: DataFrame) -> DataFrame:
     """One row: how many alerts there are, how risky they are and how much money they move."""
-    return alerts.agg(
-        F.count("*").alias("total_alerts"),
-        *_risk_and_money(),
-        F.count_if(F.lower("severity") == "critical").alias("critical_alerts"),
-        F.count_if(F.col("rule_flag") == 1).alias("rule_alerts"),
-    )
+    return alerts.agg(F.count("*").alias("total_alerts"), *_risk_and_money(), *_causes())
 
 
 def for_display(figures: DataFrame) -> DataFrame:
@@ -68,17 +63,12 @@ def counts_by_type(alerts: DataFrame) -> DataFrame:
 
 def score_histogram(alerts: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """The number of scored alerts per severity and bin, with ``bins`` equal bins from 0 to 1."""
-    score, bin_no = known_score(), F.col("bin_no")
-    # Comparing with the nearest edge is exact where the product score * bins is a hair off.
-    edge = F.rint(score * bins)
-    place = F.least(F.when(score < edge / bins, edge - 1).otherwise(edge), F.lit(bins - 1))
     counts = (
-        alerts.where(score.isNotNull())
-        .groupBy(place.cast("int").alias("bin_no"), clean_severity().alias("severity"))
+        alerts.where(known_score().isNotNull())
+        .groupBy(_bin_no(bins).alias("bin_no"), clean_severity().alias("severity"))
         .agg(F.count("*").alias("alerts"))
     )
-    edges = (bin_no / bins).alias("bin_start"), ((bin_no + 1) / bins).alias("bin_end")
-    return counts.select("bin_no", "severity", *edges, "alerts")
+    return _with_edges(counts, bins)
 
 
 def fitting_bins(alerts: DataFrame, most: int = MAX_CHART_BINS) -> int:
@@ -97,21 +87,89 @@ def fitting_bins(alerts: DataFrame, most: int = MAX_CHART_BINS) -> int:
 
 def minute_rollup(alerts: DataFrame) -> DataFrame:
     """Per minute of transaction time: alerts with an id, confirmed frauds and model flags."""
-    minute = window_start(second_of(F.col("txn_time"))).alias("minute_start")
-    return (
-        alerts.where(F.col("txn_time").isNotNull())
-        .groupBy(minute)
-        .agg(
-            F.count("transaction_id").alias("total_alerts"),
-            total("is_fraud_true").alias("true_fraud"),
-            total("is_fraud_ml").alias("ml_flagged"),
-        )
-    )
+    timed = alerts.where(F.col("txn_time").isNotNull())
+    return timed.groupBy(_minute().alias("minute_start")).agg(*_minute_figures())
 
 
 def minute_series(alerts: DataFrame) -> DataFrame:
     """``minute_rollup`` in the long form that a line chart takes: a row per minute and series."""
-    series = minute_rollup(alerts).unpivot(
+    return _as_series(minute_rollup(alerts))
+
+
+def overview_cells(alerts: DataFrame) -> DataFrame:
+    """All that ``overview_panels`` needs, from one pass over the alerts.
+
+    Every alert counts in two cells: that of its type, severity and score bin, and that of its
+    minute, which is marked ``per_minute``.
+    """
+    keys = {"level": clean_severity(), "bin_no": _bin_no(HISTOGRAM_BINS), "minute_start": _minute()}
+    kind, minute = ["txn_type", "level", "bin_no"], ["minute_start"]
+    cells = alerts.withColumns(keys).groupingSets([kind, minute], *kind, *minute)
+    return cells.agg(
+        (F.grouping("minute_start") == 0).alias("per_minute"),
+        F.count("*").alias("alerts"),
+        F.count(known_score()).alias("scored"),
+        F.count("txn_time").alias("timed"),
+        *_risk_and_money(),
+        *_causes(),
+        *_minute_figures(),
+    )
+
+
+def overview_panels(cells: DataFrame) -> dict[str, DataFrame]:
+    """``headline``, ``score_histogram``, ``counts_by_type`` and ``minute_series`` from cells."""
+    kinds = cells.where("NOT per_minute").withColumnRenamed("level", "severity")
+    alerts = F.sum("alerts").alias("alerts")
+    summed = ("high_risk_alerts", "total_amount", "critical_alerts", "rule_alerts")
+    figures = kinds.agg(
+        total("alerts").alias("total_alerts"),
+        F.expr("try_divide(sum(avg_score * scored), sum(scored))").alias("avg_score"),
+        *(total(name).alias(name) for name in summed),
+    )
+    per_bin = kinds.where("scored > 0").groupBy("bin_no", "severity").agg(alerts)
+    return {
+        "headline": figures,
+        "score_histogram": _with_edges(per_bin, HISTOGRAM_BINS),
+        "by_type": kinds.groupBy("txn_type", "severity").agg(alerts),
+        "per_minute": _as_series(cells.where("per_minute AND timed > 0")),
+    }
+
+
+def _bin_no(bins: int) -> Column:
+    score = known_score()
+    # Comparing with the nearest edge is exact where the product score * bins is a hair off.
+    edge = F.rint(score * bins)
+    place = F.least(F.when(score < edge / bins, edge - 1).otherwise(edge), F.lit(bins - 1))
+    return F.when(score.isNotNull(), place.cast("int"))
+
+
+def _with_edges(counts: DataFrame, bins: int) -> DataFrame:
+    bin_no = F.col("bin_no")
+    edges = (bin_no / bins).alias("bin_start"), ((bin_no + 1) / bins).alias("bin_end")
+    return counts.select("bin_no", "severity", *edges, "alerts")
+
+
+def _minute() -> Column:
+    return window_start(second_of(F.col("txn_time")))
+
+
+def _minute_figures() -> list[Column]:
+    return [
+        F.count("transaction_id").alias("total_alerts"),
+        total("is_fraud_true").alias("true_fraud"),
+        total("is_fraud_ml").alias("ml_flagged"),
+    ]
+
+
+def _causes() -> list[Column]:
+    return [
+        F.count_if(F.lower("severity") == "critical").alias("critical_alerts"),
+        F.count_if(F.col("rule_flag") == 1).alias("rule_alerts"),
+    ]
+
+
+def _as_series(minutes: DataFrame) -> DataFrame:
+    series = minutes.unpivot(
         ["minute_start", "total_alerts"], ["true_fraud", "ml_flagged"], "series", "series_count"
     )
     return series.select("minute_start", "series", "series_count", "total_alerts")

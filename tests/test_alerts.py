@@ -118,6 +118,23 @@ def test_a_refresh_shows_the_table_as_it_was_opened(spark, tmp_path):
     assert values(latest_edition(spark, folder).read("headline"), "total_alerts") == [2]
 
 
+@pytest.mark.parametrize("chosen", ["true", "false", "ml_score IS NULL OR isnan(ml_score)"])
+def test_panels_from_one_pass_equal_those_made_one_by_one(spark, tiny_data, chosen):
+    odd = made_up.alerts(spark, {}, {"ml_score": math.nan, "txn_time": 5.0}, {"ml_score": 1.0})
+    sample = spark.read.parquet(f"{tiny_data}/fraud_alerts.parquet")
+    alerts = sample.unionByName(odd, allowMissingColumns=True).where(chosen)
+    separate = {
+        "headline": alert_summaries.headline(alerts),
+        "score_histogram": alert_summaries.score_histogram(alerts),
+        "by_type": alert_summaries.counts_by_type(alerts),
+        "per_minute": alert_summaries.minute_series(alerts),
+    }
+    together = alert_summaries.overview_panels(alert_summaries.overview_cells(alerts))
+    for name, expected in separate.items():
+        assert together[name].dtypes == expected.dtypes
+        assert_same_rows(tuples(together[name]), tuples(expected))
+
+
 @pytest.mark.parametrize(
     ("tp", "fp", "fn", "verdict"),
     [(7, 3, 3, "good"), (7, 3, 4, "acceptable"), (1, 1, 0, "acceptable"), (0, 0, 2, "retrain")],
