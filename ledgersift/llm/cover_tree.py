@@ -53,13 +53,17 @@ class CoverTree:
             self.levels.append(self._measure(np.flatnonzero(opens)))
         self.vectors = scaled[self.order]
 
-    def children(self, depth: int, nodes: np.ndarray) -> tuple[np.ndarray, Level]:
-        """The nodes below some of a level, and their balls. A point is its own only child."""
+    def children(self, depth: int, nodes: np.ndarray) -> tuple[np.ndarray, Level, np.ndarray]:
+        """The nodes below some of a level, their balls, and their parents' places in ``nodes``.
+
+        A point is its own only child.
+        """
         above, below = (self.levels[min(at, len(self.levels) - 1)] for at in (depth, depth + 1))
         first = below.starts.searchsorted(above.starts[nodes])
         end = below.starts.searchsorted(above.starts[nodes] + above.sizes[nodes])
         children = arrays.ranges(first, end - first)
-        return children, Level(*(column[children] for column in below))
+        parents = np.repeat(np.arange(len(nodes)), end - first)
+        return children, Level(*(column[children] for column in below)), parents
 
     def _measure(self, starts: np.ndarray) -> Level:
         sizes = np.diff(starts, append=len(self.points))
@@ -103,16 +107,21 @@ class Links:
         # Both are kept as differences, so that one entry at each end serves a whole ball.
         self._gains, self._welds = np.zeros((2, len(order) + 1), np.int64)
 
-        pending = [(0, np.array([0]), np.array([0]))]
+        # An entry: left nodes, right nodes, and which of their pairs are still open.
+        pending = [(0, np.array([0]), np.array([0]), np.array([[True]]))]
         while pending:
-            depth, node, others = pending.pop()
-            nodes, balls = left.children(depth, node)
-            others, other_balls = right.children(depth, others)
+            depth, nodes, others, opened = pending.pop()
+            nodes, balls, parents = left.children(depth, nodes)
+            others, other_balls, other_parents = right.children(depth, others)
+            opened = opened.take(other_parents, axis=1)
             for first in range(0, len(nodes), _ROWS_AT_ONCE):
-                some = Level(*(column[first : first + _ROWS_AT_ONCE] for column in balls))
-                undecided = self._decide(some, other_balls)
-                for row in np.flatnonzero(undecided.any(axis=1)):
-                    pending.append((depth + 1, nodes[[first + row]], others[undecided[row]]))
+                block = slice(first, first + _ROWS_AT_ONCE)
+                some = Level(*(column[block] for column in balls))
+                undecided = self._decide(some, other_balls, opened[parents[block]])
+                rows, columns = undecided.any(axis=1), undecided.any(axis=0)
+                if rows.any():
+                    still_open = undecided[rows][:, columns]
+                    pending.append((depth + 1, nodes[block][rows], others[columns], still_open))
 
         welded = np.flatnonzero(self._welds.cumsum())
         self._sets.join(welded, welded + 1)
@@ -120,13 +129,18 @@ class Links:
         self.partners = self._gains.cumsum()[place_of]
         self.roots = order[self._sets.roots][place_of]
 
-    def _decide(self, left: Level, right: Level) -> np.ndarray:
-        """Link the pairs of balls that are wholly close, and mark those that must be opened."""
+    def _decide(self, left: Level, right: Level, opened: np.ndarray) -> np.ndarray:
+        """Link the open pairs of balls that are wholly close, and mark those that stay open."""
         cosines = self._left.points[left.starts] @ self._right.points[right.starts].T
-        margins = chords(cosines) - chords(self._threshold)
-        undecided = margins <= left.radii[:, None] + (right.radii + SLACK)
-        rows, columns = np.nonzero(undecided)
-        close = margins[rows, columns] + left.radii[rows] + right.radii[columns] <= -SLACK
+        reach = chords(self._threshold)
+        # A chord d has the cosine 1 - d^2 / 2, so the bound needs no square root for each pair.
+        allowance = np.add.outer((left.radii + reach + SLACK) / 2**0.5, right.radii / 2**0.5)
+        allowance *= allowance
+        allowance += cosines
+        undecided = opened & (allowance >= 1)
+        rows, columns = np.divmod(np.flatnonzero(undecided), len(right.starts))
+        farthest = chords(cosines[rows, columns]) + left.radii[rows] + right.radii[columns]
+        close = farthest <= reach - SLACK
         single = np.flatnonzero((left.sizes[rows] == 1) & (right.sizes[columns] == 1))
         row, column = rows[single], columns[single]
         close[single] = self._reach(cosines[row, column], left.starts[row], right.starts[column])
