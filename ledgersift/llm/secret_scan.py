@@ -42,6 +42,8 @@ _CONTEXTS = (
     rf"(?i)(?:\bbearer|authorization: basic) +({_BARE_VALUE})",
     r"://[^\s/:@]*:([^\s/@\[\]]+)@",
 )
+# No name in those patterns is longer, with the word characters that may follow it.
+_LONGEST_NAME = 32
 
 # Every pattern above needs one of these, which a single pass of an automaton can rule out.
 _HINTS = f"(?i:{_NAMES}|bearer|authorization)|://[^/ ]*@|AKIA|[0-9a-f]{{32}}"
@@ -115,8 +117,7 @@ class _Scanner:
                     price = self._price(match[1]) if kind == "assign" else {}
                     yield finding(kind, match.start(), *match.span(1)) | price
         for pattern in _CONTEXTS:
-            for match in re.finditer(pattern, text):
-                start, end = match.span(match.lastindex)
+            for start, end in _values(re.compile(pattern), text):
                 if not all(covered[start:end]) and text[start:end] != REDACTED:
                     price = self._price(text[start:end])
                     if price["log_guesses"] >= self._min_log_guesses:
@@ -127,6 +128,19 @@ class _Scanner:
         return {"log_guesses": cost, "segments": "+".join(each.kind for each in segments)}
 
 
+def _values(context: re.Pattern, text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the values that stand in a context.
+
+    What looks like a value can be the name of the next one, as in "secret: password: ...". So the
+    end of each value is searched again; the rest is not, which keeps the scan linear.
+    """
+    resume = 0
+    while match := context.search(text, resume):
+        start, end = match.span(match.lastindex)
+        yield start, end
+        resume = max(start, end - _LONGEST_NAME)
+
+
 def _redact(scanner: _Scanner, texts: pa.Array) -> pa.Array:
     """The texts that change, and null for the others, which then need not travel back."""
     redacted = [None] * len(texts)

@@ -100,3 +100,15 @@ def test_hard_values_are_redacted_and_easy_ones_stay(spark):
     assert by_id(redacted, "text") == [*hidden.values(), *harmless]
     assert not any(by_id(secret_scan.find_secrets(redacted, queries.ordinary_words()), "secrets"))
     assert secret_scan.find_secrets(docs.limit(0)).isEmpty()
+
+
+def test_a_name_that_looks_like_a_value_hides_no_secret(spark):
+    hidden = {
+        "secret: password: x7#Kq9!mZ2": "secret: [REDACTED]: [REDACTED]",
+        "token: secret: k8Vq2zz91Lm": "token: secret: [REDACTED]",
+        "the secret is password is x7#Kq9!mZ2": "the secret is password is [REDACTED]",
+        "--token --password x7#Kq9!mZ2": "--token --password [REDACTED]",
+        "pwd=" * 20_000 + " x7#Kq9!mZ2": "pwd=[REDACTED] [REDACTED]",
+    }
+    redacted = secret_scan.redact_secrets(documents(spark, hidden), queries.ordinary_words())
+    assert by_id(redacted, "text") == list(hidden.values())
