@@ -28,6 +28,7 @@ from ledgersift.sources.frames import small_frame
 _STATE_FILE = "_state.json"
 _START_FILE = "table_start.json"
 _ADDED, _COMPACTED = "added", "compacted"
+_FOLDER_OF_FILE = rf".*/(\d+/({_ADDED}|{_COMPACTED}))/"
 _DAY, _SECONDS_PER_DAY = "utc_day", 86_400
 
 # monotonically_increasing_id() keeps a row's place within its task in the low 33 bits.
@@ -100,6 +101,7 @@ class _State:
         recent: Later folders, oldest first. With a key, their rows replace all earlier ones.
         next_id: The lowest unused id; None until the adopted data has been searched for it.
         last_batches: The last batch that each stream has written.
+        file_count: How many data files this version wrote.
     """
 
     adopted: str | None = None
@@ -107,6 +109,7 @@ class _State:
     recent: Sequence[str] = ()
     next_id: int | None = None
     last_batches: Mapping[str, int] = field(default_factory=dict)
+    file_count: int = 1
 
     @property
     def folders(self) -> list[str]:
@@ -210,7 +213,7 @@ class Table:
                 write since the first.
 
         Raises:
-            FileNotFoundError: If there is no checkpoint and superseded folders have been removed.
+            FileNotFoundError: If superseded folders were removed before the stream had read them.
         """
         written = f"{self.path}/[0-9]*/{{{_ADDED},{_COMPACTED}}}"
         adopted = self._state.adopted
@@ -222,10 +225,11 @@ class Table:
                 storage.write_json(self.spark, note, present)
             if storage.exists(self.spark, note):
                 start = storage.read_json(self.spark, note)
+            self._require_unread_files(checkpoint, start["version"], start["folders"])
         elif storage.count_matches(self.spark, written) < self.version:
             raise FileNotFoundError(f"early writes to {self.path} are gone; name a checkpoint")
 
-        folder = F.regexp_extract("_metadata.file_path", rf".*/(\d+/({_ADDED}|{_COMPACTED}))/", 1)
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
         later = folder.endswith(_ADDED) & (folder > storage.version_name(start["version"] + 1))
         reader = self.spark.readStream.schema(self.layout.schema).options(**options)
         own = reader.parquet(written, recursiveFileLookup=True)
@@ -293,13 +297,36 @@ class Table:
         return [path for path in unneeded if storage.exists(self.spark, path)]
 
     def _open(self, version: int) -> None:
-        saved = storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
+        saved = self._saved(version)
         self.layout = Layout(StructType.fromJson(saved["layout"].pop("schema")), **saved["layout"])
         self.version, self._state = version, _State(**saved["state"])
 
+    def _saved(self, version: int) -> dict:
+        return storage.read_json(self.spark, f"{self._version_path(version)}/{_STATE_FILE}")
+
     def _version_path(self, version: int) -> str:
         return f"{self.path}/{storage.version_name(version)}"
 
+    def _require_unread_files(self, checkpoint: str, version: int, folders: Sequence[str]) -> None:
+        """Check that each file which a stream needs is either in its log or still in the table.
+
+        A file stream passes over whatever is gone by the time it looks. It needs the folders that
+        it started from at a version, and all writes since.
+        """
+        taken = _files_taken(self.spark, checkpoint, folders)
+        # Files are taken oldest first, so only the last write that was begun can be unfinished.
+        first = max([version + 1, *map(_version_of, taken)])
+        later = (f"{storage.version_name(at)}/{_ADDED}" for at in range(first, self.version + 1))
+        for folder in (*folders, *later):
+            if folder == self._state.adopted or storage.exists(self.spark, f"{self.path}/{folder}"):
+                continue
+            state = _State(**self._saved(_version_of(folder))["state"])
+            if folder in state.folders and taken.get(folder, 0) < state.file_count:
+                raise FileNotFoundError(
+                    f"{self.path}/{folder} was removed before the stream had read it; "
+                    "rebuild the stream's result with a new checkpoint"
+                )
+
     def _changes(self) -> DataFrame:
         """The rows of the recent folders. Only those written since a compaction are aggregated."""
         if not self.layout.key or len(self._state.recent) == 1:
@@ -367,7 +394,9 @@ class Table:
         return storage.Staging(self.spark, self._version_path(self.version + 1))
 
     def _advance(self, staging: storage.Staging, **changes: object) -> None:
-        state = replace(self._state, **changes)
+        files = (f"{staging.path}/{depth}/part-*" for depth in ("*", f"*/{_DAY}=*"))
+        file_count = sum(storage.count_matches(self.spark, pattern) for pattern in files)
+        state = replace(self._state, file_count=file_count, **changes)
         _publish(self.spark, staging, self.layout, state)
         self.version, self._state = self.version + 1, state
 
@@ -406,6 +435,22 @@ def _by_kind(folders: Sequence[str]) -> tuple[list[str], list[str]]:
     return compacted, [name for name in folders if name not in compacted]
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.partition("/")[0])
+
+
+def _files_taken(spark: SparkSession, checkpoint: str, folders: Sequence[str]) -> dict[str, int]:
+    """How many files a stream's log lists of some data folders, and of the newest that it knows."""
+    logs = f"{checkpoint}/sources/*/[0-9]*"
+    if not storage.count_matches(spark, logs):
+        return {}
+    files = spark.read.json(logs, "path string").where(F.col("path").rlike(_FOLDER_OF_FILE))
+    folder = F.regexp_extract("path", _FOLDER_OF_FILE, 1).alias("folder")
+    counts = files.distinct().groupBy(folder).count()
+    newest = counts.orderBy(F.desc("folder")).limit(1)
+    return dict(counts.where(F.col("folder").isin(list(folders))).union(newest).collect())
+
+
 def _unused_id(first_id: int, tasks: int) -> Column:
     """Tasks take turns in the id sequence, so ids are distinct without a shuffle or a count."""
     place = F.monotonically_increasing_id() % _PLACES_PER_TASK

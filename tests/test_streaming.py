@@ -4,7 +4,7 @@ import json
 import shutil
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from ledgersift.jobs import ingestion
 from ledgersift.models.scoring import PythonScorer
@@ -79,6 +79,33 @@ def test_a_stream_started_after_a_clean_up_counts_every_alert(spark, tmp_path):
     assert counted() == 210 == alerts.read().count()
 
 
+@pytest.mark.parametrize("files_read", [0, 1])
+def test_a_stream_that_missed_removed_alerts_refuses_to_resume(spark, tmp_path, files_read):
+    alerts, checkpoint = Table.ensure(spark, f"{tmp_path}/a b", tables.ALERTS), f"{tmp_path}/run"
+    alerts.write(made_up.alerts(spark, {}))
+
+    def take_files(last_batch):
+        def stop_after(rows, batch_id):
+            assert batch_id < last_batch, "made-up outage"
+
+        arriving = alerts.read_stream(checkpoint, maxFilesPerTrigger="1")
+        writer = arriving.writeStream.foreachBatch(stop_after).trigger(availableNow=True)
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
+
+    take_files(1)
+    alerts.write(made_up.alerts(spark, *[{}] * 9).coalesce(1).repartition(3))
+    if files_read:
+        with pytest.raises(StreamingQueryException, match="made-up outage"):
+            take_files(1 + files_read)
+    alerts.compact()
+    already_read, missed = alerts.superseded_folders()
+    shutil.rmtree(already_read)
+    assert alerts.read_stream(checkpoint).isStreaming
+    shutil.rmtree(missed)
+    with pytest.raises(FileNotFoundError, match="2/added was removed before"):
+        alerts.read_stream(checkpoint)
+
+
 def test_a_backlog_is_cut_into_batches_that_list_no_history(
     spark, forest, batches, tmp_path, monkeypatch
 ):
