@@ -1,5 +1,6 @@
-"""Growing a forest with ``pyspark.ml`` and saving it as the two tables that ``Forest`` reads."""
+"""Growing a forest and saving it as the two tables that ``Forest`` reads."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from math import ceil
 
@@ -7,8 +8,9 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgersift.models import forest
+from ledgersift.models import forest, tree_growth
 from ledgersift.models.encoding import Encoding
+from ledgersift.models.splits import Splitter
 from ledgersift.operators.labels import class_sizes, require_both_classes
 from ledgersift.operators.sampling import SEED
 from ledgersift.session import cached
@@ -21,13 +23,18 @@ HIGHLIGHT_QUANTILE = 0.75
 # small tasks, and more only when each has a full load.
 _SMALL_TASKS, _SMALL_LOAD, _FULL_LOAD = 4, 2_000, 100_000
 
+# Spark reads the rows of a file in one batch, however long their lists of nodes are.
+_NODES_PER_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class ForestShape:
     """How large a forest may grow. The depth bounds the model's size whatever the data.
 
     Attributes:
-        bins: A number can be split at so many of its quantiles, which Spark estimates.
+        max_depth: None to grow until the leaves are pure, or hold only rows with equal inputs.
+        bins: A number can be split at so many of its estimated quantiles. Without a greatest depth,
+            rows that no quantile parts are split between their own values.
         input_share: The share of the inputs from which a node chooses. Unlike the usual square
             root, a share keeps offering the five numbers however many misspelt types there are.
     """
@@ -38,24 +45,22 @@ class ForestShape:
     input_share: float = 1 / 3
 
 
-# Spark's greatest depth. A node stops if none of the inputs on offer splits it, so it gets most.
-FULL_DEPTH = ForestShape(max_depth=30, bins=128, input_share=0.8)
+FULL_DEPTH = ForestShape(max_depth=None, bins=128, input_share=0.8)
 
 
 @dataclass(frozen=True)
-class FittedForest:
+class FittedForest(ABC):
     """A forest that has been grown but not yet saved."""
 
     spark: SparkSession
     encoding: Encoding
-    ensemble: RandomForestClassificationModel
 
     def inputs(self) -> DataFrame:
         """The model's inputs, each with its share of the decrease in Gini impurity."""
         encoding = self.encoding
         sources = [(*category, 0.0, 1.0) for category in encoding.categories]
         sources += [(name, None, *scale[:2]) for name, scale in encoding.scales.items()]
-        importances = self.ensemble.featureImportances.toArray().tolist()
+        importances = self._importances()
         rows = [
             forest.ModelInput(name, number, *sources[number], importances[number])
             for number, name in enumerate(encoding.names())
@@ -65,16 +70,62 @@ class FittedForest:
     def save(self, folder: str) -> None:
         """Write the inputs, with their encoding and scaling, and the trees."""
         self.inputs().coalesce(1).write.parquet(f"{folder}/{forest.INPUTS_TABLE}")
-        # Python can reach the nodes only through Spark's own saved form, a table of nodes.
-        with storage.temporary_folder(self.spark, "forest") as saved:
-            self.ensemble.save(saved)
-            nodes = self.spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
-            self._trees(nodes).write.parquet(f"{folder}/{forest.TREES_TABLE}")
+        self._write_trees(f"{folder}/{forest.TREES_TABLE}")
 
     def save_and_load(self, folder: str) -> forest.Forest:
         """The forest as the scoring jobs will read it, however many nodes it has grown."""
         self.save(folder)
-        return forest.Forest(self.spark, folder, max_nodes=self.ensemble.totalNumNodes)
+        return forest.Forest(self.spark, folder, max_nodes=self._node_count())
+
+    @abstractmethod
+    def _importances(self) -> list[float]: ...
+
+    @abstractmethod
+    def _node_count(self) -> int: ...
+
+    @abstractmethod
+    def _write_trees(self, path: str) -> None: ...
+
+
+@dataclass(frozen=True)
+class _TableForest(FittedForest):
+    """A forest from ``tree_growth``."""
+
+    trees: DataFrame
+
+    def _importances(self) -> list[float]:
+        per_input = self.trees.select(F.posexplode("importances")).groupBy("pos").sum("col")
+        sums = [share for _, share in sorted(per_input.collect())]
+        whole = sum(sums) or 1.0
+        return [share / whole for share in sums]
+
+    def _node_count(self) -> int:
+        return self.trees.agg(F.sum("node_count")).first()[0]
+
+    def _write_trees(self, path: str) -> None:
+        per_file = ceil(_NODES_PER_FILE / self.trees.agg(F.max("node_count")).first()[0])
+        listed = tree_growth.listed_nodes(self.trees, self.encoding)
+        listed.write.option("maxRecordsPerFile", per_file).parquet(path)
+
+
+@dataclass(frozen=True)
+class _EnsembleForest(FittedForest):
+    """A forest from ``pyspark.ml``."""
+
+    ensemble: RandomForestClassificationModel
+
+    def _importances(self) -> list[float]:
+        return self.ensemble.featureImportances.toArray().tolist()
+
+    def _node_count(self) -> int:
+        return self.ensemble.totalNumNodes
+
+    def _write_trees(self, path: str) -> None:
+        # Python can reach the nodes only through Spark's own saved form, a table of nodes.
+        with storage.temporary_folder(self.spark, "forest") as saved:
+            self.ensemble.save(saved)
+            nodes = self.spark.read.parquet(f"{saved}/data").select("treeID", "nodeData.*")
+            self._trees(nodes).write.parquet(path)
 
     def _trees(self, nodes: DataFrame) -> DataFrame:
         branch = {
@@ -101,17 +152,25 @@ def fit_forest(
     """Grow a random forest for ``is_fraud`` on all the rows, which must hold both classes.
 
     The same rows and seed give the same forest, on any cluster and in any order of the input.
+    ``pyspark.ml`` stops at depth 30 and holds all nodes in one heap, so ``tree_growth`` grows the
+    trees that have no greatest depth.
     """
     sizes = class_sizes(rows)
     require_both_classes(sizes)
     if len(encoding.names()) > forest.MAX_INPUTS:
         raise ValueError(f"a model must have between 1 and {forest.MAX_INPUTS} inputs")
+    offered = ceil(shape.input_share * len(encoding.names()))
+    if shape.max_depth is None:
+        cuts = tree_growth.quantile_cuts(rows, encoding, shape.bins)
+        splitter = Splitter(len(encoding.categories), cuts, offered, shape.max_depth)
+        trees = tree_growth.grow_trees(rows, encoding, splitter, shape.trees, seed)
+        return _TableForest(rows.sparkSession, encoding, trees)
     estimator = RandomForestClassifier(
         labelCol="is_fraud",
         numTrees=shape.trees,
         maxDepth=shape.max_depth,
         maxBins=shape.bins,
-        featureSubsetStrategy=str(ceil(shape.input_share * len(encoding.names()))),
+        featureSubsetStrategy=str(offered),
         cacheNodeIds=True,
         seed=seed,
     )
@@ -125,7 +184,7 @@ def fit_forest(
     inputs = {"ml_attr": {"num_attrs": len(encoding.names())}}
     examples = in_order.withMetadata("is_fraud", label).withMetadata("features", inputs)
     with cached(examples.select("is_fraud", "features")) as held:
-        return FittedForest(rows.sparkSession, encoding, estimator.fit(held))
+        return _EnsembleForest(rows.sparkSession, encoding, estimator.fit(held))
 
 
 def importance_ranking(inputs: DataFrame) -> DataFrame:
