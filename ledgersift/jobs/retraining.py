@@ -47,7 +47,7 @@ def retrain(
         with storage.temporary_copy(rows.where("split = 'train'"), "training-rows") as training:
             per_source = labels.class_counts(training.select("row_id.source", "is_fraud"), "source")
             report({"Training rows": per_source})
-            fitted = fit_forest(training, Encoding.learn(training), shape, seed)
+            fitted = fit_forest(training, Encoding.learn(training), shape, seed, by_cells=True)
         candidate = fitted.save_and_load(staging.path)
 
         scored = present.score(rows.union(tested)).withColumnRenamed("ml_score", "stored_score")

@@ -147,20 +147,28 @@ class _EnsembleForest(FittedForest):
 
 
 def fit_forest(
-    rows: DataFrame, encoding: Encoding, shape: ForestShape = ForestShape(), seed: int = SEED
+    rows: DataFrame,
+    encoding: Encoding,
+    shape: ForestShape = ForestShape(),
+    seed: int = SEED,
+    by_cells: bool = False,
 ) -> FittedForest:
     """Grow a random forest for ``is_fraud`` on all the rows, which must hold both classes.
 
     The same rows and seed give the same forest, on any cluster and in any order of the input.
     ``pyspark.ml`` stops at depth 30 and holds all nodes in one heap, so ``tree_growth`` grows the
     trees that have no greatest depth.
+
+    Args:
+        by_cells: Use ``tree_growth`` at any depth. This suits millions of rows, for each of which
+            ``pyspark.ml`` would keep a draw count and a node per tree.
     """
     sizes = class_sizes(rows)
     require_both_classes(sizes)
     if len(encoding.names()) > forest.MAX_INPUTS:
         raise ValueError(f"a model must have between 1 and {forest.MAX_INPUTS} inputs")
     offered = ceil(shape.input_share * len(encoding.names()))
-    if shape.max_depth is None:
+    if by_cells or shape.max_depth is None:
         cuts = tree_growth.quantile_cuts(rows, encoding, shape.bins)
         splitter = Splitter(len(encoding.categories), cuts, offered, shape.max_depth)
         trees = tree_growth.grow_trees(rows, encoding, splitter, shape.trees, seed)

@@ -60,15 +60,19 @@ class Splitter:
         """The number of codes of each column."""
         return [self.types + 1, *(len(cuts) + 1 for cuts in self.cuts)]
 
-    def histogram(self, codes: np.ndarray, is_fraud: np.ndarray, draws: np.ndarray) -> pa.Table:
+    def histogram(self, cells: pa.Table, chance: np.random.Generator) -> pa.Table:
         """The draws, frauds and cells of one node for every code, column after column."""
-        draws = draws.astype(float)
-        columns = list(zip(codes.astype(np.intp), self.widths()))
-        sums = {
-            name: np.concatenate([np.bincount(code, weights, width) for code, width in columns])
-            for name, weights in (("draws", draws), ("frauds", draws * is_fraud), ("cells", None))
-        }
-        return pa.table({name: each.astype(np.int64) for name, each in sums.items()})
+        is_fraud, draws = cells["is_fraud"].to_numpy(), cells["draws"].to_numpy().astype(float)
+        turns, sums = self._turns(1, chance)[0], [np.zeros((3, width)) for width in self.widths()]
+        for column, (name, width) in enumerate(zip(CODES, self.widths())):
+            if column and self.max_depth and turns[self.types + column - 1] >= self.offered:
+                # A number that is not on offer cannot be chosen, so one bin will do.
+                sums[column][:, 0] = sums[0].sum(axis=1)
+                continue
+            slots = 2 * cells[name].to_numpy().astype(np.intp) + is_fraud
+            drawn, counted = (np.bincount(slots, each, 2 * width) for each in (draws, None))
+            sums[column][:] = drawn[::2] + drawn[1::2], drawn[1::2], counted[::2] + counted[1::2]
+        return pa.table(list(np.hstack(sums).astype(np.int64)), ["draws", "frauds", "cells"])
 
     def split(
         self, histograms: Iterable[pa.Table], chance: np.random.Generator
@@ -154,15 +158,18 @@ class Splitter:
             tallies.append(Tally(owner, keys - owner * width, legit + frauds, frauds))
         return tallies
 
+    def _turns(self, nodes: int, chance: np.random.Generator) -> np.ndarray:
+        """Per node, each input's place in a random order: the first are on offer, and win ties."""
+        inputs = np.arange(self.types + len(self.cuts), dtype=np.int16)
+        return chance.permuted(np.tile(inputs, (nodes, 1)), axis=1)
+
     def _best_splits(
         self, tallies: Sequence[Tally], chance: np.random.Generator
     ) -> tuple[np.ndarray, np.ndarray]:
         """The nodes with the splits that lower Gini impurity most, and their pairs of children."""
         totals = np.array([np.bincount(tallies[0].node, each) for each in tallies[0][2:]])
         earlier, every = totals.cumsum(axis=1) - totals, np.arange(totals.shape[1])
-        # A node takes its inputs in a random order: the first are on offer, and win ties.
-        inputs = np.arange(self.types + len(self.cuts), dtype=np.int16)
-        turns, offers = chance.permuted(np.tile(inputs, (len(every), 1)), axis=1), []
+        turns, offers = self._turns(len(every), chance), []
         for column, (node, code, *counts) in enumerate(tallies):
             whole = totals.take(node, axis=1)
             if column:

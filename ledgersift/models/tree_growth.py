@@ -40,6 +40,9 @@ CELLS_PER_SUBTREE = 400_000
 # A step is 0.2% wide, and the whole range of a double has fewer than 730,000.
 _STEPS = 512
 
+# Up to this size, picking a cell's rows one by one is quicker than drawing their number.
+_FEW_ROWS = 10
+
 _SAMPLE, _OFFER = range(2)
 _PARTS = "tree long, node long, part binary"
 _TOP = -1
@@ -163,8 +166,9 @@ def _blocks(cells: DataFrame) -> DataFrame:
         in_order = rows.sort_by("place").drop_columns(["block", "place"])
         return pa.table({"block": [block[0].as_py()], "cells": [_pack(in_order)]})
 
+    # Cells that differ only in their last two codes stay together, where they compress best.
     return (
-        cells.withColumn("block", F.pmod(F.hash(*CODES), F.lit(count)))
+        cells.withColumn("block", F.pmod(F.hash(*CODES[:-2]), F.lit(count)))
         .repartitionById(count, "block")
         .withColumn("place", F.row_number().over(order))
         .groupBy("block")
@@ -187,9 +191,9 @@ class _Samples:
         """Per block and node of the frontier: tree, node, and the drawn cells that reach it."""
         for block, packed in _tuples(blocks):
             cells = _unpack(packed)
-            codes, counts = splits.codes_of(cells), cells["count"].to_numpy().astype(float)
+            codes, sample = splits.codes_of(cells), _sampler(cells["count"].to_numpy())
             for tree, wanted in frontier.items():
-                draws = self.chance(_SAMPLE, tree, block).poisson(counts)
+                draws = sample(self.chance(_SAMPLE, tree, block))
                 reaching, top = {0: np.flatnonzero(draws > 0)}, self.tops[tree]
                 for node in np.flatnonzero(top["left"]):
                     own, (column, code, _, left, *_) = reaching.pop(node), top[node].item()
@@ -202,6 +206,20 @@ class _Samples:
                         yield tree, node, drawn.append_column("draws", pa.array(narrow))
 
 
+def _sampler(counts: np.ndarray) -> Callable[[np.random.Generator], np.ndarray]:
+    """A function that draws each cell of so many rows Poisson(rows) times."""
+    large = np.flatnonzero(counts > _FEW_ROWS)
+    cell_of_row = np.arange(len(counts)).repeat(np.where(counts > _FEW_ROWS, 0, counts))
+
+    def sample(chance: np.random.Generator) -> np.ndarray:
+        drawn = chance.choice(cell_of_row, chance.poisson(len(cell_of_row)))
+        draws = np.bincount(drawn, minlength=len(counts))
+        draws[large] = chance.poisson(counts[large])
+        return draws
+
+    return sample
+
+
 def _split_large_nodes(
     blocks: DataFrame, splitter: Splitter, trees: int, seed: int
 ) -> tuple[_Samples, Frontier]:
@@ -231,9 +249,8 @@ def _split_large_nodes(
 
 
 def _splits(blocks: DataFrame, splitter: Splitter, samples: _Samples, nodes: Frontier) -> DataFrame:
-    def histogram(cells: pa.Table) -> pa.Table:
-        is_fraud, draws = (cells[name].to_numpy() for name in ("is_fraud", "draws"))
-        return splitter.histogram(splits.codes_of(cells), is_fraud, draws)
+    def histogram(tree: int, node: int, cells: pa.Table) -> pa.Table:
+        return splitter.histogram(cells, samples.chance(_OFFER, tree, node))
 
     def split(key: tuple, parts: pa.Table) -> pa.Table:
         tree, node = (each.as_py() for each in key)
@@ -255,17 +272,21 @@ def _subtrees(
         grown = splitter.subtree(cells, nodes[tree][node], samples.chance(_OFFER, tree, node))
         return pa.table(_part(tree, node, _pack_nodes(grown)))
 
-    return _per_node(blocks, samples, nodes, lambda cells: cells).applyInArrow(subtree, _PARTS)
+    per_node = _per_node(blocks, samples, nodes, lambda tree, node, cells: cells)
+    return per_node.applyInArrow(subtree, _PARTS)
 
 
 def _per_node(
-    blocks: DataFrame, samples: _Samples, nodes: Frontier, sent: Callable[[pa.Table], pa.Table]
+    blocks: DataFrame,
+    samples: _Samples,
+    nodes: Frontier,
+    sent: Callable[[int, int, pa.Table], pa.Table],
 ) -> GroupedData:
     """A group per node, with what each block has ``sent`` of the cells that reach it."""
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, node, cells in samples.at(nodes, batches):
-            yield pa.record_batch(_part(tree, node, _pack(sent(cells))))
+            yield pa.record_batch(_part(tree, node, _pack(sent(tree, node, cells))))
 
     # Few bytes stand for much work here, so Spark must not merge the tasks by their size.
     tasks = parallelism(blocks.sparkSession)

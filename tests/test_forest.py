@@ -62,6 +62,15 @@ def test_trees_without_any_split(spark, tmp_path, leaves, score):
     assert tuples(explained, "model_score", "base_value", "contributions") == [expected] * 2
 
 
+def test_rows_skip_only_the_leaves_of_other_types(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("ledgersift.models.leaves._LEAVES_PER_BLOCK", 16)
+    model = made_up.RandomModel(20, 6)
+    forest, rows = model.save(spark, tmp_path), model.transactions(400)
+    for batch in (rows, rows[:3]):
+        scored = forest.score(numbered(spark, batch).coalesce(1))
+        assert values(scored, "ml_score") == [model.score(row) for row in batch]
+
+
 def test_a_model_too_large_for_the_executors_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored, "MAX_NODES", 50)
     with pytest.raises(ValueError, match="50 nodes"):

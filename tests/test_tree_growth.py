@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgersift.jobs import training
+from ledgersift.jobs import retraining, training
 from ledgersift.models import serving, tree_growth
 from ledgersift.models.forest import node_table, read_inputs
-from ledgersift.models.forest_training import FULL_DEPTH
+from ledgersift.models.forest_training import FULL_DEPTH, ForestShape
 from ledgersift.models.splits import CODES, Splitter
 from ledgersift.schema import LABELLED
 from tests import made_up
@@ -90,6 +90,32 @@ def test_equal_inputs_and_empty_samples_leave_a_single_leaf(spark, tmp_path):
     assert tuples(scored, "ml_score") == [(share,)] * 2
 
 
+def test_retraining_merges_equal_rows_and_still_draws_each(spark, tmp_path, monkeypatch):
+    cell_counts, blocks = [], tree_growth._blocks
+
+    def counted(cells):
+        cell_counts.append(cells.count())
+        return blocks(cells)
+
+    monkeypatch.setattr(tree_growth, "_blocks", counted)
+    common = [{"amount": float(n), "is_fraud": 0} for n in range(20)] * 100
+    rare = [{"amount": float(n), "is_fraud": 1} for n in range(20, 70)] * 8
+    rows = transactions(spark, common + rare)
+    made_up.RandomModel(trees=5, depth=0).save(spark, tmp_path)
+    tables = rows, made_up.alerts(spark, {}), rows.withColumnRenamed("row_id", "holdout_id")
+    scored = retraining.retrain(*tables, str(tmp_path), shape=ForestShape(trees=100))
+    assert cell_counts == [ForestShape.bins]
+
+    roots = records(node_table(spark, serving.in_service(spark, tmp_path)).where("node_no = 0"))
+    for name, expected in (("frauds", len(rare)), ("legitimate", len(common))):
+        draws = [root[name] for root in roots]
+        assert np.mean(draws) == pytest.approx(expected, rel=0.02)
+        assert np.var(draws) == pytest.approx(expected, rel=0.5)
+    offered_the_amount = np.mean([root["feature"] == "amount" for root in roots])
+    assert offered_the_amount == pytest.approx(1 / 3, abs=0.15)
+    assert set(tuples(scored, "is_fraud", "new_score")) == {(0, 0.0), (1, offered_the_amount)}
+
+
 @pytest.mark.parametrize("bins", [6, 5000])
 def test_every_split_lowers_gini_impurity_most(bins):
     chance = np.random.default_rng(3)
