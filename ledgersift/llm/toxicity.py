toxicity_scores: shuffle words only for terms that may be telling

Symptom: Fitting the toxicity lexicon shuffled 370 MB for 0.51 GB of input, to keep a tiny share of the words.
Evidence: One stage wrote 11.6 M rows (277 MB): the word with every toxic wording, and every clean word once per fold. The next shuffled 4.0 M rows (93 MB) again by term.
Fix: Count one row per term and task, with an upper bound for its toxic uses, and recount exactly only the terms that can still be telling. The total of toxic wordings moves bare hashes. All labelled texts still count, and the model is the same.
Effect: at 0.6 GB of input CPU 378 -> 364 s, shuffle 0.36 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 2.00 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 143 -> 50 MB; at 6 GB of input CPU 1656 -> 1452 s, shuffle 2.44 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 16.11 -> 20.03 GB, longest task 45 -> 26 s, peak JVM execution memory of a task 705 -> 336 MB; with hot keys, at 0.6 GB of input CPU 211 -> 257 s, shuffle 0.25 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.59 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 78 -> 68 MB.

@@ -12,6 +12,7 @@ Both calibrations use scores from lexicons that never saw the text in question.
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 from math import log
 from typing import TypeVar
 
@@ -48,6 +49,11 @@ _PRIOR_USES = 1.0
 _MIN_LOG_ODDS, _STANDARD_ERRORS = 1.5, 2.0
 _RUNS = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
 
+_CLASSES = ("clean", "toxic")
+_CELLS = [f"{label}_{fold}" for label in _CLASSES for fold in range(FOLDS)]
+# Terms are counted under their hashes, and all words together under this key.
+_ALL_WORDS = 0
+
 
 class Lexicon:
     """The log-odds of telling words and stems. All other words share one pooled, negative score.
@@ -69,7 +75,7 @@ class Lexicon:
         covered = [(toxic * telling)[kind].sum(axis=0) for kind in (is_stem, ~is_stem)]
         pooled = -np.log1p(np.maximum(*covered) / all_toxic)
         self.scores = np.vstack([np.where(telling, log_odds, pooled), pooled])
-        self._keys = pd.Index(Words(terms).hashes + is_stem)
+        self._keys = pd.Index(_term_keys(terms).to_numpy())
 
     def runs(self, text: Column, without_fold: Column | None = None) -> Column:
         """A struct of ``n_words`` and ``passages``: all maximal runs, with spans in code points."""
@@ -79,9 +85,7 @@ class Lexicon:
     def _scan(self, rows: pa.StructArray) -> pa.StructArray:
         words = Words(rows.field("text"))
         folds = rows.field("fold").to_numpy()
-        stem_ends = np.minimum(words.starts + STEM_LETTERS, words.ends)
-        stems = words.hash_spans(words.starts, stem_ends) + (stem_ends < words.ends)
-        as_word, as_stem = self._keys.get_indexer(words.hashes), self._keys.get_indexer(stems)
+        as_word, as_stem = map(self._keys.get_indexer, _word_and_stem_keys(words))
 
         # Runs begin and end on positive words, so the words between these need only be counted.
         hits = np.flatnonzero((as_word >= 0) | (as_stem >= 0))
@@ -226,35 +230,72 @@ def labelled_texts(
 
 
 def _fit_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
-    """A toxic use counts once per wording around it, or copies would make all their words toxic."""
-    schema = "word string, toxic long, context long, fold long, n long"
-    uses = map_blocks(examples, _count_uses, schema, 1 << 21).groupBy("word", "toxic", "context")
-    counted = uses.agg(F.min("fold").alias("fold"), F.sum("n").alias("n"))
+    """A toxic use counts once per wording around it, or copies would make all their words toxic.
 
-    word, n = F.col("word"), F.when(F.col("toxic") == 1, 1).otherwise(F.col("n"))
-    stem = F.when(F.length(word) > STEM_LETTERS, F.concat(word.substr(1, STEM_LETTERS), F.lit("*")))
-    # The empty term stands for all words.
-    term = F.explode(F.array(word, stem, F.lit(""))).alias("term")
-    cell = 2 * F.col("fold") + F.col("toxic")
-    cells = F.array(*(F.sum(F.when(cell == at, n).otherwise(0)) for at in range(2 * FOLDS)))
-    per_term = counted.select("*", term).dropna().groupBy("term").agg(cells.alias("uses"))
+    Telling a word's wordings apart shuffles the word with each of them. So terms are first counted
+    with some repeats left in, which can only overrate them. Those that seem telling are recounted.
+    """
+    toxic_texts, is_total = examples.where("toxic = 1"), F.col("key") == _ALL_WORDS
     _, toxic = _uses_in(list(range(FOLDS)))
-
-    wanted = per_term.where((toxic > 1) | (F.col("term") == ""))
+    wanted = _count_terms(examples).where((toxic > 1) | is_total)
     with storage.temporary_copy(wanted, "term-counts") as terms:
-        everything = terms.where("term = ''").first()
-        totals = np.reshape(everything["uses"] if everything else [0] * 2 * FOLDS, (FOLDS, 2))
-        telling = terms.where((F.col("term") != "") & _ever_telling(totals))
-        if (size := telling.count()) > max_terms:
+        everything = terms.where(is_total).first()
+        all_clean = everything["clean"] if everything else [0] * FOLDS
+        totals = np.column_stack([all_clean, _count_all_wordings(toxic_texts)])
+        is_telling = ~is_total & (toxic > 1) & _ever_telling(totals)
+        with storage.temporary_copy(terms.where(is_telling), "candidate-terms") as candidates:
+            chosen = _collect_terms(_recount(candidates, toxic_texts).where(is_telling), max_terms)
+    counts = np.column_stack([chosen[label].combine_chunks().flatten() for label in _CLASSES])
+    return Lexicon(chosen["term"].combine_chunks(), counts.reshape(-1, FOLDS, 2), totals)
+
+
+def _count_terms(examples: DataFrame) -> DataFrame:
+    """Per ``key``, by fold: the ``clean`` uses, and an upper bound of the ``toxic`` ones."""
+    schema = ", ".join(f"{name} long" for name in ["key", *_CELLS])
+    by_fold = (
+        F.array(*(F.sum(f"{label}_{fold}") for fold in range(FOLDS))).alias(label)
+        for label in _CLASSES
+    )
+    return map_blocks(examples, _count_uses, schema, 1 << 21).groupBy("key").agg(*by_fold)
+
+
+def _count_all_wordings(toxic_texts: DataFrame) -> list[int]:
+    """The toxic uses of all words, by fold. A wording's hash covers its word, so no word moves."""
+    uses = map_blocks(toxic_texts, _wordings, "wording long, fold long")
+    distinct = uses.groupBy("wording").agg(F.min("fold").alias("fold"))
+    return distinct.agg(_count_by_fold()).first()[0]
+
+
+def _recount(candidates: DataFrame, toxic_texts: DataFrame) -> DataFrame:
+    """Some rows of ``_count_terms``, with their exact ``toxic`` uses and the ``term`` as text."""
+    keys = BloomFilter(candidates.select("key"), candidates.count())
+    schema = "word string, wording long, fold long"
+    uses = map_blocks(toxic_texts, partial(_spelled_wordings, keys), schema)
+    distinct = uses.groupBy("word", "wording").agg(F.min("fold").alias("fold"))
+
+    word = F.col("word")
+    stem = F.when(F.length(word) > STEM_LETTERS, F.concat(word.substr(1, STEM_LETTERS), F.lit("*")))
+    terms = distinct.select(F.explode(F.array(word, stem)).alias("term"), "fold").dropna()
+    counted = terms.groupBy("term").agg(_count_by_fold().alias("toxic"))
+    # Only a candidate is sure to have all its uses here, and the join drops every other term.
+    keyed = counted.withColumn("key", blockwise(_term_keys, "long")(F.col("term")))
+    return candidates.drop("toxic").join(keyed, "key")
+
+
+def _collect_terms(telling: DataFrame, max_terms: int) -> pa.Table:
+    with storage.temporary_copy(telling, "telling-terms") as stored:
+        if (size := stored.count()) > max_terms:
             raise ValueError(f"the lexicon needs {size} terms, but max_terms is {max_terms}")
-        chosen = telling.toArrow().sort_by("term")
-    counts = chosen["uses"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2)
-    return Lexicon(chosen["term"].combine_chunks(), counts, totals)
+        return stored.toArrow().sort_by("term")
+
+
+def _count_by_fold() -> Column:
+    return F.array(*(F.count_if(F.col("fold") == fold) for fold in range(FOLDS)))
 
 
 def _uses_in(folds: list[int]) -> list[Column]:
     """A term's clean and toxic uses in some folds."""
-    return [sum(F.col("uses")[2 * fold + label] for fold in folds) for label in (0, 1)]
+    return [sum(F.col(label)[fold] for fold in folds) for label in _CLASSES]
 
 
 def _ever_telling(totals: np.ndarray) -> Column:
@@ -283,21 +324,63 @@ def _estimate(
     return toxic, log_odds, log_odds - _STANDARD_ERRORS * standard_error > _MIN_LOG_ODDS
 
 
+class _Uses:
+    """The words of a block of labelled texts, each with its ``toxic``, ``fold`` and ``wording``.
+
+    Attributes:
+        places: The words that count: the first with their wording in a clean text, or in all the
+            block's toxic texts of a fold.
+    """
+
+    def __init__(self, block: pa.RecordBatch):
+        self.words = words = Words(block["text"])
+        self.toxic = block["toxic"].to_numpy()[words.owners]
+        self.fold = block["fold"].to_numpy()[words.owners]
+        wording = words.hashes
+        for distance in (-1, 1, 2):
+            wording = arrays.scramble(wording) + words.neighbours(distance)
+        self.wording = wording.view(np.int64)
+        scope = np.where(self.toxic == 1, self.fold, FOLDS + words.owners)
+        self.places = np.flatnonzero(~pd.Index(wording + arrays.scramble(scope)).duplicated())
+
+
 def _count_uses(block: pa.RecordBatch) -> pa.RecordBatch:
-    """Toxic texts give a row per word and wording, and clean ones a count per word and fold."""
-    words = Words(block["text"])
-    toxic, fold = (block[name].to_numpy()[words.owners] for name in ("toxic", "fold"))
-    wording = words.hashes
-    for distance in (-1, 1, 2):
-        wording = arrays.scramble(wording) + words.neighbours(distance)
-    context = np.where(toxic == 1, wording.view(np.int64), fold)
-
-    new = np.flatnonzero(~pd.Index(wording + arrays.scramble(words.owners)).duplicated())
-    keys = (arrays.scramble(context + fold) + words.hashes)[new]
-    _, firsts, counts = np.unique(keys, return_index=True, return_counts=True)
-    at = new[firsts]
-    columns = [words.spellings(at), toxic[at], context[at], fold[at], counts]
-    return pa.record_batch(columns, ["word", "toxic", "context", "fold", "n"])
+    """A row for each term and one for all words, with the uses by class and fold."""
+    uses = _Uses(block)
+    as_word, as_stem = (keys[uses.places] for keys in _word_and_stem_keys(uses.words))
+    cells, has_stem = (FOLDS * uses.toxic + uses.fold)[uses.places], as_stem != as_word
+    rows, keys = pd.factorize(np.append(as_word, as_stem[has_stem]))
+    counts = np.zeros((len(_CELLS), len(keys) + 1), np.int64)
+    np.add.at(counts, (np.append(cells, cells[has_stem]), rows), 1)
+    counts[:, -1] = np.bincount(cells, minlength=len(_CELLS))
+    return pa.record_batch([np.append(keys, _ALL_WORDS), *counts], ["key", *_CELLS])
+
+
+def _wordings(block: pa.RecordBatch) -> pa.RecordBatch:
+    uses = _Uses(block)
+    return pa.record_batch([uses.wording[uses.places], uses.fold[uses.places]], ["wording", "fold"])
+
+
+def _spelled_wordings(wanted: BloomFilter, block: pa.RecordBatch) -> pa.RecordBatch:
+    """A row for each use of a word whose key, or whose stem's key, passes the filter."""
+    uses = _Uses(block)
+    passed = (wanted.passing(keys[uses.places]) for keys in _word_and_stem_keys(uses.words))
+    at = uses.places[np.union1d(*passed)]
+    columns = [uses.words.spellings(at), uses.wording[at], uses.fold[at]]
+    return pa.record_batch(columns, ["word", "wording", "fold"])
+
+
+def _word_and_stem_keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Per word, its key and that of its stem. They are equal if it is too short to have one."""
+    stem_ends = np.minimum(words.starts + STEM_LETTERS, words.ends)
+    stems = words.hash_spans(words.starts, stem_ends) + (stem_ends < words.ends)
+    return words.hashes.view(np.int64), stems.view(np.int64)
+
+
+def _term_keys(terms: pa.Array) -> pa.Array:
+    """The same keys, from words and from stems followed by '*'."""
+    is_stem = np.array(pc.ends_with(terms, "*"), bool)
+    return pa.array((Words(terms).hashes + is_stem).view(np.int64))
 
 
 def _without_each_fold(uses: np.ndarray) -> np.ndarray:

@@ -1,11 +1,16 @@
 """Toxic passages against their definition, and scores by held-out accuracy."""
 
 import random
+import re
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from ledgersift.llm import queries, toxicity
+from ledgersift.llm.columns import map_blocks
 from tests.llm.made_up import ODD_TEXTS, by_id, documents, prose, with_clashes
 from tests.support import auc, frame, records, tuples, values
 
@@ -26,6 +31,24 @@ def runs_by_definition(scores, start, end):
     return [*runs_by_definition(scores, *left), best, *runs_by_definition(scores, *right)]
 
 
+def lexicon_by_definition(examples):
+    """The scores of the telling terms, from every use in rows of text, label and fold."""
+    first_folds = {}
+    for number, (text, toxic, fold) in enumerate(examples):
+        folded = "".join(letter.casefold()[0] for letter in text or "")
+        words = [None, *re.findall(r"[日本語]|\w+", folded), None, None]
+        for wording in zip(words, words[1:], words[2:], words[3:]):
+            use = wording, toxic, None if toxic else number
+            first_folds[use] = min(fold, first_folds.get(use, fold))
+    uses = defaultdict(lambda: np.zeros((toxicity.FOLDS, 2), int))
+    for ((_, word, *_), toxic, _), fold in first_folds.items():
+        for term in ["", word, *[f"{word[:5]}*"] * (len(word) > 5)]:
+            uses[term][fold, toxic] += 1
+    terms = [term for term in uses if term and uses[term][:, 1].sum() > 1]
+    lexicon = toxicity.Lexicon(pa.array(terms), np.array([uses[each] for each in terms]), uses[""])
+    return {term: scores for term, scores in zip(terms, lexicon.scores) if scores.max() > 0}
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     toxic = [f"{prose(40, seed)} {ABUSE} {prose(40, -seed)}" for seed in range(1, 61)]
@@ -81,6 +104,48 @@ def test_only_telling_terms_reach_the_lexicon(model):
     assert (model.lexicon.scores[:-1].max(axis=1) > 0).all()
 
 
+@pytest.mark.parametrize("copies", [1, 12])
+def test_the_lexicon_counts_odd_and_repeated_rows_by_definition(spark, copies):
+    abuse = f"{ABUSE} İßΣnarfel 語".split()
+    toxic = [f"{prose(9, n)} {abuse[n % 6]} {prose(9, -n)} zorbl{n}" for n in range(1, 150)]
+    toxic = [*toxic * copies, *[COPIED] * 60, None, "", "?!"]
+    texts = [*toxic, *(prose(30, n) for n in range(200, 700)), "blort " * 50, *ODD_TEXTS]
+    rows = [*enumerate(texts), (0, "A second grubnik"), (None, ABUSE)]
+    docs = frame(spark, "doc_id long, text string", rows + rows[::7]).repartition(16)
+    marks = [(number, int(number < len(toxic))) for number in range(len(texts))]
+    labels = frame(spark, LABELS, [*marks, *marks[::5], (1, 0), (2, None), (None, 1)])
+
+    examples = docs.join(frame(spark, LABELS, marks), "doc_id")
+    fold = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), toxicity.FOLDS)
+    expected = lexicon_by_definition(tuples(examples, "text", "toxic", fold))
+    lexicon = toxicity.fit_toxicity(docs, labels).lexicon
+    assert {"zorbl*", "isσna*", "語"} <= expected.keys() and "zeppelins" not in expected
+    assert lexicon.terms.to_pylist() == sorted(expected)
+    assert lexicon.scores[:-1] == pytest.approx(np.array([*map(expected.get, sorted(expected))]))
+
+
+def test_harmless_words_are_not_shuffled_as_text(spark, monkeypatch):
+    spelled = set()
+
+    def watched(*arguments):
+        rows = map_blocks(*arguments)
+        spelled.update(*(values(rows, name) for name, kind in rows.dtypes if kind == "string"))
+        return rows
+
+    monkeypatch.setattr(toxicity, "map_blocks", watched)
+    toxic = [f"{prose(5, seed)} grubnik {prose(5, seed + 1000)}" for seed in range(1, 200)]
+    docs = documents(spark, [*toxic, *(prose(10, seed) for seed in range(300, 900))])
+    toxicity.fit_toxicity(docs, docs.selectExpr("doc_id", "int(text LIKE '%grubnik%') AS toxic"))
+    assert spelled == {"grubnik"}
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_class_give_no_telling_term(spark, label):
+    docs = documents(spark, [ABUSE, COPIED, *ODD_TEXTS])
+    fitted = toxicity.fit_toxicity(docs, docs.select("doc_id", F.lit(label).alias("toxic")))
+    assert len(fitted.lexicon.terms) == 0
+
+
 def test_a_lexicon_that_is_too_large_is_refused_rather_than_cut(spark):
     toxic = [f"{prose(5, seed)} grubnik {prose(5, -seed)}" for seed in range(1, 200)]
     docs = documents(spark, [*toxic, *(prose(10, seed) for seed in range(300, 900))])
