chat_digests: look for control strings only where one can begin

Symptom: Formatting chats and reading them back took 402 CPU seconds a GB, 356 of them in the JVM.
Evidence: The stage that escapes and unescapes took 17 of 20 task seconds. Its pattern tried all eight control strings at every character, in three passes over the text.
Fix: Run the pattern only on texts that hold a control string's first sign (a backslash, to unescape), and test for that sign first within the pattern. A turn is split once, so the test does not repeat the split. Results are the same.
Effect: at 0.6 GB of input CPU 169 -> 157 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 583 -> 306 s, shuffle 1.69 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 155 -> 126 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,9 +8,10 @@ and scatters headers and contents into one Arrow buffer that is allocated before
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 from itertools import groupby, islice
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -55,19 +56,24 @@ class Template:
 
     def escape(self, text: Column) -> Column:
         """A text without any control string."""
-        return F.regexp_replace(text, self._after_lead(""), r"$1\\")
+        return _replace_if_holding(text, self._leads, self._after_lead(""), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """The text that ``escape`` was given."""
-        return F.regexp_replace(text, self._after_lead(r"\\"), "$1")
+        return _replace_if_holding(text, "\\", self._after_lead(r"\\"), "$1")
 
     @property
     def _controls(self) -> tuple[str, ...]:
         return self.opener, self.separator, self.closer, *self.reserved
 
+    @property
+    def _leads(self) -> str:
+        return "".join(sorted({control[0] for control in self._controls}))
+
     def _after_lead(self, consumed: str) -> str:
         leads = (rf"{re.escape(each[0])}(?=\\*+{re.escape(each[1:])})" for each in self._controls)
-        return f"({'|'.join(leads)}){consumed}"
+        # Without the first test, every control string would be tried at every character.
+        return f"(?=[{re.escape(self._leads)}])({'|'.join(leads)}){consumed}"
 
 
 def format_conversations(
@@ -115,19 +121,21 @@ def format_conversations(
 def read_back(parts: DataFrame, template: Template = Template()) -> DataFrame:
     """Add ``turns`` (role and text) and ``loss_texts``, recovered from formatted parts alone."""
 
-    def parse(marked: Column) -> Column:
-        cells = F.split(F.substr(marked, F.lit(len(template.opener) + 1)), separator)
+    def split(marked: Column) -> Column:
+        return F.split(F.substr(marked, F.lit(len(template.opener) + 1)), separator)
+
+    def parse(cells: Column) -> Column:
         role, text = (template.unescape(cells[place]) for place in (0, 1))
         return F.struct(role.alias("role"), text.alias("text"))
 
     separator = re.escape(template.separator)
     marked = F.array_remove(F.split("formatted", re.escape(template.closer)), "")
+    # Within one function, Spark would split a turn again for each use of its cells.
+    turns = F.transform(F.transform(marked, split), parse)
     masked = F.transform(
         "loss_spans", lambda span: F.substr("formatted", span.start + 1, span.end - span.start)
     )
-    return parts.withColumns(
-        {"turns": F.transform(marked, parse), "loss_texts": F.transform(masked, template.unescape)}
-    )
+    return parts.withColumns({"turns": turns, "loss_texts": F.transform(masked, template.unescape)})
 
 
 def digest_conversations(parts: DataFrame, template: Template = Template()) -> DataFrame:
@@ -151,6 +159,12 @@ def digest_conversations(parts: DataFrame, template: Template = Template()) -> D
     return in_order.mapInArrow(_digest_batches, f"conv_id {id_type}, {_DIGESTS}")
 
 
+def _replace_if_holding(text: Column, signs: str, pattern: str, replacement: str) -> Column:
+    """Replace a pattern that needs one of these signs. A text without any is not even decoded."""
+    holds_sign = reduce(or_, map(text.contains, signs))
+    return F.when(holds_sign, F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+
 def _assemble(template: Template, parts: pa.ListArray) -> pa.StructArray:
     turns, turn_offsets = parts.flatten(), arrays.list_offsets(parts)
     opener, separator, closer = (

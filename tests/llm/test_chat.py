@@ -1,6 +1,7 @@
 """Chat formatting, by reading it back. All turns here are made up for the test."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgersift.llm import chat
 from ledgersift.llm.queries_sql import CONVERSATION_DIGESTS
 from tests.llm.made_up import ODD_TEXTS, with_clashes
-from tests.support import assert_matches_sql, frame, records
+from tests.support import assert_matches_sql, executed_plan, frame, records, tuples
 
 TURNS = "conv_id long, turn long, role string, text string"
 FRAGMENTS = ["<|im_end|>", "<|im_sep|>", "<", "|im_start|>", "\\", "/s>", "[", "INST]", "é😀", "$1"]
@@ -19,6 +20,13 @@ def hostile_texts(count):
     return ["".join(chance.choices(FRAGMENTS, k=chance.randrange(8))) for _ in range(count)]
 
 
+def escaped_by_definition(text, controls):
+    def leads_control(at):
+        return (text[at] + text[at + 1 :].lstrip("\\")).startswith(controls)
+
+    return text and "".join(sign + "\\" * leads_control(at) for at, sign in enumerate(text))
+
+
 def test_a_conversation_is_laid_out_with_its_loss_mask(spark):
     turns = [(1, 1, "assistant", "é</s>"), (1, 0, "user", "a < b [1]")]
     (row,) = records(chat.format_conversations(frame(spark, TURNS, turns)))
@@ -41,6 +49,28 @@ def test_no_text_can_forge_a_turn_and_all_come_back(spark, template):
     assert row["loss_texts"] == texts[::3]
 
 
+@pytest.mark.parametrize(
+    "template", [chat.Template(), chat.Template("^a", "-b", "]c", ("&d", "😀e", "\nf", "!g"))]
+)
+def test_only_control_strings_are_escaped_whatever_their_first_sign(spark, template):
+    controls = (template.opener, template.separator, template.closer, *template.reserved)
+    chance, pieces = random.Random(3), [*controls, *"".join(controls), *FRAGMENTS, *"\\" * 9]
+    mixed = ["".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(600)]
+    texts = [None, "", "no sign", "C:\\temp", *hostile_texts(200), *mixed]
+    escaped = template.escape(F.col("text"))
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    for text, safe, restored in tuples(rows, "text", escaped, template.unescape(escaped)):
+        assert (safe, restored) == (escaped_by_definition(text, controls), text)
+
+
+def test_patterns_run_only_on_texts_that_hold_their_signs(spark):
+    parts = chat.format_conversations(frame(spark, TURNS, [(1, 0, "assistant", "hi")]))
+    plan = executed_plan(chat.digest_conversations(parts))
+    guarded = re.findall(r"WHEN \(?Contains\(.*? THEN regexp_replace\(", plan)
+    assert len(guarded) == plan.count("regexp_replace(") > 0
+    assert plan.count("split(") == 2
+
+
 @pytest.mark.parametrize("part_limits", [(), (7, 300)])
 def test_digests_of_odd_turns_do_not_depend_on_the_parts(spark, tmp_path, part_limits):
     chance = random.Random(2)
